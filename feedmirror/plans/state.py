@@ -1,0 +1,14 @@
+"""Tables that jobs change, and that start out as the input table of the same name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedmirror.sources.tables import read_table
+from feedmirror.storage import SnapshotTable, Workspace
+
+
+def open_state(workspace: Workspace, data_dir: str, name: str) -> tuple[SnapshotTable, DataFrame]:
+    """The table to publish to, and its current rows: the stored ones, or at first the input table's."""
+    table = workspace.table(name)
+    return table, table.read() if table.exists() else read_table(workspace.spark, data_dir, name)

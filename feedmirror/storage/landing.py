@@ -1,0 +1,97 @@
+"""A landing folder: snappy Parquet of many runs, in which landing a run again replaces only that run.
+
+Each call to ``land`` writes one *delivery*, and a ledger says which delivery holds the current copy of
+each run::
+
+    <folder>/delivery=<random name>/[audit_id=<run>/]part-*.snappy.parquet
+    <folder>/_ledger/
+
+Replacing or clearing a run changes only the ledger. That is atomic where overwriting a partition is
+not, and it costs the same for a terabyte as for a row.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from feedmirror.functions.columns import named, require_columns
+from feedmirror.storage.scratch import read_back
+from feedmirror.storage.snapshots import SnapshotTable
+
+DELIVERY = "delivery"
+
+
+class LandingFolder:
+    """Landed rows, replaceable by ``unit``: the never-null columns that say which load a row is from.
+
+    With ``folder_per_unit`` each unit has files of its own, which suits few large runs. Without it the
+    files are sorted by unit, so that thousands of small extracts do not become thousands of small files
+    and Parquet statistics still lead a reader to one of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, unit: Sequence[str] = ("audit_id",), folder_per_unit: bool = True
+    ) -> None:
+        self._spark = spark
+        self.path = path
+        self._unit = list(unit)
+        self._partition_by = self._unit if folder_per_unit else []
+        self._ledger = SnapshotTable(spark, f"{path}/_ledger")
+
+    def land(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of earlier copies of their units and return them as read back.
+
+        Without rows, the folder's content stays as it is.
+        """
+        require_columns(rows.columns, self._unit, "the rows to land")
+        delivery = uuid.uuid4().hex
+        folder = self._folder_of(delivery)
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).sortWithinPartitions(*self._unit).write
+        writer.partitionBy(*self._partition_by).parquet(folder, compression="snappy")
+        landed = read_back(rows, folder)
+        if written.get["rows"]:
+            entries = landed.groupBy(*self._unit).agg(F.count("*").alias("row_count"))
+            entries = entries.withColumn(DELIVERY, F.lit(delivery))
+            if self._ledger.exists():
+                entries = self._ledger.read().join(entries, self._unit, "left_anti").unionByName(entries)
+            self._ledger.publish(entries)
+        return landed
+
+    def release(self, units: DataFrame) -> None:
+        """Take out of the folder every unit that matches a row of ``units`` in all of its columns."""
+        if self._ledger.exists():
+            self._ledger.publish(self._ledger.read().join(units, units.columns, "left_anti"))
+
+    def contents(self) -> DataFrame:
+        """One row per unit in the folder, with its ``row_count`` and ``delivery``."""
+        return self._ledger.read()
+
+    def folders_in_use(self) -> list[str]:
+        """The deliveries that still hold a current unit. A retention policy may remove all others."""
+        if not self._ledger.exists():
+            return []
+        deliveries = self.contents().select(DELIVERY).distinct().collect()
+        return sorted(self._folder_of(row[DELIVERY]) for row in deliveries)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All current rows under one declared schema, plus the ``source_file`` of each.
+
+        A column that a file lacks is null there, and a column outside the schema is left out.
+        """
+        columns = [*map(named, schema.names), F.col("_metadata.file_path").alias("source_file")]
+        reader = self._spark.read.schema(StructType([*schema, StructField(DELIVERY, StringType())]))
+        folders = self.folders_in_use()
+        if not folders:
+            return reader.parquet().select(*columns)
+        files = reader.option("basePath", self.path).parquet(*folders).select(*columns, DELIVERY)
+        current = files.join(self.contents(), [*self._unit, DELIVERY], "left_semi")
+        return current.select(*map(named, schema.names), "source_file")
+
+    def _folder_of(self, delivery: str) -> str:
+        return f"{self.path}/{DELIVERY}={delivery}"
