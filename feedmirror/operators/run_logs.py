@@ -130,7 +130,7 @@ def task_spans(entries: DataFrame) -> DataFrame:
         "entry_id",
         start=Running(F.max, F.when(_says(TASK_START), F.struct("entry_id", "entity_id", "logged_at"))),
         batches=Running(F.sum, _says(BATCH_WRITTEN).cast("bigint")),
-        rows=Running(F.try_sum, written),
+        volume=Running(F.try_sum, written),
     )
     is_end = F.col("message").isin(TASK_SUCCESS, TASK_FAILED) & (F.col("entity_id") == F.col("start.entity_id"))
 
@@ -148,7 +148,7 @@ def task_spans(entries: DataFrame) -> DataFrame:
             F.max("start.entity_id").alias("entity_id"),
             F.when(succeeded, "succeeded").when(~succeeded, "failed").otherwise("unfinished").alias("outcome"),
             gained("batches").alias("batch_count"),
-            gained("rows").alias("rows_written"),
+            gained("volume").alias("rows_written"),
             F.timestamp_diff("microsecond", F.max("start.logged_at"), at_end("logged_at")).alias("duration_us"),
         )
     )
