@@ -1,18 +1,21 @@
-"""Strict reading of JSON documents through Spark's variant type.
+"""Strict reading of JSON documents against a declared schema, through Spark's variant type.
 
 ``from_json`` and ``get_json_object`` accept text after the document and turn any value into a string.
 Here a document is exactly one JSON value, and a member of the wrong kind counts as absent.
+
+Read the members before storing anything: Parquet may store a variant's ``3`` as a decimal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import ColumnOrName, using, with_computed
+from feedmirror.functions.columns import ColumnOrName
 
 
 @dataclass(frozen=True)
@@ -27,50 +30,53 @@ class Member:
     data_type: str = "string"
     default: object = None
 
-    def read(self, value: Column) -> Column:
+    def read(self, value: ColumnOrName) -> Column:
         """The variant ``value`` as this member's type, or the default if it is of another kind."""
         if self.data_type == "array<string>":
-            fits = F.forall(elements(value), lambda element: F.schema_of_variant(element) == "STRING")
+            elements = F.try_variant_get(value, "$", "array<variant>")
+            fits = F.forall(elements, lambda element: F.schema_of_variant(element) == "STRING")
         else:
             fits = F.schema_of_variant(value) == self.data_type.upper()
         found = F.when(fits, F.try_variant_get(value, "$", self.data_type))
-        return found if self.default is None else found.otherwise(F.lit(self.default).cast(self.data_type))
-
-
-def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Parse the column ``text`` into a variant column; null unless it is exactly one JSON value.
-
-    A repeated member keeps its last value. Spark offers that rule only as a session setting, which
-    this function switches on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Inside a list that ends with the text's own hash, that
-    # hash comes second only if the text was one value and nothing else.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unsealed(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+        return found if self.default is None else found.otherwise(F.lit(self.default))
 
-    return with_computed(rows, name, using(sealed, unsealed))
+    def read_from(self, document: str) -> Column:
+        """This member of the column ``document``, which has the type of an ``outline`` that includes it."""
+        return self.read(f"{document}.{self.path}")
 
 
-def member(document: ColumnOrName, path: str) -> Column:
-    """The variant at a dotted path. An absent member gives SQL null; a JSON null does not."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+def outline(members: Iterable[Member]) -> str:
+    """A struct type with a variant at each member's path. One cast to it takes a whole document apart.
 
+    An enclosing member that is no object becomes null. So does an absent member, but a JSON null does not.
+    """
+    return _nested_type([member.path.split(".") for member in members])
 
-def elements(value: ColumnOrName) -> Column:
-    """The elements of a JSON array as variants; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
 
+def _nested_type(paths: list[list[str]]) -> str:
+    children = defaultdict(list)
+    for name, *rest in filter(None, paths):
+        children[name].append(rest)
+    fields = ", ".join(f"`{name}`: {_nested_type(rests)}" for name, rests in children.items())
+    return f"struct<{fields}>" if fields else "variant"
 
-def is_object(value: ColumnOrName) -> Column:
-    """Whether the variant is a JSON object; never null."""
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
+def with_json_parts(rows: DataFrame, text: ColumnOrName, **parts: tuple[str, str]) -> DataFrame:
+    """Parse ``text`` once and add a column per part, given as a JSON path and the type to read it as.
 
-def declared_members(document: ColumnOrName, schema: Mapping[str, Member]) -> dict[str, Column]:
-    """One typed column per entry of ``schema``, ready for ``withColumns``."""
-    return {name: declared.read(member(document, declared.path)) for name, declared in schema.items()}
+    All parts are null unless the text is exactly one JSON value. A repeated member keeps its last value;
+    Spark offers that rule only as a session setting, which this function switches on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. Inside a list that ends with the text's own hash, that
+    # hash comes second only if the text was one value and nothing else.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    found = [
+        F.try_variant_get("_sealed", "$[0]" + path.removeprefix("$"), data_type).alias(name)
+        for name, (path, data_type) in parts.items()
+    ]
+    is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    # A generator, because the optimizer would copy a projected parse into every later filter.
+    parsed = F.inline_outer(F.when(is_intact, F.array(F.struct(*found))))
+    return rows.withColumn("_sealed", sealed).select("*", parsed).drop("_sealed")

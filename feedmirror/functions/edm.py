@@ -18,7 +18,7 @@ from feedmirror.functions.text import is_one_of, matches, trimmed
 _PLAIN_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?+\d++)?+"
 _ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?+Z?+)?+"
-_EPOCH_TIME = r"/Date\(-?\d++\)/"
+_EPOCH_TIME = r"\p{IsWhite_Space}*+/Date\(-?\d++\)/\p{IsWhite_Space}*+"
 
 # Milliseconds since 1970 at the start of year 1 and at the end of year 9999.
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -67,11 +67,11 @@ def to_boolean(text: Column) -> Column:
 def to_timestamp(text: Column) -> Column:
     """An ISO date or time, or ``/Date(milliseconds)/``, of the years 1 to 9999 as timestamp_ntz."""
     time = trimmed(text)
-    millis = F.btrim(time, F.lit("/Date()")).try_cast("bigint")
-    since_epoch = F.timestamp_add("millisecond", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
+    millis = F.substring_index(F.substring_index(text, "(", -1), ")", 1).try_cast("bigint")
+    since_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.001' SECOND") * millis
     return (
         F.when(matches(text, _ISO_TIME), text.try_cast("timestamp_ntz"))
-        .when(matches(time, _EPOCH_TIME), F.when(millis.between(*_EPOCH_MILLIS_RANGE), since_epoch))
+        .when(matches(text, _EPOCH_TIME), F.when(millis.between(*_EPOCH_MILLIS_RANGE), since_epoch))
         .when(matches(time, _ISO_TIME), time.try_cast("timestamp_ntz"))
     )
 

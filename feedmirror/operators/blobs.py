@@ -14,7 +14,7 @@ from feedmirror.functions.paths import blob_path, enclosing_folders, in_folder,
 from feedmirror.functions.text import cleaned, is_blank
 from feedmirror.operators.control import ACTIVE, flag, is_ready, task_order
 from feedmirror.operators.extracts import EXTRACT
-from feedmirror.operators.keyed import first_per_key, join_summary
+from feedmirror.operators.keyed import first_per_key, lookup, without_keys_in
 from feedmirror.sources.task_files import DEFAULT_PARQUET_PATH
 
 LANDING_CONTAINER = "raw"
@@ -32,7 +32,7 @@ def _landed_file_in(container: str) -> Column:
 def _configured(extracts: DataFrame, control: DataFrame, runs: DataFrame) -> DataFrame:
     """Each distinct extract with its control row and its run's guid."""
     distinct = extracts.select(*EXTRACT).distinct()
-    return distinct.join(control, "entity_id").join(runs.select("audit_id", "run_guid"), "audit_id")
+    return lookup(lookup(distinct, control, ["entity_id"]), runs.select("audit_id", "run_guid"), ["audit_id"])
 
 
 def _last_writers(files: DataFrame, path: str) -> DataFrame:
@@ -51,35 +51,72 @@ def file_locations(extracts: DataFrame, control: DataFrame, runs: DataFrame) ->
     return files.join(survivors, EXTRACT, "left").select(*files.columns, overwritten.alias("overwritten"))
 
 
-def archive_plan(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Per successful task of an archiving entity: the copy to make, and whether its source then goes."""
+def _archive_pairs(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Per successful task of an archiving entity: both paths, and the ``source`` and ``archive`` blobs if listed."""
     archiving = control.where(flag("archive_enabled") & ~is_blank("archive_connection"))
-    moves = _configured(outcomes.where("succeeded"), archiving, runs).select(
+    pairs = _configured(outcomes.where("succeeded"), archiving, runs).select(
         *EXTRACT,
         _landed_file_in("stage_container").alias("source_path"),
         _landed_file_in("archive_container").alias("archive_path"),
         flag("archive_delete_source_after").alias("releases"),
     )
-    sources = blobs.select(F.col("blob_path").alias("source_path"), "size_bytes", F.lit(True).alias("is_landed"))
-    targets = blobs.select(F.col("blob_path").alias("archive_path"), F.lit(True).alias("is_archived"))
-    is_landed = F.isnotnull("is_landed")
-    outcome = first_label({"missing": ~is_landed, "replaced": F.col("is_archived"), "copied": is_landed})
+    for side in ("source", "archive"):
+        listed = blobs.select(F.col("blob_path").alias(f"{side}_path"), F.struct("size_bytes").alias(side))
+        pairs = lookup(pairs.where(F.isnotnull(f"{side}_path")), listed, [f"{side}_path"], "left")
+    return pairs
+
+
+def archive_plan(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Per successful task of an archiving entity: the copy to make, and whether its source then goes."""
+    is_landed = F.isnotnull("source")
+    outcome = first_label({"missing": ~is_landed, "replaced": F.isnotnull("archive"), "copied": is_landed})
     deleted = F.col("releases") & is_landed & (F.col("source_path") != F.col("archive_path"))
-    return (
-        moves.dropna()
-        .join(sources, "source_path", "left")
-        .join(targets, "archive_path", "left")
-        .select(*moves.columns, outcome.alias("outcome"), "size_bytes", deleted.alias("source_deleted"))
-        .drop("releases")
+    return _archive_pairs(outcomes, control, runs, blobs).select(
+        *EXTRACT,
+        "source_path",
+        "archive_path",
+        outcome.alias("outcome"),
+        "source.size_bytes",
+        deleted.alias("source_deleted"),
     )
 
 
+def archive_findings(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Per successful task of an archiving entity: could its file be restored from the archive?
+
+    The ``finding`` is ``lost`` (neither file is listed), ``not_archived``, ``size_differs``, ``intact``, or
+    ``unverified`` if the copy exists but there is no size to compare it with.
+    """
+    source_bytes, archive_bytes = F.col("source.size_bytes"), F.col("archive.size_bytes")
+    findings = {
+        "lost": F.isnull("archive") & F.isnull("source"),
+        "not_archived": F.isnull("archive"),
+        "size_differs": source_bytes != archive_bytes,
+        "intact": source_bytes == archive_bytes,
+        "unverified": F.lit(True),
+    }
+    return _archive_pairs(outcomes, control, runs, blobs).select(
+        *EXTRACT,
+        "archive_path",
+        first_label(findings).alias("finding"),
+        source_bytes.alias("source_bytes"),
+        archive_bytes.alias("archive_bytes"),
+    )
+
+
+def unexplained_blobs(extracts: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The blobs in landing containers that are not the landed file of any of the ``extracts``."""
+    containers = control.select(F.concat(cleaned("stage_container"), F.lit("/")).alias("folder")).distinct()
+    landed = _configured(extracts, control, runs).select(_landed_file_in("stage_container").alias("blob_path"))
+    return without_keys_in(blobs_under(blobs, containers).drop("folder"), landed, ["blob_path"]).distinct()
+
+
 def listing_after_archive(blobs: DataFrame, plan: DataFrame) -> DataFrame:
     """The listing once an ``archive_plan`` is carried out. A copy keeps its source's size and time."""
     copies = (
         _last_writers(plan.where(F.col("outcome") != "missing"), "archive_path")
         .select("archive_path", F.col("source_path").alias("blob_path"))
-        .join(blobs, "blob_path")
+        .transform(lookup, blobs, ["blob_path"])
         .withColumn("blob_path", F.col("archive_path"))
         .select(*blobs.columns)
     )
@@ -97,7 +134,7 @@ def folders_to_clear(control: DataFrame) -> DataFrame:
 
 def blobs_under(blobs: DataFrame, folders: DataFrame) -> DataFrame:
     """One row per blob and distinct ``folder`` that it lies in, at any depth."""
-    return join_summary(blobs.withColumn("folder", F.explode(enclosing_folders("blob_path"))), folders, ["folder"])
+    return lookup(blobs.withColumn("folder", F.explode(enclosing_folders("blob_path"))), folders, ["folder"])
 
 
 def clearing_totals(folders: DataFrame, cleared: DataFrame) -> DataFrame:
@@ -130,7 +167,7 @@ def shipping_plan(runs: DataFrame, lines: DataFrame, task_files: DataFrame, cont
     return (
         runs.join(lines.groupBy("audit_id").agg(F.count_distinct("line_no").alias("line_count")), "audit_id")
         .join(task_files.select("audit_id", F.lit(True).alias("has_task_file")), "audit_id", "left")
-        .transform(join_summary, instances, ["source_instance"], "left")
+        .transform(lookup, instances, ["source_instance"], "left")
         .select(
             "audit_id",
             "line_count",
@@ -148,7 +185,7 @@ def shipped_content(plan: DataFrame, lines: DataFrame, task_files: DataFrame) ->
 
     def addressed(content: DataFrame, blob: str) -> DataFrame:
         targets = plan.select("audit_id", "container", F.col(blob).alias("blob_name")).where(F.isnotnull("blob_name"))
-        return content.join(targets, "audit_id")
+        return lookup(content, targets, ["audit_id"])
 
     logs = addressed(lines.select("audit_id", "line_no", F.col("raw_line").alias("text")), "log_blob")
     documents = task_files.select("audit_id", F.lit(1).alias("line_no"), F.col("body").alias("text"))

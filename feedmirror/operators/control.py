@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import first_label, labels_that_apply
-from feedmirror.functions.documents import Member, declared_members, with_document
+from feedmirror.functions.documents import Member, outline, with_json_parts
 from feedmirror.functions.names import qualified_name
 from feedmirror.functions.text import cleaned, is_blank, non_empty, split_keys, to_flag, to_long, trimmed
 from feedmirror.functions.urls import first_segment, metadata_url, with_parameters
-from feedmirror.operators.keyed import join_summary
+from feedmirror.operators.keyed import lookup
 from feedmirror.sources.task_files import DEFAULT_PARQUET_PATH
 from feedmirror.sources.wire import ATOM, FORMATS, SINGLE_RESPONSE, SOURCE_TYPES
 
@@ -45,9 +45,12 @@ def flag(name: str) -> Column:
     return to_flag(name, FLAG_DEFAULTS[name])
 
 
-def is_ready(*status_ids: int) -> Column:
-    """Whether a row is idle and has one of the statuses; never null."""
-    return (F.col("status_id").isin(*status_ids) & (F.col("running_status") == IDLE)).eqNullSafe(True)
+def is_ready(*status_ids: int, source_instance: str | None = None) -> Column:
+    """Whether a row is idle, has one of the statuses and, if one is given, that instance; never null."""
+    ready = F.col("status_id").isin(*status_ids) & (F.col("running_status") == IDLE)
+    if source_instance is not None:
+        ready &= F.col("source_instance") == source_instance
+    return ready.eqNullSafe(True)
 
 
 def has_no_url() -> Column:
@@ -68,7 +71,7 @@ def replica_name() -> Column:
 def with_claiming_run(control: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that are claimed, with the ``audit_id`` of the run that holds the claim; null if it is unknown."""
     by_guid = runs.groupBy(F.col("run_guid").alias("last_run_id")).agg(F.max("audit_id").alias("audit_id"))
-    return join_summary(control.where(F.col("running_status") == CLAIMED), by_guid, ["last_run_id"], "left")
+    return lookup(control.where(F.col("running_status") == CLAIMED), by_guid, ["last_run_id"], "left")
 
 
 def _unusable() -> dict[str, Column]:
@@ -81,8 +84,31 @@ def _unusable() -> dict[str, Column]:
     }
 
 
+def _source_settings() -> list[Column]:
+    return [
+        cleaned("source_connection_details").alias("credential"),
+        cleaned("source_type", SINGLE_RESPONSE).alias("source_type"),
+        cleaned("response_format", ATOM).alias("response_format"),
+    ]
+
+
 def _with_selection(control: DataFrame) -> DataFrame:
-    return with_document(control, "selection_json").withColumns(declared_members("document", SELECTION_SCHEMA))
+    parsed = with_json_parts(control, "selection_json", selection=("$", outline(SELECTION_SCHEMA.values())))
+    return parsed.withColumns({name: member.read_from("selection") for name, member in SELECTION_SCHEMA.items()})
+
+
+def _with_first_request(control: DataFrame) -> DataFrame:
+    starts = {"delta": cleaned("source_delta_url"), "init": cleaned("source_url_init")}
+    base = F.coalesce(*starts.values())
+    placeholder = F.lit("{start_date}")
+    query = F.replace("selection_filter", placeholder, F.coalesce(non_empty("start_date"), placeholder))
+    filtered = with_parameters(base, trimmed(F.ltrim(query, F.lit("?"))))
+    return _with_selection(control).withColumns(
+        {
+            "start_from": first_label({name: url.isNotNull() for name, url in starts.items()}),
+            "request_url": F.when(F.col("selection_filter") != "", filtered).otherwise(base),
+        }
+    )
 
 
 def rejected_rows(control: DataFrame) -> DataFrame:
@@ -96,9 +122,7 @@ def as_tasks(control: DataFrame) -> DataFrame:
         "entity_id",
         cleaned("source_instance").alias("source_instance"),
         cleaned("source_entity").alias("entity_name"),
-        cleaned("source_connection_details").alias("credential"),
-        cleaned("source_type", SINGLE_RESPONSE).alias("source_type"),
-        cleaned("response_format", ATOM).alias("response_format"),
+        *_source_settings(),
         cleaned("local_parquet_path", DEFAULT_PARQUET_PATH).alias("local_parquet_path"),
         F.coalesce("status_id", F.lit(ACTIVE)).alias("status_id"),
         F.coalesce("running_status", F.lit(IDLE)).alias("running_status"),
@@ -123,7 +147,7 @@ def problems(control: DataFrame) -> DataFrame:
         "archive_incomplete": flag("archive_enabled")
         & (is_blank("archive_connection") | is_blank("archive_container")),
     }
-    parsed = with_document(control.withColumn("selection_json", trimmed("selection_json")), "selection_json")
+    parsed = with_json_parts(control, trimmed("selection_json"), document=("$", "variant"))
     return parsed.select("entity_id", F.explode(labels_that_apply(found)).alias("problem"))
 
 
@@ -132,16 +156,16 @@ def first_requests(control: DataFrame) -> DataFrame:
 
     The selection filter, with ``{start_date}`` filled in, is merged into that URL's query.
     """
-    starts = {"delta": cleaned("source_delta_url"), "init": cleaned("source_url_init")}
-    base = F.coalesce(*starts.values())
-    placeholder = F.lit("{start_date}")
-    query = F.replace("selection_filter", placeholder, F.coalesce(non_empty("start_date"), placeholder))
-    filtered = with_parameters(base, trimmed(F.ltrim(query, F.lit("?"))))
-    return _with_selection(control).select(
-        "entity_id",
-        first_label({name: url.isNotNull() for name, url in starts.items()}).alias("start_from"),
-        F.when(F.col("selection_filter") != "", filtered).otherwise(base).alias("request_url"),
-    )
+    return _with_first_request(control).select("entity_id", "start_from", "request_url")
+
+
+def fetch_tasks(claims: DataFrame) -> DataFrame:
+    """What a fetcher needs to know of control rows that carry the ``audit_id`` of their run.
+
+    Rows without a run, without a URL or that are no usable task are left out.
+    """
+    requests = _with_first_request(claims.where(first_label(_unusable()).isNull()))
+    return requests.select("audit_id", "entity_id", *_source_settings(), "request_url").dropna()
 
 
 def endpoints(control: DataFrame) -> DataFrame:

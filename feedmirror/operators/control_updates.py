@@ -1,6 +1,6 @@
-"""Changing the control table: claiming entities, writing outcomes back, and syncing task files into it.
+"""Changing the control table: opening runs, claiming entities, writing outcomes back, and syncing task files.
 
-Each function returns the whole new table. None ever adds or removes an entity.
+An update returns the whole new table, and never adds or removes an entity.
 """
 
 from __future__ import annotations
@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.functions.columns import in_utc
 from feedmirror.functions.text import cleaned, clipped, join_keys, trimmed
 from feedmirror.operators.control import CLAIMED, FAILED, IDLE, task_order
-from feedmirror.operators.keyed import first_per_key, join_summary, update_matched, update_where
+from feedmirror.operators.keyed import first_per_key, lookup, update_matched, update_where
 from feedmirror.operators.ordered import numbered
 
 # The columns of a task file that a sync needs.
@@ -31,10 +32,24 @@ SYNCED_TASK_COLUMNS = (
 _ENTITY = ["entity_id", "source_instance"]
 
 
+def new_runs(entities: DataFrame, runs: DataFrame, scheduler: str) -> DataFrame:
+    """A run that starts now for each source instance of ``entities``, numbered on from the newest of ``runs``."""
+    instances = numbered(entities.select("source_instance").dropna().distinct(), [], ["source_instance"], "turn")
+    last_id = runs.select(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
+    return instances.select(
+        (last_id + F.col("turn")).alias("audit_id"),
+        F.uuid().alias("run_guid"),
+        "source_instance",
+        F.concat(F.lit("LOAD_"), trimmed("source_instance")).alias("job_name"),
+        F.lit(scheduler).alias("job_scheduler"),
+        in_utc(F.current_timestamp()).alias("started_at"),
+    )
+
+
 def with_newest_run(control: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the struct ``run``: the newest run of each row's source instance, null if it has none."""
     newest = runs.groupBy("source_instance").agg(F.max(F.struct("audit_id", "run_guid", "started_at")).alias("run"))
-    return join_summary(control, newest, ["source_instance"], "left").select(*control.columns, "run")
+    return lookup(control, newest, ["source_instance"], "left")
 
 
 def claim(control: DataFrame, condition: Column) -> DataFrame:
@@ -90,13 +105,13 @@ def apply_states(control: DataFrame, states: DataFrame) -> DataFrame:
 def write_back(control: DataFrame, outcomes: DataFrame, runs: DataFrame) -> DataFrame:
     """Give each entity the status, error, run and token that its outcomes leave it with."""
     guids = runs.select(F.col("audit_id").alias("last_audit_id"), F.col("run_guid").alias("last_run_id"))
-    states = latest_states(outcomes).join(guids, "last_audit_id", "left")
+    states = lookup(latest_states(outcomes), guids, ["last_audit_id"], "left")
     return apply_states(control, states.drop("last_audit_id", "outcome_count"))
 
 
 def unmatched_outcomes(control: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The distinct outcomes that name no control row."""
-    return with_trimmed_instance(outcomes).join(with_trimmed_instance(control), _ENTITY, "left_anti").distinct()
+    return lookup(with_trimmed_instance(outcomes), with_trimmed_instance(control), _ENTITY, "left_anti").distinct()
 
 
 def sync_tasks(control: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -116,22 +131,24 @@ def sync_tasks(control: DataFrame, tasks: DataFrame) -> DataFrame:
         F.col("archive_enabled").cast("int").cast("string").alias("archive_enabled"),
         F.col("audit_id").alias("synced_from"),
     )
-    return update_matched(control, updates, {name: F.col(name) for name in _ENTITY})
+    return update_matched(control, updates, _ENTITY)
 
 
 def _with_is_known(tasks: DataFrame, control: DataFrame) -> DataFrame:
     known = control.select(*_ENTITY, F.lit(True).alias("is_known"))
-    return with_trimmed_instance(tasks).join(known, _ENTITY, "left").fillna(False, "is_known")
+    return lookup(with_trimmed_instance(tasks), known, _ENTITY, "left").fillna(False, "is_known")
 
 
 def sync_totals(control: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per task file: its ``total`` tasks, those ``synced``, and those that ``failed`` for lack of a control row."""
     is_known = F.col("is_known")
     by_file = _with_is_known(tasks, control).groupBy("audit_id")
-    return by_file.agg(F.count("*").alias("total"), F.count_if(is_known).alias("synced"), F.count_if(~is_known).alias("failed"))
+    return by_file.agg(
+        F.count("*").alias("total"), F.count_if(is_known).alias("synced"), F.count_if(~is_known).alias("failed")
+    )
 
 
-def sync_counts(control: DataFrame, files: DataFrame, tasks: DataFrame, only: DataFrame) -> DataFrame:
+def sync_counts(control: DataFrame, tasks: DataFrame, only: DataFrame) -> DataFrame:
     """Per task file: its tasks, those chosen for a sync, and how many of these have a control row.
 
     ``only`` narrows a file to the entities listed for its ``audit_id``. A file with none listed syncs all.
@@ -140,10 +157,10 @@ def sync_counts(control: DataFrame, files: DataFrame, tasks: DataFrame, only: Da
     listed = only.select(*run_entity).distinct().withColumn("is_listed", F.lit(True))
     is_listed, is_known = F.col("is_listed"), F.col("is_known")
     tallies = (
-        join_summary(_with_is_known(tasks, control), listed, run_entity, "left")
+        lookup(_with_is_known(tasks, control), listed, run_entity, "left")
         .groupBy("audit_id")
         .agg(
-            F.count("*").alias("task_count"),
+            F.count("task_no").alias("task_count"),
             F.count_if(is_known).alias("known"),
             F.count_if(is_listed).alias("listed"),
             F.count_if(is_listed & is_known).alias("listed_and_known"),
@@ -153,9 +170,7 @@ def sync_counts(control: DataFrame, files: DataFrame, tasks: DataFrame, only: Da
     chosen = F.when(narrowed, F.col("listed")).otherwise(F.col("task_count"))
     matched = F.when(narrowed, F.col("listed_and_known")).otherwise(F.col("known"))
     return (
-        files.select("audit_id")
-        .join(tallies, "audit_id", "left")
-        .join(listed.groupBy("audit_id").agg(F.count("*").alias("id_count")), "audit_id", "left")
+        tallies.join(listed.groupBy("audit_id").agg(F.count("*").alias("id_count")), "audit_id", "left")
         .fillna(0)
         .select(
             "audit_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.text import split_keys
 from feedmirror.operators.control import replica_name
-from feedmirror.operators.extracts import Extracts
+from feedmirror.operators.extracts import EXTRACT, Extracts
 from feedmirror.operators.keyed import first_per_key
 from feedmirror.sources.responses import AUDIT_FIELD
 
@@ -16,20 +16,19 @@ CHANGE_MODE_FIELD = "ODQ_CHANGEMODE"
 COUNTER_FIELD = "ODQ_ENTITYCNTR"
 
 
-def _current_layouts(extracts: Extracts, control: DataFrame) -> DataFrame:
+def _current_layouts(responses: DataFrame, control: DataFrame) -> DataFrame:
     """Per control row that has landed anything: the ``columns`` of the first record of its newest load."""
-    first_pages = extracts.landed_pages(extracts.first_batches()).select(
-        "entity_id", "audit_id", F.array_append(F.map_keys(F.get("records", 0)), AUDIT_FIELD).alias("columns")
-    )
+    columns = F.when(F.col("page_no") == 1, F.array_append(F.map_keys(F.get("records", 0)), AUDIT_FIELD))
+    first_pages = Extracts.with_records(responses, columns=columns).first_pages().select(*EXTRACT, "columns")
     targets = control.select(
         "entity_id", split_keys("key_columns").alias("business_keys"), replica_name().alias("replica_name")
     )
     return first_per_key(first_pages, ["entity_id"], [F.desc("audit_id")]).join(targets, "entity_id")
 
 
-def replica_definitions(extracts: Extracts, control: DataFrame, properties: DataFrame) -> DataFrame:
+def replica_definitions(responses: DataFrame, control: DataFrame, properties: DataFrame) -> DataFrame:
     """One row per entity and replica column. A column that ``properties`` does not declare is nullable text."""
-    columns = _current_layouts(extracts, control).select("*", F.posexplode("columns").alias("index", "column_name"))
+    columns = _current_layouts(responses, control).select("*", F.posexplode("columns").alias("index", "column_name"))
     declared = properties.withColumnRenamed("property_name", "column_name")
     is_stamp = F.col("column_name") == AUDIT_FIELD
     return columns.join(declared.where(~is_stamp), ["entity_id", "column_name"], "left").select(
@@ -43,12 +42,12 @@ def replica_definitions(extracts: Extracts, control: DataFrame, properties: Data
     )
 
 
-def merge_readiness(extracts: Extracts, control: DataFrame) -> DataFrame:
+def merge_readiness(responses: DataFrame, control: DataFrame) -> DataFrame:
     """Per entity: whether it is merged or reloaded, and which columns a merge needs but would not find."""
     has_keys = F.size("business_keys") > 0
     needed = F.when(has_keys, F.concat("business_keys", F.lit([CHANGE_MODE_FIELD, COUNTER_FIELD])))
     missing = F.sort_array(F.array_except(needed.otherwise(F.col("business_keys")), "columns"))
-    return _current_layouts(extracts, control).select(
+    return _current_layouts(responses, control).select(
         "entity_id",
         "audit_id",
         F.when(has_keys, "merge").otherwise("reload").alias("load_mode"),

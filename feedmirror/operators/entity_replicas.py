@@ -6,18 +6,18 @@ A table per entity would mean a Spark job per entity. Here a row holds one recor
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedmirror.functions.edm import VALUE_TYPES, canonical_text, typed_slots
 from feedmirror.functions.text import split_keys
 from feedmirror.operators.control import flag
 from feedmirror.operators.definitions import CHANGE_MODE_FIELD, COUNTER_FIELD
-from feedmirror.operators.extracts import of_newest_run
-from feedmirror.operators.keyed import replace_groups
-from feedmirror.operators.merge import MergeRules, apply_changes, latest_changes
-from feedmirror.sources.responses import AUDIT_FIELD
-from feedmirror.storage import SnapshotTable, stage
+from feedmirror.operators.extracts import newest_runs
+from feedmirror.operators.keyed import lookup
+from feedmirror.operators.merge import MergeRules, latest_changes, merge
+from feedmirror.sources.responses import AUDIT_FIELD, explode_records
+from feedmirror.storage import SnapshotTable, checkpointed, stage
 
 DEFAULT_BUCKETS = 16
 
@@ -43,58 +43,66 @@ def stamped(pages: DataFrame, control: DataFrame, runs: DataFrame) -> DataFrame:
     }
     wishes = control.select("entity_id", *(flag(wish).alias(wish) for wish, _ in stamps.values()))
     return (
-        pages.join(wishes, "entity_id", "left")
-        .join(runs.select("audit_id", "started_at"), "audit_id", "left")
+        pages.transform(lookup, wishes, ["entity_id"], "left")
+        .transform(lookup, runs.select("audit_id", "started_at"), ["audit_id"], "left")
         .withColumns({name: F.when(F.col(wish), F.col(value)) for name, (wish, value) in stamps.items()})
         .select(*pages.columns, *stamps)
     )
 
 
-def refreshed_replicas(
-    stored: DataFrame | None, records: DataFrame, control: DataFrame, types: DataFrame | None = None
+def refreshed(
+    stored: DataFrame | None, batches: DataFrame, control: DataFrame, types: DataFrame | None = None
 ) -> DataFrame:
-    """The replicas after the landed ``records``: entities with keys are merged, the others reloaded.
+    """The replicas after the landed ``batches``, which are read twice.
 
-    With ``types`` (see ``declared_types``) keys compare as typed values, and each value of ``fields`` is
-    a struct of ``typed_slots``. Without, everything stays text. Entities without records are untouched.
+    Entities with keys are merged, the others reloaded from their newest run, and those without records
+    stay as they are. With ``types`` (see ``declared_types``) keys compare as typed values, and each value
+    of ``fields`` is a struct of ``typed_slots``. Without, everything stays text.
     """
-    entities = control.select("entity_id", split_keys("key_columns").alias("business_keys"))
+    entities = (
+        control.select("entity_id", split_keys("key_columns").alias("business_keys"))
+        .join(newest_runs(batches).withColumnRenamed("audit_id", "newest_run"), "entity_id")
+        .withColumn("has_keys", F.size("business_keys") > 0)
+    )
     entities = stage(entities if types is None else entities.join(types, "entity_id", "left"))
-    has_keys = F.size("business_keys") > 0
     fields, edm_types = F.col("fields"), F.col("edm_types")
 
     def key_value(name: Column) -> Column:
         return fields[name] if types is None else canonical_text(fields[name], edm_types[name])
 
-    def for_storage(rows: DataFrame) -> DataFrame:
-        """Type the fields, and null a key that is absent or holds a null, so that it matches nothing."""
-        usable_key = has_keys & F.forall("record_key", lambda value: value.isNotNull())
-        rows = rows.withColumn("record_key", F.when(usable_key, F.col("record_key")))
-        if types is not None:
-            slots = F.transform_values(fields, lambda name, text: F.struct(*typed_slots(text, edm_types[name])))
-            rows = rows.withColumn("fields", slots)
-        return rows.select(*_STORED, "change_mode")
-
-    changes = records.join(entities, "entity_id").withColumns(
+    records = explode_records(lookup(batches, entities, ["entity_id"]))
+    changes = records.where("has_keys").withColumns(
         {
             "record_key": F.transform("business_keys", key_value),
             "counter": fields[COUNTER_FIELD],
             "change_mode": fields[CHANGE_MODE_FIELD],
         }
     )
-    reloaded = for_storage(of_newest_run(changes.where(~has_keys))).select(*_STORED)
-    winners = for_storage(latest_changes(changes.where(has_keys), _RULES))
+    # Once its winner is picked, a key that holds a null becomes null as a whole and so matches nothing.
+    usable_key = F.when(F.forall("record_key", F.isnotnull), F.col("record_key"))
+    winners = latest_changes(changes, _RULES).withColumn("record_key", usable_key)
+    reloads = records.where("NOT has_keys AND audit_id = newest_run")
+    loaded = winners.unionByName(reloads, allowMissingColumns=True)
+    if types is not None:
+        slots = F.transform_values(fields, lambda name, text: F.struct(*typed_slots(text, edm_types[name])))
+        loaded = loaded.withColumn("fields", slots)
     if stored is None:
-        return winners.where(~_RULES.is_delete()).select(*_STORED).unionByName(reloaded)
-    merged = apply_changes(stored.select(*_STORED), stage(winners), _RULES)
-    return replace_groups(merged, reloaded, ["entity_id"])
+        return loaded.where(~_RULES.is_delete()).select(*_STORED)
+    kept = lookup(stored.select(*_STORED), entities.where("NOT has_keys"), ["entity_id"], "left_anti")
+    return _merged_into(kept, checkpointed(loaded.select(*_STORED, "counter", "change_mode")))
+
+
+def _merged_into(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    has_key = F.isnotnull("record_key")
+    merged = merge(stored, loaded.where(has_key), _RULES.once_typed(["counter"]))
+    return merged.unionByName(loaded.where(~has_key & ~_RULES.is_delete()).select(*_STORED))
 
 
 def _bucket_of(entity_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(entity_id.cast("bigint")), F.lit(buckets))
 
 
-def publish_replicas(table: SnapshotTable, replicas: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def publish(table: SnapshotTable, replicas: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Store replicas in a fixed number of folders, sorted by entity, so that one entity can be read alone.
 
     Rebalancing lets Spark write the bucket of a very large entity with many tasks.
@@ -113,21 +121,27 @@ def read_entity(table: SnapshotTable, entity_id: int) -> DataFrame:
     return table.read().where(in_bucket & (F.col("entity_id") == entity_id)).drop("bucket")
 
 
-def entity_table(table: SnapshotTable, definitions: DataFrame, entity_id: int) -> DataFrame:
-    """One entity's replica as an ordinary table, with the typed columns of its ``replica_definitions``."""
-    columns = definitions.where(F.col("entity_id") == entity_id).orderBy("ordinal").collect()
+def columns_of(definitions: DataFrame, entity_id: int) -> list[Row]:
+    """One entity's rows of ``replica_definitions``, in column order."""
+    columns = definitions.where(F.col("entity_id") == entity_id).collect()
     if not columns:
         raise ValueError(f"entity {entity_id} has not been onboarded")
-    rows = read_entity(table, entity_id)
+    return sorted(columns, key=lambda column: column.ordinal)
+
+
+def as_table(rows: DataFrame, columns: list[Row]) -> DataFrame:
+    """One entity's stored rows, text or typed, as an ordinary table with the typed ``columns_of`` that entity."""
     is_text = dict(rows.dtypes)["fields"] == "map<string,string>"
     value_types = {value_type.column_type: value_type for value_type in VALUE_TYPES}
 
-    def value(name: str, column_type: str) -> Column:
-        field, value_type = F.col("fields")[name], value_types.get(column_type)
-        if name == AUDIT_FIELD:
+    def value(column: Row) -> Column:
+        field, value_type = F.col("fields")[column.column_name], value_types.get(column.column_type)
+        if column.column_name == AUDIT_FIELD:
             return F.col("audit_id")
         if is_text:
             return value_type.cast(field) if value_type else field
-        return field[f"{value_type.name if value_type else 'text'}_value"]
+        text = field["text_value"]
+        # Rows that were loaded before the service declared the type still hold text.
+        return F.coalesce(field[f"{value_type.name}_value"], value_type.cast(text)) if value_type else text
 
-    return rows.select(*(value(c.column_name, c.column_type).alias(c.column_name) for c in columns))
+    return rows.select(*(value(column).alias(column.column_name) for column in columns))

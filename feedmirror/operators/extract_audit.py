@@ -9,26 +9,26 @@ from feedmirror.functions.columns import first_label
 from feedmirror.functions.urls import query_parameter
 from feedmirror.operators.chains import trace_to_roots, walk_from_lowest
 from feedmirror.operators.extracts import EXTRACT, Extracts, current_pages
-from feedmirror.operators.keyed import join_summary
+from feedmirror.operators.keyed import lookup
 from feedmirror.operators.ordered import Running, accumulate_by_id
 from feedmirror.sources.responses import Detail, decode_responses, with_absolute_links
 from feedmirror.sources.wire import JSON_V2_DELTA, LINK_PAGING, OFFSET_PAGING
-from feedmirror.storage import stage
+from feedmirror.storage import checkpointed, stage
 
 
 def bad_responses(responses: DataFrame) -> DataFrame:
     """The responses that cannot be decoded, whole, with the ``reason`` and whether a retry ``recovered``."""
     page = [*EXTRACT, "page_no"]
-    verdicts = stage(decode_responses(responses, Detail.COUNTS).select("page_id", *page, "problem"))
+    verdicts = checkpointed(decode_responses(responses, Detail.COUNTS).select("page_id", *page, "problem"))
     outcomes = verdicts.groupBy(*page).agg(F.max_by(F.isnull("problem"), "page_id").alias("recovered"))
-    bad = join_summary(verdicts.where(F.isnotnull("problem")), outcomes, page)
+    bad = lookup(verdicts.where(F.isnotnull("problem")), outcomes, page)
     return responses.join(stage(bad.select("page_id", F.col("problem").alias("reason"), "recovered")), "page_id")
 
 
 def batch_progress(extracts: Extracts) -> DataFrame:
     """Per landed page: its ``batch_rows`` and the extract's ``total_rows`` so far."""
-    batches = extracts.batches().select(*EXTRACT, "page_no", F.col("record_count").cast("bigint").alias("batch_rows"))
-    return accumulate_by_id(batches, EXTRACT, "page_no", total_rows=Running(F.sum, F.col("batch_rows")))
+    sizes = extracts.landed_pages().select(*EXTRACT, "page_no", F.col("record_count").cast("long").alias("batch_rows"))
+    return accumulate_by_id(checkpointed(sizes), EXTRACT, "page_no", total_rows=Running(F.sum, F.col("batch_rows")))
 
 
 def watermarks(extracts: Extracts) -> DataFrame:
@@ -62,10 +62,10 @@ def offset_verdicts(responses: DataFrame) -> DataFrame:
         .select(*EXTRACT, "page_no", row_count("$top").alias("top_rows"), row_count("$skip").alias("skip_rows"))
     )
     skip, expected = F.col("skip_rows"), F.col("expected_skip")
-    page_end = F.struct("page_no", (skip + F.col("top_rows")).alias("next_skip"))
+    page_before = Running(F.max, F.struct("page_no", (skip + F.col("top_rows")).alias("next_skip")), inclusive=False)
     verdict = first_label({"gap": skip > expected, "overlap": skip < expected, "ok": skip == expected})
     return (
-        accumulate_by_id(stage(requests), EXTRACT, "page_no", previous=Running(F.max, page_end, inclusive=False))
+        accumulate_by_id(checkpointed(requests), EXTRACT, "page_no", previous=page_before)
         .withColumn("expected_skip", F.when(F.isnull("previous"), 0).otherwise(F.col("previous.next_skip")))
         .withColumn("verdict", F.coalesce(verdict, F.lit("unknown")))
         .drop("previous")
@@ -80,14 +80,14 @@ def link_walks(responses: DataFrame) -> DataFrame:
     is_linked = F.col("source_type") == LINK_PAGING
     # Responses of other sources only matter as retries that replace a page, so their bodies stay unread.
     decoded = decode_responses(responses.withColumn("body", F.when(is_linked, F.col("body"))), Detail.COUNTS)
-    pages = stage(
+    pages = checkpointed(
         current_pages(with_absolute_links(decoded))
         .where(is_linked)
         .select(*EXTRACT, "page_id", F.col("page_no").alias("node"), "url", dead_end.alias("dead_end"), "next_link")
         .withColumn("next_link", F.when(F.isnull("dead_end"), F.col("next_link")))
     )
     targets = pages.groupBy(*EXTRACT, F.col("url").alias("next_link")).agg(F.min("node").alias("next"))
-    linked = join_summary(pages, targets, [*EXTRACT, "next_link"], "left").drop("url", "next_link")
+    linked = lookup(pages, targets, [*EXTRACT, "next_link"], "left").drop("url", "next_link")
     visited = walk_from_lowest(linked, EXTRACT)
     last_hops = visited.groupBy(*EXTRACT).agg(F.max("hop").alias("hop"), F.lit(True).alias("is_last"))
     ending = F.coalesce("dead_end", F.when(F.isnull("next"), "dangling").otherwise("loop"))
@@ -96,19 +96,20 @@ def link_walks(responses: DataFrame) -> DataFrame:
     )
 
 
-def token_lineage(extracts: Extracts) -> DataFrame:
+def token_lineage(responses: DataFrame) -> DataFrame:
     """Per delta extract: the extract whose token it started from, and the chain back to the first load.
 
     Saved tokens and starting URLs are laid on one time line per entity and text, where the parent is
     simply the latest save so far. A token that was saved or used many times produces no pairs.
     """
-    starts = extracts.pages.where((F.col("page_no") == 1) & (F.col("response_format") == JSON_V2_DELTA))
-    loads = starts.select(*EXTRACT, "url").join(extracts.summary(), EXTRACT)
+    start_url = F.when((F.col("page_no") == 1) & (F.col("response_format") == JSON_V2_DELTA), F.col("url"))
+    extracts = Extracts.walk(decode_responses(responses, Detail.COUNTS), url=start_url)
+    loads = extracts.summary(url=F.max("url")).where(F.isnotnull("url"))
     # Position 0 is the use and 1 the save, so that an extract cannot continue from its own token.
     events = loads.select(*EXTRACT, "rows_landed", F.posexplode(F.array("url", "saved_token")).alias("saves", "token"))
     last_save = Running(F.max, F.when(F.col("saves") == 1, F.col("audit_id")))
     nodes = (
-        accumulate_by_id(stage(events.dropna()), ["entity_id", "token"], "audit_id", "saves", parent=last_save)
+        accumulate_by_id(checkpointed(events.dropna()), ["entity_id", "token"], "audit_id", "saves", parent=last_save)
         .where(F.col("saves") == 0)
         .select("entity_id", F.col("audit_id").alias("node"), "parent", F.col("rows_landed").alias("weight"))
     )

@@ -16,116 +16,157 @@ The records of the pages that were read are *landed*, unless the extract fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import first_label
-from feedmirror.operators.keyed import first_per_key, join_summary
+from feedmirror.functions.columns import first_label, none_null
+from feedmirror.operators.keyed import first_per_key, lookup
 from feedmirror.sources.responses import Detail, decode_responses, explode_records
 from feedmirror.sources.wire import LINK_PAGING, SINGLE_RESPONSE
-from feedmirror.storage import stage
+from feedmirror.storage import checkpointed
 
 EXTRACT = ["audit_id", "entity_id"]
-_PAYLOAD = ("records", "kinds")
-
-
-def current_pages(responses: DataFrame) -> DataFrame:
-    """Drop the responses that a retry replaced."""
-    return first_per_key(responses, [*EXTRACT, "page_no"], [F.desc("page_id")])
 
+# A long extract is dealt out to at most this many lanes, in runs of adjacent pages.
+_LANES = 4096
+_PAGES_PER_RUN = 64
 
-def extract_endings(decoded: DataFrame) -> DataFrame:
-    """Per extract: the ``ending``, the ``last_page_no`` at which it was met, and whether it ``failed``.
-
-    Every response also asks for page 1 and for its successor, which gives missing pages a row. The walk
-    is then a minimum, computed by partial aggregation however long the chain is.
-    """
-    ending = first_label(
-        {
-            "bad": F.isnotnull("problem"),
-            "empty": F.col("record_count") == 0,
-            "single": F.col("source_type") == SINGLE_RESPONSE,
-            "last_link": (F.col("source_type") == LINK_PAGING) & F.isnull("next_link"),
-        }
-    )
-    asked = F.explode(F.array(F.lit(1), "page_no", F.col("page_no").cast("bigint") + 1))
-    answer = F.when(F.col("asked") == F.col("page_no"), F.col("page_id"))
-    return (
-        decoded.select(*EXTRACT, "page_id", "page_no", ending.alias("ending"), asked.alias("asked"))
-        .where(F.col("asked") >= 1)
-        .groupBy(*EXTRACT, "asked")
-        .agg(F.when(F.count(answer) == 0, "missing").otherwise(F.max_by("ending", answer)).alias("ending"))
-        .where(F.isnotnull("ending"))
-        .groupBy(*EXTRACT)
-        .agg(F.min_by("ending", "asked").alias("ending"), F.min("asked").cast("int").alias("last_page_no"))
-        .withColumn("failed", F.col("ending").isin("missing", "bad"))
-    )
+_PAGE_FACTS = ("page_id", "page_no", "fetched_at", "problem", "record_count", "delta_token")
 
 
+@dataclass(frozen=True)
 class Extracts:
     """Decoded responses together with the outcome of walking them.
 
-    The walk runs on a few columns per page and is staged, so asking several questions neither decodes
-    a body again nor moves a record.
+    Nothing runs until a result is used, and within one query each body is decoded once. Call
+    ``checkpointed`` first to use several results.
 
     Attributes:
-        pages: Every page without its records, with its extract's ending and ``is_read``.
+        pages: One row per page, with ``is_read`` and its extract's ``ending``, ``last_page_no`` and ``failed``.
     """
 
-    def __init__(self, decoded: DataFrame) -> None:
-        """Walk a stored table of ``decode_responses`` rows."""
-        self._decoded = decoded
-        facts = decoded.drop(*_PAYLOAD)
-        walked = join_summary(current_pages(facts), extract_endings(facts), EXTRACT, "left")
-        self.pages = stage(walked.withColumn("is_read", F.col("page_no").between(1, F.col("last_page_no"))))
+    pages: DataFrame
+
+    @classmethod
+    def counted(cls, responses: DataFrame) -> Extracts:
+        """Walk raw responses without keeping their records."""
+        return cls.walk(decode_responses(responses.drop("url"), Detail.COUNTS))
+
+    @classmethod
+    def with_records(cls, responses: DataFrame, **kept: Column) -> Extracts:
+        """Walk raw responses, keeping each page's ``records`` or else just the ``kept`` expressions over them."""
+        return cls.walk(decode_responses(responses.drop("url")), **(kept or {"records": F.col("records")}))
 
     @classmethod
-    def from_responses(cls, responses: DataFrame, detail: Detail = Detail.RECORDS) -> Extracts:
-        """Decode raw responses, each exactly once, and walk them."""
-        return cls(stage(decode_responses(responses, detail)))
+    def walk(cls, decoded: DataFrame, **kept: Column) -> Extracts:
+        """Walk rows of ``decode_responses``. Each ``kept`` expression becomes a further column of ``pages``.
+
+        The ending is a minimum over the extract's page slots, found by partial aggregation and handed back
+        to each of its lanes. So no task ever sees a whole extract.
+        """
+        slot = F.col("slot")
+        slots = _page_slots(decoded, kept).withColumn("lane", F.pmod(F.floor(slot / _PAGES_PER_RUN), _LANES))
+        ending = F.when(F.isnull("page"), "missing").otherwise(F.col("page.ends_with"))
+        stop = F.when((slot >= 1) & ending.isNotNull(), F.struct(slot, ending.alias("ending")))
+        endings = (
+            slots.groupBy(*EXTRACT)
+            .agg(F.min(stop).alias("stop"), F.collect_set("lane").alias("lanes"))
+            .select(
+                *EXTRACT,
+                F.explode("lanes").alias("lane"),
+                "stop.ending",
+                F.col("stop.slot").cast("int").alias("last_page_no"),
+                F.col("stop.ending").isin("missing", "bad").alias("failed"),
+            )
+        )
+        pages = slots.where(F.isnotnull("page")).select(*EXTRACT, "lane", "page.*")
+        walked = pages.join(endings.hint("shuffle_hash"), [*EXTRACT, "lane"]).drop("lane", "ends_with")
+        return cls(walked.withColumn("is_read", F.col("page_no").between(1, F.col("last_page_no"))))
+
+    def checkpointed(self) -> Extracts:
+        """The same extracts, decoded and walked now."""
+        return Extracts(checkpointed(self.pages))
 
-    def summary(self) -> DataFrame:
-        """One row per extract: how it ended, its counts, its ``saved_token`` and its ``error`` if it failed."""
+    def summary(self, **more: Column) -> DataFrame:
+        """One row per extract: how it ended, its counts, ``saved_token`` and ``error``, and ``more`` aggregates."""
         is_read, records, page_no = F.col("is_read"), F.coalesce("record_count", F.lit(0)), F.col("page_no")
-        landed = is_read & ~F.col("failed") & (records > 0)
+        landed = _is_landed()
         cause = F.coalesce(F.max(F.when(is_read, F.col("problem"))), "ending")
+        error = F.format_string("Extract failed at page %d: %s", "last_page_no", cause)
         return self.pages.groupBy(*EXTRACT, "ending", "last_page_no", "failed").agg(
             F.sum(F.when(is_read, records).otherwise(0)).alias("records_read"),
             F.count_if(page_no > F.col("last_page_no")).alias("pages_ignored"),
             F.sum(F.when(landed, records).otherwise(0)).alias("rows_landed"),
             F.max_by("delta_token", F.when(landed & F.isnotnull("delta_token"), page_no)).alias("saved_token"),
-            F.when(F.col("failed"), F.format_string("Extract failed at page %d: %s", "last_page_no", cause)).alias(
-                "error"
-            ),
+            F.when(F.col("failed"), error).alias("error"),
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("last_fetched_at"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
 
     def failures(self) -> DataFrame:
         """The extracts that failed, and why."""
         return self.summary().where("failed").select(*EXTRACT, "ending", "last_page_no", "error")
 
-    def batches(self) -> DataFrame:
+    def landed_pages(self) -> DataFrame:
         """The rows of ``pages`` whose records are landed."""
-        return self.pages.where(F.col("is_read") & ~F.col("failed") & (F.col("record_count") > 0))
+        return self.pages.where(_is_landed())
 
-    def first_batches(self) -> DataFrame:
-        """One row of ``batches`` per extract that lands anything, since page 1 then has records."""
-        return self.batches().where(F.col("page_no") == 1)
+    def first_pages(self) -> DataFrame:
+        """One of the ``landed_pages`` per extract that lands anything, since page 1 then has records."""
+        return self.landed_pages().where(F.col("page_no") == 1)
 
-    def landed_pages(self, batches: DataFrame | None = None) -> DataFrame:
-        """The ``records`` of all ``batches``, or of the given part of them, one row per page."""
-        wanted = self.batches() if batches is None else batches
-        payload = [name for name in _PAYLOAD if name in self._decoded.columns]
-        pages = self._decoded.select("page_id", *EXTRACT, "page_no", *payload)
-        return pages.join(wanted.select("page_id"), "page_id", "left_semi")
+    def batches(self) -> DataFrame:
+        """Just the place and the ``records`` of each of the ``landed_pages``."""
+        return self.landed_pages().select("page_id", *EXTRACT, "page_no", "records")
 
     def landed_records(self) -> DataFrame:
         """One row per landed record, with its ``fields``."""
-        return explode_records(self.landed_pages())
+        return explode_records(self.batches())
+
+
+def _is_landed() -> Column:
+    return F.col("is_read") & ~F.col("failed") & (F.col("record_count") > 0)
+
+
+def _page_slots(decoded: DataFrame, kept: dict[str, Column]) -> DataFrame:
+    """One row per page number that reading may ask for, with its ``page``, which is null if it is missing.
+
+    Each response fills its own slot, and opens one for its successor and one for page 1.
+    """
+    ends_with = first_label(
+        {
+            "bad": F.isnotnull("problem"),
+            "empty": F.col("record_count") == 0,
+            "single": F.col("source_type") == SINGLE_RESPONSE,
+            "last_link": (F.col("source_type") == LINK_PAGING) & F.isnull("next_link"),
+        }
+    )
+    page = F.struct(*_PAGE_FACTS, ends_with.alias("ends_with"), *(value.alias(name) for name, value in kept.items()))
+    page_no, absent = F.col("page_no").cast("bigint"), F.lit(None)
+    opened = [(page_no, page), (page_no + 1, absent), (F.lit(1), absent)]
+    slots = F.array(*(F.struct(slot.alias("slot"), content.alias("page")) for slot, content in opened))
+    return (
+        # Left to the optimizer, this filter could reach only one reader of the shuffle and split it in two.
+        decoded.where(none_null(EXTRACT))
+        .select(*EXTRACT, F.inline(slots))
+        .groupBy(*EXTRACT, "slot")
+        .agg(F.max_by("page", "page.page_id").alias("page"))
+    )
+
+
+def current_pages(responses: DataFrame) -> DataFrame:
+    """Drop the responses that a retry replaced."""
+    return first_per_key(responses, [*EXTRACT, "page_no"], [F.desc("page_id")])
+
+
+def newest_runs(rows: DataFrame) -> DataFrame:
+    """Per entity: the ``audit_id`` of the newest run in which it has any of the ``rows``."""
+    return rows.groupBy("entity_id").agg(F.max("audit_id").alias("audit_id"))
 
 
 def of_newest_run(rows: DataFrame) -> DataFrame:
-    """Keep, for each entity, only the rows of the newest run in which it has any."""
-    newest = stage(rows.groupBy("entity_id").agg(F.max("audit_id").alias("audit_id")))
-    return rows.join(newest, EXTRACT, "left_semi").select(*rows.columns)
+    """Keep, for each entity, only the rows of its ``newest_runs``. ``rows`` is read twice."""
+    return lookup(rows, newest_runs(rows), EXTRACT, "left_semi")

@@ -1,107 +1,101 @@
-"""The fields that entities deliver: their names, types, drift and quality, for all entities in one job."""
+"""The fields that entities deliver: their names, types, drift and quality, for all entities in one job.
+
+These functions take raw responses, because each keeps only what it needs of a page before walking it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.edm import is_readable, typed_slots
 from feedmirror.functions.names import sanitised, unescaped
 from feedmirror.operators.extracts import EXTRACT, Extracts
-from feedmirror.operators.keyed import join_summary
+from feedmirror.operators.keyed import lookup
 from feedmirror.operators.profile import percent
 from feedmirror.operators.run_diff import changes_between_runs
-from feedmirror.sources.responses import explode_fields, explode_records
-from feedmirror.storage import stage
+from feedmirror.sources.responses import Detail, decode_responses, explode_fields, explode_records
+from feedmirror.storage import checkpointed
+
+
+def _names_on_page() -> Column:
+    return F.flatten(F.transform("records", F.map_keys))
 
 
-def _record_totals(extracts: Extracts) -> DataFrame:
-    return extracts.batches().groupBy("entity_id").agg(F.sum("record_count").alias("total_rows"))
+def _field_names(responses: DataFrame, by: list[str]) -> DataFrame:
+    """The distinct landed field names per ``by``. Pages whose records have no field at all give a null name."""
+    pages = Extracts.with_records(responses, names=F.array_distinct(_names_on_page())).landed_pages()
+    return pages.select(*by, F.explode_outer("names").alias("field_name")).distinct()
 
 
-def _field_names(extracts: Extracts, by: list[str]) -> DataFrame:
-    """The distinct field names per ``by``. Each page is reduced to its names before any row is emitted."""
-    names = F.array_distinct(F.flatten(F.transform("records", F.map_keys)))
-    return extracts.landed_pages().select(*by, F.explode(names).alias("field_name")).distinct()
+def _with_total_rows(per_field: DataFrame, extracts: Extracts) -> DataFrame:
+    totals = extracts.landed_pages().groupBy("entity_id").agg(F.sum("record_count").alias("total_rows"))
+    return lookup(per_field, totals, ["entity_id"])
 
 
-def safe_field_names(extracts: Extracts) -> DataFrame:
+def safe_field_names(responses: DataFrame) -> DataFrame:
     """Per entity and field: its ``clean_name``, whether another field ``clashes`` with it, and its records."""
-    names = stage(
-        explode_fields(extracts.landed_records())
+    names = checkpointed(
+        Extracts.with_records(responses, names=_names_on_page())
+        .landed_pages()
+        .select("entity_id", F.explode("names").alias("field_name"))
         .groupBy("entity_id", "field_name")
         .agg(F.count("*").alias("record_count"))
         .withColumn("clean_name", sanitised("field_name"))
     )
     sharing = names.groupBy("entity_id", "clean_name").agg((F.count("*") > 1).alias("clashes"))
-    return join_summary(names, sharing, ["entity_id", "clean_name"]).select(
+    return lookup(names, sharing, ["entity_id", "clean_name"]).select(
         "entity_id", "field_name", "clean_name", "clashes", "record_count"
     )
 
 
-def field_drift(extracts: Extracts) -> DataFrame:
+def field_drift(responses: DataFrame) -> DataFrame:
     """Fields that were ``added`` or ``removed`` between an entity's successive loads."""
-    changes = changes_between_runs(
-        _field_names(extracts, EXTRACT), ["field_name"], ["entity_id"], runs=extracts.first_batches()
-    )
+    changes = changes_between_runs(checkpointed(_field_names(responses, EXTRACT)), ["field_name"], ["entity_id"])
     drift = F.when(F.col("new_count") > 0, "added").otherwise("removed")
-    return changes.select("entity_id", "audit_id", "field_name", "previous_audit_id", drift.alias("drift"))
+    return changes.where(F.isnotnull("field_name")).select(
+        "entity_id", "audit_id", "field_name", "previous_audit_id", drift.alias("drift")
+    )
 
 
-def undeclared_and_undelivered(extracts: Extracts, properties: DataFrame) -> DataFrame:
+def undeclared_and_undelivered(responses: DataFrame, properties: DataFrame) -> DataFrame:
     """Compare the fields that each entity lands with the ``properties`` that its service declares.
 
     A field that matches a declared name only once that is unescaped is an ``encoded_name``: it arrives,
     but stays text. Entities that land nothing or declare nothing are left out.
     """
-    declared = stage(
-        properties.join(extracts.first_batches(), "entity_id", "left_semi").select(
-            "entity_id",
-            "property_name",
-            F.explode(F.array("property_name", unescaped("property_name"))).alias("field_name"),
-        )
-    )
-    delivered = stage(_field_names(extracts, ["entity_id"]))
-    by_name = ["entity_id", "field_name"]
-
-    spellings = declared.groupBy(*by_name).agg(F.bool_or(F.col("property_name") == F.col("field_name")).alias("exact"))
-    untyped = (
-        join_summary(delivered, declared.select("entity_id").distinct(), ["entity_id"], "left_semi")
-        .join(spellings, by_name, "left")
-        .where(~F.col("exact").eqNullSafe(True))
-        .select(*by_name, F.when(F.isnull("exact"), "undeclared").otherwise("encoded_name"))
-    )
-    absent = (
-        declared.join(delivered.withColumn("arrived", F.lit(True)), by_name, "left")
-        .groupBy("entity_id", "property_name")
-        .agg(F.count("arrived").alias("arrivals"))
-        .where(F.col("arrivals") == 0)
-        .select("entity_id", "property_name", F.lit("not_delivered"))
-    )
-    return untyped.union(absent).toDF("entity_id", "column_name", "finding")
-
-
-def typed_field_values(extracts: Extracts, types: DataFrame) -> DataFrame:
+    name = F.col("property_name")
+    spellings = F.when(name.contains("_x"), F.array(name, unescaped(name))).otherwise(F.array(name))
+    declared = properties.select("entity_id", name, F.explode(spellings).alias("field_name"))
+    delivered = _field_names(responses, ["entity_id"]).withColumn("arrived", F.lit(True))
+    matches = checkpointed(delivered.join(declared, ["entity_id", "field_name"], "full"))
+
+    is_exact, has_arrived = F.bool_or(name == F.col("field_name")), F.count("arrived") > 0
+    of_fields = F.when(is_exact.isNull(), "undeclared").when(~is_exact, "encoded_name")
+    fields = matches.where("arrived").groupBy("entity_id", "field_name").agg(of_fields)
+    declarations = matches.groupBy("entity_id", name).agg(F.when(~has_arrived, "not_delivered"))
+    findings = fields.union(declarations).toDF("entity_id", "column_name", "finding").dropna()
+    entities = matches.groupBy("entity_id").agg((has_arrived & (F.count(name) > 0)).alias("has_both"))
+    return lookup(findings, entities.where("has_both"), ["entity_id"]).drop("has_both")
+
+
+def typed_field_values(responses: DataFrame, types: DataFrame) -> DataFrame:
     """Every landed field with its ``edm_type`` from the entity's ``types``, read into that type's column."""
-    pages = extracts.landed_pages().join(stage(types), "entity_id", "left")
+    pages = lookup(Extracts.with_records(responses).batches(), types, ["entity_id"], "left")
     fields = explode_fields(explode_records(pages)).withColumn("edm_type", F.col("edm_types")[F.col("field_name")])
     return fields.select(
         "page_id", "record_no", "field_name", "edm_type", *typed_slots(F.col("field_value"), F.col("edm_type"))
     )
 
 
-def required_field_violations(extracts: Extracts, properties: DataFrame) -> DataFrame:
-    """Per delivered property that is not nullable: the records where it is null, missing or unreadable."""
-    required = (
-        properties.where(~F.col("is_nullable"))
-        .groupBy("entity_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("property_name", "edm_type"))).alias("required"))
-    )
-    pages = extracts.landed_pages().join(stage(required), "entity_id", "left")
+def required_field_violations(responses: DataFrame, required: DataFrame) -> DataFrame:
+    """Per delivered field in an entity's ``required`` types: the records where it is null, missing or unreadable."""
+    extracts = Extracts.with_records(responses)
+    pages = lookup(extracts.batches(), required, ["entity_id"], "left")
     value, edm_type = F.col("field_value"), F.col("edm_type")
     checked = (
         explode_fields(explode_records(pages))
-        .withColumn("edm_type", F.col("required")[F.col("field_name")])
+        .withColumn("edm_type", F.col("edm_types")[F.col("field_name")])
         .where(edm_type.isNotNull())
         .groupBy("entity_id", "field_name")
         .agg(
@@ -110,7 +104,7 @@ def required_field_violations(extracts: Extracts, properties: DataFrame) -> Data
         )
     )
     return (
-        join_summary(checked, _record_totals(extracts), ["entity_id"])
+        _with_total_rows(checked, extracts)
         .select(
             "entity_id",
             "field_name",
@@ -122,8 +116,9 @@ def required_field_violations(extracts: Extracts, properties: DataFrame) -> Data
     )
 
 
-def profile_fields(extracts: Extracts) -> DataFrame:
+def profile_fields(responses: DataFrame) -> DataFrame:
     """Per entity and field: null and exact distinct counts. A record without the field counts as null."""
+    extracts = Extracts.with_records(responses)
     measured = (
         explode_fields(extracts.landed_records())
         .groupBy("entity_id", "field_name", "field_value")
@@ -132,7 +127,7 @@ def profile_fields(extracts: Extracts) -> DataFrame:
         .agg(F.sum("filled").alias("filled"), F.count("field_value").alias("distinct_values"))
     )
     nulls = F.col("total_rows") - F.col("filled")
-    return join_summary(measured, _record_totals(extracts), ["entity_id"]).select(
+    return _with_total_rows(measured, extracts).select(
         "entity_id",
         "field_name",
         "total_rows",
@@ -142,42 +137,46 @@ def profile_fields(extracts: Extracts) -> DataFrame:
     )
 
 
-def _frozen_columns(extracts: Extracts) -> DataFrame:
-    first_pages = extracts.landed_pages(extracts.first_batches())
-    return first_pages.select(*EXTRACT, F.map_keys(F.get("records", 0)).alias("columns"))
+def conform_to_first_record(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Force each extract into the columns of its first record, or reject it if a column changes its kind.
+
+    Returns one row per accepted record and column, and one row per rejected extract and conflicting
+    column. A column has the kind of its first value on page 1, and is text if it has none there.
+    """
+    kinds = F.array_distinct(F.flatten(F.transform("kinds", F.map_entries)))
+    decoded = decode_responses(responses.drop("url"), Detail.KINDS)
+    extracts = Extracts.walk(decoded, records=F.col("records"), kinds=kinds).checkpointed()
+    columns = checkpointed(_column_kinds(extracts))
+    conflicts = F.exists("kinds", lambda kind: kind != F.col("expected_kind"))
+    # The columns of an extract are the fields of one record, so they fit into one row again.
+    layouts = columns.groupBy(*EXTRACT).agg(
+        F.collect_list("field_name").alias("columns"), F.bool_or(conflicts).alias("is_rejected")
+    )
+    records = explode_records(lookup(extracts.batches(), layouts.where("NOT is_rejected"), EXTRACT, "left"))
+    accepted = records.withColumn("field_name", F.explode("columns")).select(
+        *EXTRACT, "page_no", "record_no", "field_name", F.col("fields")[F.col("field_name")].alias("field_value")
+    )
+    return accepted, columns.where(conflicts)
 
 
-def kind_conflicts(extracts: Extracts) -> DataFrame:
-    """Columns of an extract's first record whose values do not all have the kind that page 1 set.
+def _column_kinds(extracts: Extracts) -> DataFrame:
+    """Per extract and column: its ``expected_kind``, and the ``kinds``, at most five, that its values have.
 
-    ``extracts`` must have been decoded with ``Detail.KINDS``. A column without any value on page 1 is text.
+    A page lists its pairs of field and kind by first appearance, so the first record's lead page 1.
     """
-    records = extracts.landed_pages().select(
-        *EXTRACT, "page_no", F.posexplode(F.arrays_zip("records", "kinds")).alias("index", "record")
+    on_first_page = F.col("page_no") == 1
+    pairs = extracts.landed_pages().select(
+        *EXTRACT, "page_no", F.size(F.get("records", 0)).alias("width"), F.posexplode("kinds").alias("place", "pair")
     )
-    kind = F.coalesce(F.col("kinds")[F.col("field_name")], F.lit("string"))
-    seen = (
-        explode_fields(records.withColumns({"fields": F.col("record.records"), "kinds": F.col("record.kinds")}))
-        .groupBy(*EXTRACT, "field_name", F.when(F.isnotnull("field_value"), kind).alias("kind"))
-        .agg(F.min(F.when(F.col("page_no") == 1, F.col("index"))).alias("first_index"))
-    )
-    first_kind = F.min_by("kind", F.when(F.isnotnull("kind"), F.col("first_index")))
+    kind, place = F.col("pair.value"), F.col("place")
+    first_kind = F.min_by(kind, F.when(on_first_page & kind.isNotNull(), place))
     return (
-        seen.groupBy(*EXTRACT, "field_name")
+        pairs.groupBy(*EXTRACT, F.col("pair.key").alias("field_name"))
         .agg(
-            (F.min("first_index") == 0).alias("is_column"),
+            F.bool_or(on_first_page & (place < F.col("width"))).alias("is_column"),
             F.coalesce(first_kind, F.lit("string")).alias("expected_kind"),
-            F.sort_array(F.collect_list("kind")).alias("kinds"),
+            F.sort_array(F.collect_set(kind)).alias("kinds"),
         )
-        .where(F.col("is_column") & F.exists("kinds", lambda found: found != F.col("expected_kind")))
+        .where("is_column")
         .drop("is_column")
     )
-
-
-def conformed_fields(extracts: Extracts, conflicts: DataFrame) -> DataFrame:
-    """Every landed record under the columns of its extract's first record, except extracts with ``conflicts``."""
-    accepted = stage(_frozen_columns(extracts).join(conflicts, EXTRACT, "left_anti"))
-    records = explode_records(extracts.landed_pages().join(accepted, EXTRACT))
-    return records.withColumn("field_name", F.explode("columns")).select(
-        *EXTRACT, "page_no", "record_no", "field_name", F.col("fields")[F.col("field_name")].alias("field_value")
-    )

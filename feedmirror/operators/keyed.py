@@ -7,35 +7,55 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import all_of, named
+from feedmirror.functions.columns import all_of, named, none_null
 
+KEY_HASH = "_key_hash"
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``KEY_HASH``, to partition and sort by ahead of the keys themselves.
+
+    Spark sorts fastest on the first eight bytes of the first column, which zero-padded keys all share.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*map(named, keys)))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], keep_hash: bool = False) -> DataFrame:
     """Keep the first row of each key in ``order``. Null key values group as equal.
 
     Spark plans this exact shape as a partial and a final ``WindowGroupLimit``: each input task cuts
     every key to one row before the shuffle, so a hot key sends one row per task, not all of its rows.
+    With ``keep_hash``, a join on ``KEY_HASH`` and the keys can follow without another shuffle.
     """
-    key_columns = [named(key) for key in keys]
-    # Spark sorts fastest on the first eight bytes of the first column, which zero-padded keys all share.
-    by_key = Window.partitionBy(F.xxhash64(*key_columns), *key_columns).orderBy(*order)
-    return rows.withColumn("_rank", F.row_number().over(by_key)).where(F.col("_rank") == 1).drop("_rank")
+    by_key = Window.partitionBy(KEY_HASH, *map(named, keys)).orderBy(*order)
+    ranked = with_key_hash(rows, keys).withColumn("_rank", F.row_number().over(by_key))
+    first = ranked.where("_rank = 1").drop("_rank")
+    return first if keep_hash else first.drop(KEY_HASH)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to an aggregate that has one row per key.
+    """Join ``rows``, in which one key may be very common, to a ``table`` with few rows per key.
 
-    Adaptive execution splits a hot key of ``rows`` only if both sides come straight from a shuffle, and
-    an aggregate on the join keys does not. Dealing the small side out once more restores that.
+    Spark broadcasts a table that it knows to be small. Otherwise adaptive execution splits the hot key,
+    but only if no step before or after the join shares its partitioning. A null-safe comparison is
+    partitioned by expressions of its own, so with it that is never the case.
     """
-    summary = summary.hint("rebalance")
-    if not nulls_match:
-        return rows.join(summary, list(keys), how)
-    aliases = {key: f"_summary_key_{index}" for index, key in enumerate(keys)}
+    aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
+    known = table if nulls_match else table.where(none_null(keys))
     same_key = all_of(named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(known.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def with_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``listed``. A key may be common on both sides."""
+    return lookup(rows, listed.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_keys_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``listed``. A key may be common on both sides."""
+    return lookup(rows, listed.select(*keys).distinct(), keys, "left_anti")
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -44,15 +64,20 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 
 
 def update_matched(
-    target: DataFrame, updates: DataFrame, keys: Mapping[str, Column], keep_if_null: Collection[str] = ()
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str] | Mapping[str, Column],
+    keep_if_null: Collection[str] = (),
 ) -> DataFrame:
     """Overwrite the rows of ``target`` that have a row in ``updates``; never insert.
 
-    ``keys`` maps each key column of ``updates``, where keys must be unique, to the expression on
+    ``keys`` names the columns in which ``updates`` is unique, and may map each to the expression on
     ``target`` that it has to equal. Every other column of ``updates`` overwrites the one of its name,
     nulls included, except that a null in one of ``keep_if_null`` keeps the stored value. A column that
     ``target`` lacks is added, and is null in unmatched rows.
     """
+    if not isinstance(keys, Mapping):
+        keys = {name: named(name) for name in keys}
     update = F.col("_update")
     packed = updates.select(F.struct("*").alias("_update"))
     joined = target.join(packed, all_of(update[name] == stored for name, stored in keys.items()), "left")
@@ -64,8 +89,3 @@ def update_matched(
         return F.when(applies, update[name]).otherwise(named(name))
 
     return joined.withColumns({name: new_value(name) for name in updates.columns if name not in keys}).drop("_update")
-
-
-def replace_groups(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``fresh``, plus the rows of ``stored`` whose key does not occur in it. ``fresh`` is read twice."""
-    return join_summary(stored, fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)

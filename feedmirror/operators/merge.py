@@ -1,19 +1,25 @@
-"""Applying landed changes to a replica: keep the latest version of each key, then delete, update or insert."""
+"""Applying landed changes to a replica: keep the latest version of each key, then delete, update or insert.
+
+A delete removes all stored rows with its key. An upsert overwrites all of them, or is inserted if there is
+none. Columns that only the replica has keep their value, and are null in inserted rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import named, require_columns
+from feedmirror.functions.columns import named, none_null, require_columns
 from feedmirror.operators.casting import with_types
-from feedmirror.operators.keyed import first_per_key
-from feedmirror.storage import SnapshotTable, stage
+from feedmirror.operators.keyed import KEY_HASH, first_per_key, with_key_hash
+from feedmirror.operators.pairing import CHANGE, IS_STORED, pair_by_key
+from feedmirror.storage import SnapshotTable
 
 RUN = "audit_id"
+DEFAULT_RUNS_PER_COMMIT = 8
 
 
 @dataclass(frozen=True)
@@ -28,7 +34,8 @@ class MergeRules:
         change_column: Marks deletes. ``None`` for a feed that has none.
         delete_value: The exact value that marks a delete. Anything else, null too, is an upsert.
         edm_types: The source types of the columns that land as text.
-        keep_newer: Leave a stored row alone if its version is higher than the change's.
+        keep_newer_by: Leave a stored row alone if it ranks above the change in these columns. Without
+            any, the change always wins.
     """
 
     keys: Sequence[str]
@@ -37,11 +44,11 @@ class MergeRules:
     change_column: str | None = "odq_changemode"
     delete_value: object = "D"
     edm_types: Mapping[str, str] = field(default_factory=dict)
-    keep_newer: bool = False
+    keep_newer_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if any(isinstance(names, str) for names in (self.keys, self.order_by, self.tie_breakers)):
-            raise TypeError("keys, order_by and tie_breakers are lists of column names")
+        if any(isinstance(names, str) for names in (self.keys, self.order_by, self.tie_breakers, self.keep_newer_by)):
+            raise TypeError("keys, order_by, tie_breakers and keep_newer_by are lists of column names")
         if not self.keys:
             raise ValueError("a merge needs a business key; reload an entity that has none")
 
@@ -50,98 +57,133 @@ class MergeRules:
         """The columns that say how recent a row is, most significant first."""
         return [RUN, *self.order_by]
 
+    @property
+    def ranking(self) -> list[str]:
+        """The columns that pick a key's winner, most significant first."""
+        return [*self.version, *self.tie_breakers]
+
     @property
     def required_columns(self) -> list[str]:
         """The columns without which changes cannot be merged."""
         change = [self.change_column] if self.change_column else []
-        return [*self.keys, *self.version, *self.tie_breakers, *change]
+        return [*self.keys, *self.ranking, *change, *self.keep_newer_by]
 
     def is_delete(self) -> Column:
         """Whether a typed change is a delete; never null."""
         return named(self.change_column).eqNullSafe(self.delete_value) if self.change_column else F.lit(False)
 
+    def types_of(self, names: Sequence[str]) -> dict[str, str]:
+        """The part of ``edm_types`` that is about these columns."""
+        return {name: edm_type for name, edm_type in self.edm_types.items() if name in names}
+
+    def once_typed(self, names: Sequence[str]) -> MergeRules:
+        """The rules for changes in which these columns are no longer text."""
+        return replace(self, edm_types={name: kind for name, kind in self.edm_types.items() if name not in names})
+
     def per_run(self) -> MergeRules:
         """Rules that pick one winner per key and run rather than one per key."""
         return replace(self, keys=[*self.keys, RUN])
 
 
-def latest_changes(changes: DataFrame, rules: MergeRules) -> DataFrame:
+def latest_changes(changes: DataFrame, rules: MergeRules, keep_hash: bool = False) -> DataFrame:
     """The winner of each key, typed. Deletes take part like any other change.
 
     Only the columns that decide the ranking are typed for all rows; the others just for the winners.
     """
     require_columns(changes.columns, [*rules.required_columns, *rules.edm_types], "the landed changes")
-    ranking = [*rules.version, *rules.tie_breakers]
-    early = {name: kind for name, kind in rules.edm_types.items() if name in (*rules.keys, *ranking)}
-    late = {name: kind for name, kind in rules.edm_types.items() if name not in early}
-    newest_first = [named(name).desc_nulls_first() for name in ranking]
-    return with_types(first_per_key(with_types(changes, early), rules.keys, newest_first), late)
-
+    deciding = [*rules.keys, *rules.ranking]
+    newest_first = [named(name).desc_nulls_first() for name in rules.ranking]
+    winners = first_per_key(with_types(changes, rules.types_of(deciding)), rules.keys, newest_first, keep_hash)
+    return with_types(winners, rules.once_typed(deciding).edm_types)
 
-def apply_changes(replica: DataFrame, winners: DataFrame, rules: MergeRules) -> DataFrame:
-    """The replica after ``winners``, which hold at most one typed row per key and are read twice.
 
-    A delete removes all rows with its key. An upsert overwrites all of them, or is inserted if there is
-    none. Columns that only the replica has keep their value, and are null in inserted rows.
+def merge(replica: DataFrame | None, changes: DataFrame, rules: MergeRules) -> DataFrame:
+    """The replica after one merge of all landed ``changes``. Without a replica, the upserts become its first rows.
 
-    This is a left join plus an anti join, not one full outer join: Spark can broadcast a small batch
-    past the replica and split a hot key of the replica, and can do neither for a full outer join.
+    Picking the winners and meeting the replica share one shuffle of the changes.
     """
-    keys = list(rules.keys)
-    require_columns(replica.columns, [*keys, *(rules.version if rules.keep_newer else ())], "the replica")
-    delivered = [name for name in replica.columns if name in winners.columns]
-    overwritten = [name for name in delivered if name not in keys]
-
-    change = F.col("_change")
-    packed = F.struct(rules.is_delete().alias("_delete"), *map(named, overwritten)).alias("_change")
-    applies = change.isNotNull()
-    if rules.keep_newer:
-        applies &= _nulls_highest([change[name] for name in rules.version]) >= _nulls_highest(
-            [named(name) for name in rules.version]
-        )
-    kept = (
-        replica.join(winners.select(*map(named, keys), packed), keys, "left")
-        .where(~(applies & change["_delete"]))
-        .withColumns({name: F.when(applies, change[name]).otherwise(named(name)) for name in overwritten})
-        .select(*map(named, replica.columns))
-    )
-    stored_keys = replica.select(*map(named, keys)).distinct()
-    inserted = winners.where(~rules.is_delete()).join(stored_keys, keys, "left_anti")
-    return kept.unionByName(inserted.select(*map(named, delivered)), allowMissingColumns=True)
-
+    if replica is None:
+        return latest_changes(changes, rules).where(~rules.is_delete())
+    changes, rules = _keyed_like(replica, changes, rules)
+    return _apply(replica, latest_changes(changes, rules, keep_hash=True), rules, F.lit(True), changes)
 
-def merge(replica: DataFrame | None, changes: DataFrame, rules: MergeRules) -> DataFrame:
-    """The replica after all landed ``changes``. Without a replica, the typed winners become its first rows."""
-    winners = latest_changes(changes, rules)
-    return winners.where(~rules.is_delete()) if replica is None else apply_changes(replica, stage(winners), rules)
 
+def merge_in_turn(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
+    """The replica after merging the runs of ``changes`` one by one, oldest first, computed in one pass.
 
-def merge_into(
-    table: SnapshotTable, changes: DataFrame, rules: MergeRules, initial: DataFrame | None = None
-) -> DataFrame:
-    """Merge into a stored replica, which starts as ``initial`` or empty, and publish the result."""
-    return table.publish(merge(table.read_or(initial), changes, rules))
+    This is not the same as one ``merge``. Each run has its own winners, so a key that one run deletes and
+    a later one upserts comes back as a single new row, and every run inserts its null keys again.
+    """
+    if rules.keep_newer_by:
+        raise ValueError("runs that are merged in turn always overwrite; use merge to keep newer stored rows")
+    changes, rules = _keyed_like(replica, changes, rules)
+    # A key has one winner per run, so this window stays small however many changes the key has.
+    same_key = Window.partitionBy(KEY_HASH, *map(named, rules.keys))
+    turns = with_key_hash(latest_changes(changes, rules.per_run()), rules.keys).withColumns(
+        {
+            "_last_run": F.max(RUN).over(same_key),
+            "_deleted_in": F.max(F.when(rules.is_delete(), F.col(RUN))).over(same_key),
+        }
+    )
+    lasting = turns.where(F.col(RUN).isin(F.col("_last_run"), F.col("_deleted_in")) | ~none_null(rules.keys))
+    return _apply(replica, lasting, rules, rules.is_delete() | F.isnull("_deleted_in"), changes)
 
 
-def merge_run_by_run(
-    table: SnapshotTable, changes: DataFrame, rules: MergeRules, initial: DataFrame, max_runs: int | None = None
+def merge_pending_runs(
+    table: SnapshotTable,
+    changes: DataFrame,
+    rules: MergeRules,
+    initial: DataFrame,
+    runs_per_commit: int = DEFAULT_RUNS_PER_COMMIT,
+    max_runs: int | None = None,
 ) -> DataFrame:
-    """Merge the runs that the stored replica does not contain yet, oldest first, one commit per run.
+    """Merge in turn the runs that the stored replica, which starts as ``initial``, does not contain yet.
 
     Each commit records ``last_run`` together with the rows, so a job that is stopped anywhere resumes
-    without losing or repeating a run. ``max_runs`` ends the job early, leaving the rest for the next one.
+    without losing or repeating a run. ``runs_per_commit`` trades the work that a stop loses against
+    rewrites of the replica, and never changes the result. ``max_runs`` leaves the rest to the next job.
     """
-    last_run = table.progress.get("last_run")
-    pending = changes if last_run is None else changes.where(F.col(RUN) > last_run)
-    runs = [row[RUN] for row in pending.select(RUN).distinct().orderBy(RUN).toLocalIterator()][:max_runs]
-    if runs:
-        winners = stage(latest_changes(pending.where(F.col(RUN) <= runs[-1]), rules.per_run()), partition_by=[RUN])
-        for run in runs:
-            merged = apply_changes(table.read_or(initial), winners.where(F.col(RUN) == run), rules)
-            table.publish(merged, last_run=run)
+    if runs_per_commit < 1:
+        raise ValueError("a commit holds at least one run")
+    merged_runs = 0
+    while wanted := runs_per_commit if max_runs is None else min(runs_per_commit, max_runs - merged_runs):
+        last_run = table.progress.get("last_run")
+        pending = changes if last_run is None else changes.where(F.col(RUN) > last_run)
+        runs = [row[RUN] for row in pending.select(RUN).distinct().orderBy(RUN).take(wanted)]
+        if runs:
+            merged = merge_in_turn(table.read_or(initial), pending.where(F.col(RUN) <= runs[-1]), rules)
+            table.publish(merged, last_run=runs[-1])
+        if len(runs) < wanted:
+            break
+        merged_runs += len(runs)
     return table.read_or(initial)
 
 
+def _keyed_like(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> tuple[DataFrame, MergeRules]:
+    """The changes with key columns of the replica's types, so that equal keys hash alike, and rules to match."""
+    require_columns(replica.columns, [*rules.keys, *rules.keep_newer_by], "the replica")
+    require_columns(changes.columns, rules.required_columns, "the landed changes")
+    as_stored = {key: named(key).cast(replica.schema[key].dataType.simpleString()) for key in rules.keys}
+    return with_types(changes, rules.types_of(rules.keys)).withColumns(as_stored), rules.once_typed(rules.keys)
+
+
+def _apply(
+    replica: DataFrame, winners: DataFrame, rules: MergeRules, can_match: Column, changes: DataFrame
+) -> DataFrame:
+    pairs = pair_by_key(replica, winners.withColumn("_deletes", rules.is_delete()), rules.keys, can_match, changes)
+    change = F.col(CHANGE)
+    applies = change.isNotNull()
+    if guarded := rules.keep_newer_by:
+        is_current = _nulls_highest([change[name] for name in guarded]) >= _nulls_highest([*map(named, guarded)])
+        applies &= ~F.col(IS_STORED) | is_current
+    delivered = [name for name in replica.columns if name in winners.columns]
+    return (
+        pairs.where(~(applies & change["_deletes"]))
+        .withColumns({name: F.when(applies, change[name]).otherwise(named(name)) for name in delivered})
+        .drop(IS_STORED, CHANGE)
+    )
+
+
 def _nulls_highest(values: Sequence[Column]) -> Column:
     """A struct that compares like the tuple of ``values``, with null above every value."""
     parts = [part for value in values for part in (value.isNull(), value)]

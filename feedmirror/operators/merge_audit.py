@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import first_label, labels_that_apply, named, none_null
 from feedmirror.operators.casting import with_types
-from feedmirror.operators.keyed import first_per_key, join_summary
+from feedmirror.operators.keyed import first_per_key, lookup
 from feedmirror.operators.merge import RUN, MergeRules, latest_changes
 from feedmirror.operators.ordered import Running, accumulate_by_id
-from feedmirror.storage import stage
+from feedmirror.storage import checkpointed
 
 
 def _typed_only(changes: DataFrame, rules: MergeRules, names: Sequence[str]) -> DataFrame:
@@ -72,7 +72,7 @@ def effects_by_run(replica: DataFrame, changes: DataFrame, rules: MergeRules) ->
         )
     )
     growth = Running(F.sum, F.col("inserted_rows") - F.col("deleted_rows"))
-    grown = accumulate_by_id(stage(per_run), [], RUN, replica_rows=growth)
+    grown = accumulate_by_id(checkpointed(per_run), [], RUN, replica_rows=growth)
     return grown.withColumn("replica_rows", F.col("replica_rows") + replica.select(F.count("*")).scalar())
 
 
@@ -85,9 +85,9 @@ def ambiguous_versions(changes: DataFrame, rules: MergeRules, payload: Sequence[
     versioned = _typed_only(changes, rules, identity)
     versions = versioned.groupBy(*identity).agg(F.count("*").alias("rows"))
     newest = first_per_key(versions, rules.keys, [F.desc_nulls_first(name) for name in rules.version])
-    tied = stage(newest.where(F.col("rows") > 1).drop("rows"))
+    tied = checkpointed(newest.where(F.col("rows") > 1).drop("rows"))
     variants = (
-        join_summary(versioned, tied, identity, "left_semi", nulls_match=True)
+        lookup(versioned, tied, identity, "left_semi", nulls_match=True)
         .groupBy(*identity, *payload)
         .agg(F.count("*").alias("rows"))
     )

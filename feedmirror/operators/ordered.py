@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import ColumnOrName
-from feedmirror.storage import stage
+from feedmirror.storage import checkpointed
 
 IDS_PER_BLOCK = 1 << 16
 
@@ -37,7 +37,7 @@ def accumulate(
     """Add one column per ``running`` aggregate along ``order`` within each group.
 
     ``block`` must never decrease along ``order``. Each block is led by one extra row that carries the
-    aggregates of all blocks before it. ``rows`` is read twice, so stage it if it is costly.
+    aggregates of all blocks before it. ``rows`` is read twice, so checkpoint it if it is costly.
     """
     inputs = {f"_input_{name}": spec for name, spec in running.items()}
     blocked = rows.withColumns({"_block": block, **{column: spec.value for column, spec in inputs.items()}})
@@ -77,10 +77,11 @@ def accumulate_by_id(
 def sorted_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort ``rows`` into blocks of similar size, adding ``block_no`` and a gapless ``place`` in the block.
 
-    The block bounds come from a sample, so the result is staged: a retried task must find the same ones.
+    The block bounds come from a sample, so the result is checkpointed: a retried task must find the same.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stage(ordered.withColumns({"block_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    placed = ordered.withColumns({"block_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    return checkpointed(placed)
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ SKETCH_BITS = 14
 # Approximate quantiles are off by at most one part in this many of the values.
 QUANTILE_ACCURACY = 1000
 
-# A wide table shares about this many scans between its columns; a narrow one gets a scan per column.
-_SCANS = 16
-
 
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` as decimal(5,2), the exact quotient taken half to even; null if whole is 0."""
@@ -42,57 +40,56 @@ def _present(field: StructField) -> Column:
 
 
 def _value_counts(rows: DataFrame) -> Iterator[DataFrame]:
-    """For groups of columns of one type: the ``ordinal``, ``value`` and ``uses`` of each distinct value.
+    """For the columns of each type: the ``ordinal``, ``value`` and ``count`` of each distinct value.
 
-    Parquet reads each column separately anyway. Counting them apart keeps values in their own type and
-    avoids the copy of every row per column that several ``count(distinct)`` in one aggregate make.
+    Counting by type keeps values in their own type, where several ``count(distinct)`` in one aggregate
+    would copy the full row per column. Parquet reads columns separately anyway, so a table of few files
+    is scanned column by column, which keeps all cores busy.
     """
+    present = rows.select(*(_present(field).alias(str(ordinal)) for ordinal, field in enumerate(rows.schema, 1)))
     by_type = defaultdict(list)
-    for ordinal, field in enumerate(rows.schema, 1):
-        by_type[field.dataType].append((F.lit(ordinal).alias("ordinal"), _present(field).alias("value")))
-    width = math.ceil(len(rows.columns) / _SCANS)
-    for columns in by_type.values():
-        for start in range(0, len(columns), width):
-            scanned = columns[start : start + width]
-            cells = scanned[0] if len(scanned) == 1 else [F.inline(F.array(*(F.struct(*cell) for cell in scanned)))]
-            yield rows.select(*cells).groupBy("ordinal", "value").agg(F.count("*").alias("uses"))
+    for ordinal, data_type in present.dtypes:
+        by_type[data_type].append(ordinal)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scans = 2 * cores if 0 < len(rows.inputFiles()) < cores else 1
+    for ordinals in by_type.values():
+        groups = batched(ordinals, math.ceil(len(rows.columns) / scans))
+        cells = reduce(DataFrame.union, (present.unpivot([], list(group), "ordinal", "value") for group in groups))
+        yield cells.groupBy("ordinal", "value").count()
+
+
+def _ordinals(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.range(1, len(rows.columns) + 1, numPartitions=1).selectExpr("int(id) AS ordinal")
+
+
+def _described(rows: DataFrame) -> list[Column]:
+    """The ``column_name``, ``ordinal`` and ``data_type`` of the column that ``ordinal`` points at."""
+    names, types = (F.element_at(F.lit(list(texts)), F.col("ordinal")) for texts in zip(*rows.dtypes, strict=True))
+    return [names.alias("column_name"), F.col("ordinal"), types.alias("data_type")]
 
 
 def describe_schema(rows: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``ordinal`` from 1 and ``data_type``."""
-    names, types = zip(*rows.dtypes, strict=True)
-    listed = rows.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(list(names))).alias("index", "column_name")
-    )
-    return listed.select(
-        "column_name", (F.col("index") + 1).alias("ordinal"), F.get(F.lit(list(types)), "index").alias("data_type")
-    )
+    return _ordinals(rows).select(*_described(rows))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: its position and type, the table's size, and exact null and distinct counts."""
-    missing, uses = F.isnull("value"), F.col("uses")
-    measures = {
-        "total_rows": F.sum(uses),
-        "null_count": F.sum(F.when(missing, uses)),
-        "distinct_values": F.count("value"),
-    }
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    measured = reduce(DataFrame.union, (part.groupBy("ordinal").agg(*aggregates) for part in _value_counts(rows)))
-    return (
-        describe_schema(rows)
-        .join(measured, "ordinal", "left")
-        .fillna(0, list(measures))
-        .select(
-            "column_name",
-            "ordinal",
-            "data_type",
-            "total_rows",
-            F.lit(len(rows.columns)).alias("column_count"),
-            "null_count",
-            percent(F.col("null_count"), F.col("total_rows")).alias("null_pct"),
-            "distinct_values",
-        )
+    tallies = _ordinals(rows).selectExpr("ordinal", "true AS is_null", "0 AS uses")
+    for counts in _value_counts(rows):
+        tallies = tallies.union(counts.selectExpr("int(ordinal)", "value IS NULL", "count"))
+    measured = tallies.groupBy("ordinal").agg(
+        F.sum("uses").alias("total_rows"),
+        F.sum(F.when(F.col("is_null"), F.col("uses"))).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_values"),
+    )
+    return measured.select(
+        *_described(rows),
+        "total_rows",
+        F.lit(len(rows.columns)).alias("column_count"),
+        "null_count",
+        percent(F.col("null_count"), F.col("total_rows")).alias("null_pct"),
+        "distinct_values",
     )
 
 

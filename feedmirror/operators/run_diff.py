@@ -8,21 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import named
+from feedmirror.operators.keyed import lookup
 from feedmirror.operators.ordered import Running, accumulate_by_id
 from feedmirror.storage import stage
 
 
-def changes_between_runs(
-    rows: DataFrame, content: Sequence[str], group: Sequence[str] = (), runs: DataFrame | None = None
-) -> DataFrame:
+def changes_between_runs(rows: DataFrame, content: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """One row per run and ``content`` whose number of rows differs from the group's previous run.
 
     Returns ``group``, ``audit_id``, ``previous_audit_id``, ``content``, ``old_count`` and ``new_count``.
-    ``runs`` lists the group and ``audit_id`` of the runs to compare, by default those that have rows.
-
     Each row is counted in the two comparisons it takes part in, so all pairs of runs share one shuffle.
     """
-    distinct_runs = stage((rows if runs is None else runs).select(*group, "audit_id").distinct())
+    distinct_runs = rows.select(*group, "audit_id").distinct()
     previous = Running(F.max, F.col("audit_id"), inclusive=False)
     pairs = accumulate_by_id(distinct_runs, group, "audit_id", previous_audit_id=previous)
     sides = pairs.where(F.isnotnull("previous_audit_id")).withColumn(
@@ -30,8 +27,7 @@ def changes_between_runs(
     )
     is_new = F.col("_side") == F.col("audit_id")
     return (
-        rows.withColumnRenamed("audit_id", "_side")
-        .join(stage(sides), [*group, "_side"])
+        lookup(rows.withColumnRenamed("audit_id", "_side"), stage(sides), [*group, "_side"])
         .groupBy(*group, "audit_id", "previous_audit_id", *map(named, content))
         .agg(F.count_if(~is_new).alias("old_count"), F.count_if(is_new).alias("new_count"))
         .where(F.col("old_count") != F.col("new_count"))

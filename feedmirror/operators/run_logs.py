@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import first_label
+from feedmirror.functions.columns import first_label, in_utc
 from feedmirror.functions.text import is_blank, is_one_of, preview
-from feedmirror.operators.control import with_claiming_run
-from feedmirror.operators.keyed import first_per_key, join_summary, update_matched
+from feedmirror.operators.control import CLAIMED, FAILED, IDLE, with_claiming_run
+from feedmirror.operators.keyed import first_per_key, lookup, update_matched, with_keys_in
 from feedmirror.operators.ordered import Running, accumulate_by_id, numbered
 from feedmirror.sources.run_logs import (
     BATCH_WRITTEN,
@@ -18,13 +20,17 @@ from feedmirror.sources.run_logs import (
     TASK_SUCCESS,
     parse_log_lines,
 )
-from feedmirror.storage import stage
+from feedmirror.storage import checkpointed, stage
 
 # Values of status_id in the audit table, and its note for a clean run.
 RUN_SUCCEEDED = 1
 RUN_FAILED = 2
 NO_ERRORS = "No errors"
 
+# The columns of a log record that ``live_statuses`` needs, and those that ``scanned_lines`` shows.
+STATUS_COLUMNS = ("log_level", "message", "logged_at", "batch_rows")
+_SCANNED_COLUMNS = ("run_guid", "job_name", "log_level", "message", "logged_at", "entity_id")
+
 
 def _is_error() -> Column:
     return is_one_of("log_level", "error")
@@ -36,14 +42,14 @@ def _says(message: str) -> Column:
 
 def scanned_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line that is not blank: parsed if it is whole, else kept as ``corrupt_line``."""
-    parsed = parse_log_lines(lines.where(~is_blank("raw_line")))
+    parsed = parse_log_lines(lines.where(~is_blank("raw_line")), _SCANNED_COLUMNS)
     corrupt = F.when(F.isnull("entry_id"), F.col("raw_line"))
-    return parsed.withColumn("corrupt_line", corrupt).drop("raw_line", "error", "batch_rows").distinct()
+    return parsed.withColumn("corrupt_line", corrupt).drop("raw_line").distinct()
 
 
-def whole_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are one intact record, parsed. Works on a stream too."""
-    return parse_log_lines(lines).where(F.isnotnull("entry_id")).drop("raw_line")
+def whole_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """The lines that are one intact record, with these of its columns. Works on a stream too."""
+    return parse_log_lines(lines, columns).where(F.isnotnull("entry_id")).drop("raw_line")
 
 
 def first_of_each_id(whole: DataFrame) -> DataFrame:
@@ -51,36 +57,39 @@ def first_of_each_id(whole: DataFrame) -> DataFrame:
     return first_per_key(whole, ["audit_id", "entry_id"], [F.asc("line_no")])
 
 
-def log_entries(lines: DataFrame) -> DataFrame:
-    """The *entries* of each run: its whole lines, one per ``entry_id``."""
-    return first_of_each_id(whole_lines(lines))
+def log_entries(lines: DataFrame, *columns: str) -> DataFrame:
+    """The *entries* of each run: its whole lines, one per ``entry_id``, with these of their columns."""
+    return first_of_each_id(whole_lines(lines, *columns)).drop("line_no")
 
 
-def audit_statuses(runs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Close each of ``runs``: it succeeded if its log has an end and no error, and notes its error ids."""
+def audit_statuses(entries: DataFrame) -> DataFrame:
+    """Close each run: it succeeded if its log has an end and no error, and it notes the ids of its errors.
+
+    A row with a null ``entry_id`` stands for damaged lines. It gives its run a status but counts for nothing.
+    """
+    errors, finished = F.count_if(_is_error()), F.bool_or(_says(JOB_FINISHED))
     # Only the ids of errors are gathered, and they are the text that the audit row stores.
     error_ids = F.array_join(F.sort_array(F.collect_list(F.when(_is_error(), F.col("entry_id")))), ",")
-    logged = entries.groupBy("audit_id").agg(
-        F.count("*").alias("entry_count"),
-        F.count_if(_is_error()).alias("error_count"),
-        F.when(F.count_if(_is_error()) > 0, error_ids).alias("error_ids"),
-        F.bool_or(_says(JOB_FINISHED)).alias("finished"),
-    )
-    clean = F.col("finished") & (F.col("error_count") == 0)
-    return (
-        runs.select("audit_id", "job_name")
-        .join(logged, "audit_id", "left")
-        .fillna({"entry_count": 0, "error_count": 0, "error_ids": NO_ERRORS, "finished": False})
-        .withColumn("status_id", F.when(clean, RUN_SUCCEEDED).otherwise(RUN_FAILED))
+    return entries.groupBy("audit_id").agg(
+        F.count("entry_id").alias("entry_count"),
+        errors.alias("error_count"),
+        F.when(errors > 0, error_ids).otherwise(NO_ERRORS).alias("error_ids"),
+        finished.alias("finished"),
+        F.when(finished & (errors == 0), RUN_SUCCEEDED).otherwise(RUN_FAILED).alias("status_id"),
     )
 
 
+def logged_statuses(lines: DataFrame) -> DataFrame:
+    """The ``audit_statuses`` of all runs that have a log line, whole or not."""
+    return audit_statuses(first_of_each_id(parse_log_lines(lines, ["log_level", "message"])))
+
+
 def close_audit_rows(runs: DataFrame, stored: DataFrame | None, statuses: DataFrame) -> DataFrame:
     """The audit table: all ``runs`` with ``status_id`` and ``notes``, both null for a run that is still open.
 
     ``statuses`` comes from ``audit_statuses`` and takes precedence over the ``stored`` audit table.
     """
-    by_run = {"audit_id": F.col("audit_id")}
+    by_run = ["audit_id"]
     if stored is not None:
         runs = update_matched(runs, stored.select("audit_id", "status_id", "notes"), by_run)
     return update_matched(runs, statuses.select("audit_id", "status_id", F.col("error_ids").alias("notes")), by_run)
@@ -99,9 +108,9 @@ def live_statuses(entries: DataFrame) -> DataFrame:
     )
 
 
-def entry_sequence(entries: DataFrame) -> DataFrame:
+def entry_sequence(lines: DataFrame) -> DataFrame:
     """Per entry: its place in time within its run, the ids lost before it, and whether the clock stepped back."""
-    times = stage(entries.select("audit_id", "entry_id", "logged_at"))
+    times = checkpointed(log_entries(lines, "logged_at"))
     predecessor = Running(F.max, F.struct("entry_id", "logged_at"), inclusive=False)
     expected_id = F.coalesce("previous.entry_id", F.lit(0)) + 1
     compared = accumulate_by_id(times, ["audit_id"], "entry_id", previous=predecessor).select(
@@ -114,18 +123,18 @@ def entry_sequence(entries: DataFrame) -> DataFrame:
     )
 
 
-def task_spans(entries: DataFrame) -> DataFrame:
+def task_spans(lines: DataFrame) -> DataFrame:
     """Per task that a run started: its outcome, the batches and rows it wrote, and how long it took.
 
     Each entry carries its task's start and the run's totals so far. A task's volume is then the totals
     at its end minus those at its start, which one aggregation finds.
     """
-    steps = entries.select("audit_id", "entry_id", "message", "logged_at", "entity_id", "batch_rows").where(
+    steps = log_entries(lines, "message", "logged_at", "entity_id", "batch_rows").where(
         F.col("message").isin(TASK_START, BATCH_WRITTEN, TASK_SUCCESS, TASK_FAILED)
     )
     written = F.coalesce(F.when(_says(BATCH_WRITTEN), F.col("batch_rows")), F.lit(0))
     carried = accumulate_by_id(
-        stage(steps),
+        checkpointed(steps),
         ["audit_id"],
         "entry_id",
         start=Running(F.max, F.when(_says(TASK_START), F.struct("entry_id", "entity_id", "logged_at"))),
@@ -154,10 +163,11 @@ def task_spans(entries: DataFrame) -> DataFrame:
     )
 
 
-def digest_errors(entries: DataFrame) -> DataFrame:
+def digest_errors(lines: DataFrame) -> DataFrame:
     """Group error entries by message and by a one-line preview of their error text."""
     return (
-        entries.where(_is_error())
+        log_entries(lines, "log_level", "message", "error", "entity_id", "logged_at")
+        .where(_is_error())
         .groupBy("message", preview("error").alias("preview"))
         .agg(
             F.count("*").alias("error_count"),
@@ -175,12 +185,12 @@ def open_claims(control: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFr
     Only the logs of claiming runs are parsed.
     """
     claims = stage(with_claiming_run(control, runs).select("entity_id", "audit_id"))
-    their_lines = join_summary(lines, claims.select("audit_id").distinct(), ["audit_id"], "left_semi")
+    their_lines = with_keys_in(lines, claims, ["audit_id"])
     task_state = first_label(
         {"interrupted": _says(TASK_START), "succeeded": _says(TASK_SUCCESS), "failed": _says(TASK_FAILED)}
     )
-    tasks = stage(
-        log_entries(their_lines)
+    tasks = checkpointed(
+        log_entries(their_lines, "message", "entity_id")
         .groupBy("audit_id", "entity_id")
         .agg(
             F.max_by(task_state, F.when(task_state.isNotNull(), F.col("entry_id"))).alias("task_state"),
@@ -193,7 +203,20 @@ def open_claims(control: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFr
     )
     return (
         claims.join(tasks.drop("finished"), ["audit_id", "entity_id"], "left")
-        .transform(join_summary, tasks.groupBy("audit_id").agg(F.max(finished).alias("finished")), ["audit_id"], "left")
+        .transform(lookup, tasks.groupBy("audit_id").agg(F.max(finished).alias("finished")), ["audit_id"], "left")
         .select("entity_id", "audit_id", run_state.alias("run_state"), "task_state")
         .fillna({"task_state": "not_started"})
     )
+
+
+def settle_claims(claims: DataFrame, runs: DataFrame, longest_run: timedelta) -> DataFrame:
+    """Add to ``open_claims`` the ``running_status`` that each entity should have now.
+
+    A claim stays while its run may still be working: it has not finished, and started less than
+    ``longest_run`` ago. Any other entity is failed if its log says so, and otherwise idle again.
+    """
+    age_seconds = F.timestamp_diff("second", "started_at", in_utc(F.current_timestamp()))
+    may_be_working = (age_seconds < longest_run.total_seconds()) & (F.col("run_state") != "finished")
+    status = F.when(may_be_working, CLAIMED).when(F.col("task_state") == "failed", FAILED).otherwise(IDLE)
+    dated = lookup(claims, runs.select("audit_id", "started_at"), ["audit_id"], "left")
+    return dated.select(*claims.columns, status.alias("running_status"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmirror.functions.columns import first_label
 from feedmirror.operators.control import FAILED, IDLE
 from feedmirror.operators.extracts import EXTRACT, Extracts
+from feedmirror.operators.keyed import lookup
 from feedmirror.operators.ordered import numbered
 from feedmirror.sources.run_logs import (
     BATCH_WRITTEN,
@@ -21,7 +22,7 @@ from feedmirror.sources.run_logs import (
 
 def responses_to_read(responses: DataFrame, tasks: DataFrame) -> DataFrame:
     """The responses of the tasks that ``has_url``. Nothing else needs to be decoded."""
-    return responses.join(tasks.where("has_url").select(*EXTRACT), EXTRACT, "left_semi")
+    return lookup(responses, tasks.where("has_url"), EXTRACT, "left_semi")
 
 
 def with_outcomes(tasks: DataFrame, extracts: Extracts) -> DataFrame:
@@ -56,7 +57,7 @@ def entries_for(outcomes: DataFrame, extracts: Extracts) -> DataFrame:
         said = [F.lit(number).alias("step"), F.lit(message).alias("message"), F.col(time).alias("logged_at")]
         return rows.select(*(name for name in task if name in rows.columns), *said, *details)
 
-    batches = extracts.batches().join(outcomes.select(*task), EXTRACT)
+    batches = lookup(extracts.landed_pages(), outcomes.select(*task), EXTRACT)
     run_ends = outcomes.groupBy("audit_id").agg(F.max("last_fetched_at").alias("last_fetched_at"))
     steps = step(outcomes, 1, TASK_START, "first_fetched_at")
     for more in (
@@ -87,6 +88,6 @@ def as_log_lines(entries: DataFrame, runs: DataFrame) -> DataFrame:
     )
     compact = F.to_json(record, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": True})
     line = F.overlay(compact, F.lit(RECORD_MARKER), 1, len(RECORD_MARKER.rstrip()))
-    return entries.join(runs, "audit_id", "left").select(
+    return lookup(entries, runs, ["audit_id"], "left").select(
         "audit_id", F.col("entry_id").cast("int").alias("line_no"), line.alias("raw_line")
     )

@@ -1,8 +1,8 @@
 """Runnable jobs.
 
-A job is a function ``job(spark, data_dir)`` that reads input tables from ``data_dir`` and returns its
-result as a DataFrame. Jobs that keep tables also take ``output_dir``: with it they continue from what
-earlier jobs stored there, and without it they start from the input tables in scratch space.
+A job is a function ``job(spark, data_dir, output_dir=None)`` that returns its result as a DataFrame. It
+reads its input tables from ``data_dir`` and never changes them. With ``output_dir`` it continues from
+what earlier jobs stored there; without, it starts afresh and keeps its own tables in scratch space.
 
 Each ``*_sql`` module restates the jobs beside it in plain DuckDB SQL, and the tests hold the two together.
 """

@@ -6,52 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.operators import control, control_updates, outcomes
-from feedmirror.plans.state import open_state
-from feedmirror.sources.tables import read_table
-from feedmirror.sources.task_files import check_task_files, invalid_files, load_tasks
-from feedmirror.storage import Workspace, stage
+from feedmirror.plans.job_tables import JobTables
+from feedmirror.sources.task_files import invalid_files, parse_task_files, valid_tasks
+from feedmirror.storage import checkpointed
 
 
 def control_to_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn hand-kept control rows into clean, typed tasks with defaults, and report the rows left out."""
-    workspace = Workspace(spark, output_dir)
-    _, rows = open_state(workspace, data_dir, "control_rows")
-    workspace.table("rejected_control_rows").publish(control.rejected_rows(rows))
+    tables = JobTables(spark, data_dir, output_dir)
+    rows = tables.read("control_rows")
+    tables.publish("rejected_control_rows", control.rejected_rows(rows))
     return control.as_tasks(rows)
 
 
-def control_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List everything in the control table that would make a task fail before or after its extract."""
-    return control.problems(read_table(spark, data_dir, "control_rows"))
+    return control.problems(JobTables(spark, data_dir, output_dir).read("control_rows"))
 
 
-def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each entity's first request from its delta token or initial URL and its selection filter."""
-    return control.first_requests(read_table(spark, data_dir, "control_rows"))
+    return control.first_requests(JobTables(spark, data_dir, output_dir).read("control_rows"))
 
 
-def source_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_endpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work out each entity's metadata URL and service root from its data URL."""
-    return control.endpoints(read_table(spark, data_dir, "control_rows"))
+    return control.endpoints(JobTables(spark, data_dir, output_dir).read("control_rows"))
 
 
-def destination_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_collisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find differently spelled target tables that end up as one once their names are sanitised."""
-    return control.colliding_destinations(read_table(spark, data_dir, "control_rows"))
+    return control.colliding_destinations(JobTables(spark, data_dir, output_dir).read("control_rows"))
 
 
 def claim_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Claim each source instance's idle entities for its newest run, and return them in execution order."""
-    workspace = Workspace(spark, output_dir)
-    table, rows = open_state(workspace, data_dir, "control_rows")
+    tables = JobTables(spark, data_dir, output_dir)
+    rows, runs = tables.read_all("control_rows", "job_runs")
     takeable = control.is_ready(control.ACTIVE, control.ONBOARDING) & F.isnotnull("run")
-    candidates = control_updates.with_newest_run(rows, read_table(spark, data_dir, "job_runs"))
-    updated = stage(control_updates.claim(candidates.withColumn("taken", takeable), F.col("taken")))
-    table.publish(updated.select(*rows.columns))
+    candidates = control_updates.with_newest_run(rows, runs).withColumn("taken", takeable)
+    updated = checkpointed(control_updates.claim(candidates, F.col("taken")))
+    tables.publish("control_rows", updated.select(*rows.columns))
 
     claimed = updated.where("taken").select("run.audit_id", *rows.columns)
     ordered = control_updates.in_task_order(claimed, ["source_instance", "status_id"])
-    saved = workspace.landing("claimed_tasks", ["audit_id", "entity_id"]).land(ordered)
+    saved = tables.table("claimed_tasks").append(ordered)
     return saved.select(
         "entity_id", "source_instance", "status_id", "running_status", "last_run_id", "updated_at", "run_position"
     )
@@ -59,29 +58,31 @@ def claim_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def outcome_writeback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write task outcomes and delta tokens back to the control table, and report outcomes that match no row."""
-    workspace = Workspace(spark, output_dir)
-    table, rows = open_state(workspace, data_dir, "control_rows")
-    reported = read_table(spark, data_dir, "task_outcomes")
-    stored = table.publish(control_updates.write_back(rows, reported, read_table(spark, data_dir, "job_runs")))
-    workspace.table("unmatched_outcomes").publish(control_updates.unmatched_outcomes(rows, reported))
+    tables = JobTables(spark, data_dir, output_dir)
+    rows, reported, runs = tables.read_all("control_rows", "task_outcomes", "job_runs")
+    stored, _ = tables.publish_all(
+        control_rows=control_updates.write_back(rows, reported, runs),
+        unmatched_outcomes=control_updates.unmatched_outcomes(rows, reported),
+    )
     return stored.select("entity_id", "running_status", "last_run_id", "last_error_message", "source_delta_url")
 
 
 def task_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the JSON task files into one flat table with all defaults applied, and report invalid files."""
-    checked = stage(check_task_files(read_table(spark, data_dir, "task_files")))
-    Workspace(spark, output_dir).table("invalid_task_files").publish(invalid_files(checked))
-    return load_tasks(checked)
+    tables = JobTables(spark, data_dir, output_dir)
+    parsed = checkpointed(parse_task_files(tables.read("task_files")))
+    tables.publish("invalid_task_files", invalid_files(parsed))
+    return valid_tasks(parsed)
 
 
 def control_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite control rows from the newest task that names them, never inserting, and report the counts."""
-    workspace = Workspace(spark, output_dir)
-    table, rows = open_state(workspace, data_dir, "control_rows")
-    checked = check_task_files(read_table(spark, data_dir, "task_files"))
-    tasks = stage(load_tasks(checked, control_updates.SYNCED_TASK_COLUMNS))
-    stored = table.publish(control_updates.sync_tasks(rows, tasks))
-    workspace.table("sync_totals").publish(control_updates.sync_totals(rows, tasks))
+    tables = JobTables(spark, data_dir, output_dir)
+    rows, files = tables.read_all("control_rows", "task_files")
+    tasks = checkpointed(valid_tasks(parse_task_files(files, control_updates.SYNCED_TASK_COLUMNS)))
+    stored, _ = tables.publish_all(
+        control_rows=control_updates.sync_tasks(rows, tasks), sync_totals=control_updates.sync_totals(rows, tasks)
+    )
     return stored.select(
         "entity_id",
         "status_id",
@@ -97,22 +98,19 @@ def control_sync(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
-def sync_selected_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_selected_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count what each run's sync would touch if it were narrowed to the entities that failed in that run."""
-    checked = stage(check_task_files(read_table(spark, data_dir, "task_files")))
-    return control_updates.sync_counts(
-        read_table(spark, data_dir, "control_rows"),
-        checked.where(F.isnull("reason")),
-        load_tasks(checked, ["entity_id", "source_instance"]),
-        only=read_table(spark, data_dir, "task_outcomes").where(~F.col("succeeded")),
-    )
+    tables = JobTables(spark, data_dir, output_dir)
+    rows, files, reported = tables.read_all("control_rows", "task_files", "task_outcomes")
+    parsed = parse_task_files(files, ["entity_id", "source_instance"])
+    return control_updates.sync_counts(rows, parsed.where(F.isnull("reason")), only=reported.where("NOT succeeded"))
 
 
-def batch_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_outcome_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each run's tasks, successes and failures."""
-    return outcomes.task_counts(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "task_outcomes"))
+    return outcomes.task_counts(*JobTables(spark, data_dir, output_dir).read_all("job_runs", "task_outcomes"))
 
 
-def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_streaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which entities keep failing, and when each last replicated."""
-    return outcomes.streaks(read_table(spark, data_dir, "task_outcomes"))
+    return outcomes.streaks(JobTables(spark, data_dir, output_dir).read("task_outcomes"))

@@ -7,49 +7,48 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.names import METADATA_FIELD
 from feedmirror.operators.extract_audit import bad_responses
+from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.metadata import declared_properties
 from feedmirror.sources.responses import Detail, decode_responses, explode_fields, explode_records, with_absolute_links
-from feedmirror.sources.tables import read_table
 from feedmirror.sources.wire import ATOM, JSON_V2, JSON_V2_DELTA, JSON_V4
-from feedmirror.storage import Workspace
 
 
-def _fields_of(spark: SparkSession, data_dir: str, formats: list[str], without_fields: str | None) -> DataFrame:
-    responses = read_table(spark, data_dir, "response_pages").select("page_id", "response_format", "http_status", "body")
+def _fields_of(tables: JobTables, formats: list[str], without_fields: str | None) -> DataFrame:
+    responses = tables.read("response_pages").select("page_id", "response_format", "http_status", "body")
     wanted = responses.where(F.col("response_format").isin(formats) & (F.col("http_status") == 200))
     pages = decode_responses(wanted, without_fields=without_fields).select("page_id", "records")
     return explode_fields(explode_records(pages))
 
 
-def decode_atom(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_atom(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode every good Atom XML response into one row per record and field."""
-    return _fields_of(spark, data_dir, [ATOM], without_fields=None)
+    return _fields_of(JobTables(spark, data_dir, output_dir), [ATOM], without_fields=None)
 
 
-def decode_odata_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_odata_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode every good OData v2 JSON response, with or without a token, into one row per record and field."""
-    return _fields_of(spark, data_dir, [JSON_V2, JSON_V2_DELTA], without_fields=METADATA_FIELD)
+    return _fields_of(JobTables(spark, data_dir, output_dir), [JSON_V2, JSON_V2_DELTA], without_fields=METADATA_FIELD)
 
 
-def decode_odata_v4(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_odata_v4(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode every good OData v4 JSON response into one row per record and field, nested values as text."""
-    return _fields_of(spark, data_dir, [JSON_V4], without_fields=METADATA_FIELD)
+    return _fields_of(JobTables(spark, data_dir, output_dir), [JSON_V4], without_fields=METADATA_FIELD)
 
 
-def decode_edmx(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_edmx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the service metadata documents into a column dictionary per entity."""
-    return declared_properties(read_table(spark, data_dir, "service_metadata"))
+    return declared_properties(JobTables(spark, data_dir, output_dir).read("service_metadata"))
 
 
-def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Return the record count, absolute next link and delta token of every good response."""
-    decoded = decode_responses(read_table(spark, data_dir, "response_pages"), Detail.COUNTS)
+    decoded = decode_responses(JobTables(spark, data_dir, output_dir).read("response_pages"), Detail.COUNTS)
     good = with_absolute_links(decoded.where(F.isnull("problem")))
     return good.select("page_id", "record_count", "next_link", "delta_token")
 
 
 def response_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the responses that cannot be decoded aside, bodies intact, and say why and whether a retry helped."""
-    bad = bad_responses(read_table(spark, data_dir, "response_pages"))
-    stored = Workspace(spark, output_dir).table("quarantined_responses").publish(bad)
+    tables = JobTables(spark, data_dir, output_dir)
+    stored = tables.publish("quarantined_responses", bad_responses(tables.read("response_pages")))
     return stored.select("page_id", "audit_id", "entity_id", "page_no", "reason", "recovered")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from feedmirror.operators.merge import MergeRules
 
@@ -30,6 +30,11 @@ STOCK_TYPES = {
 STOCK_RULES = MergeRules(keys=STOCK_KEY, tie_breakers=["row_id"], edm_types=STOCK_TYPES)
 STOCK = Feed("STOCK", {column: column.upper() for column in STOCK_COLUMNS})
 
+# One row per material across all plants, by change time, from which blocked materials are removed.
+MATERIAL_RULES = replace(
+    STOCK_RULES, keys=["material_no"], order_by=["changed_at"], change_column="blocked", delete_value=True
+)
+
 INSPECTION_TYPES = {"row_num": "Edm.Int64", "inspection_date": "Edm.DateTime", "points_awarded": "Edm.Int32"}
 INSPECTION_ANSWERS = Feed(
     "INSPECTION_ANSWERS",
@@ -66,5 +71,10 @@ PURCHASE_RULES = MergeRules(
     order_by=[],
     tie_breakers=["page_no", "record_no"],
     change_column=None,
-    edm_types={"line_no": "Edm.Int32", "net_amount": "Edm.Decimal", "due_date": "Edm.DateTime", "closed": "Edm.Boolean"},
+    edm_types={
+        "line_no": "Edm.Int32",
+        "net_amount": "Edm.Decimal",
+        "due_date": "Edm.DateTime",
+        "closed": "Edm.Boolean",
+    },
 )

@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmirror.operators import blobs
-from feedmirror.plans.state import open_state
-from feedmirror.sources.tables import read_table
-from feedmirror.storage import Workspace, stage
+from feedmirror.operators.extracts import EXTRACT
+from feedmirror.plans.job_tables import JobTables
 
 
-def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
-
-
-def landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_paths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve where each extract's file is written and landed, and find extracts that overwrite each other."""
-    return blobs.file_locations(*_read(spark, data_dir, "response_pages", "control_rows", "job_runs"))
+    tables = JobTables(spark, data_dir, output_dir)
+    return blobs.file_locations(*tables.read_all("response_pages", "control_rows", "job_runs"))
 
 
 def archive_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,21 +20,33 @@ def archive_landed_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A missing source is reported in ``outcome`` and stops nothing.
     """
-    workspace = Workspace(spark, output_dir)
-    table, listing = open_state(workspace, data_dir, "stored_blobs")
-    planned = blobs.archive_plan(*_read(spark, data_dir, "task_outcomes", "control_rows", "job_runs"), listing)
-    plan = workspace.table("archive_plan").publish(planned)
-    table.publish(blobs.listing_after_archive(listing, plan))
+    tables = JobTables(spark, data_dir, output_dir)
+    outcomes, control, runs, listing = tables.read_all("task_outcomes", "control_rows", "job_runs", "stored_blobs")
+    plan = tables.publish("archive_plan", blobs.archive_plan(outcomes, control, runs, listing))
+    tables.publish("stored_blobs", blobs.listing_after_archive(listing, plan))
     return plan
 
 
+def verify_archive_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check that each landed file that should be archived has a copy of the same size, before its source goes."""
+    tables = JobTables(spark, data_dir, output_dir)
+    return blobs.archive_findings(*tables.read_all("task_outcomes", "control_rows", "job_runs", "stored_blobs"))
+
+
+def orphaned_blobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find files in the landing containers that no known task wrote, which a scan of their folder would load."""
+    tables = JobTables(spark, data_dir, output_dir)
+    outcomes, responses = (rows.select(*EXTRACT) for rows in tables.read_all("task_outcomes", "response_pages"))
+    control, runs, listing = tables.read_all("control_rows", "job_runs", "stored_blobs")
+    return blobs.unexplained_blobs(outcomes.union(responses), control, runs, listing)
+
+
 def clear_landing_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plan the clearing of each loading instance's landing folder, and store the listing as it then stands."""
-    workspace = Workspace(spark, output_dir)
-    table, listing = open_state(workspace, data_dir, "stored_blobs")
-    folders = blobs.folders_to_clear(open_state(workspace, data_dir, "control_rows")[1])
-    cleared = workspace.table("cleared_blobs").publish(blobs.blobs_under(listing, folders))
-    table.publish(listing.join(cleared, "blob_path", "left_anti"))
+    tables = JobTables(spark, data_dir, output_dir)
+    folders, listing = blobs.folders_to_clear(tables.read("control_rows")), tables.read("stored_blobs")
+    cleared = tables.publish("cleared_blobs", blobs.blobs_under(listing, folders))
+    tables.publish("stored_blobs", listing.join(cleared, "blob_path", "left_anti"))
     return blobs.clearing_totals(folders, cleared)
 
 
@@ -47,8 +55,8 @@ def ship_run_logs(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Shipping a run again replaces what was shipped for it before.
     """
-    runs, lines, task_files, control = _read(spark, data_dir, "job_runs", "run_log_lines", "task_files", "control_rows")
-    plan = stage(blobs.shipping_plan(runs, lines, task_files, control))
-    shipped = Workspace(spark, output_dir).landing("shipped_logs", ["blob_name", "audit_id"])
-    shipped.land(blobs.shipped_content(plan, lines, task_files))
+    tables = JobTables(spark, data_dir, output_dir)
+    runs, lines, task_files, control = tables.read_all("job_runs", "run_log_lines", "task_files", "control_rows")
+    plan = tables.publish("shipping_plan", blobs.shipping_plan(runs, lines, task_files, control))
+    tables.landing("shipped_logs", ["blob_name", "audit_id"]).land(blobs.shipped_content(plan, lines, task_files))
     return plan.drop("container")

@@ -27,8 +27,8 @@ FROM (SELECT DISTINCT audit_id, entity_id FROM response_pages)
 JOIN control_rows USING (entity_id) JOIN job_runs USING (audit_id)
 """
 
-ARCHIVE_LANDED_FILES = f"""
-WITH moves AS (
+_ARCHIVE_PAIRS = f"""
+(
     SELECT audit_id, entity_id,
            {_landed_file_in("stage_container")} AS source_path,
            {_landed_file_in("archive_container")} AS archive_path,
@@ -36,16 +36,40 @@ WITH moves AS (
     FROM (SELECT DISTINCT audit_id, entity_id FROM task_outcomes WHERE succeeded)
     JOIN control_rows USING (entity_id) JOIN job_runs USING (audit_id)
     WHERE {flag("archive_enabled", False)} AND {cleaned("archive_connection")} IS NOT NULL
+      AND source_path IS NOT NULL AND archive_path IS NOT NULL
 )
+LEFT JOIN stored_blobs AS source ON source.blob_path = source_path
+LEFT JOIN stored_blobs AS target ON target.blob_path = archive_path"""
+
+ARCHIVE_LANDED_FILES = f"""
 SELECT audit_id, entity_id, source_path, archive_path,
        CASE WHEN source.blob_path IS NULL THEN 'missing' WHEN target.blob_path IS NULL THEN 'copied'
             ELSE 'replaced' END AS outcome,
        source.size_bytes,
        releases AND outcome <> 'missing' AND source_path <> archive_path AS source_deleted
-FROM moves
-LEFT JOIN stored_blobs AS source ON source.blob_path = source_path
-LEFT JOIN stored_blobs AS target ON target.blob_path = archive_path
-WHERE source_path IS NOT NULL AND archive_path IS NOT NULL
+FROM {_ARCHIVE_PAIRS}
+"""
+
+VERIFY_ARCHIVE_COPIES = f"""
+SELECT audit_id, entity_id, archive_path,
+       CASE WHEN coalesce(source.blob_path, target.blob_path) IS NULL THEN 'lost'
+            WHEN target.blob_path IS NULL THEN 'not_archived'
+            WHEN source.size_bytes + target.size_bytes IS NULL THEN 'unverified'
+            WHEN source.size_bytes = target.size_bytes THEN 'intact' ELSE 'size_differs' END AS finding,
+       source.size_bytes AS source_bytes, target.size_bytes AS archive_bytes
+FROM {_ARCHIVE_PAIRS}
+"""
+
+ORPHANED_BLOBS = f"""
+WITH landed AS (
+    SELECT {_landed_file_in("stage_container")} AS blob_path
+    FROM (SELECT audit_id, entity_id FROM task_outcomes UNION SELECT audit_id, entity_id FROM response_pages)
+    JOIN control_rows USING (entity_id) JOIN job_runs USING (audit_id)
+),
+containers AS (SELECT DISTINCT {cleaned("stage_container")} AS name FROM control_rows)
+SELECT * FROM stored_blobs
+SEMI JOIN containers ON starts_with(blob_path, name || '/')
+ANTI JOIN landed USING (blob_path)
 """
 
 CLEAR_LANDING_FOLDERS = f"""

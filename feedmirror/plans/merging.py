@@ -9,110 +9,114 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmirror.functions.columns import none_null
 from feedmirror.operators import merge_audit
 from feedmirror.operators.casting import with_types
-from feedmirror.operators.merge import MergeRules, latest_changes, merge, merge_into, merge_run_by_run
+from feedmirror.operators.merge import DEFAULT_RUNS_PER_COMMIT, MergeRules, latest_changes, merge, merge_pending_runs
 from feedmirror.operators.run_diff import changes_between_runs
-from feedmirror.plans.feeds import INSPECTION_TYPES, STOCK_COLUMNS, STOCK_KEY, STOCK_RULES, STOCK_VALUES
-from feedmirror.plans.state import open_state
-from feedmirror.sources.tables import read_table
-from feedmirror.storage import Workspace
+from feedmirror.plans.feeds import INSPECTION_TYPES, MATERIAL_RULES, STOCK_COLUMNS, STOCK_KEY, STOCK_RULES, STOCK_VALUES
+from feedmirror.plans.job_tables import JobTables
 
-# One row per material across all plants, by change time, from which blocked materials are removed.
-MATERIAL_RULES = replace(
-    STOCK_RULES, keys=["material_no"], order_by=["changed_at"], change_column="blocked", delete_value=True
-)
 
-
-def _stock_changes(spark: SparkSession, data_dir: str, checked_for: MergeRules | None = None) -> DataFrame:
+def _stock_changes(tables: JobTables, checked_for: MergeRules | None = None) -> DataFrame:
     required = checked_for.required_columns if checked_for else ()
-    return read_table(spark, data_dir, "stock_landing", required).select("row_id", *STOCK_COLUMNS, "audit_id")
+    return tables.read("stock_landing", required).select("row_id", *STOCK_COLUMNS, "audit_id")
 
 
 def merge_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all landed stock changes into the replica, publish it whole, and return it."""
-    changes = _stock_changes(spark, data_dir, checked_for=STOCK_RULES)
-    table, replica = open_state(Workspace(spark, output_dir), data_dir, "stock_replica")
-    return table.publish(merge(replica, changes, STOCK_RULES))
+    tables = JobTables(spark, data_dir, output_dir)
+    changes = _stock_changes(tables, checked_for=STOCK_RULES)
+    return tables.publish("stock_replica", merge(tables.read("stock_replica"), changes, STOCK_RULES))
 
 
 def merge_version_guard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge in a way that is safe to replay: newer stored rows stay, and null keys are quarantined."""
-    workspace = Workspace(spark, output_dir)
-    changes = _stock_changes(spark, data_dir, checked_for=STOCK_RULES)
-    workspace.table("null_key_changes").publish(changes.where(~none_null(STOCK_KEY)))
-    table, replica = open_state(workspace, data_dir, "stock_replica")
-    return table.publish(merge(replica, changes.where(none_null(STOCK_KEY)), replace(STOCK_RULES, keep_newer=True)))
+    tables = JobTables(spark, data_dir, output_dir)
+    rules = replace(STOCK_RULES, keep_newer_by=STOCK_RULES.version)
+    changes, has_key = _stock_changes(tables, checked_for=rules), none_null(STOCK_KEY)
+    replica, _ = tables.publish_all(
+        stock_replica=merge(tables.read("stock_replica"), changes.where(has_key), rules),
+        null_key_changes=changes.where(~has_key),
+    )
+    return replica
 
 
 def merge_custom_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: MergeRules = MATERIAL_RULES
 ) -> DataFrame:
     """Load the stock changes into a replica of their own, by other keys, order and delete marker."""
-    changes = _stock_changes(spark, data_dir, checked_for=rules)
-    return merge_into(Workspace(spark, output_dir).table("material_replica"), changes, rules)
+    tables = JobTables(spark, data_dir, output_dir)
+    changes, table = _stock_changes(tables, checked_for=rules), tables.table("material_replica")
+    return table.publish(merge(table.read_or(None), changes, rules))
 
 
-def merge_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_runs: int | None = None) -> DataFrame:
+def merge_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs_per_commit: int = DEFAULT_RUNS_PER_COMMIT,
+    max_runs: int | None = None,
+) -> DataFrame:
     """Merge, one by one, up to ``max_runs`` of the landed runs that the replica does not contain yet."""
-    table, replica = open_state(Workspace(spark, output_dir), data_dir, "stock_replica")
-    changes = _stock_changes(spark, data_dir, checked_for=STOCK_RULES)
-    return merge_run_by_run(table, changes, STOCK_RULES, replica, max_runs)
+    tables = JobTables(spark, data_dir, output_dir)
+    changes, replica = _stock_changes(tables, checked_for=STOCK_RULES), tables.read("stock_replica")
+    return merge_pending_runs(tables.table("stock_replica"), changes, STOCK_RULES, replica, runs_per_commit, max_runs)
 
 
 def merge_resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 5
 ) -> DataFrame:
     """Run ``merge_runs`` in two sittings that share nothing but the stored replica."""
-    root = Workspace(spark, output_dir).root
+    root = JobTables(spark, data_dir, output_dir).root
     merge_runs(spark, data_dir, root, max_runs=stop_after)
     return merge_runs(spark, data_dir, root)
 
 
 def full_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the replica of the keyless inspection form by the typed content of its landing folder."""
-    typed = with_types(read_table(spark, data_dir, "inspection_landing"), INSPECTION_TYPES)
-    return Workspace(spark, output_dir).table("inspection_replica").publish(typed)
+    tables = JobTables(spark, data_dir, output_dir)
+    return tables.publish("inspection_replica", with_types(tables.read("inspection_landing"), INSPECTION_TYPES))
 
 
-def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the stock changes of all runs to the typed latest version of each key, deletes included."""
-    return latest_changes(_stock_changes(spark, data_dir), STOCK_RULES)
+    return latest_changes(_stock_changes(JobTables(spark, data_dir, output_dir)), STOCK_RULES)
 
 
-def merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Preview the stock merge: would each landed key insert, update, delete or do nothing?"""
-    replica = read_table(spark, data_dir, "stock_replica")
-    return merge_audit.planned_actions(replica, _stock_changes(spark, data_dir), STOCK_RULES)
+    tables = JobTables(spark, data_dir, output_dir)
+    return merge_audit.planned_actions(tables.read("stock_replica"), _stock_changes(tables), STOCK_RULES)
 
 
-def merge_counts_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_counts_by_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that each run inserts, updates and deletes, and the replica's size afterwards."""
-    replica = read_table(spark, data_dir, "stock_replica")
-    return merge_audit.effects_by_run(replica, _stock_changes(spark, data_dir), STOCK_RULES)
+    tables = JobTables(spark, data_dir, output_dir)
+    return merge_audit.effects_by_run(tables.read("stock_replica"), _stock_changes(tables), STOCK_RULES)
 
 
-def version_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_ties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find stock keys for which only arrival order decides what the merge keeps."""
-    return merge_audit.ambiguous_versions(_stock_changes(spark, data_dir), STOCK_RULES, [*STOCK_VALUES, "odq_changemode"])
+    changes = _stock_changes(JobTables(spark, data_dir, output_dir))
+    return merge_audit.ambiguous_versions(changes, STOCK_RULES, [*STOCK_VALUES, "odq_changemode"])
 
 
-def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep what merging overwrites: each stock key's quantity per run, and the runs between which it held."""
-    history = merge_audit.state_history(_stock_changes(spark, data_dir), STOCK_RULES)
+    history = merge_audit.state_history(_stock_changes(JobTables(spark, data_dir, output_dir)), STOCK_RULES)
     return history.select("row_id", *STOCK_KEY, "quantity", "valid_from", "valid_to", "ended_by")
 
 
-def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Name the keys and columns in which the stock replica disagrees with the latest landed state."""
-    replica = read_table(spark, data_dir, "stock_replica")
-    return merge_audit.disagreements(replica, _stock_changes(spark, data_dir), STOCK_RULES, STOCK_VALUES)
+    tables = JobTables(spark, data_dir, output_dir)
+    return merge_audit.disagreements(tables.read("stock_replica"), _stock_changes(tables), STOCK_RULES, STOCK_VALUES)
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the stock replica's primary key, which nothing enforces, for repeated and null keys."""
-    return merge_audit.broken_keys(read_table(spark, data_dir, "stock_replica"), STOCK_KEY)
+    return merge_audit.broken_keys(JobTables(spark, data_dir, output_dir).read("stock_replica"), STOCK_KEY)
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show what each full extract of the inspection form adds and removes, whatever the row numbers."""
-    rows = read_table(spark, data_dir, "inspection_landing").drop("row_num")
+    rows = JobTables(spark, data_dir, output_dir).read("inspection_landing").drop("row_num")
     return changes_between_runs(rows, rows.drop("audit_id").columns).drop("previous_audit_id")

@@ -7,49 +7,46 @@ from pyspark.sql import functions as F
 
 from feedmirror.operators import extract_audit
 from feedmirror.operators.extracts import EXTRACT, Extracts
-from feedmirror.sources.responses import Detail
-from feedmirror.sources.tables import read_table
+from feedmirror.operators.keyed import with_keys_in
+from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.wire import JSON_V2_DELTA
-from feedmirror.storage import stage
 
 
-def _all_extracts(spark: SparkSession, data_dir: str) -> Extracts:
-    return Extracts.from_responses(read_table(spark, data_dir, "response_pages"), Detail.COUNTS)
+def _responses(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return JobTables(spark, data_dir, output_dir).read("response_pages")
 
 
-def _extracts_of_delta_entities(spark: SparkSession, data_dir: str) -> Extracts:
-    """All extracts of the entities that have answered at least once in the format that carries tokens."""
-    responses = read_table(spark, data_dir, "response_pages")
-    entities = stage(responses.where(F.col("response_format") == JSON_V2_DELTA).select("entity_id").distinct())
-    return Extracts.from_responses(responses.join(entities, "entity_id", "left_semi"), Detail.COUNTS)
+def _of_delta_entities(responses: DataFrame) -> DataFrame:
+    """All responses of the entities that have answered at least once in the format that carries tokens."""
+    return with_keys_in(responses, responses.where(F.col("response_format") == JSON_V2_DELTA), ["entity_id"])
 
 
-def extract_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Walk every extract by its paging rule and say how it ended."""
-    summary = _all_extracts(spark, data_dir).summary()
+    summary = Extracts.counted(_responses(spark, data_dir, output_dir)).summary()
     return summary.select(*EXTRACT, "ending", "last_page_no", "failed", "records_read", "pages_ignored")
 
 
-def running_batch_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_batch_total(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report each successful extract's progress: the records per page and the running total."""
-    return extract_audit.batch_progress(_all_extracts(spark, data_dir))
+    return extract_audit.batch_progress(Extracts.counted(_responses(spark, data_dir, output_dir)))
 
 
-def last_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_watermark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the token from which each delta entity should continue, and count tokens that were not kept."""
-    return extract_audit.watermarks(_extracts_of_delta_entities(spark, data_dir))
+    return extract_audit.watermarks(Extracts.counted(_of_delta_entities(_responses(spark, data_dir, output_dir))))
 
 
-def offset_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_chain_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check that offset-paged extracts asked for every row exactly once."""
-    return extract_audit.offset_verdicts(read_table(spark, data_dir, "response_pages"))
+    return extract_audit.offset_verdicts(_responses(spark, data_dir, output_dir))
 
 
-def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_next_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild each linked extract from its next links, to find broken and looping chains."""
-    return extract_audit.link_walks(read_table(spark, data_dir, "response_pages"))
+    return extract_audit.link_walks(_responses(spark, data_dir, output_dir))
 
 
-def delta_token_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_token_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trace each delta extract back through the tokens it continued from, to the load that began its chain."""
-    return extract_audit.token_lineage(_extracts_of_delta_entities(spark, data_dir))
+    return extract_audit.token_lineage(_of_delta_entities(_responses(spark, data_dir, output_dir)))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmirror.operators import profile
 from feedmirror.operators.casting import with_types
-from feedmirror.operators.extracts import Extracts
 from feedmirror.operators.fields import profile_fields
+from feedmirror.operators.keyed import lookup
 from feedmirror.plans.feeds import STOCK_KEY, STOCK_TYPES
-from feedmirror.sources.tables import read_table, table_path
-from feedmirror.storage import Workspace
+from feedmirror.plans.job_tables import JobTables
+from feedmirror.sources.tables import table_path
 
 
 def profile_table(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
@@ -21,34 +21,35 @@ def profile_table(spark: SparkSession, data_dir: str, table: str = "lineitem") -
 def profile_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the landed inspection form and store the profile as a table."""
     measured = profile_table(spark, data_dir, "inspection_landing")
-    return Workspace(spark, output_dir).table("landing_profile").publish(measured)
+    return JobTables(spark, data_dir, output_dir).publish("landing_profile", measured)
 
 
-def profile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_replica(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the nulls and distinct values of the typed stock replica, counting NaN as missing."""
-    measured = profile.profile_columns(read_table(spark, data_dir, "stock_replica"))
+    measured = profile.profile_columns(JobTables(spark, data_dir, output_dir).read("stock_replica"))
     return measured.drop("ordinal", "data_type", "column_count")
 
 
-def profile_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_all_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every field of every entity in one job, although each entity has its own columns."""
-    return profile_fields(Extracts.from_responses(read_table(spark, data_dir, "response_pages")))
+    return profile_fields(JobTables(spark, data_dir, output_dir).read("response_pages"))
 
 
-def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_distinct_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the landed stock changes cheaply, with estimated distinct counts."""
-    return profile.estimate_columns(read_table(spark, data_dir, "stock_landing"))
+    return profile.estimate_columns(JobTables(spark, data_dir, output_dir).read("stock_landing"))
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise each numeric column of the stock replica, with exact quartiles."""
-    return profile.summarise_numbers(read_table(spark, data_dir, "stock_replica"))
+    return profile.summarise_numbers(JobTables(spark, data_dir, output_dir).read("stock_replica"))
 
 
-def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the stock amounts of each landed run, with approximate quartiles."""
     amounts = {name: STOCK_TYPES[name] for name in ("quantity", "pallets", "weight_kg")}
-    return profile.estimate_numbers(with_types(read_table(spark, data_dir, "stock_landing"), amounts), list(amounts))
+    rows = JobTables(spark, data_dir, output_dir).read("stock_landing")
+    return profile.estimate_numbers(with_types(rows, amounts), list(amounts))
 
 
 def distinct_keys_by_run_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,8 +57,9 @@ def distinct_keys_by_run_approx(spark: SparkSession, data_dir: str, output_dir:
 
     Only runs without a sketch are summarised, so the rows of older runs may already be gone.
     """
-    sketches = Workspace(spark, output_dir).table("key_sketches")
-    rows = read_table(spark, data_dir, "stock_landing")
+    tables = JobTables(spark, data_dir, output_dir)
+    sketches, rows = tables.table("key_sketches"), tables.read("stock_landing")
     if sketches.exists():
-        rows = rows.join(sketches.read().select("audit_id"), "audit_id", "left_anti")
-    return profile.key_growth(sketches.append(profile.key_sketches(rows, STOCK_KEY)))
+        rows = lookup(rows, sketches.read(), ["audit_id"], "left_anti")
+    sketches.append(profile.key_sketches(rows, STOCK_KEY))
+    return profile.key_growth(sketches.read())

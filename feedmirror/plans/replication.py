@@ -1,62 +1,62 @@
-"""Jobs that take entities from their services, or from stored responses, to landed files and replicas."""
+"""Jobs that take entities from their stored responses to landed files and replicas."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import non_empty, trimmed
-from feedmirror.operators.casting import with_types
-from feedmirror.operators.control import as_tasks, first_requests, with_claiming_run
+from feedmirror.operators import entity_replicas
 from feedmirror.operators.definitions import replica_definitions
-from feedmirror.operators.entity_replicas import publish_replicas, refreshed_replicas, stamped
 from feedmirror.operators.extract_audit import watermarks
 from feedmirror.operators.extracts import EXTRACT, Extracts, of_newest_run
-from feedmirror.operators.keyed import replace_groups, update_matched
-from feedmirror.operators.merge import merge, merge_into
-from feedmirror.operators.ordered import numbered
+from feedmirror.operators.keyed import lookup, update_matched, with_keys_in, without_keys_in
+from feedmirror.operators.merge import merge
 from feedmirror.operators.tasks import responses_to_read, with_outcomes
 from feedmirror.plans.feeds import INSPECTION_ANSWERS, PURCHASE_LINES, PURCHASE_RULES, STOCK, STOCK_RULES, Feed
-from feedmirror.plans.state import open_state
-from feedmirror.sources.http import Fetcher
+from feedmirror.plans.job_tables import JobTables
+from feedmirror.session import concurrently
 from feedmirror.sources.metadata import declared_properties
 from feedmirror.sources.responses import explode_fields, explode_records
-from feedmirror.sources.tables import read_table
-from feedmirror.sources.task_files import check_task_files, invalid_files, load_tasks
-from feedmirror.storage import Workspace, stage
+from feedmirror.sources.task_files import invalid_files, parse_task_files, valid_tasks
+from feedmirror.storage import checkpointed
 
 _RECORD = ("entity_id", "audit_id", "page_no", "record_no")
 
 
-def _read_extracts(workspace: Workspace, data_dir: str, entities: DataFrame, name: str) -> Extracts:
-    """Decode and walk all responses of ``entities``, and report the extracts that fail."""
-    responses = read_table(workspace.spark, data_dir, "response_pages")
-    extracts = Extracts.from_responses(responses.join(entities.select("entity_id"), "entity_id", "left_semi"))
-    workspace.table(f"{name}_failed_extracts").publish(extracts.failures())
-    return extracts
+def _responses_of(tables: JobTables, control: DataFrame) -> DataFrame:
+    return lookup(tables.read("response_pages"), control, ["entity_id"], "left_semi")
 
 
-def _land_feed(workspace: Workspace, data_dir: str, control: DataFrame, feed: Feed) -> tuple[Extracts, DataFrame]:
-    """Land all records of a feed as the text columns of its declared schema."""
-    name = feed.source_entity.lower()
-    extracts = _read_extracts(workspace, data_dir, control.where(trimmed("source_entity") == feed.source_entity), name)
-    columns = (F.col("fields")[field].alias(column) for column, field in feed.fields.items())
-    rows = extracts.landed_records().select(*_RECORD, "page_id", *columns)
-    return extracts, workspace.landing(f"{name}_landing", EXTRACT).land(rows)
+def _land_feed(tables: JobTables, feed: Feed) -> tuple[Extracts, DataFrame]:
+    """Land all records of a feed as the text columns of its declared schema, and report its failed extracts."""
+
+    def as_declared(fields: Column) -> Column:
+        return F.struct(*(fields[field].alias(column) for column, field in feed.fields.items()))
+
+    entities = tables.read("control_rows").where(trimmed("source_entity") == feed.source_entity)
+    responses = _responses_of(tables, entities)
+    extracts = Extracts.with_records(responses, records=F.transform("records", as_declared)).checkpointed()
+    records, name = extracts.landed_records().select(*_RECORD, "page_id", "fields.*"), feed.source_entity.lower()
+    landed, _ = concurrently(
+        tables.spark,
+        lambda: tables.landing(f"{name}_feed_landing", EXTRACT).land(records),
+        lambda: tables.publish(f"{name}_failed_extracts", extracts.failures()),
+    )
+    return extracts, landed
 
 
 def replicate_delta_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the stock change feed from its linked JSON pages into the typed replica, and return the replica."""
-    workspace = Workspace(spark, output_dir)
-    control_table, control = open_state(workspace, data_dir, "control_rows")
-    replica_table, replica = open_state(workspace, data_dir, "stock_replica")
-    extracts, landed = _land_feed(workspace, data_dir, control, STOCK)
-    merged = replica_table.publish(merge(replica, landed, replace(STOCK_RULES, tie_breakers=["page_id", "record_no"])))
+    tables = JobTables(spark, data_dir, output_dir)
+    extracts, landed = _land_feed(tables, STOCK)
+    rules = replace(STOCK_RULES, tie_breakers=["page_id", "record_no"])
+    merged = tables.publish("stock_replica", merge(tables.read("stock_replica"), landed, rules))
     # A token that was saved before its changes are merged would skip them for good if the merge failed.
     tokens = watermarks(extracts).select("entity_id", F.col("delta_token").alias("source_delta_url")).dropna()
-    control_table.publish(update_matched(control, tokens, {"entity_id": F.col("entity_id")}))
+    tables.publish("control_rows", update_matched(tables.read("control_rows"), tokens, ["entity_id"]))
     return merged
 
 
@@ -65,39 +65,43 @@ def replicate_form_feed(spark: SparkSession, data_dir: str, output_dir: str | No
 
     An entity whose extracts are all empty or failed keeps the rows it has.
     """
-    workspace = Workspace(spark, output_dir)
-    _, control = open_state(workspace, data_dir, "control_rows")
-    _, landed = _land_feed(workspace, data_dir, control, INSPECTION_ANSWERS)
-    loads = of_newest_run(landed.drop("page_id"))
-    table = workspace.table("inspection_answers")
-    return table.publish(replace_groups(table.read(), loads, ["entity_id"]) if table.exists() else loads)
+    tables = JobTables(spark, data_dir, output_dir)
+    _, landed = _land_feed(tables, INSPECTION_ANSWERS)
+    rows, table = of_newest_run(landed.drop("page_id")), tables.table("inspection_answers")
+    if table.exists():
+        rows = without_keys_in(table.read(), landed, ["entity_id"]).unionByName(rows)
+    return table.publish(rows)
 
 
 def replicate_offset_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert purchase lines from offset-paged responses into a typed table, which absorbs overlapping pages."""
-    workspace = Workspace(spark, output_dir)
-    _, control = open_state(workspace, data_dir, "control_rows")
-    _, landed = _land_feed(workspace, data_dir, control, PURCHASE_LINES)
-    empty = with_types(landed, PURCHASE_RULES.edm_types).select("entity_id", *PURCHASE_LINES.fields, "audit_id").limit(0)
-    return merge_into(workspace.table("purchase_lines"), landed, PURCHASE_RULES, initial=empty)
+    tables = JobTables(spark, data_dir, output_dir)
+    _, landed = _land_feed(tables, PURCHASE_LINES)
+    table = tables.table("purchase_lines")
+    merged = merge(table.read_or(None), landed, PURCHASE_RULES)
+    return table.publish(merged.select("entity_id", *PURCHASE_LINES.fields, "audit_id"))
 
 
 def replicate_all_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every entity's replica from all of its extracts, and return one row per field kept."""
-    workspace = Workspace(spark, output_dir)
-    _, control = open_state(workspace, data_dir, "control_rows")
-    records = _read_extracts(workspace, data_dir, control, "backfill").landed_records()
-    replicas = publish_replicas(workspace.table("text_replicas"), refreshed_replicas(None, records, control))
+    tables = JobTables(spark, data_dir, output_dir)
+    control = tables.read("control_rows")
+    extracts = Extracts.with_records(_responses_of(tables, control)).checkpointed()
+    rebuilt = entity_replicas.refreshed(None, extracts.batches(), control)
+    replicas, _ = concurrently(
+        spark,
+        lambda: entity_replicas.publish(tables.table("text_replicas"), rebuilt),
+        lambda: tables.publish("backfill_failed_extracts", extracts.failures()),
+    )
     return explode_fields(replicas.select(*_RECORD, "fields"))
 
 
 def land_and_stamp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the records of all known entities with the stamps that each asks for, and read them back."""
-    workspace = Workspace(spark, output_dir)
-    _, control = open_state(workspace, data_dir, "control_rows")
-    responses = read_table(spark, data_dir, "response_pages").join(control, "entity_id", "left_semi")
-    pages = stamped(Extracts.from_responses(responses).landed_pages(), control, read_table(spark, data_dir, "job_runs"))
-    landed = workspace.landing("landing", EXTRACT).land(explode_records(pages))
+    tables = JobTables(spark, data_dir, output_dir)
+    control, runs = tables.read_all("control_rows", "job_runs")
+    pages = entity_replicas.stamped(Extracts.with_records(_responses_of(tables, control)).batches(), control, runs)
+    landed = tables.landing("landing", EXTRACT).land(explode_records(pages))
     return landed.select(
         *_RECORD, F.size("fields").alias("field_count"), "stamp_audit_id", "stamp_entity_id", "stamp_extracted_at"
     )
@@ -105,49 +109,39 @@ def land_and_stamp(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def onboard_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive and store each entity's replica definition from its landed columns, metadata and keys."""
-    workspace = Workspace(spark, output_dir)
-    _, control = open_state(workspace, data_dir, "control_rows")
-    extracts = Extracts.from_responses(read_table(spark, data_dir, "response_pages"))
-    properties = declared_properties(read_table(spark, data_dir, "service_metadata"))
-    return workspace.table("replica_definitions").publish(replica_definitions(extracts, control, properties))
+    tables = JobTables(spark, data_dir, output_dir)
+    responses, control, metadata = tables.read_all("response_pages", "control_rows", "service_metadata")
+    return tables.publish("replica_definitions", replica_definitions(responses, control, declared_properties(metadata)))
 
 
-def task_file_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the tasks of each valid task file whose run has responses, keeping their state in a copy."""
-    workspace = Workspace(spark, output_dir)
-    responses = read_table(spark, data_dir, "response_pages")
-    files = read_table(spark, data_dir, "task_files")
-    checked = stage(check_task_files(files.join(responses.select("audit_id").distinct(), "audit_id", "left_semi")))
-    workspace.table("invalid_task_files").publish(invalid_files(checked))
-
-    has_url = F.coalesce(non_empty("url_delta"), non_empty("url_init")).isNotNull()
-    tasks = load_tasks(checked).withColumn("has_url", has_url).withColumnRenamed("url_delta", "delta_url")
-    tasks = numbered(stage(tasks), ["audit_id"], ["pool_id", "order_id", "entity_id", "task_no"], "run_position")
-    extracts = Extracts.from_responses(responses_to_read(responses, tasks))
-    workspace.landing("task_file_landing", EXTRACT).land(extracts.landed_records())
-
-    states = workspace.landing("task_states", ["audit_id"]).land(with_outcomes(tasks, extracts))
-    return states.select(
-        "audit_id", "task_no", "entity_id", F.col("run_position").cast("int"), "running_status", "rows_landed", "delta_url"
-    )
+def export_entity(spark: SparkSession, data_dir: str, output_dir: str, entity_id: int) -> DataFrame:
+    """Publish an onboarded entity's replica as an ordinary typed table under its destination name."""
+    tables = JobTables(spark, data_dir, output_dir)
+    columns = entity_replicas.columns_of(tables.table("replica_definitions").read(), entity_id)
+    rows = entity_replicas.as_table(entity_replicas.read_entity(tables.table("typed_replicas"), entity_id), columns)
+    return tables.publish(f"exports/{columns[0].replica_name or entity_id}", rows)
 
 
-def extract_live_endpoints(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fetcher: Fetcher | None = None
-) -> DataFrame:
-    """Pull every claimed entity from its HTTP service, and store and return the raw responses.
-
-    An entity is fetched for the run that claimed it. Responses fetched again for that run count as retries.
-    """
-    workspace = Workspace(spark, output_dir)
-    _, control = open_state(workspace, data_dir, "control_rows")
-    claims = with_claiming_run(control, read_table(spark, data_dir, "job_runs")).where(F.isnotnull("audit_id"))
+def task_file_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the tasks of each valid task file whose run has responses, keeping their state in a copy."""
+    tables = JobTables(spark, data_dir, output_dir)
+    responses, files = tables.read_all("response_pages", "task_files")
+    parsed = checkpointed(parse_task_files(with_keys_in(files, responses, ["audit_id"])))
+    # The tasks of a file came out of one row, so they fit into one window.
+    turns = Window.partitionBy("audit_id").orderBy("pool_id", "order_id", "entity_id", "task_no")
     tasks = (
-        as_tasks(claims)
-        .join(first_requests(claims).where(F.isnotnull("request_url")), "entity_id")
-        .join(claims.select(*EXTRACT), "entity_id")
+        valid_tasks(parsed)
+        .withColumn("has_url", F.coalesce(non_empty("url_delta"), non_empty("url_init")).isNotNull())
+        .withColumn("run_position", F.row_number().over(turns))
+        .withColumnRenamed("url_delta", "delta_url")
+    )
+    extracts = Extracts.with_records(responses_to_read(responses, tasks)).checkpointed()
+    concurrently(
+        spark,
+        lambda: tables.landing("task_file_landing", EXTRACT).land(extracts.landed_records()),
+        lambda: tables.publish("invalid_task_files", invalid_files(parsed)),
+    )
+    states = tables.landing("task_states", ["audit_id"]).land(with_outcomes(tasks, extracts))
+    return states.select(
+        "audit_id", "task_no", "entity_id", "run_position", "running_status", "rows_landed", "delta_url"
     )
-    table = workspace.table("response_pages")
-    last_page_id = table.read().agg(F.max("page_id")).first()[0] or 0 if table.exists() else 0
-    stored = table.append((fetcher or Fetcher()).responses(tasks, first_page_id=last_page_id + 1))
-    return stored.where(F.col("page_id") > last_page_id)

@@ -2,58 +2,74 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.operators import run_logs
+from feedmirror.operators.keyed import update_matched
+from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.run_logs import salvage_records
-from feedmirror.sources.tables import read_table
-from feedmirror.storage import Workspace, stage
-
-
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_logs.log_entries(read_table(spark, data_dir, "run_log_lines"))
+from feedmirror.storage import checkpointed
 
 
 def runlog_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the run logs into a typed table in which damaged lines stay visible, and quarantine those."""
-    scanned = stage(run_logs.scanned_lines(read_table(spark, data_dir, "run_log_lines")))
+    tables = JobTables(spark, data_dir, output_dir)
+    scanned = tables.publish("log_records", run_logs.scanned_lines(tables.read("run_log_lines")))
     damaged = scanned.where(F.isnotnull("corrupt_line")).select("audit_id", "line_no", "corrupt_line")
-    Workspace(spark, output_dir).table("quarantined_log_lines").publish(damaged)
+    tables.publish("quarantined_log_lines", damaged)
     return scanned
 
 
-def runlog_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+def runlog_salvage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the intact log records that share a line with a torn one."""
-    return salvage_records(read_table(spark, data_dir, "run_log_lines"))
+    return salvage_records(JobTables(spark, data_dir, output_dir).read("run_log_lines"))
 
 
 def run_audit_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close the audit row of each run that has a log, with a status and the ids of its errors."""
-    runs, lines = read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "run_log_lines")
-    logged_runs = runs.join(lines.select("audit_id").distinct(), "audit_id", "left_semi")
-    statuses = stage(run_logs.audit_statuses(logged_runs, run_logs.log_entries(lines)))
-    audit = Workspace(spark, output_dir).table("run_audit")
+    tables = JobTables(spark, data_dir, output_dir)
+    runs, lines = tables.read_all("job_runs", "run_log_lines")
+    statuses = checkpointed(runs.select("audit_id", "job_name").join(run_logs.logged_statuses(lines), "audit_id"))
+    audit = tables.table("run_audit")
     audit.publish(run_logs.close_audit_rows(runs, audit.read_or(None), statuses))
     return statuses
 
 
-def log_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_sequence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number each run's log entries by time, and show lost records and clock steps."""
-    return run_logs.entry_sequence(_entries(spark, data_dir))
+    return run_logs.entry_sequence(JobTables(spark, data_dir, output_dir).read("run_log_lines"))
 
 
-def task_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_timings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild each task's duration, volume and outcome from the run logs."""
-    return run_logs.task_spans(_entries(spark, data_dir))
+    return run_logs.task_spans(JobTables(spark, data_dir, output_dir).read("run_log_lines"))
 
 
-def error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_digest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the errors of all runs by a short, tidied form of their text."""
-    return run_logs.digest_errors(_entries(spark, data_dir))
+    return run_logs.digest_errors(JobTables(spark, data_dir, output_dir).read("run_log_lines"))
 
 
-def stale_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find entities that are still claimed, which no later run would pick up, and say where their run stopped."""
-    tables = (read_table(spark, data_dir, name) for name in ("control_rows", "job_runs", "run_log_lines"))
-    return run_logs.open_claims(*tables)
+    tables = JobTables(spark, data_dir, output_dir)
+    return run_logs.open_claims(*tables.read_all("control_rows", "job_runs", "run_log_lines"))
+
+
+def release_stale_claims(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, longest_run_hours: int = 12
+) -> DataFrame:
+    """Free the entities whose run is over or has died, so that the next run takes them again.
+
+    Their tokens stay where they were, so whatever the dead run did not write back is fetched once more.
+    """
+    tables = JobTables(spark, data_dir, output_dir)
+    control, runs, lines = tables.read_all("control_rows", "job_runs", "run_log_lines")
+    claims = run_logs.open_claims(control, runs, lines)
+    settled = checkpointed(run_logs.settle_claims(claims, runs, timedelta(hours=longest_run_hours)))
+    statuses = settled.select("entity_id", "running_status")
+    tables.publish("control_rows", update_matched(control, statuses, ["entity_id"]))
+    return settled

@@ -132,3 +132,10 @@ SELECT claims.entity_id, audit_id,
 FROM claims LEFT JOIN entries USING (audit_id)
 GROUP BY claims.entity_id, audit_id
 """
+
+RELEASE_STALE_CLAIMS = f"""
+SELECT stale.*,
+       CASE WHEN run_state <> 'finished' AND started_at > timezone('UTC', now()) - INTERVAL 12 HOUR THEN 1
+            WHEN task_state = 'failed' THEN 2 ELSE 0 END AS running_status
+FROM ({STALE_CLAIMS}) AS stale LEFT JOIN job_runs USING (audit_id)
+"""

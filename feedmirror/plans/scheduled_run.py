@@ -4,116 +4,134 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmirror.operators import entity_replicas
 from feedmirror.operators.control import ACTIVE, flag, has_no_url, is_ready, task_order
 from feedmirror.operators.control_updates import claim, with_newest_run, with_trimmed_instance
-from feedmirror.operators.entity_replicas import publish_replicas, refreshed_replicas, stamped
-from feedmirror.operators.extracts import EXTRACT, Extracts
-from feedmirror.operators.keyed import join_summary, update_matched
+from feedmirror.operators.extracts import EXTRACT, Extracts, newest_runs
+from feedmirror.operators.keyed import lookup, update_matched, with_keys_in
 from feedmirror.operators.run_logs import audit_statuses, close_audit_rows
 from feedmirror.operators.tasks import as_log_lines, entries_for, responses_to_read, with_outcomes
-from feedmirror.plans.state import open_state
+from feedmirror.plans.fetching import add_responses, add_runs
+from feedmirror.plans.job_tables import JobTables
+from feedmirror.session import concurrently
+from feedmirror.sources.http import Fetcher
 from feedmirror.sources.metadata import declared_types
 from feedmirror.sources.responses import explode_records
-from feedmirror.sources.tables import read_table
-from feedmirror.storage import Workspace, stage
+from feedmirror.storage import checkpointed, stage
 
 
 def replication_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source_instance: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source_instance: str | None = None,
+    fetcher: Fetcher | None = None,
+    scheduler: str = "Manual",
 ) -> DataFrame:
-    """Replicate every ready entity, or those of one source instance, from its newest extract.
+    """Replicate every ready entity, or those of one source instance, and return the outcome of each.
 
-    Returns one row per claimed entity with its outcome. A task fails if it has no URL, no extract, or an
-    extract that fails; the others go on. Tokens move only after the merge, so a run that dies can be
-    repeated once its claims are released.
+    With a ``fetcher`` the job opens new runs and calls the services. Without, it takes each entity's
+    newest stored extract. A task fails if it has no URL, no extract, or an extract that fails; the others
+    go on. Tokens move only after the merge, so a run that dies can be repeated once
+    ``release_stale_claims`` has freed its entities.
     """
-    run = _Run(Workspace(spark, output_dir), data_dir)
-    tasks = run.claim(source_instance)
-    run.clear_landing(tasks)
-    extracts = Extracts.from_responses(responses_to_read(run.responses, tasks))
-    landed = run.land(extracts)
-    run.load_replicas(landed)
-    run.archive(landed, tasks)
-    outcomes = stage(with_outcomes(tasks, extracts))
-    report = run.write_back(outcomes)
-    run.close_audit(outcomes, extracts)
+    tables = JobTables(spark, data_dir, output_dir)
+    wanted = is_ready(ACTIVE, source_instance=source_instance)
+    if fetcher:
+        add_runs(tables, tables.read("control_rows").where(wanted), scheduler)
+    claims = _claim(tables, wanted)
+    _clear_landing(tables, claims)
+
+    responses = add_responses(tables, claims, fetcher) if fetcher else tables.read("response_pages")
+    tasks = _tasks(claims, responses)
+    extracts = Extracts.with_records(responses_to_read(responses, tasks)).checkpointed()
+    landed, _, outcomes = concurrently(
+        spark,
+        lambda: _land(tables, extracts),
+        lambda: _load_replicas(tables, extracts),
+        lambda: stage(with_outcomes(tasks, extracts)),
+    )
+    _, report, _ = concurrently(
+        spark,
+        lambda: _archive(tables, landed, tasks),
+        lambda: _write_back(tables, outcomes),
+        lambda: _close_audit(tables, outcomes, extracts),
+    )
     return report
 
 
-class _Run:
-    """The tables that one run works on, and its steps."""
-
-    def __init__(self, workspace: Workspace, data_dir: str) -> None:
-        self.workspace, self.data_dir = workspace, data_dir
-        self.control_table, self.control = open_state(workspace, data_dir, "control_rows")
-        self.runs = read_table(workspace.spark, data_dir, "job_runs")
-        self.responses = read_table(workspace.spark, data_dir, "response_pages")
-        self.landing = workspace.landing("landing", EXTRACT)
-
-    def claim(self, source_instance: str | None) -> DataFrame:
-        """Publish the claim and return its tasks, each with the ``audit_id`` of its newest extract."""
-        wanted = is_ready(ACTIVE)
-        if source_instance is not None:
-            wanted &= F.col("source_instance") == source_instance
-        candidates = stage(with_newest_run(self.control, self.runs))
-        self.control = self.control_table.publish(claim(candidates, wanted).drop("run"))
-        tasks = candidates.where(wanted).select(
-            *task_order(),
-            "source_instance",
-            F.col("run.audit_id").alias("claimed_by"),
-            (~has_no_url()).alias("has_url"),
-            F.col("source_delta_url").alias("delta_url"),
-            flag("archive_enabled").alias("archives"),
-            flag("archive_delete_source_after").alias("releases"),
-        )
-        newest = self.responses.groupBy("entity_id").agg(F.max("audit_id").alias("audit_id"))
-        return stage(tasks.join(newest, "entity_id", "left"))
-
-    def clear_landing(self, tasks: DataFrame) -> None:
-        """Release what earlier runs landed for the claimed instances."""
-        instances = with_trimmed_instance(tasks).select("source_instance").distinct()
-        theirs = join_summary(with_trimmed_instance(self.control), instances, ["source_instance"], "left_semi")
-        self.landing.release(theirs.select("entity_id").union(tasks.select("entity_id")))
-
-    def land(self, extracts: Extracts) -> DataFrame:
-        """Land the stamped records of all extracts that did not fail."""
-        return self.landing.land(explode_records(stamped(extracts.landed_pages(), self.control, self.runs)))
-
-    def load_replicas(self, landed: DataFrame) -> None:
-        """Merge or reload each entity's replica, typed by its service metadata."""
-        types = declared_types(read_table(self.workspace.spark, self.data_dir, "service_metadata"))
-        table = self.workspace.table("typed_replicas")
-        publish_replicas(table, refreshed_replicas(table.read_or(None), landed, self.control, types))
-
-    def archive(self, landed: DataFrame, tasks: DataFrame) -> None:
-        """Copy to the archive where that is enabled, and only then release the sources that ask for it."""
-        archiving = tasks.where("archives")
-        self.workspace.landing("archive", EXTRACT).land(landed.join(archiving.select(*EXTRACT), EXTRACT, "left_semi"))
-        self.landing.release(archiving.where("releases").select(*EXTRACT))
-
-    def write_back(self, outcomes: DataFrame) -> DataFrame:
-        """Store each task's status, error, run and token in the control table, and return them."""
-        report = outcomes.join(self.runs.select("audit_id", "run_guid"), "audit_id", "left").select(
-            "entity_id",
-            "audit_id",
-            F.col("run_guid").alias("last_run_id"),
-            "running_status",
-            "rows_landed",
-            F.col("delta_url").alias("source_delta_url"),
-            F.col("error").alias("last_error_message"),
-        )
-        states = report.drop("audit_id", "rows_landed")
-        self.control = self.control_table.publish(update_matched(self.control, states, {"entity_id": F.col("entity_id")}))
-        return report
-
-    def close_audit(self, outcomes: DataFrame, extracts: Extracts) -> None:
-        """Write the JSON-lines log and close the audit rows. A task without an extract is told by its claim's run."""
-        entries = stage(entries_for(outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by")), extracts))
-        lines = as_log_lines(entries, self.runs).sortWithinPartitions("audit_id", "line_no")
-        lines.select("raw_line").write.text(self.workspace.path(f"run_logs/{uuid.uuid4().hex}"))
-        logged_runs = self.runs.join(entries.select("audit_id").distinct(), "audit_id", "left_semi")
-        audit = self.workspace.table("run_audit")
-        audit.publish(close_audit_rows(self.runs, audit.read_or(None), audit_statuses(logged_runs, entries)))
+def _claim(tables: JobTables, wanted: Column) -> DataFrame:
+    """Publish the claim, and return the claimed control rows with the ``audit_id`` of the run that holds it."""
+    candidates = with_newest_run(*tables.read_all("control_rows", "job_runs"))
+    tables.publish("control_rows", claim(candidates, wanted).drop("run"))
+    return candidates.where(wanted).withColumn("audit_id", F.col("run.audit_id")).drop("run")
+
+
+def _clear_landing(tables: JobTables, claims: DataFrame) -> None:
+    """Release what earlier runs landed for the claimed instances."""
+    control = with_trimmed_instance(tables.read("control_rows"))
+    theirs = with_keys_in(control, with_trimmed_instance(claims), ["source_instance"])
+    tables.landing("landing", EXTRACT).release(theirs.select("entity_id").union(claims.select("entity_id")))
+
+
+def _tasks(claims: DataFrame, responses: DataFrame) -> DataFrame:
+    """One task per claim, under the ``audit_id`` of its newest extract."""
+    tasks = claims.select(
+        *task_order(),
+        F.col("audit_id").alias("claimed_by"),
+        (~has_no_url()).alias("has_url"),
+        F.col("source_delta_url").alias("delta_url"),
+        flag("archive_enabled").alias("archives"),
+        flag("archive_delete_source_after").alias("releases"),
+    )
+    return stage(tasks.join(newest_runs(responses), "entity_id", "left"))
+
+
+def _land(tables: JobTables, extracts: Extracts) -> DataFrame:
+    """Land the stamped records of all extracts that did not fail."""
+    pages = entity_replicas.stamped(extracts.batches(), *tables.read_all("control_rows", "job_runs"))
+    return tables.landing("landing", EXTRACT).land(explode_records(pages))
+
+
+def _load_replicas(tables: JobTables, extracts: Extracts) -> DataFrame:
+    """Merge or reload each entity's replica, typed by its service metadata."""
+    table, control = tables.table("typed_replicas"), tables.read("control_rows")
+    types = declared_types(tables.read("service_metadata"))
+    replicas = entity_replicas.refreshed(table.read_or(None), extracts.batches(), control, types)
+    return entity_replicas.publish(table, replicas)
+
+
+def _archive(tables: JobTables, landed: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Copy to the archive where that is enabled, and only then release the sources that ask for it."""
+    archiving = tasks.where("archives")
+    archived = tables.landing("archive", EXTRACT).land(lookup(landed, archiving, EXTRACT, "left_semi"))
+    tables.landing("landing", EXTRACT).release(archiving.where("releases").select(*EXTRACT))
+    return archived
+
+
+def _write_back(tables: JobTables, outcomes: DataFrame) -> DataFrame:
+    """Store each task's status, error, run and token in the control table, and return them."""
+    control, runs = tables.read_all("control_rows", "job_runs")
+    report = lookup(outcomes, runs.select("audit_id", "run_guid"), ["audit_id"], "left").select(
+        "entity_id",
+        "audit_id",
+        F.col("run_guid").alias("last_run_id"),
+        "running_status",
+        "rows_landed",
+        F.col("delta_url").alias("source_delta_url"),
+        F.col("error").alias("last_error_message"),
+    )
+    tables.publish("control_rows", update_matched(control, report.drop("audit_id", "rows_landed"), ["entity_id"]))
+    return report
+
+
+def _close_audit(tables: JobTables, outcomes: DataFrame, extracts: Extracts) -> DataFrame:
+    """Write the JSON-lines log and close the audit rows. A task without an extract is told by its claim's run."""
+    runs, audit = tables.read("job_runs"), tables.table("run_audit")
+    entries = checkpointed(entries_for(outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by")), extracts))
+    lines = as_log_lines(entries, runs).sortWithinPartitions("audit_id", "line_no")
+    lines.select("raw_line").write.text(tables.path(f"run_logs/{uuid.uuid4().hex}"))
+    return audit.publish(close_audit_rows(runs, audit.read_or(None), audit_statuses(entries)))

@@ -6,52 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmirror.operators import fields
 from feedmirror.operators.definitions import merge_readiness
-from feedmirror.operators.extracts import Extracts
+from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.metadata import declared_properties, declared_types
-from feedmirror.sources.responses import Detail
-from feedmirror.sources.tables import read_table
-from feedmirror.storage import Workspace
 
 
-def _extracts(spark: SparkSession, data_dir: str, detail: Detail = Detail.RECORDS) -> Extracts:
-    return Extracts.from_responses(read_table(spark, data_dir, "response_pages"), detail)
-
-
-def field_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_name_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every delivered field a warehouse-safe column name, and find names that would clash."""
-    return fields.safe_field_names(_extracts(spark, data_dir))
+    return fields.safe_field_names(JobTables(spark, data_dir, output_dir).read("response_pages"))
 
 
 def conform_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Force each extract's records into the columns of its first, and report extracts whose types change."""
-    extracts = _extracts(spark, data_dir, Detail.KINDS)
-    conflicts = Workspace(spark, output_dir).table("rejected_extracts").publish(fields.kind_conflicts(extracts))
-    return fields.conformed_fields(extracts, conflicts)
+    tables = JobTables(spark, data_dir, output_dir)
+    accepted, rejected = fields.conform_to_first_record(tables.read("response_pages"))
+    tables.publish("rejected_extracts", rejected)
+    return accepted
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report fields that appear or vanish between an entity's successive loads."""
-    return fields.field_drift(_extracts(spark, data_dir))
+    return fields.field_drift(JobTables(spark, data_dir, output_dir).read("response_pages"))
 
 
-def metadata_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_mismatch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find delivered fields that service metadata leaves untyped, and declared properties that never arrive."""
-    properties = declared_properties(read_table(spark, data_dir, "service_metadata"))
-    return fields.undeclared_and_undelivered(_extracts(spark, data_dir), properties)
+    responses, metadata = JobTables(spark, data_dir, output_dir).read_all("response_pages", "service_metadata")
+    return fields.undeclared_and_undelivered(responses, declared_properties(metadata))
 
 
-def typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the landed fields of all entities at once, each by its own service metadata."""
-    types = declared_types(read_table(spark, data_dir, "service_metadata"))
-    return fields.typed_field_values(_extracts(spark, data_dir), types)
+    responses, metadata = JobTables(spark, data_dir, output_dir).read_all("response_pages", "service_metadata")
+    return fields.typed_field_values(responses, declared_types(metadata))
 
 
-def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_null_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the records that would break the NOT NULL columns which each entity's service declares."""
-    properties = declared_properties(read_table(spark, data_dir, "service_metadata"))
-    return fields.required_field_violations(_extracts(spark, data_dir), properties)
+    responses, metadata = JobTables(spark, data_dir, output_dir).read_all("response_pages", "service_metadata")
+    return fields.required_field_violations(responses, declared_types(metadata, only_required=True))
 
 
-def merge_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_preflight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check that each keyed entity lands its keys, its change mode and its counter."""
-    return merge_readiness(_extracts(spark, data_dir), read_table(spark, data_dir, "control_rows"))
+    return merge_readiness(*JobTables(spark, data_dir, output_dir).read_all("response_pages", "control_rows"))

@@ -13,7 +13,7 @@ from feedmirror.storage import Workspace
 from feedmirror.streaming import outcomes, pages, run_status
 from feedmirror.streaming.batches import DEFAULT_BATCHES, drain, stream_table
 from feedmirror.streaming.inbox import Inbox, append_once
-from feedmirror.streaming.replica import keep_replica_current
+from feedmirror.streaming.replica import current_replica, keep_replica_current
 
 
 def stream_merge_apply(
@@ -22,9 +22,9 @@ def stream_merge_apply(
     """Keep the stock replica current from landed files, with the result of one merge despite late runs."""
     workspace = Workspace(spark, output_dir)
     initial = read_table(spark, data_dir, "stock_replica")
-    changes = stream_table(workspace, data_dir, "stock_landing", batches).drop("landed_at")
+    changes = stream_table(workspace, data_dir, "stock_landing", batches)
     drain(keep_replica_current(changes, initial, STOCK_RULES, workspace, "streamed_stock_replica"))
-    return workspace.table("streamed_stock_replica").read_or(initial)
+    return current_replica(workspace, "streamed_stock_replica", initial)
 
 
 def stream_land_pages(

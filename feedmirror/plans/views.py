@@ -10,30 +10,39 @@ from pyspark.sql import functions as F
 from feedmirror.operators.casting import count_cast_failures, with_types
 from feedmirror.operators.selection import answer_request, changed_since, offset_pages
 from feedmirror.plans.feeds import STOCK_COLUMNS, STOCK_KEY, STOCK_TYPES
-from feedmirror.sources.tables import read_table
+from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.task_files import DEFAULT_PAGE_SIZE
 
 
-def typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Present the landed stock changes with their source types; unreadable values become null."""
-    return with_types(read_table(spark, data_dir, "stock_landing"), STOCK_TYPES).select("row_id", *STOCK_COLUMNS, "audit_id")
+    rows = JobTables(spark, data_dir, output_dir).read("stock_landing")
+    return with_types(rows, STOCK_TYPES).select("row_id", *STOCK_COLUMNS, "audit_id")
 
 
-def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, per run and column, the stock values that typing turns into nulls."""
-    return count_cast_failures(read_table(spark, data_dir, "stock_landing"), STOCK_TYPES)
+    return count_cast_failures(JobTables(spark, data_dir, output_dir).read("stock_landing"), STOCK_TYPES)
 
 
-def select_since(spark: SparkSession, data_dir: str, start_date: date | None = date(2025, 2, 15)) -> DataFrame:
+def select_since(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_date: date | None = date(2025, 2, 15)
+) -> DataFrame:
     """Return the stock changes from ``start_date`` on, or all of them without one."""
-    recent = changed_since(typed_view(spark, data_dir), "changed_at", start_date)
+    recent = changed_since(typed_view(spark, data_dir, output_dir), "changed_at", start_date)
     return recent.select("row_id", "audit_id", *STOCK_KEY, "odq_changemode", "changed_at")
 
 
-def table_query_spec(spark: SparkSession, data_dir: str, skip: int = 100, top: int | None = DEFAULT_PAGE_SIZE) -> DataFrame:
+def table_query_spec(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip: int = 100,
+    top: int | None = DEFAULT_PAGE_SIZE,
+) -> DataFrame:
     """Return one page of the stock that is on hand and not blocked, largest quantities first."""
     return answer_request(
-        read_table(spark, data_dir, "stock_replica"),
+        JobTables(spark, data_dir, output_dir).read("stock_replica"),
         select=[*STOCK_KEY, "quantity", "changed_at"],
         where=~F.col("blocked") & (F.col("quantity") > 0),
         order_by=[F.desc("quantity"), *STOCK_KEY, "changed_at"],
@@ -42,7 +51,10 @@ def table_query_spec(spark: SparkSession, data_dir: str, skip: int = 100, top: i
     )
 
 
-def page_by_offset(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def page_by_offset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """Assign every landed stock row to its offset page under the order of key and arrival."""
     order = [*STOCK_KEY, "row_id"]
-    return offset_pages(read_table(spark, data_dir, "stock_landing").select(*order), order, page_size).drop(*STOCK_KEY)
+    rows = JobTables(spark, data_dir, output_dir).read("stock_landing")
+    return offset_pages(rows.select(*order), order, page_size).drop(*STOCK_KEY)

@@ -1,16 +1,20 @@
-"""The Spark session that the jobs are tuned for."""
+"""The Spark session that the jobs are tuned for, and running independent steps in it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even when a later aggregation then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One replication run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -24,3 +28,13 @@ def build_session(app_name: str = "feedmirror", settings: Mapping[str, str] | No
     No result depends on these settings; they only affect speed.
     """
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run steps that do not depend on each other at once, so that a small write leaves no executor idle.
+
+    Waits for all of them, then returns their results in order or raises the first error.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

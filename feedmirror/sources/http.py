@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import base64
 import http.client
+import json
+import logging
 import ssl
 import sys
 import time
@@ -17,6 +19,7 @@ from collections.abc import Callable, Generator, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import count
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote, unquote, urljoin, urlsplit
 
@@ -29,6 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedmirror.sources.task_files import DEFAULT_PAGE_SIZE
 from feedmirror.sources.wire import ATOM, FORMATS, LINK_PAGING, OFFSET_PAGING, Page, PageReader
 
+_URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _TRANSIENT_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 _RESPONSE = pa.schema(
     {
@@ -58,9 +62,25 @@ class Request(NamedTuple):
 Transport = Callable[[Request], tuple[int | None, str | None]]
 
 
-def basic_auth(user: str, password: str) -> dict[str, str]:
-    """The header for HTTP basic authentication."""
-    return {"Authorization": "Basic " + base64.b64encode(f"{user}:{password}".encode()).decode()}
+@dataclass(frozen=True)
+class CredentialFile:
+    """Turns a credential's name into headers, from a JSON file such as a mounted secret.
+
+    The file maps each name to ``{"user": ..., "password": ...}`` for basic authentication, to
+    ``{"token": ...}`` for a bearer token, or to ``{}`` for an open service. It is read for every request,
+    so a secret can be rotated during a long extract.
+    """
+
+    path: str
+
+    def __call__(self, name: str) -> dict[str, str]:
+        login = json.loads(Path(self.path).read_bytes())[name]
+        if "token" in login:
+            return {"Authorization": f"Bearer {login['token']}"}
+        if "user" in login:
+            pair = f"{login['user']}:{login['password']}"
+            return {"Authorization": f"Basic {base64.b64encode(pair.encode()).decode()}"}
+        return {}
 
 
 @dataclass(frozen=True)
@@ -76,16 +96,18 @@ class HttpTransport:
     ca_bundle: str | None = None
 
     def __call__(self, request: Request) -> tuple[int | None, str | None]:
-        secret = self.headers_for(request.credential) if self.headers_for and request.credential else {}
         try:
-            return self._get(request, secret)
-        except (OSError, ValueError, LookupError, http.client.HTTPException):
+            return self._get(request)
+        except (OSError, ValueError, LookupError, http.client.HTTPException) as error:
+            # Only the kind of error is logged, because its text may quote a header.
+            logging.getLogger(__name__).warning("No answer for entity %d: %s", request.entity_id, type(error).__name__)
             return None, None
 
-    def _get(self, request: Request, secret: Mapping[str, str]) -> tuple[int, str]:
+    def _get(self, request: Request) -> tuple[int, str]:
         if urlsplit(request.url).scheme not in ("http", "https"):
             raise ValueError("only HTTP and HTTPS are fetched")
-        call = urllib.request.Request(quote(request.url, safe="%/:?#[]@!$&'()*+,;="), headers={"Accept": request.accept})
+        call = urllib.request.Request(quote(request.url, safe=_URL_PUNCTUATION), headers={"Accept": request.accept})
+        secret = self.headers_for(request.credential) if self.headers_for and request.credential else {}
         for name, value in secret.items():
             call.add_unredirected_header(name, value)
         context = ssl.create_default_context(cafile=self.ca_bundle) if self.ca_bundle else None
@@ -134,7 +156,8 @@ class Fetcher:
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                status, body = self.transport(Request(row["entity_id"], 1, row["metadata_url"], "*/*", row["credential"]))
+                request = Request(row["entity_id"], 1, row["metadata_url"], "*/*", row["credential"])
+                status, body = self.transport(request)
                 document = {**row, "fetched_at": _now(), "body": body if status == 200 else None}
                 yield pa.RecordBatch.from_pylist([document], schema)
 
@@ -166,7 +189,9 @@ class Fetcher:
             goes_on = chain["source_type"] == LINK_PAGING and page and page.records and page.link
             url = _link_on_same_host(url, page.link) if goes_on else None
 
-    def _fetch_page(self, chain: dict, page_no: int, url: str, reader: PageReader) -> Generator[dict, None, Page | None]:
+    def _fetch_page(
+        self, chain: dict, page_no: int, url: str, reader: PageReader
+    ) -> Generator[dict, None, Page | None]:
         """Yield a response row per attempt, and return the page if one of them was good."""
         wire_format = chain["response_format"]
         accept = "*/*" if wire_format == ATOM else "application/json"
@@ -184,7 +209,7 @@ class Fetcher:
 
 def _dealt_out(requests: DataFrame) -> DataFrame:
     """Requests are tiny rows that each mean much work, so their size must not decide the parallelism."""
-    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("entity_id")
 
 
 def _now() -> datetime:

@@ -26,10 +26,13 @@ def declared_properties(documents: DataFrame) -> DataFrame:
     return declared.withColumn("column_type", column_type(F.col("edm_type")))
 
 
-def declared_types(documents: DataFrame) -> DataFrame:
-    """One row per entity with ``edm_types``, a map from property name to EDM type.
+def declared_types(documents: DataFrame, only_required: bool = False) -> DataFrame:
+    """One row per entity with ``edm_types``, a map from the name of each property to its EDM type.
 
     Joining this to pages costs far less than joining ``declared_properties`` to every single field.
+    ``only_required`` leaves out the properties that are nullable.
     """
-    pairs = F.transform(_properties("body"), lambda declared: declared.dropFields("is_nullable"))
+    declared = _properties("body")
+    wanted = F.filter(declared, lambda entry: ~entry["is_nullable"]) if only_required else declared
+    pairs = F.transform(wanted, lambda entry: entry.dropFields("is_nullable"))
     return documents.select("entity_id", F.map_from_entries(pairs).alias("edm_types"))

@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator
 from enum import IntEnum
 from functools import partial
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -57,12 +58,11 @@ def decode_responses(
     Adds these columns:
 
     * ``problem``: null for a good response, else ``http_error``, ``unknown_format``, ``no_body`` or
-      ``malformed``. All that follow are null for a bad one.
+      ``malformed``. For a bad one, all that follow are null or empty.
     * ``record_count``, ``next_link`` (as sent; see ``with_absolute_links``) and ``delta_token``.
     * ``records``, from ``Detail.RECORDS`` on: field texts per record, leaving out the fields whose whole
       name matches the pattern ``without_fields``.
-    * ``kinds``, with ``Detail.KINDS``: per record, the JSON kind of each value that is neither a string
-      nor null.
+    * ``kinds``, with ``Detail.KINDS``: like ``records``, with the JSON kind of each value for its text.
     """
     problem = first_label(
         {
@@ -74,7 +74,7 @@ def decode_responses(
     screened = responses.withColumn("problem", problem).withColumn("body", F.when(F.isnull("problem"), F.col("body")))
     added = pa.schema(_DECODED_COLUMNS[:detail])
     schema = StructType([*screened.drop("body").schema, *from_arrow_schema(added)])
-    decoded = screened.mapInArrow(partial(_decode_batches, added, without_fields), schema)
+    decoded = screened.mapInArrow(partial(_decode_batches, detail, without_fields), schema)
     return decoded.withColumn("problem", F.coalesce("problem", F.when(F.isnull("record_count"), "malformed")))
 
 
@@ -97,36 +97,41 @@ def explode_fields(records: DataFrame) -> DataFrame:
 
 
 def _decode_batches(
-    added: pa.Schema, without_fields: str | None, batches: Iterator[pa.RecordBatch]
+    detail: Detail, without_fields: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    reader = PageReader()
-    wanted = set(added.names)
+    reader = PageReader(with_fields=detail > Detail.COUNTS)
+    added = [column.name for column in _DECODED_COLUMNS[:detail]]
     for batch in batches:
         for start in range(0, batch.num_rows, _PAGES_PER_SLICE):
             part = batch.slice(start, _PAGES_PER_SLICE)
             bodies = zip(part["response_format"].to_pylist(), part["body"].to_pylist(), strict=True)
-            pages = (body and reader.read(response_format, body) for response_format, body in bodies)
-            rows = [_describe(page, wanted, without_fields) if page else {} for page in pages]
-            kept, decoded = part.drop_columns("body"), pa.RecordBatch.from_pylist(rows, added)
-            yield pa.record_batch(kept.columns + decoded.columns, kept.column_names + added.names)
-
-
-def _describe(page: Page, wanted: set[str], without_fields: str | None) -> dict:
-    row = {"record_count": len(page.records), "next_link": page.link, "delta_token": page.token}
-    if "records" not in wanted:
-        return row
-    names = set().union(*page.records) if without_fields else ()
-    unwanted = [name for name in names if re.fullmatch(without_fields, name)]
-    kinds = []
-    for record in page.records:
-        for name in unwanted:
-            record.pop(name, None)
-        not_text = [(name, value) for name, value in record.items() if type(value) is not str and value is not None]
-        for name, value in not_text:
-            record[name] = compact_json(value)
-        if "kinds" in wanted:
-            kinds.append({name: kind_of(value) for name, value in not_text})
-    return {**row, "records": page.records, "kinds": kinds}
+            pages = [body and reader.read(response_format, body) for response_format, body in bodies]
+            kept, decoded = part.drop_columns("body"), islice(_as_columns(pages, without_fields), detail)
+            yield pa.record_batch([*kept.columns, *decoded], [*kept.column_names, *added])
+
+
+def _as_columns(pages: list[Page | None], without_fields: str | None) -> Iterator[pa.Array]:
+    """The ``_DECODED_COLUMNS`` in order, each built only when it is asked for."""
+    yield pa.array([page and len(page.records) for page in pages], pa.int32())
+    yield pa.array([page and page.link for page in pages], pa.string())
+    yield pa.array([page and page.token for page in pages], pa.string())
+
+    records = [record for page in pages if page for record in page.records]
+    if without_fields:
+        for name in filter(re.compile(without_fields).fullmatch, set().union(*records)):
+            for record in records:
+                record.pop(name, None)
+    page_starts = list(accumulate((len(page.records) if page else 0 for page in pages), initial=0))
+    record_starts = list(accumulate(map(len, records), initial=0))
+    names = pa.array(list(chain.from_iterable(records)), pa.string())
+    values = list(chain.from_iterable(map(dict.values, records)))
+
+    def per_record(texts: list[str | None]) -> pa.Array:
+        maps = pa.MapArray.from_arrays(record_starts, names, pa.array(texts, pa.string()))
+        return pa.ListArray.from_arrays(page_starts, maps)
+
+    yield per_record([value if value is None or isinstance(value, str) else compact_json(value) for value in values])
+    yield per_record(list(map(kind_of, values)))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.documents import Member, declared_members, with_document
+from feedmirror.functions.documents import Member, outline, with_json_parts
 from feedmirror.functions.edm import to_timestamp
 
 # Where each column of a log record lies in its line, and its JSON kind.
@@ -32,17 +34,20 @@ JOB_FINISHED = "Job finished"
 RECORD_MARKER = '{"Id": '
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Add the columns of ``LOG_SCHEMA`` to rows with a ``raw_line``.
+def parse_log_lines(lines: DataFrame, columns: Iterable[str] = tuple(LOG_SCHEMA)) -> DataFrame:
+    """Add ``entry_id`` and these ``columns`` of ``LOG_SCHEMA`` to rows with a ``raw_line``.
 
     A line is whole if it is exactly one JSON object with an integer ``Id``. For any other line all added
     columns are null, so ``entry_id`` tells the two apart.
     """
-    parsed = with_document(lines, "raw_line").withColumns(declared_members("document", LOG_SCHEMA))
-    whole = F.isnotnull("entry_id")
-    columns = {name: F.when(whole, F.col(name)) for name in LOG_SCHEMA}
-    columns["logged_at"] = F.when(whole, to_timestamp(F.col("logged_at")))
-    return parsed.drop("document").withColumns(columns)
+    schema = {name: LOG_SCHEMA[name] for name in ("entry_id", *columns)}
+    parsed = with_json_parts(lines, "raw_line", record=("$", outline(schema.values())))
+    parsed = parsed.withColumn("entry_id", schema.pop("entry_id").read_from("record"))
+    is_whole = F.isnotnull("entry_id")
+    parsed = parsed.withColumns({name: F.when(is_whole, member.read_from("record")) for name, member in schema.items()})
+    if "logged_at" in schema:
+        parsed = parsed.withColumn("logged_at", to_timestamp(F.col("logged_at")))
+    return parsed.drop("record")
 
 
 def salvage_records(lines: DataFrame) -> DataFrame:
@@ -51,14 +56,14 @@ def salvage_records(lines: DataFrame) -> DataFrame:
     A writer that dies in mid-record leaves no line break, so the next, intact record shares its line.
     """
     marker = rf"\Q{RECORD_MARKER}\E"
-    candidates = parse_log_lines(lines.where(F.col("raw_line").contains(RECORD_MARKER)))
+    candidates = parse_log_lines(lines.where(F.col("raw_line").contains(RECORD_MARKER)), [])
     damaged = candidates.where(F.isnull("entry_id")).select("audit_id", "line_no", "raw_line").distinct()
     pieces = (
         damaged.select("audit_id", "line_no", F.posexplode(F.split("raw_line", marker)).alias("piece_no", "rest"))
         .where(F.col("piece_no") > 0)
         .withColumn("raw_line", F.concat(F.lit(RECORD_MARKER), "rest"))
     )
-    return parse_log_lines(pieces).select(
+    return parse_log_lines(pieces, ["log_level", "message"]).select(
         "audit_id",
         "line_no",
         "piece_no",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import first_label, with_computed
-from feedmirror.functions.documents import Member, elements, is_object, member, with_document
+from feedmirror.functions.documents import Member, outline, with_json_parts
 from feedmirror.sources.wire import ATOM, SINGLE_RESPONSE
 
 DEFAULT_PAGE_SIZE = 2000
@@ -42,62 +43,65 @@ TASK_SCHEMA = {
 REQUIRED_COLUMNS = ("entity_id", "source_instance", "entity_name", "credential")
 
 
-def _overlaid(task: Column, defaults: Column, declared: Member) -> Column:
-    """One member of a task laid over the defaults.
+def parse_task_files(files: DataFrame, columns: Iterable[str] = tuple(TASK_SCHEMA)) -> DataFrame:
+    """One row per task: ``audit_id``, ``task_no`` from 1, ``columns`` with their defaults, and ``reason``.
 
-    Objects merge member by member and anything else replaces, null included. So the default shows
-    through only where every enclosing member of the task is an object or absent.
+    ``reason`` says why the task's file is invalid, and is null if it is valid. One incomplete task makes
+    its whole file invalid. A file without tasks has one row, with a null ``task_no``.
+    """
+    columns = list(columns)
+    schema = {name: TASK_SCHEMA[name] for name in (*columns, *REQUIRED_COLUMNS)}
+    shape = outline(schema.values())
+    documents = with_json_parts(
+        files.select("audit_id", "body"),
+        "body",
+        as_list=("$", "array<variant>"),
+        as_object=("$", "struct<tasks: array<variant>, defaults: string>"),
+        defaults=("$.defaults", shape),
+    )
+    listed = F.coalesce("as_list", "as_object.tasks")
+    wrong_layout = {
+        "not a JSON list or object": F.isnull("as_list") & F.isnull("as_object"),
+        "no list of tasks": listed.isNull(),
+        "defaults is no object": F.isnotnull("as_object.defaults") & F.isnull("defaults"),
+    }
+    # Judged before the explode, so that no task's row has to carry the whole document.
+    judged = documents.select("audit_id", "defaults", first_label(wrong_layout).alias("reason"), listed.alias("tasks"))
+    elements = judged.select("audit_id", "defaults", "reason", F.posexplode_outer("tasks").alias("index", "element"))
+    tasks = with_computed(elements, "task", F.try_variant_get("element", "$", shape)).withColumns(_overlaid(schema))
+
+    incomplete = first_label({f"a task has no {name}": F.isnull(name) for name in REQUIRED_COLUMNS})
+    reason = F.coalesce("reason", F.when(F.isnotnull("index"), incomplete))
+    # The tasks of a file came out of one row, so they fit into one window.
+    of_file = F.min(reason).over(Window.partitionBy("audit_id"))
+    return tasks.select("audit_id", (F.col("index") + 1).alias("task_no"), *columns, of_file.alias("reason"))
+
+
+def _overlaid(schema: Mapping[str, Member]) -> dict[str, Column]:
+    """Each member of a task laid over the defaults.
+
+    Objects merge member by member and anything else replaces, null included. So a default shows through
+    only where every enclosing member of the task is an object or absent.
     """
-    steps = declared.path.split(".")
-    inherits = is_object(task)
-    for depth in range(1, len(steps)):
-        enclosing = member(task, ".".join(steps[:depth]))
-        inherits &= F.isnull(enclosing) | is_object(enclosing)
-    inherited = F.when(inherits, member(defaults, declared.path))
-    return declared.read(F.coalesce(member(task, declared.path), inherited))
 
+    @cache
+    def inherits(path: str) -> Column:
+        if not path:
+            return F.isnotnull("task")
+        is_absent = F.isnull(F.try_variant_get("element", f"$.{path}", "variant"))
+        return inherits(path.rpartition(".")[0]) & (F.isnotnull(f"task.{path}") | is_absent)
 
-def check_task_files(files: DataFrame) -> DataFrame:
-    """Parse each file into ``tasks`` and ``defaults``, with the ``reason`` if it is invalid.
+    def value(path: str) -> Column:
+        return F.coalesce(f"task.{path}", F.when(inherits(path.rpartition(".")[0]), F.col(f"defaults.{path}")))
 
-    One incomplete task makes its whole file invalid. The verdict is reached inside the file's row, so
-    it takes no shuffle.
-    """
-    parsed = with_document(files.select("audit_id", "body"), "body").select(
-        "audit_id",
-        F.isnull("document").alias("unreadable"),
-        F.coalesce(elements("document"), elements(member("document", "tasks"))).alias("tasks"),
-        member("document", "defaults").alias("defaults"),
-    )
-    defaults = F.col("defaults")
-
-    def some_task_lacks(name: str) -> Column:
-        return F.exists("tasks", lambda task: F.isnull(_overlaid(task, defaults, TASK_SCHEMA[name])))
-
-    reason = first_label(
-        {
-            "not JSON": F.col("unreadable"),
-            "no list of tasks": F.isnull("tasks"),
-            "defaults is no object": defaults.isNotNull() & ~F.is_variant_null(defaults) & ~is_object(defaults),
-            **{f"a task has no {name}": some_task_lacks(name) for name in REQUIRED_COLUMNS},
-        }
-    )
-    return with_computed(parsed, "reason", reason).drop("unreadable")
+    return {name: member.read(value(member.path)) for name, member in schema.items()}
 
 
-def invalid_files(checked: DataFrame) -> DataFrame:
-    """The ``audit_id`` and ``reason`` of each file that ``check_task_files`` rejected."""
-    return checked.where(F.isnotnull("reason")).select("audit_id", "reason")
+def invalid_files(parsed: DataFrame) -> DataFrame:
+    """The ``audit_id`` and ``reason`` of each file that ``parse_task_files`` rejected."""
+    return parsed.where(F.isnotnull("reason")).select("audit_id", "reason").distinct()
 
 
-def load_tasks(checked: DataFrame, columns: Iterable[str] = tuple(TASK_SCHEMA)) -> DataFrame:
-    """One row per task of each valid file: ``audit_id``, ``task_no`` from 1, and ``columns`` with defaults."""
-    listed = checked.where(F.isnull("reason")).select(
-        "audit_id", "defaults", F.posexplode("tasks").alias("index", "task")
-    )
-    task, defaults = F.col("task"), F.col("defaults")
-    return listed.select(
-        "audit_id",
-        (F.col("index") + 1).alias("task_no"),
-        *(_overlaid(task, defaults, TASK_SCHEMA[name]).alias(name) for name in columns),
-    )
+def valid_tasks(parsed: DataFrame) -> DataFrame:
+    """The tasks of the files that ``parse_task_files`` accepted."""
+    return parsed.where(F.isnull("reason") & F.isnotnull("task_no")).drop("reason")

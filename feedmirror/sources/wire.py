@@ -56,9 +56,9 @@ class _Number(str):
 _KINDS = {str: "string", _Number: "number", bool: "boolean", dict: "object", list: "array"}
 
 
-def kind_of(value: object) -> str:
-    """The JSON kind of a field value that is not null."""
-    return _KINDS[type(value)]
+def kind_of(value: object) -> str | None:
+    """The JSON kind of a field value; ``None`` for null."""
+    return _KINDS.get(type(value))
 
 
 def compact_json(value: object) -> str:
@@ -75,9 +75,13 @@ def compact_json(value: object) -> str:
 
 
 class PageReader:
-    """Reads bodies of any of the four formats. Make one per task: it remembers decoded field names."""
+    """Reads bodies of any of the four formats. Make one per task: it remembers decoded field names.
 
-    def __init__(self) -> None:
+    Without ``with_fields`` the records are only good for counting.
+    """
+
+    def __init__(self, with_fields: bool = True) -> None:
+        self._with_fields = with_fields
         self._json = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject)
         self._field_name = cache(_field_name)
 
@@ -89,18 +93,14 @@ class PageReader:
             return None
 
     def _read_atom(self, body: str) -> Page:
-        records = []
-        content_tag, properties_tag, null_marker = f"{_ATOM}content", f"{_METADATA}properties", f"{_METADATA}null"
+        records, name_of = [], self._field_name
+        content_tag, properties_tag, null = f"{_ATOM}content", f"{_METADATA}properties", f"{_METADATA}null"
         for entry in ElementTree.fromstring(body).iter(f"{_ATOM}entry"):
             content = entry.find(content_tag)
-            fields = None if content is None else content.find(properties_tag)
-            if fields is not None:
-                records.append(
-                    {
-                        self._field_name(field.tag): None if field.get(null_marker) == "true" else field.text
-                        for field in fields
-                    }
-                )
+            properties = None if content is None else content.find(properties_tag)
+            if properties is not None:
+                fields = properties if self._with_fields else ()
+                records.append({name_of(item.tag): None if item.get(null) == "true" else item.text for item in fields})
         return Page(records)
 
     def _read_json(self, response_format: str, body: str) -> Page:

@@ -1,7 +1,7 @@
 """Where results go. Nothing here overwrites or deletes stored data: new files replace old ones by commit."""
 
 from feedmirror.storage.landing import LandingFolder
-from feedmirror.storage.scratch import scratch_path, stage, stage_counting
+from feedmirror.storage.scratch import checkpointed, scratch_path, stage, stage_counting
 from feedmirror.storage.snapshots import ConcurrentUpdateError, SnapshotTable
 from feedmirror.storage.workspace import Workspace
 
@@ -10,6 +10,7 @@ __all__ = [
     "LandingFolder",
     "SnapshotTable",
     "Workspace",
+    "checkpointed",
     "scratch_path",
     "stage",
     "stage_counting",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -15,44 +15,43 @@ from pyspark.sql import functions as F
 from feedmirror.functions.columns import named
 from feedmirror.storage.files import StoragePath
 
-_scratch_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmirror-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    shared = shared_folder(spark)
-    folders = _scratch_folders.setdefault(spark.sparkContext, {})
-    if shared not in folders:
-        folders[shared] = StoragePath(spark, shared).new_temporary_folder("feedmirror")
-    return f"{folders[shared]}/{label}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    if context not in _scratch_folders:
+        _scratch_folders[context] = StoragePath(spark, shared_folder(spark)).new_temporary_folder("feedmirror")
+    return f"{_scratch_folders[context]}/{label}-{uuid.uuid4().hex}"
 
 
-def read_back(rows: DataFrame, path: str) -> DataFrame:
-    """Read what was written from ``rows``, with partition columns back in their place and type."""
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored if stored.columns == rows.columns else stored.select(*map(named, rows.columns))
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, once, into a reliable checkpoint. This is the cheap way to use them twice."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a scratch Parquet table and return that table.
 
-    Unlike a cache it outlives any executor, lets each reader prune columns, and tells the optimizer its
-    true size, so that a later join broadcasts it only if it really is small.
+    It costs more than a checkpoint, but the optimizer learns the true size. So a later join broadcasts
+    the rows only if they really are small, and size estimates do not snowball in a loop.
     """
     path = scratch_path(rows.sparkSession, "staged")
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path)
     return read_back(rows, path)
 
 
@@ -61,3 +60,9 @@ def stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     seen = Observation()
     staged = stage(rows.observe(seen, F.count_if(condition).alias("rows")))
     return staged, seen.get["rows"]
+
+
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """Read what was written from ``rows``, with partition columns back in their place and type."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored if stored.columns == rows.columns else stored.select(*map(named, rows.columns))

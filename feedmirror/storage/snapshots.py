@@ -58,9 +58,11 @@ class SnapshotTable:
         """The rows of this version. They stay readable after later commits."""
         if not self.exists():
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        schema = StructType.fromJson(self._commit["schema"])
-        rows = self._spark.read.schema(schema).parquet(*self.folders)
-        return rows if rows.columns == schema.names else rows.select(*map(named, schema.names))
+        return self._read(self.folders)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the commit of this version added."""
+        return self._read(self.folders[-1:])
 
     def read_or(self, initial: DataFrame | None) -> DataFrame | None:
         """The stored rows, or ``initial`` for a table that does not exist yet."""
@@ -75,7 +77,7 @@ class SnapshotTable:
         return self._write(rows, [], partition_by, progress)
 
     def append(self, rows: DataFrame, **progress: object) -> DataFrame:
-        """Add ``rows`` to an unpartitioned table without rewriting it, and return the whole table."""
+        """Add ``rows`` to an unpartitioned table without rewriting it, and return them as stored."""
         return self._write(rows, self._commit.get("folders", []), (), progress)
 
     def _write(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], progress: dict) -> DataFrame:
@@ -89,7 +91,12 @@ class SnapshotTable:
         if not self._commit_file(self.version + 1).create_once(json.dumps(commit)):
             raise ConcurrentUpdateError(f"{self.path} has changed since version {self.version} was read")
         self.version, self._commit = self.version + 1, commit
-        return self.read()
+        return self.read_last_write()
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._commit["schema"])
+        rows = self._spark.read.schema(schema).parquet(*folders)
+        return rows if rows.columns == schema.names else rows.select(*map(named, schema.names))
 
     def _commit_file(self, version: int) -> StoragePath:
         return StoragePath(self._spark, f"{self.path}/commits/{version:010d}.json")

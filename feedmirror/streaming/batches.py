@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmirror.operators.keyed import with_keys_in, without_keys_in
 from feedmirror.sources.tables import SCHEMAS, read_table, table_path
-from feedmirror.storage import SnapshotTable, Workspace, stage
+from feedmirror.storage import SnapshotTable, Workspace
 from feedmirror.storage.files import StoragePath
 
 DEFAULT_BATCHES = 3
 
+# A working copy is not cut into files much smaller than this.
+_BYTES_PER_TASK = 100_000
+
 
 def stream_table(workspace: Workspace, data_dir: str, name: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Read an input table as a file stream, with its declared schema, in about ``batches`` batches.
@@ -25,10 +29,11 @@ def stream_table(workspace: Workspace, data_dir: str, name: str, batches: int =
     spark = workspace.spark
     table = read_table(spark, data_dir, name)
     folder = table_path(data_dir, name)
-    if not StoragePath(spark, folder).is_folder():
+    if not (source := StoragePath(spark, folder)).is_folder():
         copy = workspace.table(f"working_copies/{name}")
         if not copy.exists():
-            copy.publish(table.repartition(batches * spark.sparkContext.defaultParallelism))
+            tasks = min(spark.sparkContext.defaultParallelism, math.ceil(source.size() / batches / _BYTES_PER_TASK))
+            copy.publish(table.repartition(batches * tasks))
         table, (folder,) = copy.read(), copy.folders
     files_per_batch = math.ceil(len(table.inputFiles()) / batches) or 1
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -69,13 +74,16 @@ def keep_summary_current(
     def apply(batch: DataFrame, batch_id: int) -> None:
         history, summaries = workspace.table(facts_table), workspace.table(summary_table)
         if lacks_batch(history, batch_id):
-            numbered_facts = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            history.append(numbered_facts.sortWithinPartitions(*group), last_batch=batch_id)
+            history.append(batch.sortWithinPartitions(*group), last_batch=batch_id)
         if lacks_batch(summaries, batch_id):
-            touched = stage(history.read().where(F.col("batch_id") == batch_id).select(*group).distinct())
-            recent = history.read().where(F.col("audit_id") >= touched.select(F.min("audit_id")).scalar())
-            fresh = summarise(recent.join(touched, list(group), "left_semi"))
-            untouched = summaries.read_or(fresh.limit(0)).join(touched, list(group), "left_anti")
-            summaries.publish(untouched.unionByName(fresh), last_batch=batch_id)
+            summaries.publish(updated(history, summaries), last_batch=batch_id)
+
+    def updated(history: SnapshotTable, summaries: SnapshotTable) -> DataFrame:
+        if not summaries.exists():
+            return summarise(history.read())
+        touched = history.read_last_write()
+        recent = history.read().where(F.col("audit_id") >= touched.select(F.min("audit_id")).scalar())
+        fresh = summarise(with_keys_in(recent, touched, group))
+        return without_keys_in(summaries.read(), touched, group).unionByName(fresh)
 
     return for_each_batch(facts, workspace, summary_table, apply)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmirror.operators.control_updates import apply_states, latest_states
-from feedmirror.storage import Workspace, stage
+from feedmirror.storage import Workspace, checkpointed
 from feedmirror.streaming.batches import for_each_batch
 
 STATE_TABLE = "control_state"
@@ -22,8 +22,8 @@ def keep_control_current(outcomes: DataFrame, control: DataFrame, workspace: Wor
 
     def apply(states: DataFrame, batch_id: int) -> None:
         table = workspace.table(STATE_TABLE)
-        # Staged first, because the state store commits only if every partition of the batch is read.
-        table.publish(apply_states(table.read_or(control), stage(states)), last_batch=batch_id)
+        # Checkpointed first, because the state store commits only if every partition of the batch is read.
+        table.publish(apply_states(table.read_or(control), checkpointed(states)), last_batch=batch_id)
 
     states = latest_states(outcomes.dropDuplicates(["outcome_id"]))
     return for_each_batch(states, workspace, STATE_TABLE, apply).outputMode("update")

@@ -16,9 +16,9 @@ STATES_TABLE = "extract_states"
 
 
 def _extract_states(decoded: DataFrame) -> DataFrame:
-    ending = F.col("ending")
+    summary, ending = Extracts.walk(decoded).summary(), F.col("ending")
     state = F.when(ending == "missing", "waiting").when(ending == "bad", "broken").otherwise("complete")
-    return Extracts(decoded).summary().select(*EXTRACT, state.alias("extract_state"), "rows_landed", "saved_token")
+    return summary.select(*EXTRACT, state.alias("extract_state"), "rows_landed", "saved_token")
 
 
 def land_pages(responses: DataFrame, workspace: Workspace) -> DataStreamWriter:
@@ -33,4 +33,4 @@ def land_pages(responses: DataFrame, workspace: Workspace) -> DataStreamWriter:
 
 def released_records(workspace: Workspace) -> DataFrame:
     """The landed records of the extracts that are complete by now."""
-    return Extracts(workspace.table(PAGES_TABLE).read()).landed_records()
+    return Extracts.walk(workspace.table(PAGES_TABLE).read(), records=F.col("records")).landed_records()

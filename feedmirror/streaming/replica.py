@@ -1,39 +1,59 @@
-"""A replica kept current from a stream of landed changes."""
+"""A replica kept current from a stream of landed changes.
+
+Plainly merging batch after batch would let a late, older row overwrite a newer one or revive a deleted
+key, and a delete that is later superseded would lose the columns that only the replica has. So each stored
+row remembers the change that last wrote it, and a delete leaves its rows behind as hidden tombstones.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedmirror.functions.columns import require_columns
+from feedmirror.functions.columns import named, none_null, require_columns
 from feedmirror.operators.casting import with_types
-from feedmirror.operators.merge import MergeRules, apply_changes, latest_changes
+from feedmirror.operators.merge import MergeRules, merge
 from feedmirror.storage import Workspace
 from feedmirror.streaming.batches import for_each_batch, lacks_batch
 
+_IS_STREAMED = "_is_streamed"
+_IS_TOMBSTONE = "_is_tombstone"
+
 
 def keep_replica_current(
     changes: DataFrame, initial: DataFrame, rules: MergeRules, workspace: Workspace, name: str
 ) -> DataStreamWriter:
-    """After each batch, publish the table ``name`` as one merge of all changes so far into ``initial``.
-
-    Merging batch after batch would let a late, older row overwrite a newer one or revive a deleted key,
-    and a delete that is later superseded would lose the columns that only the replica has. So the
-    stream's state is the winner of each key, deletes included, and the replica is derived from that.
-    """
+    """After each batch, publish the table ``name`` as one merge of all changes so far into ``initial``."""
     require_columns(changes.columns, rules.required_columns, "the streamed changes")
-    already_typed = replace(rules, edm_types={})
+    marks = {_IS_STREAMED: F.lit(True), _IS_TOMBSTONE: rules.is_delete()}
+    marked = with_types(changes, rules.edm_types).withColumns(marks)
+    remembered = {
+        column: F.lit(None).cast(marked.schema[column].dataType)
+        for column in rules.ranking
+        if column not in initial.columns
+    }
+    start = initial.withColumns({**remembered, **dict.fromkeys(marks, F.lit(False))})
+    newest_wins = replace(rules, edm_types={}, change_column=None, keep_newer_by=[_IS_STREAMED, *rules.ranking])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        winners, replica = workspace.table(f"{name}_winners"), workspace.table(name)
-        if lacks_batch(winners, batch_id):
-            contenders = winners.read().unionByName(batch) if winners.exists() else batch
-            winners.publish(latest_changes(contenders, already_typed), last_batch=batch_id)
-        if lacks_batch(replica, batch_id):
-            replica.publish(apply_changes(initial, winners.read(), rules), last_batch=batch_id)
-
-    return for_each_batch(with_types(changes, rules.edm_types), workspace, name, apply)
+        table = workspace.table(name)
+        if lacks_batch(table, batch_id) and not batch.isEmpty():
+            stored = table.read_or(start)
+            # A key that holds a null matches no stored row, so its earlier winner competes as a change again.
+            competes = F.col(_IS_STREAMED) & ~none_null(rules.keys)
+            contenders = batch.unionByName(stored.where(competes).select(*map(named, batch.columns)))
+            table.publish(merge(stored.where(~competes), contenders, newest_wins), last_batch=batch_id)
+
+    delivered = [named(column) for column in marked.columns if column in start.columns]
+    return for_each_batch(marked.select(*delivered), workspace, name, apply)
+
+
+def current_replica(workspace: Workspace, name: str, initial: DataFrame) -> DataFrame:
+    """The replica that ``keep_replica_current`` last published, without its tombstones and bookkeeping."""
+    table = workspace.table(name)
+    if not table.exists():
+        return initial
+    return table.read().where(~F.col(_IS_TOMBSTONE)).select(*map(named, initial.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedmirror.operators.run_logs import first_of_each_id, live_statuses, whole_lines
+from feedmirror.operators.run_logs import STATUS_COLUMNS, first_of_each_id, live_statuses, whole_lines
 from feedmirror.storage import Workspace
 from feedmirror.streaming.batches import keep_summary_current
 
@@ -19,7 +19,5 @@ def _statuses(whole: DataFrame) -> DataFrame:
 
 def keep_run_status_current(lines: DataFrame, workspace: Workspace) -> DataStreamWriter:
     """Keep a status row per run. Lines may come late, twice or damaged; each is parsed only once."""
-    whole = whole_lines(lines).select(
-        "audit_id", "line_no", "entry_id", "log_level", "message", "logged_at", "batch_rows"
-    )
+    whole = whole_lines(lines, *STATUS_COLUMNS)
     return keep_summary_current(whole, workspace, LINES_TABLE, STATUS_TABLE, ["audit_id"], _statuses)

@@ -171,7 +171,7 @@ class _Maker(random.Random):
         entity |= self.some(0.5, business_keys=[["a", " b ", ""], [], ["a", None], [1], "a", [" "]])
         entity |= self.some(share, entity_id=ENTITIES, source_instance=INSTANCES[:-1], entity_name=["N", ""])
         urls = self.some(0.7, init=URLS, delta=["token", " ", "", None, 5])
-        selection = self.some(0.6, start_date=["2025-01-01", "", 5], filter=['é\U0001f600"\\\n\x1f/\x7f', None])
+        selection = self.some(0.6, start_date=["2025-01-01", "", 5], filter=['é\U0001f600"\\\n\x01/\x7f', None])
         source = self.some(0.8, urls=[urls] * 5 + [None, []], selection=[selection] * 3 + [None, "x"])
         source |= self.some(share, credential=["c"]) | self.some(0.3, response_format=["odata_sap", None])
         archive = self.some(0.7, enabled=[True, False, 1, "true"], container=["archive", 0])
