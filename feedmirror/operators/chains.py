@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.operators.ordered import Running, accumulate_by_id
-from feedmirror.storage import stage, stage_counting
+from feedmirror.operators.ordered import Running, accumulate
+from feedmirror.storage import checkpointed, stage, stage_counting
 
 
 def walk_from_lowest(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -24,16 +24,15 @@ def walk_from_lowest(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
     Most links lead to the next number. Such stretches are contracted to one node each first, so the
     number of passes depends on the irregular links and not on the length of the chain.
     """
-    nodes = stage(nodes)
+    nodes = checkpointed(nodes)
     node = F.col("node").cast("bigint")
     entered = nodes.groupBy(*group, F.col("next").alias("_target")).agg(
         F.bool_and(node + 1 == F.col("next")).alias("_only_from_below")
     )
     marked = nodes.join(entered.withColumnRenamed("_target", "node"), [*group, "node"], "left")
     head = F.when(~F.col("_only_from_below").eqNullSafe(True), node)
-    members = stage(
-        accumulate_by_id(marked, group, "node", _head=Running(F.max, head), _lowest=Running(F.min, node))
-    )
+    members = accumulate(marked, group, ["node"], _head=Running(F.max, head), _lowest=Running(F.min, node))
+    members = checkpointed(members)
     stretches = members.groupBy(*group, "_head").agg(
         F.max_by("next", "node").cast("bigint").alias("next"),
         F.count("*").alias("length"),

@@ -10,7 +10,7 @@ from feedmirror.functions.urls import query_parameter
 from feedmirror.operators.chains import trace_to_roots, walk_from_lowest
 from feedmirror.operators.extracts import EXTRACT, Extracts, current_pages
 from feedmirror.operators.keyed import lookup
-from feedmirror.operators.ordered import Running, accumulate_by_id
+from feedmirror.operators.ordered import Running, accumulate
 from feedmirror.sources.responses import Detail, decode_responses, with_absolute_links
 from feedmirror.sources.wire import JSON_V2_DELTA, LINK_PAGING, OFFSET_PAGING
 from feedmirror.storage import checkpointed, stage
@@ -28,7 +28,7 @@ def bad_responses(responses: DataFrame) -> DataFrame:
 def batch_progress(extracts: Extracts) -> DataFrame:
     """Per landed page: its ``batch_rows`` and the extract's ``total_rows`` so far."""
     sizes = extracts.landed_pages().select(*EXTRACT, "page_no", F.col("record_count").cast("long").alias("batch_rows"))
-    return accumulate_by_id(checkpointed(sizes), EXTRACT, "page_no", total_rows=Running(F.sum, F.col("batch_rows")))
+    return accumulate(sizes, EXTRACT, ["page_no"], total_rows=Running(F.sum, F.col("batch_rows")))
 
 
 def watermarks(extracts: Extracts) -> DataFrame:
@@ -65,7 +65,7 @@ def offset_verdicts(responses: DataFrame) -> DataFrame:
     page_before = Running(F.max, F.struct("page_no", (skip + F.col("top_rows")).alias("next_skip")), inclusive=False)
     verdict = first_label({"gap": skip > expected, "overlap": skip < expected, "ok": skip == expected})
     return (
-        accumulate_by_id(checkpointed(requests), EXTRACT, "page_no", previous=page_before)
+        accumulate(requests, EXTRACT, ["page_no"], previous=page_before)
         .withColumn("expected_skip", F.when(F.isnull("previous"), 0).otherwise(F.col("previous.next_skip")))
         .withColumn("verdict", F.coalesce(verdict, F.lit("unknown")))
         .drop("previous")
@@ -109,7 +109,7 @@ def token_lineage(responses: DataFrame) -> DataFrame:
     events = loads.select(*EXTRACT, "rows_landed", F.posexplode(F.array("url", "saved_token")).alias("saves", "token"))
     last_save = Running(F.max, F.when(F.col("saves") == 1, F.col("audit_id")))
     nodes = (
-        accumulate_by_id(checkpointed(events.dropna()), ["entity_id", "token"], "audit_id", "saves", parent=last_save)
+        accumulate(events.dropna(), ["entity_id", "token"], ["audit_id", "saves"], parent=last_save)
         .where(F.col("saves") == 0)
         .select("entity_id", F.col("audit_id").alias("node"), "parent", F.col("rows_landed").alias("weight"))
     )

@@ -143,9 +143,8 @@ def conform_to_first_record(responses: DataFrame) -> tuple[DataFrame, DataFrame]
     Returns one row per accepted record and column, and one row per rejected extract and conflicting
     column. A column has the kind of its first value on page 1, and is text if it has none there.
     """
-    kinds = F.array_distinct(F.flatten(F.transform("kinds", F.map_entries)))
     decoded = decode_responses(responses.drop("url"), Detail.KINDS)
-    extracts = Extracts.walk(decoded, records=F.col("records"), kinds=kinds).checkpointed()
+    extracts = Extracts.walk(decoded, records=F.col("records"), kinds=F.col("kinds")).checkpointed()
     columns = checkpointed(_column_kinds(extracts))
     conflicts = F.exists("kinds", lambda kind: kind != F.col("expected_kind"))
     # The columns of an extract are the fields of one record, so they fit into one row again.
@@ -168,10 +167,10 @@ def _column_kinds(extracts: Extracts) -> DataFrame:
     pairs = extracts.landed_pages().select(
         *EXTRACT, "page_no", F.size(F.get("records", 0)).alias("width"), F.posexplode("kinds").alias("place", "pair")
     )
-    kind, place = F.col("pair.value"), F.col("place")
+    kind, place = F.col("pair.kind"), F.col("place")
     first_kind = F.min_by(kind, F.when(on_first_page & kind.isNotNull(), place))
     return (
-        pairs.groupBy(*EXTRACT, F.col("pair.key").alias("field_name"))
+        pairs.groupBy(*EXTRACT, "pair.field_name")
         .agg(
             F.bool_or(on_first_page & (place < F.col("width"))).alias("is_column"),
             F.coalesce(first_kind, F.lit("string")).alias("expected_kind"),

@@ -19,6 +19,7 @@ from feedmirror.operators.pairing import CHANGE, IS_STORED, pair_by_key
 from feedmirror.storage import SnapshotTable
 
 RUN = "audit_id"
+DELETES = "_deletes"
 DEFAULT_RUNS_PER_COMMIT = 8
 
 
@@ -97,15 +98,21 @@ def latest_changes(changes: DataFrame, rules: MergeRules, keep_hash: bool = Fals
     return with_types(winners, rules.once_typed(deciding).edm_types)
 
 
-def merge(replica: DataFrame | None, changes: DataFrame, rules: MergeRules) -> DataFrame:
-    """The replica after one merge of all landed ``changes``. Without a replica, the upserts become its first rows.
+def paired_with_winners(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
+    """The replica and the typed winners as ``pair_by_key`` joins them. Each winner says whether it ``DELETES``.
 
     Picking the winners and meeting the replica share one shuffle of the changes.
     """
+    changes, rules = _keyed_like(replica, changes, rules)
+    winners = latest_changes(changes, rules, keep_hash=True).withColumn(DELETES, rules.is_delete())
+    return pair_by_key(replica, winners, rules.keys, F.lit(True), changes)
+
+
+def merge(replica: DataFrame | None, changes: DataFrame, rules: MergeRules) -> DataFrame:
+    """The replica after one merge of all landed ``changes``. Without a replica, the upserts become its first rows."""
     if replica is None:
         return latest_changes(changes, rules).where(~rules.is_delete())
-    changes, rules = _keyed_like(replica, changes, rules)
-    return _apply(replica, latest_changes(changes, rules, keep_hash=True), rules, F.lit(True), changes)
+    return _resolved(paired_with_winners(replica, changes, rules), rules)
 
 
 def merge_in_turn(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
@@ -121,12 +128,14 @@ def merge_in_turn(replica: DataFrame, changes: DataFrame, rules: MergeRules) ->
     same_key = Window.partitionBy(KEY_HASH, *map(named, rules.keys))
     turns = with_key_hash(latest_changes(changes, rules.per_run()), rules.keys).withColumns(
         {
+            DELETES: rules.is_delete(),
             "_last_run": F.max(RUN).over(same_key),
             "_deleted_in": F.max(F.when(rules.is_delete(), F.col(RUN))).over(same_key),
         }
     )
     lasting = turns.where(F.col(RUN).isin(F.col("_last_run"), F.col("_deleted_in")) | ~none_null(rules.keys))
-    return _apply(replica, lasting, rules, rules.is_delete() | F.isnull("_deleted_in"), changes)
+    can_match = F.col(DELETES) | F.isnull("_deleted_in")
+    return _resolved(pair_by_key(replica, lasting, rules.keys, can_match, changes), rules)
 
 
 def merge_pending_runs(
@@ -163,25 +172,21 @@ def _keyed_like(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> tu
     """The changes with key columns of the replica's types, so that equal keys hash alike, and rules to match."""
     require_columns(replica.columns, [*rules.keys, *rules.keep_newer_by], "the replica")
     require_columns(changes.columns, rules.required_columns, "the landed changes")
-    as_stored = {key: named(key).cast(replica.schema[key].dataType.simpleString()) for key in rules.keys}
-    return with_types(changes, rules.types_of(rules.keys)).withColumns(as_stored), rules.once_typed(rules.keys)
+    typed = with_types(changes, rules.types_of(rules.keys))
+    differing = [name for name, _ in set(replica.dtypes) - set(typed.dtypes) if name in rules.keys]
+    as_stored = {key: named(key).cast(replica.schema[key].dataType) for key in differing}
+    return typed.withColumns(as_stored), rules.once_typed(rules.keys)
 
 
-def _apply(
-    replica: DataFrame, winners: DataFrame, rules: MergeRules, can_match: Column, changes: DataFrame
-) -> DataFrame:
-    pairs = pair_by_key(replica, winners.withColumn("_deletes", rules.is_delete()), rules.keys, can_match, changes)
-    change = F.col(CHANGE)
+def _resolved(pairs: DataFrame, rules: MergeRules) -> DataFrame:
+    """Turn each pair into the row that the replica then holds, if any."""
+    change, delivered = F.col(CHANGE), pairs.schema[CHANGE].dataType.names
     applies = change.isNotNull()
     if guarded := rules.keep_newer_by:
         is_current = _nulls_highest([change[name] for name in guarded]) >= _nulls_highest([*map(named, guarded)])
         applies &= ~F.col(IS_STORED) | is_current
-    delivered = [name for name in replica.columns if name in winners.columns]
-    return (
-        pairs.where(~(applies & change["_deletes"]))
-        .withColumns({name: F.when(applies, change[name]).otherwise(named(name)) for name in delivered})
-        .drop(IS_STORED, CHANGE)
-    )
+    values = {name: F.when(applies, change[name]).otherwise(named(name)) for name in pairs.columns if name in delivered}
+    return pairs.where(~(applies & change[DELETES])).withColumns(values).drop(IS_STORED, CHANGE)
 
 
 def _nulls_highest(values: Sequence[Column]) -> Column:

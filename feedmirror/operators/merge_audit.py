@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import first_label, labels_that_apply, named, none_null
 from feedmirror.operators.casting import with_types
 from feedmirror.operators.keyed import first_per_key, lookup
-from feedmirror.operators.merge import RUN, MergeRules, latest_changes
-from feedmirror.operators.ordered import Running, accumulate_by_id
-from feedmirror.storage import checkpointed
-
-
-def _typed_only(changes: DataFrame, rules: MergeRules, names: Sequence[str]) -> DataFrame:
-    return with_types(changes, {name: kind for name, kind in rules.edm_types.items() if name in names})
+from feedmirror.operators.merge import DELETES, RUN, MergeRules, latest_changes, paired_with_winners
+from feedmirror.operators.ordered import Running, accumulate
+from feedmirror.operators.pairing import CHANGE, IS_STORED
+from feedmirror.storage import stage
 
 
 def _with_stored_rows(keyed: DataFrame, replica: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,7 +26,7 @@ def planned_actions(replica: DataFrame, changes: DataFrame, rules: MergeRules) -
     """Per landed key: its winner's tie-breakers, the ``merge_action``, and the rows matched and superseded."""
     rank = [part for name in (*rules.version, *rules.tie_breakers) for part in (F.isnull(name), F.col(name))]
     per_key = (
-        _typed_only(changes, rules, rules.required_columns)
+        with_types(changes, rules.types_of(rules.required_columns))
         .groupBy(*rules.keys)
         .agg(F.max(F.struct(*rank, rules.is_delete().alias("deletes"))).alias("winner"), F.count("*").alias("rows"))
     )
@@ -72,7 +69,7 @@ def effects_by_run(replica: DataFrame, changes: DataFrame, rules: MergeRules) ->
         )
     )
     growth = Running(F.sum, F.col("inserted_rows") - F.col("deleted_rows"))
-    grown = accumulate_by_id(checkpointed(per_run), [], RUN, replica_rows=growth)
+    grown = accumulate(per_run, [], [RUN], replica_rows=growth)
     return grown.withColumn("replica_rows", F.col("replica_rows") + replica.select(F.count("*")).scalar())
 
 
@@ -82,10 +79,10 @@ def ambiguous_versions(changes: DataFrame, rules: MergeRules, payload: Sequence[
     The first pass reads only keys and versions; payloads are compared just for the rows that tie.
     """
     identity = [*rules.keys, *rules.version]
-    versioned = _typed_only(changes, rules, identity)
+    versioned = with_types(changes, rules.types_of(identity))
     versions = versioned.groupBy(*identity).agg(F.count("*").alias("rows"))
     newest = first_per_key(versions, rules.keys, [F.desc_nulls_first(name) for name in rules.version])
-    tied = checkpointed(newest.where(F.col("rows") > 1).drop("rows"))
+    tied = stage(newest.where(F.col("rows") > 1).drop("rows"))
     variants = (
         lookup(versioned, tied, identity, "left_semi", nulls_match=True)
         .groupBy(*identity, *payload)
@@ -93,7 +90,7 @@ def ambiguous_versions(changes: DataFrame, rules: MergeRules, payload: Sequence[
     )
     deletes = rules.is_delete()
     return (
-        _typed_only(variants, rules, [rules.change_column])
+        with_types(variants, rules.types_of([rules.change_column]))
         .groupBy(*identity)
         .agg(
             F.sum("rows").alias("tied_rows"),
@@ -122,44 +119,36 @@ def state_history(changes: DataFrame, rules: MergeRules) -> DataFrame:
 
 
 def disagreements(replica: DataFrame, changes: DataFrame, rules: MergeRules, compared: Sequence[str]) -> DataFrame:
-    """Keys whose stored rows are not what the latest landed change says they should be.
-
-    Stored rows are reduced to the lowest and highest value per column before the join. All of them
-    equal the winner exactly if those two do, so a key that is stored many times costs one row.
-    """
-
-    def boxed(name: str) -> Column:
-        """A value that ``min`` and ``max`` do not skip when it is null."""
-        return F.struct(named(name).alias("value"))
-
-    def differs(name: str) -> Column:
-        return (named(f"_lowest_{name}") != boxed(name)) | (named(f"_highest_{name}") != boxed(name))
-
-    stored = replica.groupBy(*rules.keys).agg(
-        F.max(RUN).alias("_stored_run"),
-        *(F.min(boxed(name)).alias(f"_lowest_{name}") for name in compared),
-        *(F.max(boxed(name)).alias(f"_highest_{name}") for name in compared),
-    )
-    winners = latest_changes(changes, rules).where(none_null(rules.keys))
-    met = winners.join(stored, list(rules.keys), "left").select(
-        *rules.keys,
-        rules.is_delete().alias("deletes"),
-        F.isnotnull("_stored_run").alias("is_stored"),
-        labels_that_apply({name: ~rules.is_delete() & differs(name) for name in sorted(compared)}).alias("differing"),
-        F.coalesce(F.col("_stored_run") > F.col(RUN), F.lit(False)).alias("replica_newer"),
-    )
-    deletes, is_stored = F.col("deletes"), F.col("is_stored")
+    """Keys without nulls whose stored rows are not what the latest landed change says they should be."""
+    change = F.col(CHANGE)
+    deletes, is_stored = F.bool_or(change[DELETES]), F.bool_or(IS_STORED)
+    differing = labels_that_apply({name: F.bool_or(~change[name].eqNullSafe(named(name))) for name in sorted(compared)})
     finding = first_label(
-        {"not_deleted": deletes & is_stored, "missing": ~deletes & ~is_stored, "differs": F.size("differing") > 0}
+        {
+            "not_deleted": deletes & is_stored,
+            "missing": ~deletes & ~is_stored,
+            "differs": ~deletes & (F.size(differing) > 0),
+        }
+    )
+    return (
+        paired_with_winners(replica, changes, rules)
+        .groupBy(*(change[key].alias(key) for key in rules.keys))
+        .agg(
+            finding.alias("finding"),
+            F.when(is_stored & ~deletes, differing).otherwise(F.array()).alias("differing_columns"),
+            F.bool_or(F.col(RUN) > change[RUN]).eqNullSafe(True).alias("replica_newer"),
+        )
+        .where(none_null([*rules.keys, "finding"]))
     )
-    return met.select(
-        *rules.keys, finding.alias("finding"), F.col("differing").alias("differing_columns"), "replica_newer"
-    ).where(F.isnotnull("finding"))
 
 
 def broken_keys(replica: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that hold a null or occur more than once, and whether their rows are plain copies."""
-    copies = replica.groupBy(*map(named, replica.columns)).agg(F.count("*").alias("_copies"))
-    groups = copies.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    """Key values that hold a null or occur more than once, and whether their rows are plain copies.
+
+    The first pass reads only the keys. Whole rows are compared just for the few that are broken.
+    """
     problem = first_label({"null_key": ~none_null(keys), "repeated_key": F.col("row_count") > 1})
-    return groups.select(*keys, problem.alias("problem"), "row_count", "distinct_rows").where(F.isnotnull("problem"))
+    counted = replica.groupBy(*map(named, keys)).agg(F.count("*").alias("row_count"))
+    broken = stage(counted.withColumn("problem", problem).where(F.isnotnull("problem")))
+    variants = lookup(replica, broken, keys, nulls_match=True).distinct()
+    return variants.groupBy(*map(named, keys), "problem", "row_count").agg(F.count("*").alias("distinct_rows"))

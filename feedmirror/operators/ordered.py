@@ -1,7 +1,8 @@
 """Row numbers and running aggregates over ordered groups of any size.
 
-A window sends its whole group to one task. Here each group is cut into *blocks* that follow each other
-in its order. Blocks are handled in parallel, and only one summary row per block travels along the group.
+A window sends its whole group to one task. Here all rows are first sorted into *blocks* of similar size,
+so that a large group spans many. Blocks are handled in parallel, and only one summary row per block
+travels along the group.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from feedmirror.functions.columns import ColumnOrName
 from feedmirror.storage import checkpointed
 
-IDS_PER_BLOCK = 1 << 16
+_BLOCK = "_block"
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -32,19 +34,19 @@ class Running:
 
 
 def accumulate(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], block: Column, **running: Running
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], /, **running: Running
 ) -> DataFrame:
-    """Add one column per ``running`` aggregate along ``order`` within each group.
+    """Add one column per ``running`` aggregate along ``order``, which must not tie within a group.
 
-    ``block`` must never decrease along ``order``. Each block is led by one extra row that carries the
-    aggregates of all blocks before it. ``rows`` is read twice, so checkpoint it if it is costly.
+    Where a group continues from an earlier block, one extra row leads it and carries the aggregates so far.
     """
     inputs = {f"_input_{name}": spec for name, spec in running.items()}
-    blocked = rows.withColumns({"_block": block, **{column: spec.value for column, spec in inputs.items()}})
+    blocks = _sorted_into_blocks(rows, [*group, *order]).drop(_PLACE)
+    blocks = blocks.withColumns({column: spec.value for column, spec in inputs.items()})
 
-    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(*group, "_block")
+        blocks.groupBy(*group, _BLOCK)
         .agg(*(spec.aggregate(column).alias(column) for column, spec in inputs.items()))
         .withColumns(
             {
@@ -55,47 +57,38 @@ def accumulate(
         .where("_carried")
     )
 
-    in_block = Window.partitionBy(*group, "_block").orderBy(F.isnull("_carried"), *order)
+    in_block = Window.partitionBy(*group, _BLOCK).orderBy(F.isnull("_carried"), *order)
     results = {
         name: spec.aggregate(f"_input_{name}").over(
             in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow if spec.inclusive else -1)
         )
         for name, spec in running.items()
     }
-    led = blocked.unionByName(carried, allowMissingColumns=True)
-    return led.withColumns(results).where(F.isnull("_carried")).drop("_block", "_carried", *inputs)
-
-
-def accumulate_by_id(
-    rows: DataFrame, group: Sequence[str], id_column: str, *then_by: ColumnOrName, **running: Running
-) -> DataFrame:
-    """``accumulate`` along an integer id that hardly repeats within a group, in blocks of adjacent ids."""
-    block = F.call_function("div", F.col(id_column), F.lit(IDS_PER_BLOCK))
-    return accumulate(rows, group, [id_column, *then_by], block, **running)
-
-
-def sorted_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort ``rows`` into blocks of similar size, adding ``block_no`` and a gapless ``place`` in the block.
-
-    The block bounds come from a sample, so the result is checkpointed: a retried task must find the same.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = ordered.withColumns({"block_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    return checkpointed(placed)
+    led = blocks.unionByName(carried, allowMissingColumns=True)
+    return led.withColumns(results).where(F.isnull("_carried")).drop(_BLOCK, "_carried", *inputs)
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add ``name``: each row's position from 1, as a bigint, along ``order`` within its group."""
-    placed = sorted_into_blocks(rows, [*group, *order])
-    so_far = Window.partitionBy(*group).orderBy("block_no")
-    span = F.struct(*group, "block_no")
+    placed = _sorted_into_blocks(rows, [*group, *order])
+    so_far = Window.partitionBy(*group).orderBy(_BLOCK)
+    span = F.struct(*group, _BLOCK)
     shifts = (
-        placed.groupBy(*group, "block_no")
-        .agg(F.count("*").alias("_rows"), F.max("place").alias("_last_place"))
+        placed.groupBy(*group, _BLOCK)
+        .agg(F.count("*").alias("_rows"), F.max(_PLACE).alias("_last_place"))
         .select(span.alias("_span"), (F.sum("_rows").over(so_far) - F.col("_last_place")).alias("_shift"))
     )
     if not group:
         # One row per shuffle partition, whatever the size of the data.
         shifts = F.broadcast(shifts)
-    shifted = placed.join(shifts, span == F.col("_span")).withColumn(name, F.col("place") + F.col("_shift"))
-    return shifted.drop("block_no", "place", "_span", "_shift")
+    shifted = placed.join(shifts, span == F.col("_span"), "left").withColumn(name, F.col(_PLACE) + F.col("_shift"))
+    return shifted.drop(_BLOCK, _PLACE, "_span", "_shift")
+
+
+def _sorted_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's block and a place that counts up without gaps inside the block.
+
+    The block bounds come from a sample, so the result is checkpointed: a retried task must find the same.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(ordered.withColumns({_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))

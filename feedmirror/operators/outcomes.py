@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.operators.ordered import Running, accumulate_by_id
-from feedmirror.storage import checkpointed
+from feedmirror.operators.ordered import Running, accumulate
 
 
 def deciding_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def streaks(outcomes: DataFrame) -> DataFrame:
     succeeded = F.col("succeeded")
     last_success = Running(F.max, F.when(succeeded, F.col("audit_id")))
     series = (
-        accumulate_by_id(checkpointed(deciding_outcomes(outcomes)), ["entity_id"], "audit_id", since=last_success)
+        accumulate(deciding_outcomes(outcomes), ["entity_id"], ["audit_id"], since=last_success)
         .groupBy("entity_id", "since")
         .agg(
             F.count("*").alias("runs"),

@@ -57,13 +57,13 @@ def pair_by_key(
             hashes = F.broadcast(with_key_hash(changed, keys).select(KEY_HASH).distinct())
             joined, bypassed = joined.join(hashes, KEY_HASH, "left_semi"), joined.join(hashes, KEY_HASH, "left_anti")
         hot = _hot_keys(stored, keys)
-        if not hot.isEmpty():
-            joined, changes = _salted(joined, changes, keys, hot)
+        if hot.take(1):
+            joined, changes = _salted(joined, changes, keys, checkpointed(hot))
             on, is_wanted = [*on, "_salt"], F.col(IS_STORED) | ~F.col("_is_copy")
 
     aliases = {name: f"_change_key_{index}" for index, name in enumerate(on)}
     matches = all_of(named(name) == F.col(alias) for name, alias in aliases.items()) & F.col("_can_match")
-    pairs = joined.join(changes.withColumnsRenamed(aliases), matches, "full").where(is_wanted)
+    pairs = joined.join(changes.withColumnsRenamed(aliases).hint("merge"), matches, "full").where(is_wanted)
     if bypassed is not None:
         pairs = pairs.unionByName(bypassed, allowMissingColumns=True)
     return pairs.select(*map(named, stored.columns), F.isnotnull(IS_STORED).alias(IS_STORED), CHANGE)
@@ -75,7 +75,7 @@ def _hot_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0
     )
     common = sample.groupBy("_hot_key").count().where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY)
-    return checkpointed(common.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count"))
+    return common.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count")
 
 
 def _salted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:

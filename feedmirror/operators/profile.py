@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from feedmirror.functions.columns import named, none_null
-from feedmirror.operators.ordered import Running, accumulate, accumulate_by_id, sorted_into_blocks
+from feedmirror.operators.ordered import Running, accumulate
+from feedmirror.storage import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -126,10 +127,9 @@ def summarise_numbers(rows: DataFrame) -> DataFrame:
         raise ValueError("the table has no numeric column")
     value, uses, total = F.col("value"), F.col("uses"), F.col("value_count")
     finite = numeric.unpivot([], None, "column_name", "value").where(F.abs(value) < math.inf)
-    counted = finite.groupBy("column_name", "value").agg(F.count("*").alias("uses"))
-    blocks = sorted_into_blocks(counted, ["column_name", "value"])
-    ranked = accumulate(blocks, ["column_name"], ["value"], F.col("block_no"), upto=Running(F.sum, uses))
-    moments = blocks.groupBy("column_name").agg(
+    counted = checkpointed(finite.groupBy("column_name", "value").agg(F.count("*").alias("uses")))
+    ranked = accumulate(counted, ["column_name"], ["value"], upto=Running(F.sum, uses))
+    moments = counted.groupBy("column_name").agg(
         F.sum(uses).alias("value_count"), (F.sum(value * uses) / F.sum(uses)).alias("mean_value")
     )
 
@@ -183,7 +183,7 @@ def key_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def key_growth(sketches: DataFrame) -> DataFrame:
     """From stored ``key_sketches`` alone: the distinct keys of each run, and of all runs up to it."""
-    united = accumulate_by_id(sketches, [], "audit_id", so_far=Running(F.hll_union_agg, F.col("key_sketch")))
+    united = accumulate(sketches, [], ["audit_id"], so_far=Running(F.hll_union_agg, F.col("key_sketch")))
     return united.select(
         "audit_id",
         "row_count",

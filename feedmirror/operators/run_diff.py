@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import named
 from feedmirror.operators.keyed import lookup
-from feedmirror.operators.ordered import Running, accumulate_by_id
+from feedmirror.operators.ordered import Running, accumulate
 from feedmirror.storage import stage
 
 
@@ -21,7 +21,7 @@ def changes_between_runs(rows: DataFrame, content: Sequence[str], group: Sequenc
     """
     distinct_runs = rows.select(*group, "audit_id").distinct()
     previous = Running(F.max, F.col("audit_id"), inclusive=False)
-    pairs = accumulate_by_id(distinct_runs, group, "audit_id", previous_audit_id=previous)
+    pairs = accumulate(distinct_runs, group, ["audit_id"], previous_audit_id=previous)
     sides = pairs.where(F.isnotnull("previous_audit_id")).withColumn(
         "_side", F.explode(F.array("audit_id", "previous_audit_id"))
     )

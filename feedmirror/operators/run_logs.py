@@ -11,7 +11,7 @@ from feedmirror.functions.columns import first_label, in_utc
 from feedmirror.functions.text import is_blank, is_one_of, preview
 from feedmirror.operators.control import CLAIMED, FAILED, IDLE, with_claiming_run
 from feedmirror.operators.keyed import first_per_key, lookup, update_matched, with_keys_in
-from feedmirror.operators.ordered import Running, accumulate_by_id, numbered
+from feedmirror.operators.ordered import Running, accumulate, numbered
 from feedmirror.sources.run_logs import (
     BATCH_WRITTEN,
     JOB_FINISHED,
@@ -110,10 +110,10 @@ def live_statuses(entries: DataFrame) -> DataFrame:
 
 def entry_sequence(lines: DataFrame) -> DataFrame:
     """Per entry: its place in time within its run, the ids lost before it, and whether the clock stepped back."""
-    times = checkpointed(log_entries(lines, "logged_at"))
+    times = log_entries(lines, "logged_at")
     predecessor = Running(F.max, F.struct("entry_id", "logged_at"), inclusive=False)
     expected_id = F.coalesce("previous.entry_id", F.lit(0)) + 1
-    compared = accumulate_by_id(times, ["audit_id"], "entry_id", previous=predecessor).select(
+    compared = accumulate(times, ["audit_id"], ["entry_id"], previous=predecessor).select(
         *times.columns,
         F.try_subtract("entry_id", expected_id).alias("missing_before"),
         (F.col("logged_at") < F.col("previous.logged_at")).eqNullSafe(True).alias("clock_stepped_back"),
@@ -133,10 +133,10 @@ def task_spans(lines: DataFrame) -> DataFrame:
         F.col("message").isin(TASK_START, BATCH_WRITTEN, TASK_SUCCESS, TASK_FAILED)
     )
     written = F.coalesce(F.when(_says(BATCH_WRITTEN), F.col("batch_rows")), F.lit(0))
-    carried = accumulate_by_id(
-        checkpointed(steps),
+    carried = accumulate(
+        steps,
         ["audit_id"],
-        "entry_id",
+        ["entry_id"],
         start=Running(F.max, F.when(_says(TASK_START), F.struct("entry_id", "entity_id", "logged_at"))),
         batches=Running(F.sum, _says(BATCH_WRITTEN).cast("bigint")),
         volume=Running(F.try_sum, written),

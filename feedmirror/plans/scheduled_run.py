@@ -54,12 +54,13 @@ def replication_run(
         lambda: _load_replicas(tables, extracts),
         lambda: stage(with_outcomes(tasks, extracts)),
     )
-    _, report, _ = concurrently(
+    _, report, entries = concurrently(
         spark,
         lambda: _archive(tables, landed, tasks),
         lambda: _write_back(tables, outcomes),
-        lambda: _close_audit(tables, outcomes, extracts),
+        lambda: _log_entries(outcomes, extracts),
     )
+    _close_audit(tables, entries)
     return report
 
 
@@ -128,10 +129,17 @@ def _write_back(tables: JobTables, outcomes: DataFrame) -> DataFrame:
     return report
 
 
-def _close_audit(tables: JobTables, outcomes: DataFrame, extracts: Extracts) -> DataFrame:
-    """Write the JSON-lines log and close the audit rows. A task without an extract is told by its claim's run."""
+def _log_entries(outcomes: DataFrame, extracts: Extracts) -> DataFrame:
+    """What each run has to tell. A task without an extract is told by the run that claimed it."""
+    return checkpointed(entries_for(outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by")), extracts))
+
+
+def _close_audit(tables: JobTables, entries: DataFrame) -> None:
+    """Write the JSON-lines log and close the audit rows."""
     runs, audit = tables.read("job_runs"), tables.table("run_audit")
-    entries = checkpointed(entries_for(outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by")), extracts))
-    lines = as_log_lines(entries, runs).sortWithinPartitions("audit_id", "line_no")
-    lines.select("raw_line").write.text(tables.path(f"run_logs/{uuid.uuid4().hex}"))
-    return audit.publish(close_audit_rows(runs, audit.read_or(None), audit_statuses(entries)))
+    lines = as_log_lines(entries, runs).sortWithinPartitions("audit_id", "line_no").select("raw_line")
+    concurrently(
+        tables.spark,
+        lambda: lines.write.text(tables.path(f"run_logs/{uuid.uuid4().hex}")),
+        lambda: audit.publish(close_audit_rows(runs, audit.read_or(None), audit_statuses(entries))),
+    )

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmirror.operators.keyed import without_keys_in
 from feedmirror.plans.feeds import STOCK_RULES
 from feedmirror.sources.tables import read_table
 from feedmirror.storage import Workspace
 from feedmirror.streaming import outcomes, pages, run_status
 from feedmirror.streaming.batches import DEFAULT_BATCHES, drain, stream_table
-from feedmirror.streaming.inbox import Inbox, append_once
+from feedmirror.streaming.inbox import Inbox
 from feedmirror.streaming.replica import current_replica, keep_replica_current
 
 
@@ -57,21 +56,20 @@ def stream_run_status(
 
 
 def stream_archive_after_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    after_load: Literal["archive", "delete", "off"] = "archive",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, after_load: str = "archive"
 ) -> DataFrame:
     """Append a working copy of the landed inspection files to a table exactly once, tidying loaded files away.
 
-    The backlog is loaded first. The stream then stops, and is started again when the newest run arrives.
+    Runs that the table holds already are passed over. The backlog is loaded first; the stream then stops,
+    and is started again when the newest run arrives. ``after_load`` is ``archive``, ``delete`` or ``off``.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace, name = Workspace(spark, output_dir), "loaded_inspections"
     rows = read_table(spark, data_dir, "inspection_landing")
-    inbox = Inbox(spark, rows.schema)
-    archive_dir = workspace.path("loaded_files") if after_load == "archive" else None
     is_newest = F.col("audit_id") == rows.agg(F.max("audit_id")).first()[0]
+    if (loaded := workspace.table(name)).exists():
+        rows = without_keys_in(rows, loaded.read(), ["audit_id"])
+    inbox = Inbox(spark, rows.schema)
     for arriving in (rows.where(~is_newest), rows.where(is_newest)):
         inbox.deliver(arriving)
-        drain(append_once(inbox.stream(after_load, archive_dir), workspace, "loaded_inspections"))
-    return spark.read.schema(rows.schema).parquet(workspace.path("loaded_inspections"))
+        drain(inbox.load_into(workspace, name, after_load))
+    return workspace.table(name).read_or(rows.limit(0))

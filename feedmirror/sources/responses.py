@@ -13,6 +13,7 @@ from functools import partial
 from itertools import accumulate, chain, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,17 @@ from feedmirror.sources.wire import FORMATS, JSON_V4, Page, PageReader, compact_
 AUDIT_FIELD = "AUDIT_ID"
 FIELDS_NOT_LANDED = f"{METADATA_FIELD}|{AUDIT_FIELD}"
 
-_PER_RECORD_MAP = pa.list_(pa.map_(pa.string(), pa.string()))
+_KINDS = pa.list_(pa.struct({"field_name": pa.string(), "kind": pa.string()}))
 _DECODED_COLUMNS = (
     pa.field("record_count", pa.int32()),
     pa.field("next_link", pa.string()),
     pa.field("delta_token", pa.string()),
-    pa.field("records", _PER_RECORD_MAP),
-    pa.field("kinds", _PER_RECORD_MAP),
+    pa.field("records", pa.list_(pa.map_(pa.string(), pa.string()))),
+    pa.field("kinds", _KINDS),
 )
 
 # Python objects take several times the space of their text, so a batch is decoded in slices.
-_PAGES_PER_SLICE = 256
+_BODY_BYTES_PER_SLICE = 1 << 19
 
 
 class Detail(IntEnum):
@@ -62,7 +63,8 @@ def decode_responses(
     * ``record_count``, ``next_link`` (as sent; see ``with_absolute_links``) and ``delta_token``.
     * ``records``, from ``Detail.RECORDS`` on: field texts per record, leaving out the fields whose whole
       name matches the pattern ``without_fields``.
-    * ``kinds``, with ``Detail.KINDS``: like ``records``, with the JSON kind of each value for its text.
+    * ``kinds``, with ``Detail.KINDS``: each pair of ``field_name`` and JSON ``kind`` on the page, in order
+      of first appearance. A null value has a null kind.
     """
     problem = first_label(
         {
@@ -102,14 +104,22 @@ def _decode_batches(
     reader = PageReader(with_fields=detail > Detail.COUNTS)
     added = [column.name for column in _DECODED_COLUMNS[:detail]]
     for batch in batches:
-        for start in range(0, batch.num_rows, _PAGES_PER_SLICE):
-            part = batch.slice(start, _PAGES_PER_SLICE)
+        for part in _slices(batch):
             bodies = zip(part["response_format"].to_pylist(), part["body"].to_pylist(), strict=True)
             pages = [body and reader.read(response_format, body) for response_format, body in bodies]
             kept, decoded = part.drop_columns("body"), islice(_as_columns(pages, without_fields), detail)
             yield pa.record_batch([*kept.columns, *decoded], [*kept.column_names, *added])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    start, size = 0, 0
+    for end, length in enumerate(pc.binary_length(batch["body"]).to_pylist(), 1):
+        size += length or 0
+        if size >= _BODY_BYTES_PER_SLICE or end == batch.num_rows:
+            yield batch[start:end]
+            start, size = end, 0
+
+
 def _as_columns(pages: list[Page | None], without_fields: str | None) -> Iterator[pa.Array]:
     """The ``_DECODED_COLUMNS`` in order, each built only when it is asked for."""
     yield pa.array([page and len(page.records) for page in pages], pa.int32())
@@ -124,14 +134,16 @@ def _as_columns(pages: list[Page | None], without_fields: str | None) -> Iterato
     page_starts = list(accumulate((len(page.records) if page else 0 for page in pages), initial=0))
     record_starts = list(accumulate(map(len, records), initial=0))
     names = pa.array(list(chain.from_iterable(records)), pa.string())
-    values = list(chain.from_iterable(map(dict.values, records)))
+    values = chain.from_iterable(map(dict.values, records))
+    texts = [value if value is None or isinstance(value, str) else compact_json(value) for value in values]
+    fields = pa.MapArray.from_arrays(record_starts, names, pa.array(texts, pa.string()))
+    yield pa.ListArray.from_arrays(page_starts, fields)
+
+    yield pa.array([page and _kinds_on(page) for page in pages], _KINDS)
 
-    def per_record(texts: list[str | None]) -> pa.Array:
-        maps = pa.MapArray.from_arrays(record_starts, names, pa.array(texts, pa.string()))
-        return pa.ListArray.from_arrays(page_starts, maps)
 
-    yield per_record([value if value is None or isinstance(value, str) else compact_json(value) for value in values])
-    yield per_record(list(map(kind_of, values)))
+def _kinds_on(page: Page) -> list[tuple[str, str | None]]:
+    return list(dict.fromkeys((name, kind_of(value)) for record in page.records for name, value in record.items()))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

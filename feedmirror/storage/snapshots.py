@@ -16,7 +16,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmirror.functions.columns import named
@@ -68,24 +68,27 @@ class SnapshotTable:
         """The stored rows, or ``initial`` for a table that does not exist yet."""
         return self.read() if self.exists() else initial
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), **progress: object) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0, **progress: object
+    ) -> DataFrame:
         """Replace the table by ``rows`` and return them as stored.
 
         ``progress`` goes into the same commit, so the rows and the record of what they contain can
-        never disagree.
+        never disagree. A file holds at most ``rows_per_file`` rows, unless that is 0.
         """
-        return self._write(rows, [], partition_by, progress)
+        writer = rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
+        return self._commit_write(writer, rows.schema, [], progress)
 
     def append(self, rows: DataFrame, **progress: object) -> DataFrame:
         """Add ``rows`` to an unpartitioned table without rewriting it, and return them as stored."""
-        return self._write(rows, self._commit.get("folders", []), (), progress)
+        return self._commit_write(rows.write, rows.schema, self._commit.get("folders", []), progress)
 
-    def _write(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], progress: dict) -> DataFrame:
+    def _commit_write(self, writer: DataFrameWriter, schema: StructType, kept: list[str], progress: dict) -> DataFrame:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}", compression="snappy")
+        writer.parquet(f"{self.path}/{folder}", compression="snappy")
         commit = {
             "folders": [*kept, folder],
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "progress": {**self.progress, **progress},
         }
         if not self._commit_file(self.version + 1).create_once(json.dumps(commit)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmirror.operators.keyed import with_keys_in, without_keys_in
-from feedmirror.sources.tables import SCHEMAS, read_table, table_path
+from feedmirror.sources.tables import SCHEMAS, table_path
 from feedmirror.storage import SnapshotTable, Workspace
 from feedmirror.storage.files import StoragePath
 
@@ -27,15 +27,15 @@ def stream_table(workspace: Workspace, data_dir: str, name: str, batches: int =
     split once into a working copy in the workspace.
     """
     spark = workspace.spark
-    table = read_table(spark, data_dir, name)
-    folder = table_path(data_dir, name)
+    reader, folder = spark.read.schema(SCHEMAS[name]), table_path(data_dir, name)
     if not (source := StoragePath(spark, folder)).is_folder():
         copy = workspace.table(f"working_copies/{name}")
         if not copy.exists():
+            rows = reader.parquet(folder)
             tasks = min(spark.sparkContext.defaultParallelism, math.ceil(source.size() / batches / _BYTES_PER_TASK))
-            copy.publish(table.repartition(batches * tasks))
-        table, (folder,) = copy.read(), copy.folders
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches) or 1
+            copy.publish(rows, rows_per_file=math.ceil(rows.count() / batches / tasks))
+        (folder,) = copy.folders
+    files_per_batch = math.ceil(len(reader.parquet(folder).inputFiles()) / batches) or 1
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

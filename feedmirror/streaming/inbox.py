@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from feedmirror.functions.columns import named
-from feedmirror.storage import Workspace, scratch_path
+from feedmirror.storage import Workspace
+from feedmirror.streaming.batches import for_each_batch
+
+# What may happen to a file once its rows are committed.
+AFTER_LOAD = ("archive", "delete", "off")
 
 
 class Inbox:
@@ -20,34 +22,34 @@ class Inbox:
     """
 
     def __init__(self, spark: SparkSession, schema: StructType) -> None:
-        self._spark = spark
         self._schema = schema
-        self.path = scratch_path(spark, "inbox")
+        self._scratch = Workspace(spark)
+        self.path = self._scratch.path("inbox")
 
     def deliver(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, at least one per run."""
         rows.write.mode("append").partitionBy("audit_id").parquet(self.path, compression="snappy")
 
-    def stream(
-        self,
-        after_load: Literal["archive", "delete", "off"] = "off",
-        archive_dir: str | None = None,
-        files_per_batch: int | None = None,
-    ) -> DataFrame:
-        """Read the delivered files as a stream.
+    def load_into(
+        self, workspace: Workspace, name: str, after_load: str = "off", files_per_batch: int | None = None
+    ) -> DataStreamWriter:
+        """Append the delivered files to the table ``name``, each once however often the stream is restarted.
 
-        Spark archives or deletes a file only after its batch is committed, as the next batch starts. It
-        logs a clean-up that fails and goes on.
+        Spark deletes a file, or moves it below ``<name>_archive``, only after its batch is committed and a
+        later one has come. It logs a clean-up that fails and goes on.
         """
-        if (after_load == "archive") != (archive_dir is not None):
-            raise ValueError("give archive_dir exactly when after_load is 'archive'")
-        options = {"cleanSource": after_load, "sourceArchiveDir": archive_dir, "maxFilesPerTrigger": files_per_batch}
-        reader = self._spark.readStream.options(**{name: value for name, value in options.items() if value})
-        return reader.schema(self._schema).parquet(self.path).select(*map(named, self._schema.names))
-
-
-def append_once(rows: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:
-    """Append a stream to the Parquet folder ``name``. The sink's own log hides unfinished and repeated batches."""
-    return rows.writeStream.format("parquet").options(
-        path=workspace.path(name), checkpointLocation=workspace.path(f"progress/{name}")
-    )
+        if after_load not in AFTER_LOAD:
+            raise ValueError(f"after_load is one of {', '.join(AFTER_LOAD)}")
+        reader = workspace.spark.readStream.schema(self._schema).option("cleanSource", after_load)
+        if after_load == "archive":
+            reader = reader.option("sourceArchiveDir", workspace.path(f"{name}_archive"))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            table, this_batch = workspace.table(name), f"{self.path}#{batch_id}"
+            if table.progress.get("last_batch") != this_batch:
+                table.append(batch, last_batch=this_batch)
+
+        rows = reader.parquet(self.path).select(*map(named, self._schema.names))
+        return for_each_batch(rows, self._scratch, name, append)

@@ -29,26 +29,29 @@ def keep_replica_current(
     """After each batch, publish the table ``name`` as one merge of all changes so far into ``initial``."""
     require_columns(changes.columns, rules.required_columns, "the streamed changes")
     marks = {_IS_STREAMED: F.lit(True), _IS_TOMBSTONE: rules.is_delete()}
-    marked = with_types(changes, rules.edm_types).withColumns(marks)
-    remembered = {
-        column: F.lit(None).cast(marked.schema[column].dataType)
-        for column in rules.ranking
-        if column not in initial.columns
-    }
-    start = initial.withColumns({**remembered, **dict.fromkeys(marks, F.lit(False))})
-    newest_wins = replace(rules, edm_types={}, change_column=None, keep_newer_by=[_IS_STREAMED, *rules.ranking])
+    deciding_types = rules.types_of(rules.required_columns)
+    schema = with_types(changes, deciding_types).schema
+    lacking = [field for field in schema if field.name in rules.ranking and field.name not in initial.columns]
+    unranked = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
+    start = initial.withColumns({**unranked, **dict.fromkeys(marks, F.lit(False))})
+
+    # A key that holds a null matches no starting row, but it must meet its own earlier winner.
+    key = F.when(F.col(_IS_STREAMED) | none_null(rules.keys), F.struct(*map(named, rules.keys)))
+    newest_wins = replace(
+        rules.once_typed(rules.required_columns),
+        keys=["_key"],
+        change_column=None,
+        keep_newer_by=[_IS_STREAMED, *rules.ranking],
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = workspace.table(name)
         if lacks_batch(table, batch_id) and not batch.isEmpty():
-            stored = table.read_or(start)
-            # A key that holds a null matches no stored row, so its earlier winner competes as a change again.
-            competes = F.col(_IS_STREAMED) & ~none_null(rules.keys)
-            contenders = batch.unionByName(stored.where(competes).select(*map(named, batch.columns)))
-            table.publish(merge(stored.where(~competes), contenders, newest_wins), last_batch=batch_id)
-
-    delivered = [named(column) for column in marked.columns if column in start.columns]
-    return for_each_batch(marked.select(*delivered), workspace, name, apply)
+            marked = with_types(batch, deciding_types).withColumns(marks).withColumn("_key", key)
+            merged = merge(table.read_or(start).withColumn("_key", key), marked, newest_wins)
+            table.publish(merged.drop("_key"), last_batch=batch_id)
+
+    return for_each_batch(changes, workspace, name, apply)
 
 
 def current_replica(workspace: Workspace, name: str, initial: DataFrame) -> DataFrame:
