@@ -29,9 +29,9 @@ from feedmirror.storage import checkpointed
 
 EXTRACT = ["audit_id", "entity_id"]
 
-# A long extract is dealt out to at most this many lanes, in runs of adjacent pages.
-_LANES = 4096
-_PAGES_PER_RUN = 64
+# A long extract is dealt out to at most this many lanes, in stretches of adjacent pages.
+_LANES = 1 << 14
+_PAGES_PER_STRETCH = 64
 
 _PAGE_FACTS = ("page_id", "page_no", "fetched_at", "problem", "record_count", "delta_token")
 
@@ -67,7 +67,10 @@ class Extracts:
         to each of its lanes. So no task ever sees a whole extract.
         """
         slot = F.col("slot")
-        slots = _page_slots(decoded, kept).withColumn("lane", F.pmod(F.floor(slot / _PAGES_PER_RUN), _LANES))
+        # Both sides of the join must read the same shuffle, or bodies are decoded twice. So no join key may be
+        # nullable in a way that makes the optimizer push a filter down one side only.
+        lane = F.hash(F.floor(slot / _PAGES_PER_STRETCH)).bitwiseAND(_LANES - 1)
+        slots = _page_slots(decoded.where(none_null(EXTRACT)), kept).withColumn("lane", lane)
         ending = F.when(F.isnull("page"), "missing").otherwise(F.col("page.ends_with"))
         stop = F.when((slot >= 1) & ending.isNotNull(), F.struct(slot, ending.alias("ending")))
         endings = (
@@ -149,9 +152,7 @@ def _page_slots(decoded: DataFrame, kept: dict[str, Column]) -> DataFrame:
     opened = [(page_no, page), (page_no + 1, absent), (F.lit(1), absent)]
     slots = F.array(*(F.struct(slot.alias("slot"), content.alias("page")) for slot, content in opened))
     return (
-        # Left to the optimizer, this filter could reach only one reader of the shuffle and split it in two.
-        decoded.where(none_null(EXTRACT))
-        .select(*EXTRACT, F.inline(slots))
+        decoded.select(*EXTRACT, F.inline(slots))
         .groupBy(*EXTRACT, "slot")
         .agg(F.max_by("page", "page.page_id").alias("page"))
     )

@@ -32,7 +32,7 @@ def stream_land_pages(
     """Decode and land responses as they arrive, and return each extract's state, records and token."""
     workspace = Workspace(spark, output_dir)
     drain(pages.land_pages(stream_table(workspace, data_dir, "response_pages", batches), workspace))
-    return workspace.table(pages.STATES_TABLE).read()
+    return workspace.table(pages.STATES_TABLE).read_columns(pages.STATE_SCHEMA)
 
 
 def stream_outcome_writeback(
@@ -42,8 +42,7 @@ def stream_outcome_writeback(
     workspace = Workspace(spark, output_dir)
     reported = stream_table(workspace, data_dir, "task_outcomes", batches)
     drain(outcomes.keep_control_current(reported, read_table(spark, data_dir, "control_rows"), workspace))
-    state = workspace.table(outcomes.STATE_TABLE).read().where(F.isnotnull("last_audit_id"))
-    return state.select("entity_id", "last_audit_id", "running_status", "source_delta_url", "outcome_count")
+    return workspace.table(outcomes.STATE_TABLE).read_columns(outcomes.STATE_SCHEMA).dropna(subset="last_audit_id")
 
 
 def stream_run_status(
@@ -52,7 +51,7 @@ def stream_run_status(
     """Watch the run logs as they are written, and return each run's status, errors and volume."""
     workspace = Workspace(spark, output_dir)
     drain(run_status.keep_run_status_current(stream_table(workspace, data_dir, "run_log_lines", batches), workspace))
-    return workspace.table(run_status.STATUS_TABLE).read()
+    return workspace.table(run_status.STATUS_TABLE).read_columns(run_status.STATUS_SCHEMA)
 
 
 def stream_archive_after_load(

@@ -68,6 +68,12 @@ class SnapshotTable:
         """The stored rows, or ``initial`` for a table that does not exist yet."""
         return self.read() if self.exists() else initial
 
+    def read_columns(self, schema: str) -> DataFrame:
+        """The columns that the DDL ``schema`` names; without rows if the table does not exist yet."""
+        if not self.exists():
+            return self._spark.createDataFrame([], schema)
+        return self.read().select(*StructType.fromDDL(schema).names)
+
     def publish(
         self, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0, **progress: object
     ) -> DataFrame:

@@ -10,6 +10,9 @@ from feedmirror.storage import Workspace, checkpointed
 from feedmirror.streaming.batches import for_each_batch
 
 STATE_TABLE = "control_state"
+STATE_SCHEMA = """
+    entity_id bigint, last_audit_id bigint, running_status int, source_delta_url string, outcome_count bigint
+"""
 
 
 def keep_control_current(outcomes: DataFrame, control: DataFrame, workspace: Workspace) -> DataStreamWriter:

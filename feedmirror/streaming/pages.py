@@ -13,6 +13,7 @@ from feedmirror.streaming.batches import keep_summary_current
 
 PAGES_TABLE = "streamed_pages"
 STATES_TABLE = "extract_states"
+STATE_SCHEMA = "audit_id bigint, entity_id bigint, extract_state string, rows_landed bigint, saved_token string"
 
 
 def _extract_states(decoded: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ from feedmirror.streaming.batches import keep_summary_current
 
 LINES_TABLE = "streamed_log_lines"
 STATUS_TABLE = "run_status"
+STATUS_SCHEMA = """
+    audit_id bigint, entry_count bigint, error_count bigint, rows_written bigint, last_logged_at timestamp_ntz,
+    run_state string
+"""
 
 
 def _statuses(whole: DataFrame) -> DataFrame:

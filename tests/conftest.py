@@ -35,12 +35,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session", params=DATA_SETS)
-def data(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> DataSet:
-    kind, _, seed = request.param.partition("-")
+def _data_set(name: str, folders: pytest.TempPathFactory) -> DataSet:
+    kind, _, seed = name.partition("-")
     if kind == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"))
+        return write_tables(folders.mktemp(name))
     if kind == "awkward":
-        tables = {table: awkward_rows(table, int(seed or 1)) for table in SCHEMAS}
-        return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return write_tables(folders.mktemp(name), **{table: awkward_rows(table, int(seed or 1)) for table in SCHEMAS})
+    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="session", params=DATA_SETS)
+def data(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> DataSet:
+    return _data_set(request.param, tmp_path_factory)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> DataSet:
+    return _data_set("awkward", tmp_path_factory)
