@@ -41,12 +41,12 @@ def extract_live_endpoints(
 def fetch_service_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fetcher: Fetcher | None = None
 ) -> DataFrame:
-    """Fetch each entity's metadata document anew and return all of them. A failed fetch keeps the last good one."""
+    """Fetch each entity's metadata document anew and return all of them. A failed fetch changes nothing."""
     tables = JobTables(spark, data_dir, output_dir)
     rows, stored = tables.read_all("control_rows", "service_metadata")
     fetched = (fetcher or Fetcher()).metadata(control.endpoints(rows).join(control.as_tasks(rows), "entity_id"))
-    best_first = [F.isnull("body"), F.desc("fetched_at")]
-    return tables.publish("service_metadata", first_per_key(stored.unionByName(fetched), ["entity_id"], best_first))
+    newest = first_per_key(stored.unionByName(fetched), ["entity_id"], [F.desc("fetched_at")])
+    return tables.publish("service_metadata", newest)
 
 
 def add_runs(tables: JobTables, entities: DataFrame, scheduler: str) -> DataFrame:

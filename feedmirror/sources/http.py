@@ -151,15 +151,15 @@ class Fetcher:
         return fetched.select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*")
 
     def metadata(self, endpoints: DataFrame) -> DataFrame:
-        """Rows of ``service_metadata`` for ``entity_id``, ``metadata_url`` and ``credential``; failures give null."""
+        """Rows of ``service_metadata`` for ``entity_id``, ``metadata_url`` and ``credential``; failures give none."""
         schema = pa.schema([_RESPONSE.field(name) for name in ("entity_id", "fetched_at", "body")])
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 request = Request(row["entity_id"], 1, row["metadata_url"], "*/*", row["credential"])
                 status, body = self.transport(request)
-                document = {**row, "fetched_at": _now(), "body": body if status == 200 else None}
-                yield pa.RecordBatch.from_pylist([document], schema)
+                if status == 200:
+                    yield pa.RecordBatch.from_pylist([{**row, "fetched_at": _now(), "body": body}], schema)
 
         known = endpoints.where(F.isnotnull("metadata_url")).select("entity_id", "metadata_url", "credential")
         return _dealt_out(known).mapInArrow(fetch, from_arrow_schema(schema, True))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedmirror.functions.edm import column_type
+from feedmirror.sources.spreading import spread_for_parsing
 from feedmirror.sources.wire import read_properties
 
 _PROPERTIES = pa.list_(pa.struct({"property_name": pa.string(), "edm_type": pa.string(), "is_nullable": pa.bool_()}))
@@ -22,7 +23,7 @@ def _properties(body: str) -> Column:
 
 def declared_properties(documents: DataFrame) -> DataFrame:
     """One row per entity and declared property, with the Spark type that its values get."""
-    declared = documents.select("entity_id", F.inline(_properties("body")))
+    declared = spread_for_parsing(documents, ["entity_id"]).select("entity_id", F.inline(_properties("body")))
     return declared.withColumn("column_type", column_type(F.col("edm_type")))
 
 
@@ -35,4 +36,5 @@ def declared_types(documents: DataFrame, only_required: bool = False) -> DataFra
     declared = _properties("body")
     wanted = F.filter(declared, lambda entry: ~entry["is_nullable"]) if only_required else declared
     pairs = F.transform(wanted, lambda entry: entry.dropFields("is_nullable"))
-    return documents.select("entity_id", F.map_from_entries(pairs).alias("edm_types"))
+    edm_types = F.map_from_entries(pairs).alias("edm_types")
+    return spread_for_parsing(documents, ["entity_id"]).select("entity_id", edm_types)

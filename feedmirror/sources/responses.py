@@ -24,6 +24,7 @@ from feedmirror.functions.columns import first_label
 from feedmirror.functions.names import METADATA_FIELD
 from feedmirror.functions.text import is_blank
 from feedmirror.functions.urls import resolved
+from feedmirror.sources.spreading import ONE_TASK_PER_CORE, spread_for_parsing
 from feedmirror.sources.wire import FORMATS, JSON_V4, Page, PageReader, compact_json, kind_of
 
 # The run's own stamp. A source field of this name is not landed, and neither is OData's bookkeeping.
@@ -54,7 +55,7 @@ class Detail(IntEnum):
 def decode_responses(
     responses: DataFrame, detail: Detail = Detail.RECORDS, without_fields: str | None = FIELDS_NOT_LANDED
 ) -> DataFrame:
-    """Replace each response's ``body`` by what it holds, in one pass and without a shuffle.
+    """Replace each response's ``body`` by what it holds, in one pass.
 
     Adds these columns:
 
@@ -74,6 +75,7 @@ def decode_responses(
         }
     )
     screened = responses.withColumn("problem", problem).withColumn("body", F.when(F.isnull("problem"), F.col("body")))
+    screened = spread_for_parsing(screened, ["page_id"], ONE_TASK_PER_CORE)
     added = pa.schema(_DECODED_COLUMNS[:detail])
     schema = StructType([*screened.drop("body").schema, *from_arrow_schema(added)])
     decoded = screened.mapInArrow(partial(_decode_batches, detail, without_fields), schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.documents import Member, outline, with_json_parts
 from feedmirror.functions.edm import to_timestamp
+from feedmirror.sources.spreading import spread_for_parsing
 
 # Where each column of a log record lies in its line, and its JSON kind.
 LOG_SCHEMA = {
@@ -40,6 +41,10 @@ def parse_log_lines(lines: DataFrame, columns: Iterable[str] = tuple(LOG_SCHEMA)
     A line is whole if it is exactly one JSON object with an integer ``Id``. For any other line all added
     columns are null, so ``entry_id`` tells the two apart.
     """
+    return _parsed(spread_for_parsing(lines, ["audit_id", "line_no"]), columns)
+
+
+def _parsed(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     schema = {name: LOG_SCHEMA[name] for name in ("entry_id", *columns)}
     parsed = with_json_parts(lines, "raw_line", record=("$", outline(schema.values())))
     parsed = parsed.withColumn("entry_id", schema.pop("entry_id").read_from("record"))
@@ -63,7 +68,7 @@ def salvage_records(lines: DataFrame) -> DataFrame:
         .where(F.col("piece_no") > 0)
         .withColumn("raw_line", F.concat(F.lit(RECORD_MARKER), "rest"))
     )
-    return parse_log_lines(pieces, ["log_level", "message"]).select(
+    return _parsed(pieces, ["log_level", "message"]).select(
         "audit_id",
         "line_no",
         "piece_no",

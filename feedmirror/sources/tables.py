@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmirror.functions.columns import require_columns
-from feedmirror.storage.files import StoragePath
 
 SCHEMAS = {
     # The hand-kept control table: one row per entity, saying where it comes from and where it goes.
@@ -70,17 +67,6 @@ SCHEMAS = {
     """,
 }
 
-# Tables of JSON or XML text and their keys. Such text compresses so well that a file too small to split
-# is a lot of parsing.
-_DOCUMENT_KEYS = {
-    "response_pages": ["page_id"],
-    "service_metadata": ["entity_id"],
-    "task_files": ["audit_id"],
-    "run_log_lines": ["audit_id", "line_no"],
-}
-_DOCUMENT_BYTES_PER_TASK = 200_000
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: ``<data_dir>/<name>.parquet``, a file or a folder of files."""
@@ -96,16 +82,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable
     path = table_path(data_dir, name)
     if required:
         require_columns(spark.read.parquet(path).columns, required, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread_if_small(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows
-
-
-def _spread_if_small(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Deal a small table out to idle cores. One that splits into enough tasks is never shuffled."""
-    spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size_bytes = sum(StoragePath(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, math.ceil(size_bytes / _DOCUMENT_BYTES_PER_TASK))
-    return rows.repartition(tasks, *keys) if math.ceil(size_bytes / _SMALLEST_SPLIT_BYTES) * 2 <= tasks else rows
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import first_label, with_computed
 from feedmirror.functions.documents import Member, outline, with_json_parts
+from feedmirror.sources.spreading import spread_for_parsing
 from feedmirror.sources.wire import ATOM, SINGLE_RESPONSE
 
 DEFAULT_PAGE_SIZE = 2000
@@ -53,7 +54,7 @@ def parse_task_files(files: DataFrame, columns: Iterable[str] = tuple(TASK_SCHEM
     schema = {name: TASK_SCHEMA[name] for name in (*columns, *REQUIRED_COLUMNS)}
     shape = outline(schema.values())
     documents = with_json_parts(
-        files.select("audit_id", "body"),
+        spread_for_parsing(files.select("audit_id", "body"), ["audit_id"]),
         "body",
         as_list=("$", "array<variant>"),
         as_object=("$", "struct<tasks: array<variant>, defaults: string>"),

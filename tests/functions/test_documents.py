@@ -12,8 +12,8 @@ def _read(spark, member, texts):
 
 
 def test_a_document_is_exactly_one_standard_json_value(spark):
-    broken = ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", '{"a": 1,}', '{"a": 1', "", None]
-    broken += ['{"a": 1, "b": NaN}', '{"a": 1, "b": 01}', '{"a": 1, "b": "\t"}', '{"a": 1} // note']
+    broken = ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", '{"a": 1,}', '{"a": 1']
+    broken += ['{"a": 1, "b": NaN}', '{"a": 1, "b": 01}', '{"a": 1, "b": "\t"}', '{"a": 1} // note', "", None]
     cases = dict.fromkeys(broken) | {' \n{"a": 1}\r': 1, '{"a": 1, "a": 2}': 2, '{"a": 1, "b": 1e999}': 1}
     assert _read(spark, Member("a", "bigint"), cases) == cases
 

@@ -49,8 +49,8 @@ def test_mutated_spellings_agree_with_the_model(spark, edm_type, ansi):
     chance = random.Random(edm_type)
     texts = [text for text in NUMBERS + BOOLEANS + TIMES if text is not None]
     for text in texts * 40:
-        place = chance.randint(0, len(text))
-        texts.append(text[:place] + chance.choice([*"0159+-.eE TZ:\t\u2003df", ""]) + text[place + chance.randint(0, 1) :])
+        place, inserted = chance.randint(0, len(text)), chance.choice([*"0159+-.eE TZ:\t\u2003df", ""])
+        texts.append(text[:place] + inserted + text[place + chance.randint(0, 1) :])
     rows = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         result = rows.select("text", edm.typed(F.col("text"), edm_type))

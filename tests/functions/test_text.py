@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedmirror.functions import names, paths, text
 from tests.support.frames import evaluate
 
-SANITISED = {"SITE_-_NEAR_MISSES": "SITE_NEAR_MISSES", "a b-c": "ab_c", "Row_x0020_Num": "Row_Num", "ä.": "", "_ _": "_"}
+SANITISED = {"SITE_-_MISSES": "SITE_MISSES", "a b-c": "ab_c", "Row_x0020_Num": "Row_Num", "ä.": "", "_ _": "_"}
 
 CASES = {
     "cleaned": (text.cleaned, {"\u2028 a b\t": "a b", " \u00a0": None, "\u200b": "\u200b", None: None}),

@@ -39,7 +39,8 @@ def test_new_runs_continue_the_numbering(place, workspace, awkward):
     ).fetchall()
     known = awkward.by_id("job_runs", "audit_id")
     opened = fetching.open_runs(*place)
-    assert_rows(opened.select("audit_id", "source_instance"), [(n, *i) for n, i in enumerate(instances, max(known) + 1)])
+    expected = [(run, instance) for run, (instance,) in enumerate(instances, max(known) + 1)]
+    assert_rows(opened.select("audit_id", "source_instance"), expected)
     assert opened.select("run_guid").distinct().count() == len(instances)
     assert workspace.table("job_runs").read().exceptAll(opened).count() == len(known)
 

@@ -43,7 +43,8 @@ def changes(spark):
     return spark.createDataFrame(rows, "k int, v string, mode string, audit_id bigint, counter int")
 
 
-MERGED = [(1, "A9", 10), (1, "A9", 10), (3, "C2", 10), (5, "e", 10), (8, "H", None), (None, "N2", None), (None, "n", 10)]
+MERGED = [(1, "A9", 10), (1, "A9", 10), (3, "C2", 10), (5, "e", 10), (8, "H", None)]
+MERGED += [(None, "N2", None), (None, "n", 10)]
 
 
 def test_worked_example(replica, changes):

@@ -29,7 +29,8 @@ def _fetch(spark, fetcher, source_type, url=URL):
 
 def test_links_are_followed_and_transient_errors_retried(spark):
     last = linked_page({"a": 2}, token="next time")
-    answers = {URL: linked_page({"a": 1}, link="?page=2"), f"{URL}?page=2": [(503, "busy"), (200, last[:9]), (200, last)]}
+    attempts = [(503, "busy"), (200, last[:9]), (200, last)]
+    answers = {URL: linked_page({"a": 1}, link="?page=2"), f"{URL}?page=2": attempts}
     responses, summary = _fetch(spark, fetcher_for(answers), "sap")
     assert_rows(responses.select("page_no", "http_status"), [(1, 200), (2, 503), (2, 200), (2, 200)])
     assert_rows(summary, [("last_link", 2, "next time")])

@@ -90,8 +90,8 @@ class _Maker(random.Random):
 
     def inspection_landing(self) -> list[dict]:
         return [
-            self.pick(audit_id=RUNS[2:7], row_num=NUMBERS, location_code=["01", "1", None], answer=["yes", "Yes ", None])
-            | self.pick(inspection_date=TIMES[:2] + [None], points_awarded=["1.5", "x"])
+            self.pick(audit_id=RUNS[2:7], row_num=NUMBERS, location_code=["01", "1", None])
+            | self.pick(answer=["yes", "Yes ", None], inspection_date=TIMES[:2] + [None], points_awarded=["1.5", "x"])
             for _ in range(160)
         ]
 
@@ -107,16 +107,19 @@ class _Maker(random.Random):
         names = [None, " ", "/{audit_id}.parquet", "{guid}/{x}", "same.parquet", "same.parquet"]
         folders, stores = ["NORTH", " /NORTH/ ", "/ NORTH", "//", None], ["store", "store", "store", " ", None]
         targets = ["a-b", "A_b", "a_x0020_b", "a__b", "a-b", "ä", None]
-        keys = ["MATERIAL_NO;PLANT", " OrderNo , LineNo,", "a-b;Answer, RowNum", "PLANT,PLANT,AUDIT_ID", " ; ", None, None]
+        keys = ["MATERIAL_NO;PLANT", " OrderNo , LineNo,", "a-b;Answer, RowNum", "PLANT,PLANT,AUDIT_ID"]
+        keys += [" ; ", None, None]
+        spellings, guids = ["{}", "{}", "{}", " {}\n", ""], ["guid-0", "guid-7", "guid-1", "?", None]
+        tokens = ["https://h.test/Data?!deltatoken='D 1'", " ", None, None]
         return [
-            {"entity_id": entity, "source_entity": self.choice(["{}", "{}", "{}", " {}\n", ""]).format(_feed_of(entity))}
+            {"entity_id": entity, "source_entity": self.choice(spellings).format(_feed_of(entity))}
             | self.pick(source_instance=INSTANCES, status_id=[1, 1, 1, 1, 5, 2, None], updated_at=[self.time(), None])
-            | self.pick(running_status=[0, 0, 0, 0, 1, 1, 2, None], last_run_id=["guid-0", "guid-7", "guid-1", "?", None])
+            | self.pick(running_status=[0, 0, 0, 0, 1, 1, 2, None], last_run_id=guids)
             | self.pick(last_error_message=["old", None], source_type=["sap", " odata_v3", "SAP", "", None])
             | self.pick(response_format=[*FORMATS, "csv", " ", None], key_columns=keys, selection_json=SELECTIONS)
             | self.pick(pool_id=["1", "-1", "+2", "9" * 19, None], order_id=NUMBERS, delta_indicator=NUMBERS)
             | self.pick(source_connection_details=stores, source_metadata_service_url=[" https://h.test/m", "", None])
-            | self.pick(source_url_init=URLS, source_delta_url=["https://h.test/Data?!deltatoken='D 1'", " ", None, None])
+            | self.pick(source_url_init=URLS, source_delta_url=tokens)
             | self.pick(stage_connection=stores, stage_container=["raw", " raw", "raw", ""], stage_directory=folders)
             | self.pick(parquet_filename=names, local_parquet_path=names, delete_local_file=FLAGS[2:])
             | self.pick(add_audit_id=FLAGS, add_entity_id=FLAGS, add_extracted_at_utc=FLAGS, archive_overwrite=FLAGS)
@@ -130,7 +133,8 @@ class _Maker(random.Random):
         ]
 
     def stored_blobs(self) -> list[dict]:
-        containers, folders = ["raw", "archive", "RAW"], ["", "NORTH/", " NORTH/", "NORTHERN/", "SOUTH/EAST/", "SOUTH//"]
+        containers = ["raw", "archive", "RAW"]
+        folders = ["", "NORTH/", " NORTH/", "NORTHERN/", "SOUTH/EAST/", "SOUTH//"]
         names = ["same.parquet", "", *(f"{run}.parquet" for run in RUNS)]
         paths = [f"{container}/{folder}{name}" for container in containers for folder in folders for name in names]
         return [
@@ -148,14 +152,17 @@ class _Maker(random.Random):
         return rows + self.choices(rows, k=40)
 
     def _log_line(self, number: int) -> str | None:
-        context = self.some(0.9, entity_id=[1, 1, 2, "1", 1.0, None], error=[*ERRORS, 5], batch_rows=[3, 40, -1, 2.5, "3"])
+        context = self.some(0.9, entity_id=[1, 1, 2, "1", 1.0, None], error=[*ERRORS, 5])
+        context |= self.some(0.9, batch_rows=[3, 40, -1, 2.5, "3"])
         record = {"Id": self.choice([number] * 20 + [number - 1, number + 65530, -number, "1", 1.5, 2**63, None])}
-        record |= self.some(0.95, Guid=["g", 1], JobName=TEXTS, level=["INFO", "INFO", "ERROR", "error", " ERROR", None])
+        record |= self.some(0.95, Guid=["g", 1], JobName=TEXTS)
+        record |= self.some(0.95, level=["INFO", "INFO", "ERROR", "error", " ERROR", None])
         record |= self.some(0.95, message=MESSAGES, timestamp=[self.time().isoformat()] * 30 + TIMES)
         record |= {"context": context if self.chance(0.95) else [context]}
         line = json.dumps(record | ({"message": "Job finished"} if self.chance(0.015) else {}), ensure_ascii=False)
         damaged = [line[:30] + line, "x" + line + line[:9], line + line, f"[{line}]", line + ",1", '{"Id": ' + "1" * 19]
-        return line if self.chance(0.8) else self.choice([*damaged, f" {line}\r", line[:-1] + ', "Id": 3}', "", " ", None])
+        damaged += [f" {line}\r", line[:-1] + ', "Id": 3}', "", " ", None]
+        return line if self.chance(0.8) else self.choice(damaged)
 
     def run_log_lines(self) -> list[dict]:
         rows = [
@@ -186,13 +193,14 @@ class _Maker(random.Random):
             return json.dumps({"defaults": self._task(1), "tasks": [self._task(0.9) for _ in range(12)]}, indent=1)
 
         task = self._task(1)
-        forms = [[], {"tasks": []}, {}, 5, [task, {}], [task, None], {"tasks": task}, {"tasks": [task], "defaults": None}]
-        forms += [{"tasks": [task], "defaults": []}, {"defaults": task, "tasks": [{}]}, {"defaults": task, "tasks": [7]}]
-        forms += [{"defaults": task, "tasks": [{"source": None}]}]
-        bodies = [*map(json.dumps, forms), "", complete()[:-1], complete() + "]", f'{{"tasks": 1, "tasks": [{json.dumps(task)}]}}']
+        forms = [[], {"tasks": []}, {}, 5, [task, {}], [task, None], {"tasks": task}]
+        forms += [{"tasks": [task], "defaults": defaults} for defaults in (None, [])]
+        forms += [{"defaults": task, "tasks": [element]} for element in ({}, 7, {"source": None})]
+        bodies = [*map(json.dumps, forms), "", complete()[:-1], complete() + "]"]
+        bodies.append(f'{{"tasks": 1, "tasks": [{json.dumps(task)}]}}')
         bodies = [complete() for _ in RUNS[1:]] + bodies
         runs = [*RUNS[1:], RUNS[0], *range(300000, 300100)]
-        return [{"audit_id": run, "saved_at": self.time(), "body": body} for run, body in zip(runs, bodies, strict=False)]
+        return [{"audit_id": runs[index], "saved_at": self.time(), "body": body} for index, body in enumerate(bodies)]
 
     def service_metadata(self) -> list[dict]:
         def document(entity: int) -> str | None:
@@ -229,10 +237,8 @@ class _Maker(random.Random):
             content = escape(text) if self.chance(0.9) else f"<![CDATA[{text}]]><!-- note -->"
             return f'<{tag} m:null="false">{content}</{tag}>'
 
-        entries = [
-            f"<entry><content><m:properties>{''.join(element(*field) for field in fields)}</m:properties></content></entry>"
-            for fields in records
-        ]
+        contents = ("".join(element(*field) for field in fields) for fields in records)
+        entries = [f"<entry><content><m:properties>{content}</m:properties></content></entry>" for content in contents]
         entries.insert(0, self.choice(["", "", "<entry><m:properties><d:a>1</d:a></m:properties><content/></entry>"]))
         return f'<feed xmlns="{ATOM}" xmlns:m="{METADATA}" xmlns:d="urn:data">{"".join(entries)}</feed>'
 
