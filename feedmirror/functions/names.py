@@ -7,8 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import ColumnOrName
-from feedmirror.functions.text import non_empty
+from feedmirror.functions.columns import ColumnOrName, using
+from feedmirror.functions.text import matches
 
 # How XML services spell a character that an element name cannot hold.
 NAME_ESCAPE = r"_x([0-9A-Fa-f]{4})_"
@@ -41,8 +41,8 @@ def sanitised_name(name: str) -> str:
 
 def qualified_name(database: ColumnOrName, schema: ColumnOrName, table: ColumnOrName) -> Column:
     """``database.schema.table`` from sanitised parts; null if a part is null or sanitises to nothing."""
-    parts = [non_empty(sanitised(part)) for part in (database, schema, table)]
-    return F.concat(parts[0], F.lit("."), parts[1], F.lit("."), parts[2])
+    joined = F.concat_ws(".", *map(sanitised, (database, schema, table)))
+    return using(joined, lambda name: F.when(matches(name, r"\w+\.\w+\.\w+"), name))
 
 
 def unescaped(name: ColumnOrName) -> Column:

@@ -23,7 +23,7 @@ def in_folder(directory: ColumnOrName, name: Column) -> Column:
 
 def blob_path(container: ColumnOrName, directory: ColumnOrName, name: Column) -> Column:
     """``container/directory/name``; null without a container or a name."""
-    return F.concat(cleaned(container), F.lit("/"), in_folder(directory, F.ltrim(name, F.lit("/"))))
+    return F.concat(cleaned(container), F.lit("/"), in_folder(directory, F.regexp_replace(name, "^/+", "")))
 
 
 def enclosing_folders(path: ColumnOrName) -> Column:

@@ -99,7 +99,7 @@ def with_parameters(url: Column, query: Column) -> Column:
     merged = F.array_join(using(_parameters(F.concat(_query_of(url), F.lit("&"), query)), encoded), "&")
     return F.concat(
         F.regexp_extract(url, r"\A[^?#]*", 0),
-        F.rtrim(F.concat(F.lit("?"), merged), F.lit("?")),
+        F.regexp_replace(merged, "^.", "?$0"),
         F.regexp_extract(url, r"(?s)#.*", 0),
     )
 

@@ -102,7 +102,7 @@ def _with_first_request(control: DataFrame) -> DataFrame:
     base = F.coalesce(*starts.values())
     placeholder = F.lit("{start_date}")
     query = F.replace("selection_filter", placeholder, F.coalesce(non_empty("start_date"), placeholder))
-    filtered = with_parameters(base, trimmed(F.ltrim(query, F.lit("?"))))
+    filtered = with_parameters(base, trimmed(F.regexp_replace(query, r"^\?+", "")))
     return _with_selection(control).withColumns(
         {
             "start_from": first_label({name: url.isNotNull() for name, url in starts.items()}),

@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +47,17 @@ def _value_counts(rows: DataFrame) -> Iterator[DataFrame]:
     would copy the full row per column. Parquet reads columns separately anyway, so a table of few files
     is scanned column by column, which keeps all cores busy.
     """
-    present = rows.select(*(_present(field).alias(str(ordinal)) for ordinal, field in enumerate(rows.schema, 1)))
+
+    def stacked(columns: tuple[tuple[Column, Column], ...]) -> DataFrame:
+        return rows.select(F.stack(F.lit(len(columns)), *chain(*columns)).alias("ordinal", "value"))
+
     by_type = defaultdict(list)
-    for ordinal, data_type in present.dtypes:
-        by_type[data_type].append(ordinal)
+    for ordinal, field in enumerate(rows.schema, 1):
+        by_type[field.dataType].append((F.lit(ordinal), _present(field)))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = 2 * cores if 0 < len(rows.inputFiles()) < cores else 1
-    for ordinals in by_type.values():
-        groups = batched(ordinals, math.ceil(len(rows.columns) / scans))
-        cells = reduce(DataFrame.union, (present.unpivot([], list(group), "ordinal", "value") for group in groups))
+    for columns in by_type.values():
+        cells = reduce(DataFrame.union, map(stacked, batched(columns, math.ceil(len(rows.columns) / scans))))
         yield cells.groupBy("ordinal", "value").count()
 
 
@@ -78,7 +80,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: its position and type, the table's size, and exact null and distinct counts."""
     tallies = _ordinals(rows).selectExpr("ordinal", "true AS is_null", "0 AS uses")
     for counts in _value_counts(rows):
-        tallies = tallies.union(counts.selectExpr("int(ordinal)", "value IS NULL", "count"))
+        tallies = tallies.union(counts.selectExpr("ordinal", "value IS NULL", "count"))
     measured = tallies.groupBy("ordinal").agg(
         F.sum("uses").alias("total_rows"),
         F.sum(F.when(F.col("is_null"), F.col("uses"))).alias("null_count"),

@@ -38,8 +38,8 @@ def with_outcomes(tasks: DataFrame, extracts: Extracts) -> DataFrame:
     outcome = {
         "running_status": F.when(error.isNull(), IDLE).otherwise(FAILED),
         "error": error,
-        "rows_landed": F.coalesce("rows_landed", F.lit(0)),
-        "delta_url": F.coalesce("saved_token", "delta_url"),
+        "rows_landed": F.when(error.isNull(), F.col("rows_landed")).otherwise(0),
+        "delta_url": F.coalesce(F.when(error.isNull(), F.col("saved_token")), "delta_url"),
     }
     kept = dict.fromkeys([*tasks.columns, *outcome, "first_fetched_at", "last_fetched_at"])
     return tasks.join(extracts.summary(), EXTRACT, "left").withColumns(outcome).select(*kept)

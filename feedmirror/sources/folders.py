@@ -43,7 +43,7 @@ def read_task_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select(
         _run_in("_metadata.file_name", _RUN_IN_NAME).alias("audit_id"),
         in_utc("_metadata.file_modification_time").alias("saved_at"),
-        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"),
+        F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "").alias("body"),
     )
 
 
