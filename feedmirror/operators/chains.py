@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.operators.keyed import lookup
 from feedmirror.operators.ordered import Running, accumulate
 from feedmirror.storage import checkpointed, stage, stage_counting
 
@@ -59,7 +60,7 @@ def _distances_from_start(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
         )
         doubled = (
             state.join(arrivals, [*group, "node"], "left")
-            .join(onward, [*group, "next"], "left")
+            .transform(lookup, onward, [*group, "next"], "left")
             .select(
                 *group,
                 "node",
@@ -89,7 +90,7 @@ def trace_to_roots(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
         ancestors = resolved.unionByName(active).select(
             *group, F.col("node").alias("_pointer"), F.struct("_pointer", "root", "depth", "total").alias("_above")
         )
-        jumped = active.join(ancestors, [*group, "_pointer"]).withColumns(
+        jumped = lookup(active, ancestors, [*group, "_pointer"]).withColumns(
             {
                 "_pointer": F.col("_above._pointer"),
                 "root": F.col("_above.root"),

@@ -1,4 +1,4 @@
-"""Changing the control table: opening runs, claiming entities, writing outcomes back, and syncing task files.
+"""Changing the control table: opening runs, claiming entities, and writing outcomes back.
 
 An update returns the whole new table, and never adds or removes an entity.
 """
@@ -9,27 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import in_utc
-from feedmirror.functions.text import cleaned, clipped, join_keys, trimmed
+from feedmirror.functions.text import clipped, trimmed
 from feedmirror.operators.control import CLAIMED, FAILED, IDLE, task_order
-from feedmirror.operators.keyed import first_per_key, lookup, update_matched, update_where
+from feedmirror.operators.keyed import lookup, update_matched, update_where
 from feedmirror.operators.ordered import numbered
 
-# The columns of a task file that a sync needs.
-SYNCED_TASK_COLUMNS = (
-    "entity_id",
-    "source_instance",
-    "status_id",
-    "running_status",
-    "pool_id",
-    "order_id",
-    "business_keys",
-    "url_init",
-    "url_delta",
-    "start_date",
-    "selection_filter",
-    "archive_enabled",
-)
-_ENTITY = ["entity_id", "source_instance"]
+# How an outcome or a task names its control row.
+ENTITY = ["entity_id", "source_instance"]
 
 
 def new_runs(entities: DataFrame, runs: DataFrame, scheduler: str) -> DataFrame:
@@ -85,7 +71,7 @@ def latest_states(outcomes: DataFrame) -> DataFrame:
     brings_token = F.col("succeeded") & (F.col("delta_url") != "")
     return (
         with_trimmed_instance(outcomes)
-        .groupBy(*_ENTITY)
+        .groupBy(*ENTITY)
         .agg(
             last["audit_id"].alias("last_audit_id"),
             F.when(last["succeeded"], IDLE).otherwise(FAILED).alias("running_status"),
@@ -111,73 +97,4 @@ def write_back(control: DataFrame, outcomes: DataFrame, runs: DataFrame) -> Data
 
 def unmatched_outcomes(control: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The distinct outcomes that name no control row."""
-    return lookup(with_trimmed_instance(outcomes), with_trimmed_instance(control), _ENTITY, "left_anti").distinct()
-
-
-def sync_tasks(control: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Overwrite each control row from its newest task, defaults and nulls included; adds ``synced_from``."""
-    newest = first_per_key(with_trimmed_instance(tasks), _ENTITY, [F.desc("audit_id"), F.desc("task_no")])
-    selection = F.to_json(F.struct("start_date", F.col("selection_filter").alias("filter")), {"ignoreNullFields": True})
-    updates = newest.select(
-        *_ENTITY,
-        "status_id",
-        "running_status",
-        F.col("pool_id").cast("string"),
-        F.col("order_id").cast("string"),
-        cleaned("url_init").alias("source_url_init"),
-        cleaned("url_delta").alias("source_delta_url"),
-        join_keys("business_keys").alias("key_columns"),
-        F.nullif(selection, F.lit("{}")).alias("selection_json"),
-        F.col("archive_enabled").cast("int").cast("string").alias("archive_enabled"),
-        F.col("audit_id").alias("synced_from"),
-    )
-    return update_matched(control, updates, _ENTITY)
-
-
-def _with_is_known(tasks: DataFrame, control: DataFrame) -> DataFrame:
-    known = control.select(*_ENTITY, F.lit(True).alias("is_known"))
-    return lookup(with_trimmed_instance(tasks), known, _ENTITY, "left").fillna(False, "is_known")
-
-
-def sync_totals(control: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per task file: its ``total`` tasks, those ``synced``, and those that ``failed`` for lack of a control row."""
-    is_known = F.col("is_known")
-    by_file = _with_is_known(tasks, control).groupBy("audit_id")
-    return by_file.agg(
-        F.count("*").alias("total"), F.count_if(is_known).alias("synced"), F.count_if(~is_known).alias("failed")
-    )
-
-
-def sync_counts(control: DataFrame, tasks: DataFrame, only: DataFrame) -> DataFrame:
-    """Per task file: its tasks, those chosen for a sync, and how many of these have a control row.
-
-    ``only`` narrows a file to the entities listed for its ``audit_id``. A file with none listed syncs all.
-    """
-    run_entity = ["audit_id", "entity_id"]
-    listed = only.select(*run_entity).distinct().withColumn("is_listed", F.lit(True))
-    is_listed, is_known = F.col("is_listed"), F.col("is_known")
-    tallies = (
-        lookup(_with_is_known(tasks, control), listed, run_entity, "left")
-        .groupBy("audit_id")
-        .agg(
-            F.count("task_no").alias("task_count"),
-            F.count_if(is_known).alias("known"),
-            F.count_if(is_listed).alias("listed"),
-            F.count_if(is_listed & is_known).alias("listed_and_known"),
-        )
-    )
-    narrowed = F.col("id_count") > 0
-    chosen = F.when(narrowed, F.col("listed")).otherwise(F.col("task_count"))
-    matched = F.when(narrowed, F.col("listed_and_known")).otherwise(F.col("known"))
-    return (
-        tallies.join(listed.groupBy("audit_id").agg(F.count("*").alias("id_count")), "audit_id", "left")
-        .fillna(0)
-        .select(
-            "audit_id",
-            "id_count",
-            "task_count",
-            chosen.alias("chosen_count"),
-            matched.alias("matched_count"),
-            (chosen - matched).alias("unmatched_count"),
-        )
-    )
+    return lookup(with_trimmed_instance(outcomes), with_trimmed_instance(control), ENTITY, "left_anti").distinct()

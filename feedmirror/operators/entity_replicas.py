@@ -2,6 +2,7 @@
 
 A table per entity would mean a Spark job per entity. Here a row holds one record as a map, and its
 ``record_key`` holds the values of its own entity's business keys, so one merge serves all entities.
+Stored keys are not recomputed: reload an entity after changing its keys or their declared types.
 """
 
 from __future__ import annotations

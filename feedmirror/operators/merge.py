@@ -81,10 +81,6 @@ class MergeRules:
         """The rules for changes in which these columns are no longer text."""
         return replace(self, edm_types={name: kind for name, kind in self.edm_types.items() if name not in names})
 
-    def per_run(self) -> MergeRules:
-        """Rules that pick one winner per key and run rather than one per key."""
-        return replace(self, keys=[*self.keys, RUN])
-
 
 def latest_changes(changes: DataFrame, rules: MergeRules, keep_hash: bool = False) -> DataFrame:
     """The winner of each key, typed. Deletes take part like any other change.
@@ -98,12 +94,17 @@ def latest_changes(changes: DataFrame, rules: MergeRules, keep_hash: bool = Fals
     return with_types(winners, rules.once_typed(deciding).edm_types)
 
 
+def winners_per_run(changes: DataFrame, rules: MergeRules) -> DataFrame:
+    """The typed winner of each key within each run, with the ``KEY_HASH`` of the key alone."""
+    return with_key_hash(latest_changes(changes, replace(rules, keys=[*rules.keys, RUN])), rules.keys)
+
+
 def paired_with_winners(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
     """The replica and the typed winners as ``pair_by_key`` joins them. Each winner says whether it ``DELETES``.
 
     Picking the winners and meeting the replica share one shuffle of the changes.
     """
-    changes, rules = _keyed_like(replica, changes, rules)
+    changes, rules = keyed_like(replica, changes, rules)
     winners = latest_changes(changes, rules, keep_hash=True).withColumn(DELETES, rules.is_delete())
     return pair_by_key(replica, winners, rules.keys, F.lit(True), changes)
 
@@ -123,10 +124,10 @@ def merge_in_turn(replica: DataFrame, changes: DataFrame, rules: MergeRules) ->
     """
     if rules.keep_newer_by:
         raise ValueError("runs that are merged in turn always overwrite; use merge to keep newer stored rows")
-    changes, rules = _keyed_like(replica, changes, rules)
+    changes, rules = keyed_like(replica, changes, rules)
     # A key has one winner per run, so this window stays small however many changes the key has.
     same_key = Window.partitionBy(KEY_HASH, *map(named, rules.keys))
-    turns = with_key_hash(latest_changes(changes, rules.per_run()), rules.keys).withColumns(
+    turns = winners_per_run(changes, rules).withColumns(
         {
             DELETES: rules.is_delete(),
             "_last_run": F.max(RUN).over(same_key),
@@ -168,7 +169,7 @@ def merge_pending_runs(
     return table.read_or(initial)
 
 
-def _keyed_like(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> tuple[DataFrame, MergeRules]:
+def keyed_like(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> tuple[DataFrame, MergeRules]:
     """The changes with key columns of the replica's types, so that equal keys hash alike, and rules to match."""
     require_columns(replica.columns, [*rules.keys, *rules.keep_newer_by], "the replica")
     require_columns(changes.columns, rules.required_columns, "the landed changes")

@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import first_label, labels_that_apply, named, none_null
 from feedmirror.operators.casting import with_types
-from feedmirror.operators.keyed import first_per_key, lookup
-from feedmirror.operators.merge import DELETES, RUN, MergeRules, latest_changes, paired_with_winners
+from feedmirror.operators.keyed import KEY_HASH, first_per_key, lookup, with_key_hash
+from feedmirror.operators.merge import DELETES, RUN, MergeRules, keyed_like, paired_with_winners, winners_per_run
 from feedmirror.operators.ordered import Running, accumulate
 from feedmirror.operators.pairing import CHANGE, IS_STORED
 from feedmirror.storage import stage
 
 
 def _with_stored_rows(keyed: DataFrame, replica: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``stored_rows``: how many replica rows have the key, which is 0 for a key that holds a null."""
-    stored = replica.groupBy(*keys).agg(F.count("*").alias("stored_rows"))
-    return keyed.join(stored, list(keys), "left").fillna(0, "stored_rows")
+    """Add ``stored_rows`` to rows with a ``KEY_HASH``: the replica rows that the key matches."""
+    stored = with_key_hash(replica, keys).groupBy(KEY_HASH, *keys).agg(F.count("*").alias("stored_rows"))
+    return keyed.join(stored, [KEY_HASH, *keys], "left").fillna(0, "stored_rows")
 
 
 def planned_actions(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
     """Per landed key: its winner's tie-breakers, the ``merge_action``, and the rows matched and superseded."""
-    rank = [part for name in (*rules.version, *rules.tie_breakers) for part in (F.isnull(name), F.col(name))]
+    changes, rules = keyed_like(replica, changes, rules)
+    rank = [part for name in rules.ranking for part in (F.isnull(name), F.col(name))]
     per_key = (
         with_types(changes, rules.types_of(rules.required_columns))
-        .groupBy(*rules.keys)
+        .transform(with_key_hash, rules.keys)
+        .groupBy(KEY_HASH, *rules.keys)
         .agg(F.max(F.struct(*rank, rules.is_delete().alias("deletes"))).alias("winner"), F.count("*").alias("rows"))
     )
     deletes, matched = F.col("winner.deletes"), F.col("stored_rows") > 0
@@ -47,8 +49,9 @@ def effects_by_run(replica: DataFrame, changes: DataFrame, rules: MergeRules) ->
     No merge is carried out: the rows that a key has when a run arrives follow from its stored rows and
     its earlier winners. The window sees one row per run of a key, however many changes the key has.
     """
-    winners = latest_changes(changes, rules.per_run()).select(*rules.keys, RUN, rules.is_delete().alias("deletes"))
-    earlier = Window.partitionBy(*rules.keys).orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
+    changes, rules = keyed_like(replica, changes, rules)
+    winners = winners_per_run(changes, rules).withColumn("deletes", rules.is_delete())
+    earlier = Window.partitionBy(KEY_HASH, *rules.keys).orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
     just_deleted = F.last("deletes").over(earlier)
     matched = (
         F.when(~none_null(rules.keys) | just_deleted, 0)
@@ -107,8 +110,8 @@ def state_history(changes: DataFrame, rules: MergeRules) -> DataFrame:
     A delete ends a state but is none itself. Keys that hold a null have no history. The window sees one
     row per run of a key, however many changes the key has.
     """
-    by_run = Window.partitionBy(*rules.keys).orderBy(RUN)
-    states = latest_changes(changes, rules.per_run()).where(none_null(rules.keys))
+    by_run = Window.partitionBy(KEY_HASH, *rules.keys).orderBy(RUN)
+    states = winners_per_run(changes, rules).where(none_null(rules.keys))
     return states.withColumns(
         {
             "valid_from": F.col(RUN),

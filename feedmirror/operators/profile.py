@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from feedmirror.functions.columns import named, none_null
+from feedmirror.operators.keyed import lookup
 from feedmirror.operators.ordered import Running, accumulate
 from feedmirror.storage import checkpointed
 
@@ -183,6 +184,13 @@ def key_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy("audit_id").agg(F.count("*").alias("row_count"), sketch.alias("key_sketch"))
 
 
+def runs_without_sketch(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of runs that ``sketches`` lacks. Of runs before the first of these, only ``audit_id`` is read."""
+    new_runs = checkpointed(rows.select("audit_id").subtract(sketches.select("audit_id")))
+    recent = rows.where(F.col("audit_id") >= new_runs.select(F.min("audit_id")).scalar())
+    return lookup(recent, new_runs, ["audit_id"], "left_semi")
+
+
 def key_growth(sketches: DataFrame) -> DataFrame:
     """From stored ``key_sketches`` alone: the distinct keys of each run, and of all runs up to it."""
     united = accumulate(sketches, [], ["audit_id"], so_far=Running(F.hll_union_agg, F.col("key_sketch")))

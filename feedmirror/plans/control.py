@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.operators import control, control_updates, outcomes
+from feedmirror.operators import control, control_updates, outcomes, task_sync
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.task_files import invalid_files, parse_task_files, valid_tasks
 from feedmirror.storage import checkpointed
@@ -75,15 +75,17 @@ def task_file_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return valid_tasks(parsed)
 
 
-def control_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite control rows from the newest task that names them, never inserting, and report the counts."""
-    tables = JobTables(spark, data_dir, output_dir)
+def _sync(tables: JobTables, settings: dict[str, str]) -> DataFrame:
     rows, files = tables.read_all("control_rows", "task_files")
-    tasks = checkpointed(valid_tasks(parse_task_files(files, control_updates.SYNCED_TASK_COLUMNS)))
-    stored, _ = tables.publish_all(
-        control_rows=control_updates.sync_tasks(rows, tasks), sync_totals=control_updates.sync_totals(rows, tasks)
-    )
-    return stored.select(
+    tasks = checkpointed(task_sync.tasks_as_control_rows(files, settings))
+    synced, totals = task_sync.sync_tasks(rows, tasks), task_sync.sync_totals(rows, tasks)
+    stored, _ = tables.publish_all(control_rows=synced, sync_totals=totals)
+    return stored
+
+
+def control_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overwrite the status and run settings of control rows from their newest task, and report the counts."""
+    return _sync(JobTables(spark, data_dir, output_dir), task_sync.RUN_SETTINGS).select(
         "entity_id",
         "status_id",
         "running_status",
@@ -98,12 +100,17 @@ def control_sync(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def sync_all_settings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the task files the master copy: like ``control_sync``, for source, landing, log and archive settings too."""
+    return _sync(JobTables(spark, data_dir, output_dir), task_sync.ALL_SETTINGS)
+
+
 def sync_selected_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count what each run's sync would touch if it were narrowed to the entities that failed in that run."""
     tables = JobTables(spark, data_dir, output_dir)
     rows, files, reported = tables.read_all("control_rows", "task_files", "task_outcomes")
     parsed = parse_task_files(files, ["entity_id", "source_instance"])
-    return control_updates.sync_counts(rows, parsed.where(F.isnull("reason")), only=reported.where("NOT succeeded"))
+    return task_sync.sync_counts(rows, parsed.where(F.isnull("reason")), only=reported.where("NOT succeeded"))
 
 
 def batch_outcome_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

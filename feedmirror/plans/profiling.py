@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmirror.operators import profile
 from feedmirror.operators.casting import with_types
 from feedmirror.operators.fields import profile_fields
-from feedmirror.operators.keyed import lookup
 from feedmirror.plans.feeds import STOCK_KEY, STOCK_TYPES
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.tables import table_path
@@ -60,6 +59,6 @@ def distinct_keys_by_run_approx(spark: SparkSession, data_dir: str, output_dir:
     tables = JobTables(spark, data_dir, output_dir)
     sketches, rows = tables.table("key_sketches"), tables.read("stock_landing")
     if sketches.exists():
-        rows = lookup(rows, sketches.read(), ["audit_id"], "left_anti")
+        rows = profile.runs_without_sketch(rows, sketches.read())
     sketches.append(profile.key_sketches(rows, STOCK_KEY))
     return profile.key_growth(sketches.read())

@@ -43,6 +43,27 @@ TASK_SCHEMA = {
 }
 REQUIRED_COLUMNS = ("entity_id", "source_instance", "entity_name", "credential")
 
+# The remaining settings of a task, by the control table's name for them.
+SETTINGS_SCHEMA = {
+    "last_run_id": Member("entity.last_run_id"),
+    "last_error_message": Member("entity.last_error_message"),
+    "source_metadata_service_url": Member("source.urls.metadata"),
+    "stage_connection": Member("bronze.landing.connection"),
+    "parquet_filename": Member("bronze.landing.parquet_filename"),
+    "add_audit_id": Member("bronze.enrichment.add_audit_id", "boolean", True),
+    "add_entity_id": Member("bronze.enrichment.add_entity_id", "boolean", True),
+    "add_extracted_at_utc": Member("bronze.enrichment.add_extracted_at_utc", "boolean", True),
+    "log_connection": Member("bronze.logs.connection"),
+    "log_container": Member("bronze.logs.container"),
+    "log_directory": Member("bronze.logs.directory"),
+    "log_task_config_filename": Member("bronze.logs.task_config_filename"),
+    "log_execution_filename": Member("bronze.logs.execution_log_filename"),
+    "archive_connection": Member("bronze.archive.connection"),
+    "archive_overwrite": Member("bronze.archive.overwrite", "boolean", True),
+    "archive_delete_source_after": Member("bronze.archive.delete_source_blob_after_archive", "boolean", False),
+    "delete_local_file": Member("delete_local_file", "boolean", False),
+}
+
 
 def parse_task_files(files: DataFrame, columns: Iterable[str] = tuple(TASK_SCHEMA)) -> DataFrame:
     """One row per task: ``audit_id``, ``task_no`` from 1, ``columns`` with their defaults, and ``reason``.
@@ -51,7 +72,7 @@ def parse_task_files(files: DataFrame, columns: Iterable[str] = tuple(TASK_SCHEM
     its whole file invalid. A file without tasks has one row, with a null ``task_no``.
     """
     columns = list(columns)
-    schema = {name: TASK_SCHEMA[name] for name in (*columns, *REQUIRED_COLUMNS)}
+    schema = {name: (TASK_SCHEMA | SETTINGS_SCHEMA)[name] for name in (*columns, *REQUIRED_COLUMNS)}
     shape = outline(schema.values())
     documents = with_json_parts(
         spread_for_parsing(files.select("audit_id", "body"), ["audit_id"]),

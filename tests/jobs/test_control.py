@@ -8,6 +8,7 @@ from urllib.parse import parse_qsl, urlencode
 from feedmirror.plans import control
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows, assert_schema
+from tests.support.datasets import write_tables
 from tests.support.task_model import valid_files
 from tests.support.value_model import at, clean, parse_json, trim
 
@@ -81,6 +82,45 @@ def test_control_sync(spark, data):
     assert_rows(result, expected.values())
 
 
+def _all_settings(task):
+    texts = {"source_type": task["source_type"], "response_format": task["response_format"]}
+    texts |= {"source_connection_details": task["credential"], "local_parquet_path": task["parquet_path"]}
+    texts |= {"stage_container": task["landing_container"], "stage_directory": task["landing_directory"]}
+    texts |= {"archive_container": task["archive_container"], "delta_indicator": str(task["delta_enabled"])}
+    texts["parquet_filename"] = at(task.document, "bronze/landing/parquet_filename", str)
+    return {name: clean(text) for name, text in texts.items()} | {"synced_from": task["audit_id"]}
+
+
+def test_sync_all_settings(spark, data):
+    rows = data.by_id("control_rows", "entity_id")
+    tasks = [task for _, listed in sorted(valid_files(data.rows("task_files")).items()) for task in listed]
+    newest = {task["entity_id"]: task for task in tasks if _matches(task, rows)}
+    result = control.sync_all_settings(spark, data.path).collect()
+    assert sorted(row.entity_id for row in result) == sorted(rows)
+    for row in result:
+        expected = _all_settings(newest[row.entity_id]) if row.entity_id in newest else rows[row.entity_id]
+        assert {name: row[name] for name in expected} == expected
+
+
+def test_every_setting_of_a_task_reaches_its_column(spark, tmp_path):
+    bronze = {
+        "landing": {"connection": "landing store"},
+        "enrichment": {"add_entity_id": False},
+        "logs": {"connection": "log store", "container": "logs", "directory": " d ", "execution_log_filename": "e"},
+        "archive": {"connection": "archive store", "overwrite": False, "delete_source_blob_after_archive": True},
+    }
+    entity = {"entity_id": 1, "source_instance": "I", "entity_name": "N", "last_run_id": "g"}
+    task = {"entity": entity, "source": {"credential": "c", "urls": {"metadata": "m"}}, "bronze": bronze}
+    stored = {"entity_id": 1, "source_instance": "I", "last_error_message": "old", "destination_table": "kept"}
+    data = write_tables(tmp_path, control_rows=[stored], task_files=[{"audit_id": 1, "body": json.dumps([task])}])
+    expected = {"last_run_id": "g", "last_error_message": None, "source_metadata_service_url": "m"}
+    expected |= {"stage_connection": "landing store", "add_audit_id": "1", "add_entity_id": "0"}
+    expected |= {"log_connection": "log store", "log_container": "logs", "log_directory": "d"}
+    expected |= {"log_execution_filename": "e", "archive_connection": "archive store", "archive_overwrite": "0"}
+    expected |= {"archive_delete_source_after": "1", "delete_local_file": "0", "destination_table": "kept"}
+    assert control.sync_all_settings(spark, data.path).select(*expected).first().asDict() == expected
+
+
 def test_sync_selected_entities(spark, data):
     result = control.sync_selected_entities(spark, data.path)
     assert_schema(

@@ -44,8 +44,16 @@ def _task(document: object) -> dict:
     return {column: _MEMBERS[column][2] if value is None else value for column, value in found.items()}
 
 
-def valid_files(files: list[dict]) -> dict[int, list[dict]]:
-    """The tasks of each valid file by its ``audit_id``, as rows in the column order of the task table."""
+class Task(dict):
+    """A row of the task table, in column order, and the overlaid ``document`` that it came from."""
+
+    def __init__(self, audit_id: int, task_no: int, document: object) -> None:
+        super().__init__(audit_id=audit_id, task_no=task_no, **_task(document))
+        self.document = document
+
+
+def valid_files(files: list[dict]) -> dict[int, list[Task]]:
+    """The tasks of each valid file by its ``audit_id``."""
     valid = {}
     for file in files:
         document = parse_json(file["body"])
@@ -53,10 +61,7 @@ def valid_files(files: list[dict]) -> dict[int, list[dict]]:
         defaults = document.get("defaults") if isinstance(document, dict) else None
         if listed is None or not isinstance(defaults, dict | None):
             continue
-        tasks = [
-            {"audit_id": file["audit_id"], "task_no": number, **_task(_overlay(defaults, element))}
-            for number, element in enumerate(listed, 1)
-        ]
+        tasks = [Task(file["audit_id"], number, _overlay(defaults, item)) for number, item in enumerate(listed, 1)]
         if all(task[name] is not None for task in tasks for name in _REQUIRED):
             valid[file["audit_id"]] = tasks
     return valid
