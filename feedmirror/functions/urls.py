@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import ColumnOrName, using
-from feedmirror.functions.text import non_empty
+from feedmirror.functions.text import non_empty, trimmed
 
 _PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
 _PARTS = r"(?s)\A((?:[A-Za-z][A-Za-z0-9+.-]*:)?)((?://[^/?#]*)?)([^?#]*)((?:\?[^#]*)?)(.*)"
@@ -104,6 +104,14 @@ def with_parameters(url: Column, query: Column) -> Column:
     )
 
 
+def with_selection(url: Column, selection_filter: Column, start_date: Column) -> Column:
+    """Merge a hand-written filter, with ``{start_date}`` filled in, into a URL. An empty filter changes nothing."""
+    placeholder = F.lit("{start_date}")
+    query = F.replace(selection_filter, placeholder, F.coalesce(non_empty(start_date), placeholder))
+    filtered = with_parameters(url, trimmed(F.regexp_replace(query, r"^\?+", "")))
+    return F.when(selection_filter != "", filtered).otherwise(url)
+
+
 def metadata_url(data_url: Column) -> Column:
     """The ``$metadata`` document beside a ``/Data`` collection; null for any other URL."""
     return F.when(data_url.endswith("/Data"), F.regexp_replace(data_url, r"Data\z", r"\$metadata"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feedmirror.functions.columns import first_label, labels_that_apply
 from feedmirror.functions.documents import Member, outline, with_json_parts
 from feedmirror.functions.names import qualified_name
-from feedmirror.functions.text import cleaned, is_blank, non_empty, split_keys, to_flag, to_long, trimmed
-from feedmirror.functions.urls import first_segment, metadata_url, with_parameters
+from feedmirror.functions.text import cleaned, is_blank, split_keys, to_flag, to_long, trimmed
+from feedmirror.functions.urls import first_segment, metadata_url, with_selection
 from feedmirror.operators.keyed import lookup
 from feedmirror.sources.task_files import DEFAULT_PARQUET_PATH
 from feedmirror.sources.wire import ATOM, FORMATS, SINGLE_RESPONSE, SOURCE_TYPES
@@ -92,7 +92,7 @@ def _source_settings() -> list[Column]:
     ]
 
 
-def _with_selection(control: DataFrame) -> DataFrame:
+def _with_parsed_selection(control: DataFrame) -> DataFrame:
     parsed = with_json_parts(control, "selection_json", selection=("$", outline(SELECTION_SCHEMA.values())))
     return parsed.withColumns({name: member.read_from("selection") for name, member in SELECTION_SCHEMA.items()})
 
@@ -100,13 +100,10 @@ def _with_selection(control: DataFrame) -> DataFrame:
 def _with_first_request(control: DataFrame) -> DataFrame:
     starts = {"delta": cleaned("source_delta_url"), "init": cleaned("source_url_init")}
     base = F.coalesce(*starts.values())
-    placeholder = F.lit("{start_date}")
-    query = F.replace("selection_filter", placeholder, F.coalesce(non_empty("start_date"), placeholder))
-    filtered = with_parameters(base, trimmed(F.regexp_replace(query, r"^\?+", "")))
-    return _with_selection(control).withColumns(
+    return _with_parsed_selection(control).withColumns(
         {
             "start_from": first_label({name: url.isNotNull() for name, url in starts.items()}),
-            "request_url": F.when(F.col("selection_filter") != "", filtered).otherwise(base),
+            "request_url": with_selection(base, F.col("selection_filter"), F.col("start_date")),
         }
     )
 
@@ -118,7 +115,7 @@ def rejected_rows(control: DataFrame) -> DataFrame:
 
 def as_tasks(control: DataFrame) -> DataFrame:
     """Turn the usable rows into trimmed, typed tasks with all defaults applied."""
-    return _with_selection(control.where(first_label(_unusable()).isNull())).select(
+    return _with_parsed_selection(control.where(first_label(_unusable()).isNull())).select(
         "entity_id",
         cleaned("source_instance").alias("source_instance"),
         cleaned("source_entity").alias("entity_name"),

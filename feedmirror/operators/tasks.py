@@ -1,14 +1,16 @@
-"""The outcome of each task of a run, and the run log that tells of it."""
+"""The tasks of a run: their order and requests, their outcomes, and the run log that tells of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import first_label
+from feedmirror.functions.text import non_empty
+from feedmirror.functions.urls import with_selection
 from feedmirror.operators.control import FAILED, IDLE
 from feedmirror.operators.extracts import EXTRACT, Extracts
-from feedmirror.operators.keyed import lookup
+from feedmirror.operators.keyed import first_per_key, lookup
 from feedmirror.operators.ordered import numbered
 from feedmirror.sources.run_logs import (
     BATCH_WRITTEN,
@@ -20,6 +22,26 @@ from feedmirror.sources.run_logs import (
 )
 
 
+def in_file_order(tasks: DataFrame) -> DataFrame:
+    """Prepare the tasks of task files for a run: add ``run_position``, ``start_url`` and ``has_url``."""
+    # The tasks of a file came out of one row, so they fit into one window.
+    turns = Window.partitionBy("audit_id").orderBy("pool_id", "order_id", "entity_id", "task_no")
+    start_url = F.coalesce(non_empty("url_delta"), non_empty("url_init"))
+    prepared = {
+        "run_position": F.row_number().over(turns),
+        "start_url": start_url,
+        "has_url": start_url.isNotNull(),
+    }
+    return tasks.withColumns(prepared).withColumnRenamed("url_delta", "delta_url")
+
+
+def requests_of(tasks: DataFrame) -> DataFrame:
+    """What a fetcher needs to know of tasks ``in_file_order``. An entity that is listed twice is fetched once."""
+    first = first_per_key(tasks.where("has_url"), EXTRACT, [F.asc("run_position")])
+    url = with_selection(F.col("start_url"), F.col("selection_filter"), F.col("start_date"))
+    return first.withColumn("request_url", url)
+
+
 def responses_to_read(responses: DataFrame, tasks: DataFrame) -> DataFrame:
     """The responses of the tasks that ``has_url``. Nothing else needs to be decoded."""
     return lookup(responses, tasks.where("has_url"), EXTRACT, "left_semi")

@@ -35,7 +35,7 @@ def extract_live_endpoints(
     """
     tables = JobTables(spark, data_dir, output_dir)
     claims = control.with_claiming_run(*tables.read_all("control_rows", "job_runs"))
-    return add_responses(tables, claims, fetcher or Fetcher())
+    return add_responses(tables, control.fetch_tasks(claims), fetcher or Fetcher())
 
 
 def fetch_service_metadata(
@@ -57,7 +57,7 @@ def add_runs(tables: JobTables, entities: DataFrame, scheduler: str) -> DataFram
     return opened
 
 
-def add_responses(tables: JobTables, claims: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Fetch, store and return the responses for control rows that carry the ``audit_id`` of their run."""
+def add_responses(tables: JobTables, tasks: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """Fetch, store and return the responses for ``tasks``, numbered on from those that are stored."""
     last_page_id = tables.read("response_pages").agg(F.max("page_id")).first()[0] or 0
-    return tables.table("response_pages").append(fetcher.responses(control.fetch_tasks(claims), last_page_id + 1))
+    return tables.table("response_pages").append(fetcher.responses(tasks, last_page_id + 1))

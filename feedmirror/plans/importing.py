@@ -39,6 +39,17 @@ def import_task_files(spark: SparkSession, data_dir: str, output_dir: str, folde
     return JobTables(spark, data_dir, output_dir).publish("task_files", newest)
 
 
+def import_landed_files(spark: SparkSession, data_dir: str, output_dir: str, folder: str, table: str) -> DataFrame:
+    """Make a folder of Parquet files with drifting columns and types one ``table`` of text, ready to type and merge.
+
+    Every row needs its run's ``audit_id``. That alone stays a number, so that run 1000 ranks above run 999.
+    """
+    refusal = F.raise_error(F.concat(F.lit("a row has no audit_id in "), "source_file"))
+    audit_id = F.coalesce(F.col("audit_id").try_cast("bigint"), refusal)
+    rows = folders.read_parquet_as_text(spark, folder).withColumn("audit_id", audit_id)
+    return JobTables(spark, data_dir, output_dir).publish(table, rows)
+
+
 def import_storage_listing(spark: SparkSession, data_dir: str, output_dir: str, folder: str) -> DataFrame:
     """Make the files below a folder, whose subfolders are the containers, the table ``stored_blobs``."""
     return JobTables(spark, data_dir, output_dir).publish("stored_blobs", folders.list_blobs(spark, folder))

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.functions.text import non_empty, trimmed
+from feedmirror.functions.text import trimmed
 from feedmirror.operators import entity_replicas
 from feedmirror.operators.definitions import replica_definitions
 from feedmirror.operators.extract_audit import watermarks
 from feedmirror.operators.extracts import EXTRACT, Extracts, of_newest_run
 from feedmirror.operators.keyed import lookup, update_matched, with_keys_in, without_keys_in
 from feedmirror.operators.merge import merge
-from feedmirror.operators.tasks import responses_to_read, with_outcomes
+from feedmirror.operators.tasks import in_file_order, requests_of, responses_to_read, with_outcomes
 from feedmirror.plans.feeds import INSPECTION_ANSWERS, PURCHASE_LINES, PURCHASE_RULES, STOCK, STOCK_RULES, Feed
+from feedmirror.plans.fetching import add_responses
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.session import concurrently
+from feedmirror.sources.http import Fetcher
 from feedmirror.sources.metadata import declared_properties
 from feedmirror.sources.responses import explode_fields, explode_records
 from feedmirror.sources.task_files import invalid_files, parse_task_files, valid_tasks
@@ -122,19 +124,20 @@ def export_entity(spark: SparkSession, data_dir: str, output_dir: str, entity_id
     return tables.publish(f"exports/{columns[0].replica_name or entity_id}", rows)
 
 
-def task_file_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the tasks of each valid task file whose run has responses, keeping their state in a copy."""
+def task_file_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fetcher: Fetcher | None = None
+) -> DataFrame:
+    """Run the tasks of each valid task file whose run has responses, keeping their state in a copy.
+
+    With a ``fetcher`` the job takes the files whose run has no responses yet, and calls the services.
+    """
     tables = JobTables(spark, data_dir, output_dir)
     responses, files = tables.read_all("response_pages", "task_files")
-    parsed = checkpointed(parse_task_files(with_keys_in(files, responses, ["audit_id"])))
-    # The tasks of a file came out of one row, so they fit into one window.
-    turns = Window.partitionBy("audit_id").orderBy("pool_id", "order_id", "entity_id", "task_no")
-    tasks = (
-        valid_tasks(parsed)
-        .withColumn("has_url", F.coalesce(non_empty("url_delta"), non_empty("url_init")).isNotNull())
-        .withColumn("run_position", F.row_number().over(turns))
-        .withColumnRenamed("url_delta", "delta_url")
-    )
+    chosen = (without_keys_in if fetcher else with_keys_in)(files, responses, ["audit_id"])
+    parsed = checkpointed(parse_task_files(chosen))
+    tasks = in_file_order(valid_tasks(parsed))
+    if fetcher:
+        responses = add_responses(tables, requests_of(tasks), fetcher)
     extracts = Extracts.with_records(responses_to_read(responses, tasks)).checkpointed()
     concurrently(
         spark,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.operators import entity_replicas
-from feedmirror.operators.control import ACTIVE, flag, has_no_url, is_ready, task_order
+from feedmirror.operators.control import ACTIVE, fetch_tasks, flag, has_no_url, is_ready, task_order
 from feedmirror.operators.control_updates import claim, with_newest_run, with_trimmed_instance
 from feedmirror.operators.extracts import EXTRACT, Extracts, newest_runs
 from feedmirror.operators.keyed import lookup, update_matched, with_keys_in
@@ -45,7 +45,7 @@ def replication_run(
     claims = _claim(tables, wanted)
     _clear_landing(tables, claims)
 
-    responses = add_responses(tables, claims, fetcher) if fetcher else tables.read("response_pages")
+    responses = add_responses(tables, fetch_tasks(claims), fetcher) if fetcher else tables.read("response_pages")
     tasks = _tasks(claims, responses)
     extracts = Extracts.with_records(responses_to_read(responses, tasks)).checkpointed()
     landed, _, outcomes = concurrently(

@@ -1,20 +1,33 @@
-"""Ordinary files as input tables: JSON-lines logs, task documents, and a listing of storage.
+"""Ordinary files as input tables: JSON-lines logs, task documents, landed Parquet, and a listing of storage.
 
 Each function takes a folder on any storage that Spark can reach, and reads it at any depth.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from functools import partial, reduce
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from feedmirror.functions.columns import in_utc
+from feedmirror.functions.columns import in_utc, named
+from feedmirror.functions.names import METADATA_FIELD
 from feedmirror.storage.files import StoragePath
 
 # The run in a file name such as run_17.jsonl or tasks_17_<guid>.json, and in a log record.
 _RUN_IN_NAME = r"\A\D*_(\d+)[_.]"
 _RUN_IN_RECORD = r'"AuditID": ?"(-?\d+)"'
 
+# Spark takes every path for a pattern, so these need a backslash in a literal file name.
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 def _files(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
@@ -47,6 +60,39 @@ def read_task_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_parquet_as_text(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``*.parquet`` files as one table of text columns, with each row's ``source_file``.
+
+    Files that other tools have landed may differ not only in columns but in their types, and Spark cannot
+    scan those together. So the tasks read every footer, and each layout gets a scan of its own. Nested
+    values become JSON, and ``__metadata`` is left out.
+    """
+
+    def layouts_of(uris: pa.Array) -> pa.Array:
+        places = map(FileSystem.from_uri, uris.to_pylist())
+        schemas = (pq.read_schema(path, filesystem=files) for files, path in places)
+        return pa.array([schema.remove_metadata().serialize().to_pybytes() for schema in schemas], pa.binary())
+
+    listed = _files(spark).format("binaryFile").load(folder, pathGlobFilter="*.parquet").inputFiles()
+    if not listed:
+        raise FileNotFoundError(f"there is no Parquet file in {folder}")
+    uris = spark.createDataFrame([(uri,) for uri in listed], "uri string")
+    files_by_layout = defaultdict(list)
+    for uri, layout in uris.select("uri", F.sha2(F.arrow_udf(layouts_of, "binary")("uri"), 256)).collect():
+        files_by_layout[layout].append(re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(uri)))
+    scans = (_as_text(spark.read.parquet(*files)) for files in sorted(map(sorted, files_by_layout.values())))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    def text(field: StructField) -> Column:
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+        return (F.to_json(named(field.name)) if is_nested else named(field.name).cast("string")).alias(field.name)
+
+    landed = [field for field in rows.schema if not re.fullmatch(METADATA_FIELD, field.name)]
+    return rows.select(F.col("_metadata.file_path").alias("source_file"), *map(text, landed))
+
+
 def list_blobs(spark: SparkSession, root: str) -> DataFrame:
     """The files below ``root`` as rows of ``stored_blobs``, without opening any.
 

@@ -124,6 +124,7 @@ class Fetcher:
     """Follows each entity's paging rule through a ``transport``.
 
     Attributes:
+        page_size: The rows that an offset request asks for, unless its task has a ``page_size`` of its own.
         attempts: How often a page is tried after a transient error or a cut body.
         backoff_seconds: The wait before the second attempt; it doubles each time.
         offset_lanes: How many tasks share an offset-paged entity, each taking every n-th page. A chain
@@ -145,6 +146,7 @@ class Fetcher:
         lanes = F.when(F.col("source_type") == OFFSET_PAGING, self.offset_lanes).otherwise(1)
         chains = tasks.select(
             *("audit_id", "entity_id", "source_type", "response_format", "request_url", "credential"),
+            (F.col("page_size") if "page_size" in tasks.columns else F.lit(self.page_size)).alias("page_size"),
             F.explode(F.sequence(F.lit(1), lanes)).alias("first_page_no"),
         )
         fetched = _dealt_out(chains).mapInArrow(self._fetch_chains, from_arrow_schema(_RESPONSE, True))
@@ -174,7 +176,7 @@ class Fetcher:
     def _follow_offsets(self, chain: dict, reader: PageReader) -> Iterator[dict]:
         previous = None
         for page_no in count(chain["first_page_no"], self.offset_lanes):
-            url = _with_window(chain["request_url"], self.page_size, (page_no - 1) * self.page_size)
+            url = _with_window(chain["request_url"], chain["page_size"], (page_no - 1) * chain["page_size"])
             page = yield from self._fetch_page(chain, page_no, url, reader)
             # A service that ignores $skip would repeat itself forever. Stopping fails its extract instead.
             if not page or not page.records or page == previous:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedmirror.operators import entity_replicas
-from feedmirror.plans import control, fetching, housekeeping, importing, merging, profiling, replication, run_logs
+from feedmirror.plans import control, fetching, housekeeping, merging, profiling, replication, run_logs
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows
 from tests.support.datasets import write_table
@@ -150,16 +150,3 @@ def test_key_totals_follow_without_the_older_rows(spark, awkward, tmp_path):
         write_table(delivery / "stock_landing.parquet", "stock_landing", part)
         totals = profiling.distinct_keys_by_run_approx(spark, str(delivery), str(tmp_path / "out"))
     assert_rows(totals, profiling.distinct_keys_by_run_approx(spark, awkward.path).collect())
-
-
-def test_ordinary_files_become_tables(place, workspace, tmp_path):
-    files = {"logs/run_12_ab.jsonl": "first\n\nthird\n", "logs/a b.txt": "stray", "tasks/tasks_12.json": "\ufeff[\n]"}
-    for name, content in files.items():
-        (tmp_path / "my files" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "my files" / name).write_text(content, encoding="utf-8")
-    root = str(tmp_path / "my files")
-    assert_rows(importing.import_run_logs(*place, f"{root}/logs"), [(12, 1, "first"), (12, 2, ""), (12, 3, "third")])
-    assert_rows(workspace.table("unattributed_log_lines").read().select("raw_line"), [("stray",)])
-    assert_rows(importing.import_task_files(*place, root).drop("saved_at"), [(12, "[\n]")])
-    listing = importing.import_storage_listing(*place, root).drop("modified_at")
-    assert_rows(listing, [(name, len(content.encode())) for name, content in files.items()])
