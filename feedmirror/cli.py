@@ -22,6 +22,10 @@ from feedmirror.sources.http import CredentialFile, Fetcher, HttpTransport
 Job = Callable[..., DataFrame]
 
 _OPTION_TYPES = {str: str, int: int, date: date.fromisoformat}
+_HELP = {
+    "data_dir": "the folder of input tables, which is only read",
+    "output_dir": "the folder in which jobs store their tables and continue from each other",
+}
 
 
 def jobs() -> dict[str, Job]:
@@ -48,7 +52,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
                 type=_OPTION_TYPES[kind],
                 required=required,
                 default=parameter.default,
-                help=None if required else f"default: {parameter.default}",
+                help=_HELP.get(name, None if required or parameter.default is None else "default: %(default)s"),
             )
         elif kind is Fetcher:
             command.add_argument(

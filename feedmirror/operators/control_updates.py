@@ -17,6 +17,9 @@ from feedmirror.operators.ordered import numbered
 # How an outcome or a task names its control row.
 ENTITY = ["entity_id", "source_instance"]
 
+# The columns that runs write. All others are kept by hand.
+RUN_STATE = ("running_status", "last_run_id", "last_error_message", "source_delta_url", "updated_at")
+
 
 def new_runs(entities: DataFrame, runs: DataFrame, scheduler: str) -> DataFrame:
     """A run that starts now for each source instance of ``entities``, numbered on from the newest of ``runs``."""
@@ -98,3 +101,11 @@ def write_back(control: DataFrame, outcomes: DataFrame, runs: DataFrame) -> Data
 def unmatched_outcomes(control: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The distinct outcomes that name no control row."""
     return lookup(with_trimmed_instance(outcomes), with_trimmed_instance(control), ENTITY, "left_anti").distinct()
+
+
+def retry_verdicts(control: DataFrame, streaks: DataFrame, max_streak: int) -> DataFrame:
+    """Per failed entity: its ``current_streak``, and a ``running_status`` that is idle again below ``max_streak``."""
+    failed = control.where(F.col("running_status") == FAILED).join(streaks, "entity_id", "left")
+    streak = F.coalesce("current_streak", F.lit(0))
+    status = F.when(streak < max_streak, IDLE).otherwise(FAILED)
+    return failed.select("entity_id", streak.alias("current_streak"), status.alias("running_status"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import first_label
+from feedmirror.functions.columns import first_label, in_utc
 from feedmirror.functions.text import non_empty
 from feedmirror.functions.urls import with_selection
 from feedmirror.operators.control import FAILED, IDLE
@@ -67,6 +67,19 @@ def with_outcomes(tasks: DataFrame, extracts: Extracts) -> DataFrame:
     return tasks.join(extracts.summary(), EXTRACT, "left").withColumns(outcome).select(*kept)
 
 
+def as_outcome_rows(outcomes: DataFrame, first_outcome_id: int) -> DataFrame:
+    """The ``outcomes`` that belong to a run, as rows of ``task_outcomes``."""
+    return outcomes.where(F.isnotnull("audit_id")).select(
+        (F.monotonically_increasing_id() + first_outcome_id).alias("outcome_id"),
+        *EXTRACT,
+        F.coalesce("source_instance", F.lit("")).alias("source_instance"),
+        F.isnull("error").alias("succeeded"),
+        F.col("error").alias("error_message"),
+        "delta_url",
+        in_utc(F.current_timestamp()).alias("finished_at"),
+    )
+
+
 def entries_for(outcomes: DataFrame, extracts: Extracts) -> DataFrame:
     """The log entries of each run in ``outcomes``: every task's start, batches and end, then the run's end.
 

@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.operators import control, control_updates, outcomes, task_sync
+from feedmirror.operators.keyed import update_matched
 from feedmirror.plans.job_tables import JobTables
+from feedmirror.sources.tables import read_table
 from feedmirror.sources.task_files import invalid_files, parse_task_files, valid_tasks
 from feedmirror.storage import checkpointed
 
 
+def refresh_control_rows(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Take over hand edits of the control table in ``data_dir``, keeping each known entity's status and token."""
+    tables = JobTables(spark, data_dir, output_dir)
+    states = tables.read("control_rows").select("entity_id", *control_updates.RUN_STATE)
+    edited = read_table(spark, data_dir, "control_rows")
+    return tables.publish("control_rows", update_matched(edited, states, ["entity_id"]))
+
+
 def control_to_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn hand-kept control rows into clean, typed tasks with defaults, and report the rows left out."""
     tables = JobTables(spark, data_dir, output_dir)
@@ -121,3 +131,14 @@ def batch_outcome_counts(spark: SparkSession, data_dir: str, output_dir: str | N
 def failure_streaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which entities keep failing, and when each last replicated."""
     return outcomes.streaks(JobTables(spark, data_dir, output_dir).read("task_outcomes"))
+
+
+def retry_failed_entities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_streak: int = 3
+) -> DataFrame:
+    """Let the next run take failed entities again, except those that have failed ``max_streak`` times in a row."""
+    tables = JobTables(spark, data_dir, output_dir)
+    rows, reported = tables.read_all("control_rows", "task_outcomes")
+    verdicts = checkpointed(control_updates.retry_verdicts(rows, outcomes.streaks(reported), max_streak))
+    tables.publish("control_rows", update_matched(rows, verdicts.drop("current_streak"), ["entity_id"]))
+    return verdicts

@@ -140,3 +140,10 @@ SELECT entity_id, count(*) AS run_count, count(*) FILTER (NOT succeeded) AS fail
 FROM streaks
 GROUP BY entity_id
 """
+
+RETRY_FAILED_ENTITIES = f"""
+SELECT entity_id, coalesce(streaks.current_streak, 0) AS current_streak,
+       CASE WHEN streaks.current_streak >= 3 THEN 2 ELSE 0 END AS running_status
+FROM control_rows LEFT JOIN ({FAILURE_STREAKS}) AS streaks USING (entity_id)
+WHERE control_rows.running_status = 2
+"""

@@ -59,5 +59,4 @@ def add_runs(tables: JobTables, entities: DataFrame, scheduler: str) -> DataFram
 
 def add_responses(tables: JobTables, tasks: DataFrame, fetcher: Fetcher) -> DataFrame:
     """Fetch, store and return the responses for ``tasks``, numbered on from those that are stored."""
-    last_page_id = tables.read("response_pages").agg(F.max("page_id")).first()[0] or 0
-    return tables.table("response_pages").append(fetcher.responses(tasks, last_page_id + 1))
+    return tables.table("response_pages").append(fetcher.responses(tasks, tables.next_id("response_pages", "page_id")))

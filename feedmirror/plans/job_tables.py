@@ -13,7 +13,7 @@ from feedmirror.storage import SnapshotTable, Workspace
 from feedmirror.storage.files import StoragePath
 
 # Jobs add to these tables. Of any other table they store a whole new version.
-APPEND_ONLY = ("response_pages",)
+APPEND_ONLY = ("response_pages", "task_outcomes")
 
 
 class JobTables(Workspace):
@@ -50,6 +50,11 @@ class JobTables(Workspace):
         """``read`` several tables."""
         return [self.read(name) for name in names]
 
+    def next_id(self, name: str, column: str) -> int:
+        """An id above all that ``column`` of a table has so far; 1 if the table does not exist."""
+        exists = self.table(name).exists() or self.is_given(name)
+        return (self.read(name).agg({column: "max"}).first()[0] or 0) + 1 if exists else 1
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, whole or not at all, and return it as stored."""
         return self.table(name).publish(rows)

@@ -13,7 +13,7 @@ from feedmirror.operators.control_updates import claim, with_newest_run, with_tr
 from feedmirror.operators.extracts import EXTRACT, Extracts, newest_runs
 from feedmirror.operators.keyed import lookup, update_matched, with_keys_in
 from feedmirror.operators.run_logs import audit_statuses, close_audit_rows
-from feedmirror.operators.tasks import as_log_lines, entries_for, responses_to_read, with_outcomes
+from feedmirror.operators.tasks import as_log_lines, as_outcome_rows, entries_for, responses_to_read, with_outcomes
 from feedmirror.plans.fetching import add_responses, add_runs
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.session import concurrently
@@ -54,13 +54,15 @@ def replication_run(
         lambda: _load_replicas(tables, extracts),
         lambda: stage(with_outcomes(tasks, extracts)),
     )
+    # A task without an extract is told by the run that claimed it.
+    told = outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by"))
     _, report, entries = concurrently(
         spark,
         lambda: _archive(tables, landed, tasks),
         lambda: _write_back(tables, outcomes),
-        lambda: _log_entries(outcomes, extracts),
+        lambda: checkpointed(entries_for(told, extracts)),
     )
-    _close_audit(tables, entries)
+    _close_audit(tables, told, entries)
     return report
 
 
@@ -82,6 +84,7 @@ def _tasks(claims: DataFrame, responses: DataFrame) -> DataFrame:
     """One task per claim, under the ``audit_id`` of its newest extract."""
     tasks = claims.select(
         *task_order(),
+        "source_instance",
         F.col("audit_id").alias("claimed_by"),
         (~has_no_url()).alias("has_url"),
         F.col("source_delta_url").alias("delta_url"),
@@ -129,17 +132,13 @@ def _write_back(tables: JobTables, outcomes: DataFrame) -> DataFrame:
     return report
 
 
-def _log_entries(outcomes: DataFrame, extracts: Extracts) -> DataFrame:
-    """What each run has to tell. A task without an extract is told by the run that claimed it."""
-    return checkpointed(entries_for(outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by")), extracts))
-
-
-def _close_audit(tables: JobTables, entries: DataFrame) -> None:
-    """Write the JSON-lines log and close the audit rows."""
-    runs, audit = tables.read("job_runs"), tables.table("run_audit")
+def _close_audit(tables: JobTables, outcomes: DataFrame, entries: DataFrame) -> None:
+    """Add the outcomes to their history, write the JSON-lines log, and close the audit rows."""
+    runs, audit, history = tables.read("job_runs"), tables.table("run_audit"), tables.table("task_outcomes")
     lines = as_log_lines(entries, runs).sortWithinPartitions("audit_id", "line_no").select("raw_line")
     concurrently(
         tables.spark,
+        lambda: history.append(as_outcome_rows(outcomes, tables.next_id("task_outcomes", "outcome_id"))),
         lambda: lines.write.text(tables.path(f"run_logs/{uuid.uuid4().hex}")),
         lambda: audit.publish(close_audit_rows(runs, audit.read_or(None), audit_statuses(entries))),
     )

@@ -46,6 +46,7 @@ RESTATED = {
     control.outcome_writeback: control_sql.OUTCOME_WRITEBACK,
     control.batch_outcome_counts: control_sql.BATCH_OUTCOME_COUNTS,
     control.failure_streaks: control_sql.FAILURE_STREAKS,
+    control.retry_failed_entities: control_sql.RETRY_FAILED_ENTITIES,
     run_logs.runlog_scan: run_logs_sql.RUNLOG_SCAN,
     run_logs.runlog_salvage: run_logs_sql.RUNLOG_SALVAGE,
     run_logs.run_audit_close: run_logs_sql.RUN_AUDIT_CLOSE,

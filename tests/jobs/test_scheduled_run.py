@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from feedmirror.operators import entity_replicas
-from feedmirror.plans import fetching, importing, replication, run_logs
+from feedmirror.plans import control, fetching, importing, replication, run_logs
 from feedmirror.plans.scheduled_run import replication_run
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows, assert_schema
@@ -71,9 +71,9 @@ def test_a_failed_task_stops_no_other_and_is_not_claimed_again(site):
 
 
 def test_the_control_table_holds_status_error_and_token(site):
-    control = site.workspace.table("control_rows").read()
+    rows = site.workspace.table("control_rows").read()
     assert_rows(
-        control.select("entity_id", "running_status", "source_delta_url", "last_error_message"),
+        rows.select("entity_id", "running_status", "source_delta_url", "last_error_message"),
         [
             (1, 0, "after two", None),
             (2, 0, None, None),
@@ -110,6 +110,27 @@ def test_the_written_log_tells_the_same_story_as_the_audit(site):
     )
 
 
+def test_outcomes_are_kept_for_the_reports(site):
+    counts = control.batch_outcome_counts(*site.place).drop("last_finished_at")
+    assert_rows(counts, [(1, "A", 3, 2, 1), (2, "A", 2, 2, 0)])
+    assert site.workspace.table("task_outcomes").read().select("outcome_id").distinct().count() == 5
+
+
+def test_hand_edits_and_retries_keep_the_token(spark, tmp_path):
+    place, workspace = _install(spark, tmp_path)
+    failed = control.refresh_control_rows(*place).replace(0, 2, "running_status").fillna("token", "source_delta_url")
+    workspace.table("control_rows").publish(failed)
+    edited = [{"entity_id": entity, "key_columns": "Id", "running_status": 0} for entity in (1, 9)]
+    write_table(tmp_path / "in/control_rows.parquet", "control_rows", edited)
+    control.refresh_control_rows(*place)
+    assert_rows(control.retry_failed_entities(*place), [(1, 0, 0)])
+    rows = workspace.table("control_rows").read()
+    assert_rows(
+        rows.select("entity_id", "key_columns", "running_status", "source_delta_url"),
+        [(1, "Id", 0, "token"), (9, "Id", 0, None)],
+    )
+
+
 def test_a_run_that_dies_in_the_merge_moves_no_token(spark, tmp_path, monkeypatch):
     place, workspace = _install(spark, tmp_path)
 
