@@ -56,8 +56,3 @@ def labels_that_apply(conditions: dict[str, Column]) -> Column:
 def first_label(conditions: dict[str, Column]) -> Column:
     """The first label whose condition is true, or null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
-
-
-def in_utc(instant: ColumnOrName) -> Column:
-    """An instant as timestamp_ntz in UTC, whatever the session's time zone."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import all_of
 from feedmirror.functions.text import is_one_of, matches, trimmed
+from feedmirror.functions.times import since_epoch
 
 _PLAIN_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?+\d++)?+"
@@ -68,10 +69,9 @@ def to_timestamp(text: Column) -> Column:
     """An ISO date or time, or ``/Date(milliseconds)/``, of the years 1 to 9999 as timestamp_ntz."""
     time = trimmed(text)
     millis = F.substring_index(F.substring_index(text, "(", -1), ")", 1).try_cast("bigint")
-    since_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.001' SECOND") * millis
     return (
         F.when(matches(text, _ISO_TIME), text.try_cast("timestamp_ntz"))
-        .when(matches(text, _EPOCH_TIME), F.when(millis.between(*_EPOCH_MILLIS_RANGE), since_epoch))
+        .when(matches(text, _EPOCH_TIME), F.when(millis.between(*_EPOCH_MILLIS_RANGE), since_epoch(millis * 1000)))
         .when(matches(time, _ISO_TIME), time.try_cast("timestamp_ntz"))
     )
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import in_utc
 from feedmirror.functions.text import clipped, trimmed
+from feedmirror.functions.times import utc_now
 from feedmirror.operators.control import CLAIMED, FAILED, IDLE, task_order
 from feedmirror.operators.keyed import lookup, update_matched, update_where
 from feedmirror.operators.ordered import numbered
@@ -31,7 +31,7 @@ def new_runs(entities: DataFrame, runs: DataFrame, scheduler: str) -> DataFrame:
         "source_instance",
         F.concat(F.lit("LOAD_"), trimmed("source_instance")).alias("job_name"),
         F.lit(scheduler).alias("job_scheduler"),
-        in_utc(F.current_timestamp()).alias("started_at"),
+        utc_now().alias("started_at"),
     )
 
 

@@ -2,7 +2,7 @@
 
 A table per entity would mean a Spark job per entity. Here a row holds one record as a map, and its
 ``record_key`` holds the values of its own entity's business keys, so one merge serves all entities.
-Stored keys are not recomputed: reload an entity after changing its keys or their declared types.
+Stored keys are not recomputed: rebuild an entity after changing its keys or their declared types.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.edm import VALUE_TYPES, canonical_text, typed_slots
 from feedmirror.functions.text import split_keys
-from feedmirror.operators.control import flag
 from feedmirror.operators.definitions import CHANGE_MODE_FIELD, COUNTER_FIELD
 from feedmirror.operators.extracts import newest_runs
 from feedmirror.operators.keyed import lookup
 from feedmirror.operators.merge import MergeRules, latest_changes, merge
 from feedmirror.sources.responses import AUDIT_FIELD, explode_records
-from feedmirror.storage import SnapshotTable, checkpointed, stage
+from feedmirror.storage import UnitTable, Workspace, checkpointed, stage
 
-DEFAULT_BUCKETS = 16
+# Each write has this many folders, of which one holds a given entity. Stored replicas depend on the number.
+_BUCKETS = 16
 
 _RULES = MergeRules(
     keys=["entity_id", "record_key"],
@@ -32,46 +32,55 @@ _RULES = MergeRules(
 _STORED = ("entity_id", "audit_id", "page_no", "record_no", "record_key", "fields")
 
 
-def stamped(pages: DataFrame, control: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the audit, entity and extraction-time stamps, each null unless the entity's flag asks for it.
-
-    The extraction time is the start of the run, so landing a run again gives the same rows.
-    """
-    stamps = {
-        "stamp_audit_id": ("add_audit_id", "audit_id"),
-        "stamp_entity_id": ("add_entity_id", "entity_id"),
-        "stamp_extracted_at": ("add_extracted_at_utc", "started_at"),
-    }
-    wishes = control.select("entity_id", *(flag(wish).alias(wish) for wish, _ in stamps.values()))
-    return (
-        pages.transform(lookup, wishes, ["entity_id"], "left")
-        .transform(lookup, runs.select("audit_id", "started_at"), ["audit_id"], "left")
-        .withColumns({name: F.when(F.col(wish), F.col(value)) for name, (wish, value) in stamps.items()})
-        .select(*pages.columns, *stamps)
-    )
-
-
-def refreshed(
-    stored: DataFrame | None, batches: DataFrame, control: DataFrame, types: DataFrame | None = None
-) -> DataFrame:
-    """The replicas after the landed ``batches``, which are read twice.
-
-    Entities with keys are merged, the others reloaded from their newest run, and those without records
-    stay as they are. With ``types`` (see ``declared_types``) keys compare as typed values, and each value
-    of ``fields`` is a struct of ``typed_slots``. Without, everything stays text.
-    """
-    entities = (
-        control.select("entity_id", split_keys("key_columns").alias("business_keys"))
-        .join(newest_runs(batches).withColumnRenamed("audit_id", "newest_run"), "entity_id")
-        .withColumn("has_keys", F.size("business_keys") > 0)
-    )
-    entities = stage(entities if types is None else entities.join(types, "entity_id", "left"))
-    fields, edm_types = F.col("fields"), F.col("edm_types")
+class EntityReplicas:
+    """Stored replicas. A load reads and rewrites only the entities that have delivered records."""
+
+    def __init__(self, workspace: Workspace, name: str) -> None:
+        self._spark = workspace.spark
+        self.table = UnitTable(workspace.spark, workspace.path(name), ["entity_id"], partition_by=["bucket"])
+
+    def load(
+        self, batches: DataFrame, control: DataFrame, types: DataFrame | None = None, from_empty: bool = False
+    ) -> DataFrame:
+        """Apply the landed ``batches``, which are read twice, and return the new replicas of their entities.
+
+        Entities with keys are merged, into their stored rows unless ``from_empty``. The others are reloaded
+        from their newest run. With ``types`` (see ``declared_types``) keys compare as typed values, and each
+        value of ``fields`` is a struct of ``typed_slots``. Without, everything stays text.
+        """
+        entities = (
+            control.select("entity_id", split_keys("key_columns").alias("business_keys"))
+            .join(newest_runs(batches).withColumnRenamed("audit_id", "newest_run"), "entity_id")
+            .withColumn("has_keys", F.size("business_keys") > 0)
+        )
+        entities = stage(entities if types is None else entities.join(types, "entity_id", "left"))
+        latest = _latest_records(explode_records(lookup(batches, entities, ["entity_id"])))
+        if self.table.exists() and not from_empty:
+            rows = _merged_into(self.table.read(only=entities.where("has_keys").select("entity_id")), latest)
+        else:
+            rows = _as_new_rows(latest)
+        # Rebalancing lets Spark write the bucket of a very large entity with many tasks.
+        clustered = rows.withColumn("bucket", _bucket_of(F.col("entity_id"))).hint("rebalance", "bucket")
+        return self.table.land(clustered, emptied=entities).drop("bucket")
+
+    def of_entity(self, entity_id: int) -> DataFrame:
+        """The stored rows of one entity. Only its bucket in its last load is opened."""
+        entity = F.lit(entity_id).cast("bigint")
+        rows = self.table.read(only=self._spark.range(1).select(entity.alias("entity_id")))
+        return rows.where((F.col("bucket") == _bucket_of(entity)) & (F.col("entity_id") == entity)).select(*_STORED)
+
+
+def _bucket_of(entity_id: Column) -> Column:
+    return F.pmod(F.xxhash64(entity_id), F.lit(_BUCKETS))
+
+
+def _latest_records(records: DataFrame) -> DataFrame:
+    """The winners of keyed entities, deletes included, and the newest run of the others; typed if possible."""
+    fields, edm_types, has_types = F.col("fields"), F.col("edm_types"), "edm_types" in records.columns
 
     def key_value(name: Column) -> Column:
-        return fields[name] if types is None else canonical_text(fields[name], edm_types[name])
+        return canonical_text(fields[name], edm_types[name]) if has_types else fields[name]
 
-    records = explode_records(lookup(batches, entities, ["entity_id"]))
     changes = records.where("has_keys").withColumns(
         {
             "record_key": F.transform("business_keys", key_value),
@@ -82,44 +91,21 @@ def refreshed(
     # Once its winner is picked, a key that holds a null becomes null as a whole and so matches nothing.
     usable_key = F.when(F.forall("record_key", F.isnotnull), F.col("record_key"))
     winners = latest_changes(changes, _RULES).withColumn("record_key", usable_key)
-    reloads = records.where("NOT has_keys AND audit_id = newest_run")
-    loaded = winners.unionByName(reloads, allowMissingColumns=True)
-    if types is not None:
+    latest = winners.unionByName(records.where("NOT has_keys AND audit_id = newest_run"), allowMissingColumns=True)
+    if has_types:
         slots = F.transform_values(fields, lambda name, text: F.struct(*typed_slots(text, edm_types[name])))
-        loaded = loaded.withColumn("fields", slots)
-    if stored is None:
-        return loaded.where(~_RULES.is_delete()).select(*_STORED)
-    kept = lookup(stored.select(*_STORED), entities.where("NOT has_keys"), ["entity_id"], "left_anti")
-    return _merged_into(kept, checkpointed(loaded.select(*_STORED, "counter", "change_mode")))
-
+        latest = latest.withColumn("fields", slots)
+    return latest.select(*_STORED, "counter", "change_mode")
 
-def _merged_into(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    has_key = F.isnotnull("record_key")
-    merged = merge(stored, loaded.where(has_key), _RULES.once_typed(["counter"]))
-    return merged.unionByName(loaded.where(~has_key & ~_RULES.is_delete()).select(*_STORED))
 
-
-def _bucket_of(entity_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(entity_id.cast("bigint")), F.lit(buckets))
-
-
-def publish(table: SnapshotTable, replicas: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Store replicas in a fixed number of folders, sorted by entity, so that one entity can be read alone.
-
-    Rebalancing lets Spark write the bucket of a very large entity with many tasks.
-    """
-    clustered = (
-        replicas.withColumn("bucket", _bucket_of(F.col("entity_id"), buckets))
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", "entity_id")
-    )
-    return table.publish(clustered, partition_by=["bucket"], buckets=buckets).drop("bucket")
+def _as_new_rows(latest: DataFrame) -> DataFrame:
+    return latest.where(~_RULES.is_delete()).select(*_STORED)
 
 
-def read_entity(table: SnapshotTable, entity_id: int) -> DataFrame:
-    """The stored rows of one entity. Only its bucket is opened, and in it only its row groups."""
-    in_bucket = F.col("bucket") == _bucket_of(F.lit(entity_id), table.progress["buckets"])
-    return table.read().where(in_bucket & (F.col("entity_id") == entity_id)).drop("bucket")
+def _merged_into(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    latest, has_key = checkpointed(latest), F.isnotnull("record_key")
+    merged = merge(stored.select(*_STORED), latest.where(has_key), _RULES.once_typed(["counter"]))
+    return merged.unionByName(_as_new_rows(latest.where(~has_key)))
 
 
 def columns_of(definitions: DataFrame, entity_id: int) -> list[Row]:

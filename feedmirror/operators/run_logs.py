@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import first_label, in_utc
+from feedmirror.functions.columns import first_label
 from feedmirror.functions.text import is_blank, is_one_of, preview
+from feedmirror.functions.times import microseconds_between, utc_now
 from feedmirror.operators.control import CLAIMED, FAILED, IDLE, with_claiming_run
 from feedmirror.operators.keyed import first_per_key, lookup, update_matched, with_keys_in
 from feedmirror.operators.ordered import Running, accumulate, numbered
@@ -158,7 +159,7 @@ def task_spans(lines: DataFrame) -> DataFrame:
             F.when(succeeded, "succeeded").when(~succeeded, "failed").otherwise("unfinished").alias("outcome"),
             gained("batches").alias("batch_count"),
             gained("volume").alias("rows_written"),
-            F.timestamp_diff("microsecond", F.max("start.logged_at"), at_end("logged_at")).alias("duration_us"),
+            microseconds_between(F.max("start.logged_at"), at_end("logged_at")).alias("duration_us"),
         )
     )
 
@@ -215,8 +216,8 @@ def settle_claims(claims: DataFrame, runs: DataFrame, longest_run: timedelta) ->
     A claim stays while its run may still be working: it has not finished, and started less than
     ``longest_run`` ago. Any other entity is failed if its log says so, and otherwise idle again.
     """
-    age_seconds = F.timestamp_diff("second", "started_at", in_utc(F.current_timestamp()))
-    may_be_working = (age_seconds < longest_run.total_seconds()) & (F.col("run_state") != "finished")
+    age = microseconds_between(F.col("started_at"), utc_now())
+    may_be_working = (age < longest_run // timedelta(microseconds=1)) & (F.col("run_state") != "finished")
     status = F.when(may_be_working, CLAIMED).when(F.col("task_state") == "failed", FAILED).otherwise(IDLE)
     dated = lookup(claims, runs.select("audit_id", "started_at"), ["audit_id"], "left")
     return dated.select(*claims.columns, status.alias("running_status"))

@@ -1,14 +1,15 @@
-"""The tasks of a run: their order and requests, their outcomes, and the run log that tells of them."""
+"""The tasks of a run: their order, requests, stamps and outcomes, and the run log that tells of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.functions.columns import first_label, in_utc
+from feedmirror.functions.columns import first_label
 from feedmirror.functions.text import non_empty
+from feedmirror.functions.times import utc_now
 from feedmirror.functions.urls import with_selection
-from feedmirror.operators.control import FAILED, IDLE
+from feedmirror.operators.control import FAILED, IDLE, flag
 from feedmirror.operators.extracts import EXTRACT, Extracts
 from feedmirror.operators.keyed import first_per_key, lookup
 from feedmirror.operators.ordered import numbered
@@ -47,6 +48,25 @@ def responses_to_read(responses: DataFrame, tasks: DataFrame) -> DataFrame:
     return lookup(responses, tasks.where("has_url"), EXTRACT, "left_semi")
 
 
+def stamped(pages: DataFrame, control: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the audit, entity and extraction-time stamps, each null unless the entity's flag asks for it.
+
+    The extraction time is the start of the run, so landing a run again gives the same rows.
+    """
+    stamps = {
+        "stamp_audit_id": ("add_audit_id", "audit_id"),
+        "stamp_entity_id": ("add_entity_id", "entity_id"),
+        "stamp_extracted_at": ("add_extracted_at_utc", "started_at"),
+    }
+    wishes = control.select("entity_id", *(flag(wish).alias(wish) for wish, _ in stamps.values()))
+    return (
+        pages.transform(lookup, wishes, ["entity_id"], "left")
+        .transform(lookup, runs.select("audit_id", "started_at"), ["audit_id"], "left")
+        .withColumns({name: F.when(F.col(wish), F.col(value)) for name, (wish, value) in stamps.items()})
+        .select(*pages.columns, *stamps)
+    )
+
+
 def with_outcomes(tasks: DataFrame, extracts: Extracts) -> DataFrame:
     """Add each task's ``running_status``, ``error``, ``rows_landed`` and fetch times, and advance ``delta_url``.
 
@@ -76,7 +96,7 @@ def as_outcome_rows(outcomes: DataFrame, first_outcome_id: int) -> DataFrame:
         F.isnull("error").alias("succeeded"),
         F.col("error").alias("error_message"),
         "delta_url",
-        in_utc(F.current_timestamp()).alias("finished_at"),
+        utc_now().alias("finished_at"),
     )
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import trimmed
-from feedmirror.operators import entity_replicas
 from feedmirror.operators.definitions import replica_definitions
+from feedmirror.operators.entity_replicas import EntityReplicas, as_table, columns_of
 from feedmirror.operators.extract_audit import watermarks
 from feedmirror.operators.extracts import EXTRACT, Extracts, of_newest_run
 from feedmirror.operators.keyed import lookup, update_matched, with_keys_in, without_keys_in
 from feedmirror.operators.merge import merge
-from feedmirror.operators.tasks import in_file_order, requests_of, responses_to_read, with_outcomes
+from feedmirror.operators.tasks import in_file_order, requests_of, responses_to_read, stamped, with_outcomes
 from feedmirror.plans.feeds import INSPECTION_ANSWERS, PURCHASE_LINES, PURCHASE_RULES, STOCK, STOCK_RULES, Feed
 from feedmirror.plans.fetching import add_responses
 from feedmirror.plans.job_tables import JobTables
@@ -89,10 +89,9 @@ def replicate_all_entities(spark: SparkSession, data_dir: str, output_dir: str |
     tables = JobTables(spark, data_dir, output_dir)
     control = tables.read("control_rows")
     extracts = Extracts.with_records(_responses_of(tables, control)).checkpointed()
-    rebuilt = entity_replicas.refreshed(None, extracts.batches(), control)
     replicas, _ = concurrently(
         spark,
-        lambda: entity_replicas.publish(tables.table("text_replicas"), rebuilt),
+        lambda: EntityReplicas(tables, "text_replicas").load(extracts.batches(), control, from_empty=True),
         lambda: tables.publish("backfill_failed_extracts", extracts.failures()),
     )
     return explode_fields(replicas.select(*_RECORD, "fields"))
@@ -102,7 +101,7 @@ def land_and_stamp(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Land the records of all known entities with the stamps that each asks for, and read them back."""
     tables = JobTables(spark, data_dir, output_dir)
     control, runs = tables.read_all("control_rows", "job_runs")
-    pages = entity_replicas.stamped(Extracts.with_records(_responses_of(tables, control)).batches(), control, runs)
+    pages = stamped(Extracts.with_records(_responses_of(tables, control)).batches(), control, runs)
     landed = tables.landing("landing", EXTRACT).land(explode_records(pages))
     return landed.select(
         *_RECORD, F.size("fields").alias("field_count"), "stamp_audit_id", "stamp_entity_id", "stamp_extracted_at"
@@ -116,11 +115,16 @@ def onboard_entities(spark: SparkSession, data_dir: str, output_dir: str | None
     return tables.publish("replica_definitions", replica_definitions(responses, control, declared_properties(metadata)))
 
 
-def export_entity(spark: SparkSession, data_dir: str, output_dir: str, entity_id: int) -> DataFrame:
-    """Publish an onboarded entity's replica as an ordinary typed table under its destination name."""
+def export_entity(
+    spark: SparkSession, data_dir: str, output_dir: str, entity_id: int, replicas: str = "typed_replicas"
+) -> DataFrame:
+    """Publish an onboarded entity's replica as an ordinary typed table under its destination name.
+
+    ``replicas`` is ``typed_replicas`` for those of the scheduled run, or ``text_replicas`` for the backfill's.
+    """
     tables = JobTables(spark, data_dir, output_dir)
-    columns = entity_replicas.columns_of(tables.table("replica_definitions").read(), entity_id)
-    rows = entity_replicas.as_table(entity_replicas.read_entity(tables.table("typed_replicas"), entity_id), columns)
+    columns = columns_of(tables.table("replica_definitions").read(), entity_id)
+    rows = as_table(EntityReplicas(tables, replicas).of_entity(entity_id), columns)
     return tables.publish(f"exports/{columns[0].replica_name or entity_id}", rows)
 
 

@@ -7,13 +7,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.operators import entity_replicas
 from feedmirror.operators.control import ACTIVE, fetch_tasks, flag, has_no_url, is_ready, task_order
 from feedmirror.operators.control_updates import claim, with_newest_run, with_trimmed_instance
+from feedmirror.operators.entity_replicas import EntityReplicas
 from feedmirror.operators.extracts import EXTRACT, Extracts, newest_runs
 from feedmirror.operators.keyed import lookup, update_matched, with_keys_in
 from feedmirror.operators.run_logs import audit_statuses, close_audit_rows
-from feedmirror.operators.tasks import as_log_lines, as_outcome_rows, entries_for, responses_to_read, with_outcomes
+from feedmirror.operators.tasks import (
+    as_log_lines,
+    as_outcome_rows,
+    entries_for,
+    responses_to_read,
+    stamped,
+    with_outcomes,
+)
 from feedmirror.plans.fetching import add_responses, add_runs
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.session import concurrently
@@ -96,16 +103,14 @@ def _tasks(claims: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _land(tables: JobTables, extracts: Extracts) -> DataFrame:
     """Land the stamped records of all extracts that did not fail."""
-    pages = entity_replicas.stamped(extracts.batches(), *tables.read_all("control_rows", "job_runs"))
+    pages = stamped(extracts.batches(), *tables.read_all("control_rows", "job_runs"))
     return tables.landing("landing", EXTRACT).land(explode_records(pages))
 
 
 def _load_replicas(tables: JobTables, extracts: Extracts) -> DataFrame:
     """Merge or reload each entity's replica, typed by its service metadata."""
-    table, control = tables.table("typed_replicas"), tables.read("control_rows")
-    types = declared_types(tables.read("service_metadata"))
-    replicas = entity_replicas.refreshed(table.read_or(None), extracts.batches(), control, types)
-    return entity_replicas.publish(table, replicas)
+    control, metadata = tables.read_all("control_rows", "service_metadata")
+    return EntityReplicas(tables, "typed_replicas").load(extracts.batches(), control, declared_types(metadata))
 
 
 def _archive(tables: JobTables, landed: DataFrame, tasks: DataFrame) -> DataFrame:

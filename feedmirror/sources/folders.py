@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from feedmirror.functions.columns import in_utc, named
+from feedmirror.functions.columns import named
 from feedmirror.functions.names import METADATA_FIELD
+from feedmirror.functions.times import in_utc
 from feedmirror.storage.files import StoragePath
 
 # The run in a file name such as run_17.jsonl or tasks_17_<guid>.json, and in a log record.
@@ -98,7 +99,7 @@ def list_blobs(spark: SparkSession, root: str) -> DataFrame:
 
     Like every Spark source this passes over empty files and names that start with ``_`` or a dot.
     """
-    prefix = StoragePath(spark, root).qualified().rstrip("/") + "/"
+    prefix = StoragePath(spark, root).as_prefix()
     files = _files(spark).format("binaryFile").load(root)
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("blob_path"),

@@ -1,14 +1,14 @@
 """Where results go. Nothing here overwrites or deletes stored data: new files replace old ones by commit."""
 
-from feedmirror.storage.landing import LandingFolder
 from feedmirror.storage.scratch import checkpointed, scratch_path, stage, stage_counting
 from feedmirror.storage.snapshots import ConcurrentUpdateError, SnapshotTable
+from feedmirror.storage.units import UnitTable
 from feedmirror.storage.workspace import Workspace
 
 __all__ = [
     "ConcurrentUpdateError",
-    "LandingFolder",
     "SnapshotTable",
+    "UnitTable",
     "Workspace",
     "checkpointed",
     "scratch_path",

@@ -15,9 +15,9 @@ class StoragePath:
         self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def qualified(self) -> str:
-        """The absolute form of this path, with its scheme."""
-        return self._files.makeQualified(self._path).toString()
+    def as_prefix(self) -> str:
+        """How the absolute path of everything in this folder starts, from the scheme to a closing slash."""
+        return self._files.makeQualified(self._path).toString().removesuffix("/") + "/"
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedmirror.functions.columns import named
 from feedmirror.storage.files import StoragePath
 
-_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scratch_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,17 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        _scratch_folders[context] = StoragePath(spark, shared_folder(spark)).new_temporary_folder("feedmirror")
-    return f"{_scratch_folders[context]}/{label}-{uuid.uuid4().hex}"
+    shared, folders = shared_folder(spark), _scratch_folders.setdefault(spark.sparkContext, {})
+    if shared not in folders:
+        folders[shared] = StoragePath(spark, shared).new_temporary_folder("feedmirror")
+    return f"{folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a reliable checkpoint. This is the cheap way to use them twice."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    spark = rows.sparkSession
+    in_use = spark.sparkContext.getCheckpointDir() or ""
+    if not f"{in_use}/".startswith(StoragePath(spark, shared_folder(spark)).as_prefix()):
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
     return rows.checkpoint()
 
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from feedmirror.storage.landing import LandingFolder
 from feedmirror.storage.scratch import scratch_path
 from feedmirror.storage.snapshots import SnapshotTable
+from feedmirror.storage.units import UnitTable
 
 
 class Workspace:
@@ -29,6 +29,6 @@ class Workspace:
         """Open the newest version of a table, which need not exist yet."""
         return SnapshotTable(self.spark, self.path(name))
 
-    def landing(self, name: str, unit: Sequence[str]) -> LandingFolder:
-        """Open a landing folder for many small units, such as the extracts of all entities."""
-        return LandingFolder(self.spark, self.path(name), unit, folder_per_unit=False)
+    def landing(self, name: str, unit: Sequence[str], folder_per_unit: bool = False) -> UnitTable:
+        """Open a landing folder, in which landing a ``unit`` again replaces that unit and nothing else."""
+        return UnitTable(self.spark, self.path(name), unit, partition_by=unit if folder_per_unit else ())

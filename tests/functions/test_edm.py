@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from feedmirror.functions import edm
+from feedmirror.functions import edm, times
 from tests.support import value_model
 from tests.support.awkward import BOOLEANS, NUMBERS, TIMES
 from tests.support.compare import assert_rows
@@ -42,6 +42,15 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
         assert evaluate(spark, edm.to_timestamp, cases) == cases
 
 
+def test_durations_ignore_the_daylight_saving_of_the_session(spark):
+    def duration(start, end):
+        return times.microseconds_between(edm.to_timestamp(start), edm.to_timestamp(end))
+
+    cases = {("2024-03-10T01:59:59.5", "2024-03-10T02:00:00"): 500_000, ("2024-03-11", "2024-03-10"): -86_400_000_000}
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert evaluate(spark, duration, cases) == cases
+
+
 @pytest.mark.parametrize("edm_type", [*value_model.COLUMN_TYPES, "Edm.Guid"])
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_mutated_spellings_agree_with_the_model(spark, edm_type, ansi):

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from feedmirror.operators import entity_replicas
+from feedmirror.operators.entity_replicas import EntityReplicas
 from feedmirror.plans import control, fetching, importing, replication, run_logs
 from feedmirror.plans.scheduled_run import replication_run
 from feedmirror.storage import Workspace
@@ -140,7 +140,7 @@ def test_a_run_that_dies_in_the_merge_moves_no_token(spark, tmp_path, monkeypatc
     def claims():
         return workspace.table("control_rows").read().select("running_status", "source_delta_url")
 
-    monkeypatch.setattr(entity_replicas, "publish", die)
+    monkeypatch.setattr(EntityReplicas, "load", die)
     with pytest.raises(OSError, match="storage is gone"):
         replication_run(*place, fetcher=fetcher_for(FIRST_NIGHT))
     run_logs.release_stale_claims(*place)

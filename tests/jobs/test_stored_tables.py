@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from feedmirror.operators import entity_replicas
+from feedmirror.operators.entity_replicas import EntityReplicas
 from feedmirror.plans import control, fetching, housekeeping, merging, profiling, replication, run_logs
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows
@@ -103,11 +103,21 @@ def test_a_form_that_delivers_nothing_keeps_its_rows(place, awkward, tmp_path):
 def test_one_entity_is_read_from_its_own_bucket(place, workspace):
     fields = replication.replicate_all_entities(*place)
     entity, field_count = fields.groupBy("entity_id").count().first()
-    alone = entity_replicas.read_entity(workspace.table("text_replicas"), entity)
+    alone = EntityReplicas(workspace, "text_replicas").of_entity(entity)
     assert sum(len(row.fields) for row in alone.collect()) == field_count
     assert "PartitionFilters: [isnotnull(bucket" in final_plan(alone)
 
 
+def test_landing_again_leaves_one_copy_of_each_extract(spark, place, workspace, awkward):
+    replication.land_and_stamp(*place)
+    landed = replication.land_and_stamp(*place)
+    folder = workspace.landing("landing", ["audit_id", "entity_id"])
+    assert folder.read().count() == landed.count()
+    key = landed.select("audit_id", "entity_id").first()
+    one_extract = folder.read(only=spark.createDataFrame([key]))
+    assert_rows(one_extract.select("fields"), [(record.fields,) for record in awkward.feeds.extracts[key].records])
+
+
 def test_archiving_copies_before_it_releases(place, workspace, awkward):
     before = {row["blob_path"]: row["size_bytes"] for row in awkward.rows("stored_blobs")}
     moves = sorted(row for row in housekeeping.archive_landed_files(*place).collect() if row.outcome != "missing")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmirror.session import concurrently
-from feedmirror.storage import ConcurrentUpdateError, LandingFolder, SnapshotTable, checkpointed, stage
+from feedmirror.storage import ConcurrentUpdateError, SnapshotTable, Workspace, checkpointed, stage
 from feedmirror.storage.scratch import shared_folder
 from tests.support.compare import assert_rows
 
@@ -49,7 +49,7 @@ def test_of_two_writers_only_the_first_commits(spark, tmp_path):
 
 @pytest.mark.parametrize("folder_per_unit", [True, False])
 def test_landing_a_run_again_replaces_only_that_run(spark, tmp_path, folder_per_unit):
-    folder = LandingFolder(spark, str(tmp_path / "with space"), folder_per_unit=folder_per_unit)
+    folder = Workspace(spark, str(tmp_path)).landing("with space", ["audit_id"], folder_per_unit)
     wider = spark.createDataFrame([(2, "new", "x")], "audit_id bigint, v string, extra string")
     assert_rows(folder.read(wider.schema), [])
     folder.land(spark.createDataFrame([(1, "a"), (1, "a"), (2, "old"), (3, "gone")], "audit_id bigint, v string"))
@@ -71,6 +71,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark, cut):
     assert rows.select("*").collect() == rows.select("*").collect()
 
 
+@pytest.mark.parametrize("cut", [checkpointed, stage])
+def test_a_changed_shared_folder_is_followed(spark, tmp_path, cut):
+    changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, changeable), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        assert cut(spark.range(3)).count() == 3
+    assert list(tmp_path.rglob("part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
