@@ -6,6 +6,7 @@ none. Columns that only the replica has keep their value, and are null in insert
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -149,23 +150,24 @@ def merge_pending_runs(
 ) -> DataFrame:
     """Merge in turn the runs that the stored replica, which starts as ``initial``, does not contain yet.
 
-    Each commit records ``last_run`` together with the rows, so a job that is stopped anywhere resumes
-    without losing or repeating a run. ``runs_per_commit`` trades the work that a stop loses against
-    rewrites of the replica, and never changes the result. ``max_runs`` leaves the rest to the next job.
+    Each commit lists the ``merged_runs`` together with the rows. So a job that is stopped anywhere resumes
+    without repeating a run, and a run that lands late still gets its turn. ``runs_per_commit`` trades the
+    work that a stop loses against rewrites of the replica, and never changes the result. ``max_runs``
+    leaves the rest to the next job.
     """
     if runs_per_commit < 1:
         raise ValueError("a commit holds at least one run")
-    merged_runs = 0
-    while wanted := runs_per_commit if max_runs is None else min(runs_per_commit, max_runs - merged_runs):
-        last_run = table.progress.get("last_run")
-        pending = changes if last_run is None else changes.where(F.col(RUN) > last_run)
-        runs = [row[RUN] for row in pending.select(RUN).distinct().orderBy(RUN).take(wanted)]
+    allowed = math.inf if max_runs is None else max_runs
+    while allowed > 0:
+        merged_runs = table.progress.get("merged_runs", [])
+        pending = changes.select(RUN).distinct().where(~F.col(RUN).isin(merged_runs))
+        runs = [row[RUN] for row in pending.orderBy(RUN).take(min(runs_per_commit, allowed))]
         if runs:
-            merged = merge_in_turn(table.read_or(initial), pending.where(F.col(RUN) <= runs[-1]), rules)
-            table.publish(merged, last_run=runs[-1])
-        if len(runs) < wanted:
+            merged = merge_in_turn(table.read_or(initial), changes.where(F.col(RUN).isin(runs)), rules)
+            table.publish(merged, merged_runs=[*merged_runs, *runs])
+        if len(runs) < runs_per_commit:
             break
-        merged_runs += len(runs)
+        allowed -= len(runs)
     return table.read_or(initial)
 
 

@@ -42,7 +42,7 @@ def replication_run(
 
     With a ``fetcher`` the job opens new runs and calls the services. Without, it takes each entity's
     newest stored extract. A task fails if it has no URL, no extract, or an extract that fails; the others
-    go on. Tokens move only after the merge, so a run that dies can be repeated once
+    go on. Tokens move only after landing, merge and archive, so a run that dies can be repeated once
     ``release_stale_claims`` has freed its entities.
     """
     tables = JobTables(spark, data_dir, output_dir)
@@ -63,12 +63,12 @@ def replication_run(
     )
     # A task without an extract is told by the run that claimed it.
     told = outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by"))
-    _, report, entries = concurrently(
+    _, entries = concurrently(
         spark,
         lambda: _archive(tables, landed, tasks),
-        lambda: _write_back(tables, outcomes),
         lambda: checkpointed(entries_for(told, extracts)),
     )
+    report = _write_back(tables, outcomes)
     _close_audit(tables, told, entries)
     return report
 

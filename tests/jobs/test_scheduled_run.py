@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from feedmirror.operators.entity_replicas import EntityReplicas
-from feedmirror.plans import control, fetching, importing, replication, run_logs
+from feedmirror.plans import control, fetching, importing, replication, run_logs, scheduled_run
 from feedmirror.plans.scheduled_run import replication_run
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows, assert_schema
@@ -131,7 +131,8 @@ def test_hand_edits_and_retries_keep_the_token(spark, tmp_path):
     )
 
 
-def test_a_run_that_dies_in_the_merge_moves_no_token(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", [(EntityReplicas, "load"), (scheduled_run, "_archive")], ids=["merge", "archive"])
+def test_a_run_that_dies_moves_no_token(spark, tmp_path, monkeypatch, step):
     place, workspace = _install(spark, tmp_path)
 
     def die(*_):
@@ -140,7 +141,7 @@ def test_a_run_that_dies_in_the_merge_moves_no_token(spark, tmp_path, monkeypatc
     def claims():
         return workspace.table("control_rows").read().select("running_status", "source_delta_url")
 
-    monkeypatch.setattr(EntityReplicas, "load", die)
+    monkeypatch.setattr(*step, die)
     with pytest.raises(OSError, match="storage is gone"):
         replication_run(*place, fetcher=fetcher_for(FIRST_NIGHT))
     run_logs.release_stale_claims(*place)

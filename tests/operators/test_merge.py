@@ -169,5 +169,16 @@ def test_a_stop_between_the_rows_and_their_record_repeats_no_run(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(StoragePath, "create_once", stop)
         merge_pending_runs(SnapshotTable(spark, str(tmp_path)), *inputs)
-    assert SnapshotTable(spark, str(tmp_path)).progress == {"last_run": 0}
+    assert SnapshotTable(spark, str(tmp_path)).progress == {"merged_runs": [0]}
     assert_rows(merge_pending_runs(SnapshotTable(spark, str(tmp_path)), *inputs), _run_by_run(stored, landed))
+
+
+def test_a_run_that_lands_late_is_not_lost(spark, tmp_path):
+    stored, landed = _random_stock(30, 150)
+    on_time, late = ([row for row in landed if (row["audit_id"] == 2) == is_late] for is_late in (False, True))
+    for present in (on_time, landed):
+        inputs = spark.createDataFrame(present, LANDED), STOCK_RULES, spark.createDataFrame(stored, STORED)
+        result = merge_pending_runs(SnapshotTable(spark, str(tmp_path)), *inputs)
+    before_late = [dict(zip(result.columns, row, strict=True)) for row in _run_by_run(stored, on_time)]
+    assert_rows(result, _run_by_run(before_late, late))
+    assert SnapshotTable(spark, str(tmp_path)).progress == {"merged_runs": [0, 1, 3, 4, 2]}
