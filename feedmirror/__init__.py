@@ -13,7 +13,7 @@ The package is layered; each layer only uses those before it:
 ``streaming``
     The same logic kept current from a stream of files.
 ``plans``
-    Runnable jobs of the form ``job(spark, data_dir) -> DataFrame``.
+    Runnable jobs of the form ``job(spark, data_dir, output_dir) -> DataFrame``, which ``cli`` offers as commands.
 """
 
 __version__ = "0.1.0"

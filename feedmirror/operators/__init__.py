@@ -1,5 +1,5 @@
 """DataFrame-in, DataFrame-out logic.
 
 Any one key, entity or run may hold a large share of all rows. The building blocks in ``keyed``,
-``ordered`` and ``chains`` keep such a group spread over many tasks, and the other modules build on them.
+``pairing``, ``ordered`` and ``chains`` keep such a group spread over many tasks; the other modules use them.
 """

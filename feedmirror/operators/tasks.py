@@ -84,7 +84,7 @@ def with_outcomes(tasks: DataFrame, extracts: Extracts) -> DataFrame:
         "delta_url": F.coalesce(F.when(error.isNull(), F.col("saved_token")), "delta_url"),
     }
     kept = dict.fromkeys([*tasks.columns, *outcome, "first_fetched_at", "last_fetched_at"])
-    return tasks.join(extracts.summary(), EXTRACT, "left").withColumns(outcome).select(*kept)
+    return lookup(tasks, extracts.summary(), EXTRACT, "left").withColumns(outcome).select(*kept)
 
 
 def as_outcome_rows(outcomes: DataFrame, first_outcome_id: int) -> DataFrame:

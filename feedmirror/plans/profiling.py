@@ -12,14 +12,18 @@ from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.tables import table_path
 
 
-def profile_table(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
-    """Profile any Parquet table by the columns that its files have: types, nulls and distinct values."""
-    return profile.profile_columns(spark.read.parquet(table_path(data_dir, table)))
+def profile_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "lineitem"
+) -> DataFrame:
+    """Profile any stored or given table by the columns that its files have: types, nulls and distinct values."""
+    stored = JobTables(spark, data_dir, output_dir).table(table)
+    rows = stored.read() if stored.exists() else spark.read.parquet(table_path(data_dir, table))
+    return profile.profile_columns(rows)
 
 
 def profile_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the landed inspection form and store the profile as a table."""
-    measured = profile_table(spark, data_dir, "inspection_landing")
+    measured = profile_table(spark, data_dir, output_dir, "inspection_landing")
     return JobTables(spark, data_dir, output_dir).publish("landing_profile", measured)
 
 

@@ -77,7 +77,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable
     """Read every file of an input table with its declared schema.
 
     A declared column that the files lack reads as null. For the ``required`` columns that would be
-    silent damage, so their absence raises ``ValueError`` instead.
+    silent damage, so it raises ``ValueError`` if the schema that Spark finds in the first file lacks one.
     """
     path = table_path(data_dir, name)
     if required:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 from xml.etree import ElementTree
@@ -37,6 +38,9 @@ _ATOM = "{http://www.w3.org/2005/Atom}"
 _METADATA = "{http://schemas.microsoft.com/ado/2007/08/dataservices/metadata}"
 _EDM_ENDING = "/ado/2008/09/edm}"
 
+# A feed is parsed in chunks of this many characters, because its tree takes many times the space of its text.
+XML_CHUNK = 1 << 18
+
 # An escaped backslash, an escaped surrogate pair, or (captured) half of a pair, which is not text.
 _LONE_SURROGATE = re.compile(r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(\\u[dD][89a-fA-F][0-9a-fA-F]{2})")
 
@@ -95,7 +99,7 @@ class PageReader:
     def _read_atom(self, body: str) -> Page:
         records, name_of = [], self._field_name
         content_tag, properties_tag, null = f"{_ATOM}content", f"{_METADATA}properties", f"{_METADATA}null"
-        for entry in ElementTree.fromstring(body).iter(f"{_ATOM}entry"):
+        for entry in _entries(body):
             content = entry.find(content_tag)
             properties = None if content is None else content.find(properties_tag)
             if properties is not None:
@@ -135,6 +139,21 @@ def read_properties(body: str | None) -> list[tuple[str, str, bool]]:
     return list(declared.values())
 
 
+def _entries(body: str) -> Iterator[ElementTree.Element]:
+    """The Atom entries in document order. Those that are complete leave the tree before the next chunk is read."""
+    entry_tag, builder = f"{_ATOM}entry", ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    for start in range(0, len(body), XML_CHUNK):
+        if len(document) and (feed := document[0]).tag != entry_tag:
+            for complete in feed[:-1]:
+                yield from complete.iter(entry_tag)
+            del feed[:-1]
+        parser.feed(body[start : start + XML_CHUNK])
+    parser.close()
+    yield from document.iter(entry_tag)
+
+
 def _member(parent: dict, name: str, kind: type) -> object:
     value = parent.get(name)
     return value if type(value) is kind and value else None

@@ -14,12 +14,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from feedmirror.functions.columns import named
 from feedmirror.storage.files import StoragePath
 
 
@@ -74,15 +72,13 @@ class SnapshotTable:
             return self._spark.createDataFrame([], schema)
         return self.read().select(*StructType.fromDDL(schema).names)
 
-    def publish(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0, **progress: object
-    ) -> DataFrame:
+    def publish(self, rows: DataFrame, rows_per_file: int = 0, **progress: object) -> DataFrame:
         """Replace the table by ``rows`` and return them as stored.
 
         ``progress`` goes into the same commit, so the rows and the record of what they contain can
         never disagree. A file holds at most ``rows_per_file`` rows, unless that is 0.
         """
-        writer = rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         return self._commit_write(writer, rows.schema, [], progress)
 
     def append(self, rows: DataFrame, **progress: object) -> DataFrame:
@@ -103,9 +99,7 @@ class SnapshotTable:
         return self.read_last_write()
 
     def _read(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._commit["schema"])
-        rows = self._spark.read.schema(schema).parquet(*folders)
-        return rows if rows.columns == schema.names else rows.select(*map(named, schema.names))
+        return self._spark.read.schema(StructType.fromJson(self._commit["schema"])).parquet(*folders)
 
     def _commit_file(self, version: int) -> StoragePath:
         return StoragePath(self._spark, f"{self.path}/commits/{version:010d}.json")
