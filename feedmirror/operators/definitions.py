@@ -18,8 +18,8 @@ COUNTER_FIELD = "ODQ_ENTITYCNTR"
 
 def _current_layouts(responses: DataFrame, control: DataFrame) -> DataFrame:
     """Per control row that has landed anything: the ``columns`` of the first record of its newest load."""
-    columns = F.when(F.col("page_no") == 1, F.array_append(F.map_keys(F.get("records", 0)), AUDIT_FIELD))
-    first_pages = Extracts.with_records(responses, columns=columns).first_pages().select(*EXTRACT, "columns")
+    columns = F.when(F.col("page_no") == 1, F.array_append(F.get("field_names", 0), AUDIT_FIELD))
+    first_pages = Extracts.with_names(responses, columns=columns).first_pages().select(*EXTRACT, "columns")
     targets = control.select(
         "entity_id", split_keys("key_columns").alias("business_keys"), replica_name().alias("replica_name")
     )

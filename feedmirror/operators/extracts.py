@@ -16,6 +16,7 @@ The records of the pages that were read are *landed*, unless the extract fails.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,9 +56,15 @@ class Extracts:
         return cls.walk(decode_responses(responses.drop("url"), Detail.COUNTS))
 
     @classmethod
-    def with_records(cls, responses: DataFrame, **kept: Column) -> Extracts:
-        """Walk raw responses, keeping each page's ``records`` or else just the ``kept`` expressions over them."""
-        return cls.walk(decode_responses(responses.drop("url")), **(kept or {"records": F.col("records")}))
+    def with_names(cls, responses: DataFrame, **kept: Column) -> Extracts:
+        """Walk raw responses, keeping of each page just the ``kept`` expressions over its ``field_names``."""
+        return cls.walk(decode_responses(responses.drop("url"), Detail.NAMES), **kept)
+
+    @classmethod
+    def with_records(cls, responses: DataFrame, reshape: Callable[[Column], Column] | None = None) -> Extracts:
+        """Walk raw responses, keeping each page's ``records``: maps of fields, or what ``reshape`` makes of each."""
+        records = F.transform("records", reshape) if reshape else F.col("records")
+        return cls.walk(decode_responses(responses.drop("url")), records=records)
 
     @classmethod
     def walk(cls, decoded: DataFrame, **kept: Column) -> Extracts:

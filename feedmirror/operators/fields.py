@@ -5,7 +5,7 @@ These functions take raw responses, because each keeps only what it needs of a p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.edm import is_readable, typed_slots
@@ -18,13 +18,9 @@ from feedmirror.sources.responses import Detail, decode_responses, explode_field
 from feedmirror.storage import checkpointed
 
 
-def _names_on_page() -> Column:
-    return F.flatten(F.transform("records", F.map_keys))
-
-
 def _field_names(responses: DataFrame, by: list[str]) -> DataFrame:
     """The distinct landed field names per ``by``. Pages whose records have no field at all give a null name."""
-    pages = Extracts.with_records(responses, names=F.array_distinct(_names_on_page())).landed_pages()
+    pages = Extracts.with_names(responses, names=F.array_distinct(F.flatten("field_names"))).landed_pages()
     return pages.select(*by, F.explode_outer("names").alias("field_name")).distinct()
 
 
@@ -36,7 +32,7 @@ def _with_total_rows(per_field: DataFrame, extracts: Extracts) -> DataFrame:
 def safe_field_names(responses: DataFrame) -> DataFrame:
     """Per entity and field: its ``clean_name``, whether another field ``clashes`` with it, and its records."""
     names = checkpointed(
-        Extracts.with_records(responses, names=_names_on_page())
+        Extracts.with_names(responses, names=F.flatten("field_names"))
         .landed_pages()
         .select("entity_id", F.explode("names").alias("field_name"))
         .groupBy("entity_id", "field_name")

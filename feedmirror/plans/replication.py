@@ -39,8 +39,7 @@ def _land_feed(tables: JobTables, feed: Feed) -> tuple[Extracts, DataFrame]:
         return F.struct(*(fields[field].alias(column) for column, field in feed.fields.items()))
 
     entities = tables.read("control_rows").where(trimmed("source_entity") == feed.source_entity)
-    responses = _responses_of(tables, entities)
-    extracts = Extracts.with_records(responses, records=F.transform("records", as_declared)).checkpointed()
+    extracts = Extracts.with_records(_responses_of(tables, entities), as_declared).checkpointed()
     records, name = extracts.landed_records().select(*_RECORD, "page_id", "fields.*"), feed.source_entity.lower()
     landed, _ = concurrently(
         tables.spark,

@@ -8,9 +8,9 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
-from enum import IntEnum
+from enum import Enum
 from functools import partial
-from itertools import accumulate, chain, islice
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,25 +31,26 @@ from feedmirror.sources.wire import FORMATS, JSON_V4, Page, PageReader, compact_
 AUDIT_FIELD = "AUDIT_ID"
 FIELDS_NOT_LANDED = f"{METADATA_FIELD}|{AUDIT_FIELD}"
 
-_KINDS = pa.list_(pa.struct({"field_name": pa.string(), "kind": pa.string()}))
-_DECODED_COLUMNS = (
-    pa.field("record_count", pa.int32()),
-    pa.field("next_link", pa.string()),
-    pa.field("delta_token", pa.string()),
-    pa.field("records", pa.list_(pa.map_(pa.string(), pa.string()))),
-    pa.field("kinds", _KINDS),
-)
+_DECODED_TYPES = {
+    "record_count": pa.int32(),
+    "next_link": pa.string(),
+    "delta_token": pa.string(),
+    "field_names": pa.list_(pa.list_(pa.string())),
+    "records": pa.list_(pa.map_(pa.string(), pa.string())),
+    "kinds": pa.list_(pa.struct({"field_name": pa.string(), "kind": pa.string()})),
+}
 
 # Python objects take several times the space of their text, so a batch is decoded in slices.
 _BODY_BYTES_PER_SLICE = 1 << 19
 
 
-class Detail(IntEnum):
-    """How much of each body to return. The value is the number of decoded columns."""
+class Detail(Enum):
+    """How much of each body to return, as the names of the decoded columns."""
 
-    COUNTS = 3
-    RECORDS = 4
-    KINDS = 5
+    COUNTS = ("record_count", "next_link", "delta_token")
+    NAMES = (*COUNTS, "field_names")
+    RECORDS = (*COUNTS, "records")
+    KINDS = (*RECORDS, "kinds")
 
 
 def decode_responses(
@@ -62,10 +63,11 @@ def decode_responses(
     * ``problem``: null for a good response, else ``http_error``, ``unknown_format``, ``no_body`` or
       ``malformed``. For a bad one, all that follow are null or empty.
     * ``record_count``, ``next_link`` (as sent; see ``with_absolute_links``) and ``delta_token``.
-    * ``records``, from ``Detail.RECORDS`` on: field texts per record, leaving out the fields whose whole
+    * ``records``, with ``Detail.RECORDS``: field texts per record, leaving out the fields whose whole
       name matches the pattern ``without_fields``.
-    * ``kinds``, with ``Detail.KINDS``: each pair of ``field_name`` and JSON ``kind`` on the page, in order
-      of first appearance. A null value has a null kind.
+    * ``field_names``, with ``Detail.NAMES``: just the names of those fields, per record.
+    * ``kinds``, beside ``records`` with ``Detail.KINDS``: each pair of ``field_name`` and JSON ``kind`` on
+      the page, in order of first appearance. A null value has a null kind.
     """
     problem = first_label(
         {
@@ -76,9 +78,9 @@ def decode_responses(
     )
     screened = responses.withColumn("problem", problem).withColumn("body", F.when(F.isnull("problem"), F.col("body")))
     screened = spread_for_parsing(screened, ["page_id"], ONE_TASK_PER_CORE)
-    added = pa.schema(_DECODED_COLUMNS[:detail])
+    added = pa.schema({name: _DECODED_TYPES[name] for name in detail.value})
     schema = StructType([*screened.drop("body").schema, *from_arrow_schema(added)])
-    decoded = screened.mapInArrow(partial(_decode_batches, detail, without_fields), schema)
+    decoded = screened.mapInArrow(partial(_decode_batches, detail.value, without_fields), schema)
     return decoded.withColumn("problem", F.coalesce("problem", F.when(F.isnull("record_count"), "malformed")))
 
 
@@ -101,16 +103,17 @@ def explode_fields(records: DataFrame) -> DataFrame:
 
 
 def _decode_batches(
-    detail: Detail, without_fields: str | None, batches: Iterator[pa.RecordBatch]
+    added: tuple[str, ...], without_fields: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    reader = PageReader(with_fields=detail > Detail.COUNTS)
-    added = [column.name for column in _DECODED_COLUMNS[:detail]]
-    for batch in batches:
-        for part in _slices(batch):
-            bodies = zip(part["response_format"].to_pylist(), part["body"].to_pylist(), strict=True)
-            pages = [body and reader.read(response_format, body) for response_format, body in bodies]
-            kept, decoded = part.drop_columns("body"), islice(_as_columns(pages, without_fields), detail)
-            yield pa.record_batch([*kept.columns, *decoded], [*kept.column_names, *added])
+    with_fields = "records" in added or "field_names" in added
+    reader = PageReader(with_fields)
+    for part in chain.from_iterable(map(_slices, batches)):
+        bodies = zip(part["response_format"].to_pylist(), part["body"].to_pylist(), strict=True)
+        pages = [body and reader.read(response_format, body) for response_format, body in bodies]
+        if with_fields and without_fields:
+            _remove_fields(_records_of(pages), without_fields)
+        kept, decoded = part.drop_columns("body"), [_as_column(name, pages) for name in added]
+        yield pa.record_batch([*kept.columns, *decoded], [*kept.column_names, *added])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -122,26 +125,39 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             start, size = end, 0
 
 
-def _as_columns(pages: list[Page | None], without_fields: str | None) -> Iterator[pa.Array]:
-    """The ``_DECODED_COLUMNS`` in order, each built only when it is asked for."""
-    yield pa.array([page and len(page.records) for page in pages], pa.int32())
-    yield pa.array([page and page.link for page in pages], pa.string())
-    yield pa.array([page and page.token for page in pages], pa.string())
+def _records_of(pages: list[Page | None]) -> list[dict]:
+    return [record for page in pages if page for record in page.records]
 
-    records = [record for page in pages if page for record in page.records]
-    if without_fields:
-        for name in filter(re.compile(without_fields).fullmatch, set().union(*records)):
-            for record in records:
-                record.pop(name, None)
+
+def _remove_fields(records: list[dict], pattern: str) -> None:
+    for name in filter(re.compile(pattern).fullmatch, set().union(*records)):
+        for record in records:
+            record.pop(name, None)
+
+
+def _as_column(name: str, pages: list[Page | None]) -> pa.Array:
+    if name == "records":
+        return _as_maps(pages)
+    value_of = {
+        "record_count": lambda page: len(page.records),
+        "next_link": lambda page: page.link,
+        "delta_token": lambda page: page.token,
+        "field_names": lambda page: list(map(list, page.records)),
+        "kinds": _kinds_on,
+    }[name]
+    return pa.array([page and value_of(page) for page in pages], _DECODED_TYPES[name])
+
+
+def _as_maps(pages: list[Page | None]) -> pa.Array:
+    """The records as text, built from one flat list of names and one of values rather than map by map."""
+    records = _records_of(pages)
     page_starts = list(accumulate((len(page.records) if page else 0 for page in pages), initial=0))
     record_starts = list(accumulate(map(len, records), initial=0))
     names = pa.array(list(chain.from_iterable(records)), pa.string())
     values = chain.from_iterable(map(dict.values, records))
     texts = [value if value is None or isinstance(value, str) else compact_json(value) for value in values]
     fields = pa.MapArray.from_arrays(record_starts, names, pa.array(texts, pa.string()))
-    yield pa.ListArray.from_arrays(page_starts, fields)
-
-    yield pa.array([page and _kinds_on(page) for page in pages], _KINDS)
+    return pa.ListArray.from_arrays(page_starts, fields)
 
 
 def _kinds_on(page: Page) -> list[tuple[str, str | None]]:
