@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def log_odds(labels: np.ndarray) -> float:
+    """The smoothed log odds of a 1, which are negative if there are no labels."""
+    return math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+
+
+def one_sidedness(labels: np.ndarray, prior: float) -> float:
+    """How far the ``log_odds`` of the rows with a feature lie from the ``prior`` ones, but at least 1."""
+    return max(abs(log_odds(labels) - prior), 1.0)
+
+
 @dataclass(frozen=True)
 class Logistic:
     """A linear model of the log odds."""
@@ -35,12 +46,13 @@ def fit_logistic(rows_by_feature: list[np.ndarray], inputs: np.ndarray, labels:
     """Minimise the log loss plus ``l1`` times the absolute weights, by Newton steps on one weight at a time.
 
     Rows whose label is NaN are left out. The penalty leaves most weights at zero, so a long text does not
-    add up the noise of thousands of harmless words.
+    add up the noise of thousands of harmless words. It is divided by a feature's ``one_sidedness``, so that a
+    rare word which only ever occurs on one side can decide alone.
     """
     known = ~np.isnan(labels)
-    everyone, positives = np.flatnonzero(known), np.nansum(labels)
-    prior = float(np.log((positives + 0.5) / (len(everyone) - positives + 1)))
+    everyone, prior = np.flatnonzero(known), log_odds(labels[known])
     columns = [(rows[known[rows]], 1.0) for rows in rows_by_feature]
+    penalties = [l1 / one_sidedness(labels[rows], prior) for rows, _ in columns] + [l1] * (inputs.shape[1] + 1)
     columns += [(everyone, column[known]) for column in inputs.T]
     columns.append((everyone, 1.0))
 
@@ -55,7 +67,7 @@ def fit_logistic(rows_by_feature: list[np.ndarray], inputs: np.ndarray, labels:
             slope = ((fitted - labels[rows]) * values).sum()
             curvature = (fitted * (1 - fitted) * values**2).sum() + 1e-6
             unpenalised = weights[number] - slope / curvature
-            shrunk = np.sign(unpenalised) * max(abs(unpenalised) - l1 / curvature, 0.0)
+            shrunk = np.sign(unpenalised) * max(abs(unpenalised) - penalties[number] / curvature, 0.0)
             if step := min(max(shrunk - weights[number], -1.0), 1.0):
                 weights[number] += step
                 margins[rows] += step * values

@@ -1,8 +1,9 @@
 """Toxicity categories by a classifier chain, after Read, Pfahringer, Holmes and Frank (2011).
 
-Each category has a linear model. It sees which words and word beginnings a text has, and the probabilities
-of the categories before it. For training, those probabilities come from models that never saw the row's
-fold, so that a later model learns how far an earlier one can be trusted on new text.
+Each category has a linear model. It sees which words and word beginnings a text has, which of those start
+several different words, and the probabilities of the categories before it. For training, those probabilities
+come from models that never saw the row's fold, so that a later model learns how far an earlier one can be
+trusted on new text.
 
 Spark draws a bounded sample, counts its features and chooses the telling ones. Only which of those each
 sampled row has is collected for the fit.
@@ -29,7 +30,9 @@ from feedmirror.llm.words import Words
 from feedmirror.storage import stage
 
 # Word beginnings let a model recognise inflections and compounds that it has not seen.
-_BEGINNINGS = (4, 5, 6, 7)
+_BEGINNINGS = (3, 4, 5, 6, 7)
+# Ends the name of the feature that a stem starts several different words of a text.
+_SEVERAL = "+"
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
 
@@ -55,17 +58,15 @@ class Training:
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """One model per category, in order, over a common list of ``features``."""
+    """One model per category, in order, over the features of a common list of ``stems``."""
 
     categories: tuple[str, ...]
-    features: tuple[str, ...]
+    stems: tuple[str, ...]
     models: tuple[Logistic, ...]
 
     def probabilities(self, texts: pa.StringArray) -> np.ndarray:
         """A row per text and a column per category."""
-        words = Words.of_letters(texts)
-        places = pc.index_in(_features_of(words), pa.array(self.features, pa.string())).fill_null(-1)
-        present, chained = _present(words, places.to_numpy()), np.empty((len(texts), len(self.models)))
+        present, chained = _features_among(self.stems, texts), np.empty((len(texts), len(self.models)))
         for number, model in enumerate(self.models):
             chained[:, number] = model.probabilities(present, chained[:, :number])
         return chained
@@ -84,8 +85,9 @@ def train_chain(
         raise ValueError("name at least one category")
     sample = _sample(documents, labels, categories, training)
     chosen = _chosen_features(sample, len(categories), training)
-    features = tuple(dict.fromkeys(feature for own in chosen.values() for feature in own))
-    present, folds, truth = _collected(sample, features, len(categories))
+    stems = tuple(dict.fromkeys(name.removesuffix(_SEVERAL) for own in chosen.values() for name in own))
+    features = [stem + ending for stem in stems for ending in ("", _SEVERAL)]
+    present, folds, truth = _collected(sample, stems, len(categories))
     by_feature = np.argsort(present.values, kind="stable")
     holders = Runs(present.owners[by_feature], np.searchsorted(present.values[by_feature], range(len(features) + 1)))
     out_of_fold, models = np.zeros_like(truth), []
@@ -101,7 +103,7 @@ def train_chain(
         for fold in range(training.folds if category < len(categories) - 1 else 0):
             predicted = fitted(category, fold).probabilities(present, out_of_fold[:, :category])
             out_of_fold[folds == fold, category] = predicted[folds == fold]
-    return ClassifierChain(tuple(categories), features, tuple(models))
+    return ClassifierChain(tuple(categories), stems, tuple(models))
 
 
 def score_toxicity(documents: DataFrame, chain: ClassifierChain, keep_text: bool = True) -> DataFrame:
@@ -124,22 +126,34 @@ def without_toxic(
     return unpacked(scored)
 
 
-def _features_of(words: Words) -> pa.StringArray:
-    """Each distinct word with a closing space, then all their beginnings of each length."""
-    closed = pc.binary_join_element_wise(words.vocabulary, "", " ")
-    return pa.concat_arrays([closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in _BEGINNINGS)])
+def _stems_of(words: Words) -> pa.StringArray:
+    """Each distinct word with a closing space, then for each length the beginning of each, or null."""
+    closed, lengths = pc.binary_join_element_wise(words.vocabulary, "", " "), pc.utf8_length(words.vocabulary)
+    beginnings = (
+        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(closed, 0, length), None)
+        for length in _BEGINNINGS
+    )
+    return pa.concat_arrays([closed, *beginnings])
 
 
-def _present(words: Words, numbers: np.ndarray) -> Runs:
-    """The distinct feature numbers of each text, given the number of each of ``_features_of``, or -1."""
-    by_word = numbers.reshape(1 + len(_BEGINNINGS), len(words.vocabulary)).T
+def _features(words: Words, stem_numbers: pa.Array) -> Runs:
+    """Each text's features, from the number of each of ``_stems_of``: twice that, and one more for ``_SEVERAL``."""
+    by_word = stem_numbers.fill_null(-1).to_numpy().reshape(1 + len(_BEGINNINGS), len(words.vocabulary)).T
     relevant = (by_word >= 0).any(axis=1)[words.texts.values]
-    found = by_word[words.texts.values[relevant]]
-    cells = np.sort(((words.texts.owners[relevant, None] << 32) + found)[found >= 0])
-    cells = cells[np.diff(cells, prepend=-1) > 0]
+    # A text's number lies above the word or feature, so that one sort groups both.
+    used = np.sort((words.texts.owners[relevant] << 32) + words.texts.values[relevant])
+    used = used[np.diff(used, prepend=-1) > 0]
+    found = by_word[used & 0xFFFFFFFF]
+    cells, counts = np.unique(((used >> 32 << 32)[:, None] + 2 * found)[found >= 0], return_counts=True)
+    cells = np.sort(np.concatenate([cells, cells[counts > 1] + 1]))
     return Runs((cells & 0xFFFFFFFF).astype(np.int32), np.searchsorted(cells >> 32, range(len(words.texts) + 1)))
 
 
+def _features_among(stems: tuple[str, ...], texts: pa.StringArray) -> Runs:
+    words = Words.of_letters(texts)
+    return _features(words, pc.index_in(_stems_of(words), pa.array(stems, pa.string())))
+
+
 def _sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> DataFrame:
     """The training rows: ``text``, ``labels`` as an array, and a ``fold`` that near copies tend to share."""
 
@@ -162,9 +176,11 @@ def _chosen_features(sample: DataFrame, categories: int, training: Training) ->
 
     def listed(texts: pa.StringArray) -> list[pa.Array]:
         words = Words.of_letters(texts)
-        coded = _features_of(words).dictionary_encode()
-        present = _present(words, coded.indices.to_numpy())
-        return [pa.ListArray.from_arrays(present.bounds, coded.dictionary.take(present.values))]
+        coded = _stems_of(words).dictionary_encode()
+        present = _features(words, coded.indices)
+        endings = pa.array(["", _SEVERAL]).take(present.values & 1)
+        names = pc.binary_join_element_wise(coded.dictionary.take(present.values >> 1), endings, "")
+        return [pa.ListArray.from_arrays(present.bounds, names)]
 
     # The last fold number is no row's. Holding it out gives the model that is used in the end.
     models = [(category, fold) for category in range(categories) for fold in range(training.folds, -1, -1)]
@@ -202,15 +218,10 @@ def _g_statistic(positives: Column, rows: Column, all_positives: int, all_rows:
     return 2 * (apart - likelihood(F.lit(all_positives), F.lit(all_rows)))
 
 
-def _collected(sample: DataFrame, features: tuple[str, ...], categories: int) -> tuple[Runs, np.ndarray, np.ndarray]:
-    """The chosen features, the fold and the labels of each sampled row, in an order that does not vary."""
-
-    def numbered(texts: pa.StringArray) -> list[pa.Array]:
-        words = Words.of_letters(texts)
-        places = pc.index_in(_features_of(words), pa.array(features, pa.string())).fill_null(-1)
-        return [_present(words, places.to_numpy()).to_binary()]
-
-    rows = map_texts(sample.withColumn("order", F.xxhash64("text", "labels")), numbered, "features binary")
+def _collected(sample: DataFrame, stems: tuple[str, ...], categories: int) -> tuple[Runs, np.ndarray, np.ndarray]:
+    """The features among ``stems``, the fold and the labels of each sampled row, in an order that does not vary."""
+    rows = sample.withColumn("order", F.xxhash64("text", "labels"))
+    rows = map_texts(rows, lambda texts: [_features_among(stems, texts).to_binary()], "features binary")
     rows = rows.toArrow().sort_by("order")
     truth = pc.list_flatten(rows["labels"]).to_numpy().reshape(-1, categories).astype(float)
     return Runs.from_binary(rows["features"].combine_chunks(), "<i4"), rows["fold"].to_numpy(), truth

@@ -9,7 +9,7 @@ import pytest
 
 from feedmirror.llm import jobs, toxicity
 from feedmirror.llm.documents import read_corpus_table
-from feedmirror.llm.logistic import fit_logistic, sigmoid
+from feedmirror.llm.logistic import fit_logistic, log_odds, one_sidedness, sigmoid
 from feedmirror.llm.toxicity import Training, score_toxicity, train_chain, without_toxic
 from tests.llm.corpus import words
 from tests.support.compare import assert_rows
@@ -67,8 +67,9 @@ def test_the_fit_meets_the_conditions_of_an_optimum():
     model = fit_logistic([np.flatnonzero(column) for column in present.T], inputs, labels, l1=2.0)
     design, weights = np.hstack([present, inputs]), np.concatenate([model.feature_weights, model.input_weights])
     slopes = design.T @ (sigmoid(model.intercept + design @ weights) - labels)
-    assert np.allclose(slopes[weights != 0], -2.0 * np.sign(weights[weights != 0]), atol=0.1)
-    assert (weights == 0).any() and (abs(slopes[weights == 0]) <= 2.0).all()
+    penalties = 2.0 / np.array([*(one_sidedness(labels[column], log_odds(labels)) for column in present.T), 1])
+    assert np.allclose((slopes + penalties * np.sign(weights))[weights != 0], 0, atol=0.1)
+    assert (weights == 0).any() and (abs(slopes) <= penalties)[weights == 0].all()
 
 
 def test_held_out_accuracy_on_stored_labels(spark, corpus):
