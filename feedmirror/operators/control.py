@@ -162,7 +162,8 @@ def fetch_tasks(claims: DataFrame) -> DataFrame:
     Rows without a run, without a URL or that are no usable task are left out.
     """
     requests = _with_first_request(claims.where(first_label(_unusable()).isNull()))
-    return requests.select("audit_id", "entity_id", *_source_settings(), "request_url").dropna()
+    initial_url = cleaned("source_url_init", "").alias("initial_url")
+    return requests.select("audit_id", "entity_id", *_source_settings(), "request_url", initial_url).dropna()
 
 
 def endpoints(control: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def extract_live_endpoints(
 def fetch_service_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fetcher: Fetcher | None = None
 ) -> DataFrame:
-    """Fetch each entity's metadata document anew and return all of them. A failed fetch changes nothing."""
+    """Fetch each entity's metadata document anew and return all. A failed or cut answer changes nothing."""
     tables = JobTables(spark, data_dir, output_dir)
     rows, stored = tables.read_all("control_rows", "service_metadata")
     fetched = (fetcher or Fetcher()).metadata(control.endpoints(rows).join(control.as_tasks(rows), "entity_id"))

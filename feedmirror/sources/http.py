@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedmirror.sources.task_files import DEFAULT_PAGE_SIZE
-from feedmirror.sources.wire import ATOM, FORMATS, LINK_PAGING, OFFSET_PAGING, Page, PageReader
+from feedmirror.sources.wire import ATOM, FORMATS, LINK_PAGING, OFFSET_PAGING, Page, PageReader, is_metadata
 
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_DEFAULT_PORTS = {"http": 80, "https": 443}
 _TRANSIENT_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 _RESPONSE = pa.schema(
     {
@@ -142,25 +143,31 @@ class Fetcher:
 
         ``tasks`` has ``audit_id``, ``entity_id``, ``source_type``, ``response_format``, ``request_url``
         and ``credential``. Pages leave their task one by one, so a chain of any length fits in memory.
+        A request may start from a token, which a response supplied. If it names another host than the
+        task's ``initial_url``, it is sent without the credential.
         """
         lanes = F.when(F.col("source_type") == OFFSET_PAGING, self.offset_lanes).otherwise(1)
         chains = tasks.select(
             *("audit_id", "entity_id", "source_type", "response_format", "request_url", "credential"),
             (F.col("page_size") if "page_size" in tasks.columns else F.lit(self.page_size)).alias("page_size"),
+            F.col("initial_url" if "initial_url" in tasks.columns else "request_url").alias("initial_url"),
             F.explode(F.sequence(F.lit(1), lanes)).alias("first_page_no"),
         )
         fetched = _dealt_out(chains).mapInArrow(self._fetch_chains, from_arrow_schema(_RESPONSE, True))
         return fetched.select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*")
 
     def metadata(self, endpoints: DataFrame) -> DataFrame:
-        """Rows of ``service_metadata`` for ``entity_id``, ``metadata_url`` and ``credential``; failures give none."""
+        """Rows of ``service_metadata`` for ``entity_id``, ``metadata_url`` and ``credential``.
+
+        A request that fails, or whose answer is no whole metadata document, gives no row.
+        """
         schema = pa.schema([_RESPONSE.field(name) for name in ("entity_id", "fetched_at", "body")])
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 request = Request(row["entity_id"], 1, row["metadata_url"], "*/*", row["credential"])
                 status, body = self.transport(request)
-                if status == 200:
+                if status == 200 and is_metadata(body):
                     yield pa.RecordBatch.from_pylist([{**row, "fetched_at": _now(), "body": body}], schema)
 
         known = endpoints.where(F.isnotnull("metadata_url")).select("entity_id", "metadata_url", "credential")
@@ -169,6 +176,8 @@ class Fetcher:
     def _fetch_chains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = PageReader()
         for chain in (row for batch in batches for row in batch.to_pylist()):
+            if chain["initial_url"] and not _on_same_host(chain["request_url"], chain["initial_url"]):
+                chain["credential"] = None
             follow = self._follow_offsets if chain["source_type"] == OFFSET_PAGING else self._follow_links
             for response in follow(chain, reader):
                 yield pa.RecordBatch.from_pylist([response], _RESPONSE)
@@ -228,9 +237,18 @@ def _link_on_same_host(url: str, link: str) -> str | None:
     """The link made absolute. A response must not be able to send the entity's credential to another host."""
     try:
         target = urljoin(url, link)
-        return target if urlsplit(target)[:2] == urlsplit(url)[:2] else None
     except ValueError:
         return None
+    return target if _on_same_host(target, url) else None
+
+
+def _on_same_host(*urls: str) -> bool:
+    """Whether the URLs agree in scheme, host and port, however these are spelled."""
+    try:
+        parts = map(urlsplit, urls)
+        return len({(url.scheme, url.hostname, url.port or _DEFAULT_PORTS.get(url.scheme)) for url in parts}) == 1
+    except ValueError:
+        return False
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -57,6 +57,11 @@ class _Number(str):
     """A JSON number, kept as it was written."""
 
 
+class _Syntax(str):
+    """A bracket, colon or comma that is still to be written."""
+
+
+_LITERALS = {None: "null", True: "true", False: "false"}
 _KINDS = {str: "string", _Number: "number", bool: "boolean", dict: "object", list: "array"}
 
 
@@ -66,16 +71,25 @@ def kind_of(value: object) -> str | None:
 
 
 def compact_json(value: object) -> str:
-    """A field value as JSON without white space, with members in order and numbers as written."""
-    if isinstance(value, _Number):
-        return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{compact_json(name)}:{compact_json(item)}" for name, item in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(compact_json, value)) + "]"
-    return "null" if value is None else json.encoder.encode_basestring(value)
+    """A field value as JSON without white space, with members in order and numbers as written, at any depth."""
+    written, pending = [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, _Number | _Syntax):
+            written.append(item)
+        elif isinstance(item, dict):
+            pending.append(_Syntax("}"))
+            for place, (name, member) in reversed(list(enumerate(item.items()))):
+                pending += [member, _Syntax(":"), name, _Syntax("," if place else "")]
+            written.append("{")
+        elif isinstance(item, list):
+            pending.append(_Syntax("]"))
+            for place, member in reversed(list(enumerate(item))):
+                pending += [member, _Syntax("," if place else "")]
+            written.append("[")
+        else:
+            written.append(json.encoder.encode_basestring(item) if isinstance(item, str) else _LITERALS[item])
+    return "".join(written)
 
 
 class PageReader:
@@ -139,6 +153,14 @@ def read_properties(body: str | None) -> list[tuple[str, str, bool]]:
     return list(declared.values())
 
 
+def is_metadata(body: str | None) -> bool:
+    """Whether this is well-formed XML with a schema in it, which a cut answer or a login page is not."""
+    try:
+        return any(element.tag.endswith("edm}Schema") for element in ElementTree.fromstring(body or "").iter())
+    except ElementTree.ParseError:
+        return False
+
+
 def _entries(body: str) -> Iterator[ElementTree.Element]:
     """The Atom entries in document order. Those that are complete leave the tree before the next chunk is read."""
     entry_tag, builder = f"{_ATOM}entry", ElementTree.TreeBuilder()

@@ -94,3 +94,24 @@ def test_no_answer_is_a_response_too(monkeypatch, transport, url, login):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert transport(Request(1, 1, url, "*/*", login)) == (None, None)
+
+
+@pytest.mark.parametrize("link", ["https://h.test:443/Data?page=2", "https://H.TEST/Data?page=2"])
+def test_another_spelling_of_the_host_is_followed(spark, link):
+    _, summary = _fetch(spark, fetcher_for({URL: linked_page({"a": 1}, link=link), link: linked_page({"a": 2})}), "sap")
+    assert_rows(summary, [("last_link", 2, None)])
+
+
+def test_a_token_on_a_foreign_host_gets_no_login(spark):
+    tokens = {"https://h.test:443/Data?since=1": "login", "https://other.test/Data": None, "http://h.test/Data": None}
+    task = {"audit_id": 1, "entity_id": 1, "source_type": "rest_api", "response_format": "odata_sap"}
+    task |= {"initial_url": URL, "credential": "login"}
+    tasks = spark.createDataFrame([task | {"request_url": token} for token in tokens])
+    responses = Fetcher(lambda request: (401, request.credential)).responses(tasks)
+    assert_rows(responses.select("url", "body"), tokens.items())
+
+
+def test_a_deeply_nested_value_lands_as_text(spark):
+    deep = '[{"a":' * 700 + "[1.50,null,true,{},[]]" + "}]" * 700
+    responses, _ = _fetch(spark, fetcher_for({URL: f'{{"d": {{"results": [{{"v": {deep}}}]}}}}'}), "sap")
+    assert_rows(Extracts.with_records(responses).landed_records().select("fields.v"), [(deep,)])
