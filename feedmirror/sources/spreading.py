@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from feedmirror.storage.files import StoragePath
+from feedmirror.storage.files import StoragePath, file_count
 
 # Below this many bytes per core Spark leaves most cores idle, and below that many it gives each one task.
 IDLE_CORES = 2 << 20
@@ -25,9 +25,9 @@ _MOST_FILES_PER_CORE = 4
 def spread_for_parsing(rows: DataFrame, keys: Sequence[str], up_to_bytes_per_core: int = IDLE_CORES) -> DataFrame:
     """Deal ``rows`` out to all cores by ``keys`` if their files are small. A large table is never shuffled."""
     spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
-    if len(files) > cores * _MOST_FILES_PER_CORE:
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or file_count(rows) > cores * _MOST_FILES_PER_CORE:
         return rows
-    size_bytes = sum(StoragePath(spark, unquote(file)).size() for file in files)
+    size_bytes = sum(StoragePath(spark, unquote(file)).size() for file in rows.inputFiles())
     tasks = min(cores, math.ceil(size_bytes / _LEAST_BYTES_PER_TASK))
     return rows.repartition(tasks, *keys) if tasks > 1 and size_bytes <= cores * up_to_bytes_per_core else rows

@@ -1,4 +1,4 @@
-"""Where results go. Nothing here overwrites or deletes stored data: new files replace old ones by commit."""
+"""Where results go. Nothing here overwrites stored data: new files replace old ones by commit."""
 
 from feedmirror.storage.scratch import checkpointed, scratch_path, stage, stage_counting
 from feedmirror.storage.snapshots import ConcurrentUpdateError, SnapshotTable

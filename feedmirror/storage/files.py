@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Container, Iterator
+from contextlib import contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind ``rows``. Unlike ``inputFiles``, this does not copy their names into Python."""
+    return len(rows._jdf.inputFiles())
 
 
 class StoragePath:
@@ -31,6 +40,15 @@ class StoragePath:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        """When this file or folder last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly in this one, which need not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path)
@@ -58,3 +76,38 @@ class StoragePath:
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
         return folder.toString()
+
+
+class NewFolders:
+    """The data folders that this run has made. They are the only ones that the library will ever remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._ended: dict[str, bool] = {}
+
+    @contextmanager
+    def writing(self, prefix: str) -> Iterator[str]:
+        """A random name for the folder ``prefix + name``, which is in progress until the block ends."""
+        name = uuid.uuid4().hex
+        self._ended[prefix + name] = False
+        try:
+            yield name
+        finally:
+            self._ended[prefix + name] = True
+
+    def has_ended(self, folder: str) -> bool | None:
+        """Whether the write to this folder is over, committed or not; ``None`` if another run made it."""
+        return self._ended.get(folder)
+
+    def remove(self, unused: Container[str]) -> set[str]:
+        """Remove those of the ended folders that are ``unused``, and return them. A failure is only logged."""
+        removed = set()
+        for folder in [folder for folder, ended in self._ended.items() if ended and folder in unused]:
+            place = StoragePath(self._spark, folder)
+            with suppress(Py4JJavaError):
+                place._files.delete(place._path, True)
+            if place.exists():
+                logging.getLogger(__name__).warning("Could not remove %s", folder)
+            else:
+                removed.add(folder)
+        return removed

@@ -12,13 +12,16 @@ A write that fails leaves an unnamed folder behind and the table as it was.
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedmirror.storage.files import StoragePath
+from feedmirror.storage.files import NewFolders, StoragePath
+
+# This many appended folders are folded into one, and as many of those again, and so on.
+FOLDERS_PER_FOLD = 8
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -32,8 +35,8 @@ class SnapshotTable:
     renames atomically and refuses an existing target. Elsewhere, run one writer per table.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, new_folders: NewFolders | None = None) -> None:
+        self._spark, self._new_folders = spark, new_folders or NewFolders(spark)
         self.path = path
         self.version = self._newest_version()
         self._commit = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
@@ -52,6 +55,15 @@ class SnapshotTable:
         """The Parquet folders that make up this version, for readers that do not use this class."""
         return [f"{self.path}/{folder}" for folder in self._commit.get("folders", [])]
 
+    def committed_at(self) -> int:
+        """When this version was committed, in milliseconds since 1970; 0 if there is none."""
+        return self._commit_file(self.version).modified_at() if self.exists() else 0
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not name."""
+        stored = (f"{self.path}/data/{name}" for name in StoragePath(self._spark, f"{self.path}/data").subfolders())
+        return [folder for folder in stored if folder not in self.folders]
+
     def read(self) -> DataFrame:
         """The rows of this version. They stay readable after later commits."""
         if not self.exists():
@@ -66,35 +78,43 @@ class SnapshotTable:
         """The stored rows, or ``initial`` for a table that does not exist yet."""
         return self.read() if self.exists() else initial
 
-    def read_columns(self, schema: str) -> DataFrame:
-        """The columns that the DDL ``schema`` names; without rows if the table does not exist yet."""
-        if not self.exists():
-            return self._spark.createDataFrame([], schema)
-        return self.read().select(*StructType.fromDDL(schema).names)
-
     def publish(self, rows: DataFrame, rows_per_file: int = 0, **progress: object) -> DataFrame:
         """Replace the table by ``rows`` and return them as stored.
 
         ``progress`` goes into the same commit, so the rows and the record of what they contain can
         never disagree. A file holds at most ``rows_per_file`` rows, unless that is 0.
         """
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        return self._commit_write(writer, rows.schema, [], progress)
-
-    def append(self, rows: DataFrame, **progress: object) -> DataFrame:
-        """Add ``rows`` to an unpartitioned table without rewriting it, and return them as stored."""
-        return self._commit_write(rows.write, rows.schema, self._commit.get("folders", []), progress)
-
-    def _commit_write(self, writer: DataFrameWriter, schema: StructType, kept: list[str], progress: dict) -> DataFrame:
-        folder = f"data/{uuid.uuid4().hex}"
-        writer.parquet(f"{self.path}/{folder}", compression="snappy")
-        commit = {
-            "folders": [*kept, folder],
-            "schema": schema.jsonValue(),
-            "progress": {**self.progress, **progress},
-        }
-        if not self._commit_file(self.version + 1).create_once(json.dumps(commit)):
-            raise ConcurrentUpdateError(f"{self.path} has changed since version {self.version} was read")
+        return self._commit_write(rows, 0, 0, progress, rows_per_file)
+
+    def append(
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None, **progress: object
+    ) -> DataFrame:
+        """Add ``rows`` to an unpartitioned table without rewriting it, and return them as stored.
+
+        With ``fold``, earlier appends are first replaced, several at a time, by what it makes of their rows.
+        After n appends the table then has about log n folders, and each row was rewritten as often.
+        """
+        while fold and len(last := self._folds()[-FOLDERS_PER_FOLD:]) == FOLDERS_PER_FOLD and len(set(last)) == 1:
+            folded = fold(self._read(self.folders[-FOLDERS_PER_FOLD:]))
+            self._commit_write(folded, len(self.folders) - FOLDERS_PER_FOLD, last[0] + 1, {})
+        return self._commit_write(rows, len(self.folders), 0, progress)
+
+    def _folds(self) -> list[int]:
+        """How often the rows of each folder have been folded."""
+        return self._commit.get("folds", [0] * len(self.folders))
+
+    def _commit_write(self, rows: DataFrame, kept: int, folds: int, progress: dict, per_file: int = 0) -> DataFrame:
+        """Commit the first ``kept`` folders, and ``rows`` in a new one."""
+        with self._new_folders.writing(f"{self.path}/data/") as name:
+            rows.write.option("maxRecordsPerFile", per_file).parquet(f"{self.path}/data/{name}", compression="snappy")
+            commit = {
+                "folders": [*self._commit.get("folders", [])[:kept], f"data/{name}"],
+                "folds": [*self._folds()[:kept], folds],
+                "schema": rows.schema.jsonValue(),
+                "progress": {**self.progress, **progress},
+            }
+            if not self._commit_file(self.version + 1).create_once(json.dumps(commit)):
+                raise ConcurrentUpdateError(f"{self.path} has changed since version {self.version} was read")
         self.version, self._commit = self.version + 1, commit
         return self.read_last_write()
 

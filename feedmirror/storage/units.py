@@ -12,18 +12,20 @@ atomic where overwriting a partition is not.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedmirror.functions.columns import named, require_columns
+from feedmirror.functions.columns import all_of, named, require_columns
+from feedmirror.storage.files import NewFolders, StoragePath
 from feedmirror.storage.scratch import read_back
 from feedmirror.storage.snapshots import SnapshotTable
 
 DELIVERY = "delivery"
+LEDGER = "_ledger"
+ONLY_FILE = "only_file"
 
 
 class UnitTable:
@@ -34,64 +36,96 @@ class UnitTable:
     Parquet's statistics to lead a reader to one of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, unit: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        unit: Sequence[str],
+        partition_by: Sequence[str] = (),
+        new_folders: NewFolders | None = None,
+    ) -> None:
+        self._spark, self._new_folders = spark, new_folders or NewFolders(spark)
         self.path = path
         self._unit, self._partition_by = list(unit), list(partition_by)
-        self._ledger = SnapshotTable(spark, f"{path}/_ledger")
+        self.ledger = SnapshotTable(spark, f"{path}/{LEDGER}", self._new_folders)
 
     def exists(self) -> bool:
         """Whether anything was ever landed."""
-        return self._ledger.exists()
+        return self.ledger.exists()
 
-    def land(self, rows: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
+    def land(self, rows: DataFrame, units: DataFrame | None = None) -> DataFrame:
         """Store ``rows`` in place of earlier copies of their units and return them as read back.
 
-        A unit without any of the rows stays as it is, unless ``emptied`` lists it.
+        Other units stay as they are. ``units`` may list those that are replaced, also by no rows at all. The
+        ledger then keeps its other columns, and the ``ONLY_FILE`` of each unit that has just one.
         """
         require_columns(rows.columns, self._unit, "the rows to land")
-        delivery = uuid.uuid4().hex
-        folder = self._folder_of(delivery)
-        in_order = rows.sortWithinPartitions(*dict.fromkeys([*self._partition_by, *self._unit]))
-        in_order.write.partitionBy(*self._partition_by).parquet(folder, compression="snappy")
-        landed = read_back(rows, folder)
-
-        entries = landed.groupBy(*self._unit).agg(F.count("*").alias("row_count"), F.lit(delivery).alias(DELIVERY))
-        if self.exists():
-            kept = self.contents().join(entries, self._unit, "left_anti")
-            entries = entries.unionByName(kept if emptied is None else kept.join(emptied, self._unit, "left_anti"))
-        self._ledger.publish(entries, last_schema=rows.schema.jsonValue())
+        with self._new_folders.writing(self._folder_of("")) as delivery:
+            folder = self._folder_of(delivery)
+            in_order = rows.sortWithinPartitions(*dict.fromkeys([*self._partition_by, *self._unit]))
+            in_order.write.partitionBy(*self._partition_by).parquet(folder, compression="snappy")
+            landed = read_back(rows, folder)
+
+            entries = self._entries(landed, units).withColumn(DELIVERY, F.lit(delivery))
+            if self.exists():
+                replaced = entries if units is None else units
+                entries = entries.unionByName(self.contents().join(replaced, self._unit, "left_anti"))
+            self.ledger.publish(entries, last_schema=rows.schema.jsonValue())
         return landed
 
+    def _entries(self, landed: DataFrame, units: DataFrame | None) -> DataFrame:
+        row_count, file = F.count("*").alias("row_count"), F.col(ONLY_FILE)
+        if units is None:
+            return landed.groupBy(*self._unit).agg(row_count)
+        placed = landed.select(*self._unit, F.col("_metadata.file_name").alias(ONLY_FILE)).groupBy(*self._unit)
+        found = placed.agg(row_count, F.when(F.min(file) == F.max(file), F.min(file)).alias(ONLY_FILE))
+        return units.join(found, self._unit, "left").fillna(0, "row_count")
+
     def release(self, units: DataFrame) -> None:
         """Take out every unit that matches a row of ``units`` in all of its columns."""
         if self.exists():
-            self._ledger.publish(self.contents().join(units, units.columns, "left_anti"))
+            self.ledger.publish(self.contents().join(units, units.columns, "left_anti"))
 
     def contents(self, only: DataFrame | None = None) -> DataFrame:
         """One row per unit, or per unit that matches a row of ``only``, with its ``row_count`` and ``delivery``."""
-        entries = self._ledger.read()
+        entries = self.ledger.read()
         return entries if only is None else entries.join(only, only.columns, "left_semi")
 
     def folders_in_use(self, only: DataFrame | None = None) -> list[str]:
-        """The deliveries that hold the ``contents``. A retention policy may remove those that hold none."""
+        """The deliveries that hold the ``contents``."""
         deliveries = self.contents(only).select(DELIVERY).distinct().collect() if self.exists() else []
         return sorted(self._folder_of(row[DELIVERY]) for row in deliveries)
 
+    def unused_folders(self) -> list[str]:
+        """The deliveries that hold none of the ``contents``, and the old versions of the ledger."""
+        stored = {f"{self.path}/{name}" for name in StoragePath(self._spark, self.path).subfolders()}
+        deliveries = {folder for folder in stored if folder.startswith(self._folder_of(""))}
+        return [*sorted(deliveries.difference(self.folders_in_use())), *self.ledger.unused_folders()]
+
+    def read_unit(self, *values: object) -> DataFrame:
+        """The rows of one unit. Only its delivery is opened, or only its file if the ledger names one."""
+        is_unit = all_of(named(name) == value for name, value in zip(self._unit, values, strict=True))
+        entries = [entry.asDict() for entry in self.contents().where(is_unit).collect()]
+        paths = [f"{self._folder_of(entry[DELIVERY])}/{entry.get(ONLY_FILE) or ''}" for entry in entries]
+        return self._spark.read.schema(self._last_schema()).parquet(*paths).where(is_unit)
+
     def read(self, schema: StructType | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows of the ``contents`` under one schema, by default the last delivery's, and each ``source_file``.
 
         A column that a file lacks is null there, and a column outside the schema is left out.
         """
-        schema = schema or StructType.fromJson(self._ledger.progress["last_schema"])
+        schema = schema or self._last_schema()
         columns = [*map(named, schema.names), F.col("_metadata.file_path").alias("source_file")]
         reader = self._spark.read.schema(StructType([*schema, StructField(DELIVERY, StringType())]))
         folders = self.folders_in_use(only)
         if not folders:
             return reader.parquet().select(*columns)
         files = reader.option("basePath", self.path).parquet(*folders).select(*columns, DELIVERY)
-        current = files.join(self.contents(only), [*self._unit, DELIVERY], "left_semi")
+        current = files.join(self.contents(only).select(*self._unit, DELIVERY), [*self._unit, DELIVERY], "left_semi")
         return current.select(*map(named, schema.names), "source_file")
 
+    def _last_schema(self) -> StructType:
+        return StructType.fromJson(self.ledger.progress["last_schema"])
+
     def _folder_of(self, delivery: str) -> str:
         return f"{self.path}/{DELIVERY}={delivery}"

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from feedmirror.storage.files import NewFolders
 from feedmirror.storage.scratch import scratch_path
 from feedmirror.storage.snapshots import SnapshotTable
 from feedmirror.storage.units import UnitTable
@@ -20,6 +21,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark, "workspace")
+        self.new_folders = NewFolders(spark)
 
     def path(self, name: str) -> str:
         """The location of ``name`` inside the workspace."""
@@ -27,8 +29,8 @@ class Workspace:
 
     def table(self, name: str) -> SnapshotTable:
         """Open the newest version of a table, which need not exist yet."""
-        return SnapshotTable(self.spark, self.path(name))
+        return SnapshotTable(self.spark, self.path(name), self.new_folders)
 
     def landing(self, name: str, unit: Sequence[str], folder_per_unit: bool = False) -> UnitTable:
         """Open a landing folder, in which landing a ``unit`` again replaces that unit and nothing else."""
-        return UnitTable(self.spark, self.path(name), unit, partition_by=unit if folder_per_unit else ())
+        return UnitTable(self.spark, self.path(name), unit, unit if folder_per_unit else (), self.new_folders)
