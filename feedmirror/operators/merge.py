@@ -6,9 +6,9 @@ none. Columns that only the replica has keep their value, and are null in insert
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,6 +117,14 @@ def merge(replica: DataFrame | None, changes: DataFrame, rules: MergeRules) -> D
     return _resolved(paired_with_winners(replica, changes, rules), rules)
 
 
+def merge_matching_nulls(replica: DataFrame | None, changes: DataFrame, rules: MergeRules) -> DataFrame:
+    """Like ``merge``, but a key that holds a null meets its own stored row, so merging again adds nothing."""
+    key = F.struct(*map(named, rules.keys))
+    keyed = with_types(changes, rules.types_of(rules.keys)).withColumn("_key", key)
+    stored = None if replica is None else replica.withColumn("_key", key)
+    return merge(stored, keyed, replace(rules.once_typed(rules.keys), keys=["_key"])).drop("_key")
+
+
 def merge_in_turn(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
     """The replica after merging the runs of ``changes`` one by one, oldest first, computed in one pass.
 
@@ -150,24 +158,23 @@ def merge_pending_runs(
 ) -> DataFrame:
     """Merge in turn the runs that the stored replica, which starts as ``initial``, does not contain yet.
 
-    Each commit lists the ``merged_runs`` together with the rows. So a job that is stopped anywhere resumes
+    Each commit lists the ``merged_runs`` and their row counts. So a job that is stopped anywhere resumes
     without repeating a run, and a run that lands late still gets its turn. ``runs_per_commit`` trades the
     work that a stop loses against rewrites of the replica, and never changes the result. ``max_runs``
     leaves the rest to the next job.
+
+    A run is never applied twice. So if one has gained rows since its merge, this raises ``ValueError``
+    before changing anything, rather than pass them over.
     """
     if runs_per_commit < 1:
         raise ValueError("a commit holds at least one run")
-    allowed = math.inf if max_runs is None else max_runs
-    while allowed > 0:
-        merged_runs = table.progress.get("merged_runs", [])
-        pending = changes.select(RUN).distinct().where(~F.col(RUN).isin(merged_runs))
-        runs = [row[RUN] for row in pending.orderBy(RUN).take(min(runs_per_commit, allowed))]
-        if runs:
-            merged = merge_in_turn(table.read_or(initial), changes.where(F.col(RUN).isin(runs)), rules)
-            table.publish(merged, merged_runs=[*merged_runs, *runs])
-        if len(runs) < runs_per_commit:
-            break
-        allowed -= len(runs)
+    landed, merged_runs = dict(changes.groupBy(RUN).count().collect()), dict(table.progress.get("merged_runs", []))
+    if grown := [run for run, rows in merged_runs.items() if landed.get(run, 0) > rows]:
+        raise ValueError(f"runs {grown} have gained rows since they were merged; land those under a new audit_id")
+    for runs in batched(sorted(landed.keys() - merged_runs.keys())[:max_runs], runs_per_commit):
+        merged = merge_in_turn(table.read_or(initial), changes.where(F.col(RUN).isin(*runs)), rules)
+        merged_runs |= {run: landed[run] for run in runs}
+        table.publish(merged, merged_runs=list(map(list, merged_runs.items())))
     return table.read_or(initial)
 
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmirror.functions.columns import require_columns
 from feedmirror.session import concurrently
 from feedmirror.sources.tables import read_table, table_path
 from feedmirror.storage import SnapshotTable, Workspace
 from feedmirror.storage.files import StoragePath
 
 # Jobs add to these tables. Of any other table they store a whole new version.
-APPEND_ONLY = ("response_pages", "task_outcomes")
+APPEND_ONLY = ("response_pages", "run_log_lines", "task_outcomes")
 
 
 class JobTables(Workspace):
@@ -38,10 +39,15 @@ class JobTables(Workspace):
         """Whether ``data_dir`` has this table."""
         return StoragePath(self.spark, table_path(self.data_dir, name)).exists()
 
-    def read(self, name: str, required: Iterable[str] = ()) -> DataFrame:
+    def has(self, name: str) -> bool:
+        """Whether this table is stored or given."""
+        return self.table(name).exists() or self.is_given(name)
+
+    def read(self, name: str, required: Sequence[str] = ()) -> DataFrame:
         """The current rows of an input table. Raises if its files lack one of the ``required`` columns."""
         stored = self.table(name)
         if stored.exists() and not (name in APPEND_ONLY and self.is_given(name)):
+            require_columns(stored.read().columns if required else (), required, name)
             return stored.read()
         given = read_table(self.spark, self.data_dir, name, required)
         return given.unionByName(stored.read()) if stored.exists() else given
@@ -52,8 +58,7 @@ class JobTables(Workspace):
 
     def next_id(self, name: str, column: str) -> int:
         """An id above all that ``column`` of a table has so far; 1 if the table does not exist."""
-        exists = self.table(name).exists() or self.is_given(name)
-        return (self.read(name).agg({column: "max"}).first()[0] or 0) + 1 if exists else 1
+        return (self.read(name).agg({column: "max"}).first()[0] or 0) + 1 if self.has(name) else 1
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, whole or not at all, and return it as stored."""

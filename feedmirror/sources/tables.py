@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from feedmirror.functions.columns import require_columns
+from feedmirror.functions.columns import labels_that_apply, named, require_columns
+
+# By the types of landed columns, a value that stands for a column that a file does not have.
+_ABSENT = {
+    "string": "'\U0010ffff\U0010ffff absent'",
+    "bigint": "-9223372036854775807L",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1000-01-01 00:00:00.000001'",
+}
 
 SCHEMAS = {
     # The hand-kept control table: one row per entity, saying where it comes from and where it goes.
@@ -47,6 +58,15 @@ SCHEMAS = {
     "run_log_lines": "audit_id bigint, line_no int, raw_line string",
     # A listing of object storage.
     "stored_blobs": "blob_path string, size_bytes bigint, modified_at timestamp_ntz",
+    # The columns, types and keys with which each existing replica was created.
+    "replica_definitions": """
+        entity_id bigint, created_at timestamp_ntz,
+        replica_columns array<struct<column_name: string, edm_type: string, is_key: boolean>>
+    """,
+    # The rows of those replicas, as text.
+    "entity_replicas": """
+        row_id bigint, entity_id bigint, audit_id bigint, fields array<struct<field_name: string, field_value: string>>
+    """,
     # Landed change rows of the stock feed, still text.
     "stock_landing": """
         row_id bigint, audit_id bigint, landed_at timestamp_ntz, material_no string, plant string,
@@ -73,13 +93,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
     """Read every file of an input table with its declared schema.
 
-    A declared column that the files lack reads as null. For the ``required`` columns that would be
-    silent damage, so it raises ``ValueError`` if the schema that Spark finds in the first file lacks one.
+    A declared column that a file lacks reads as null there. For the ``required`` columns that would be
+    silent damage, so it raises ``ValueError`` if any file with rows lacks one.
     """
     path = table_path(data_dir, name)
     if required:
-        require_columns(spark.read.parquet(path).columns, required, name)
+        declared = StructType.fromDDL(SCHEMAS[name])
+        require_columns(declared.names, required, name)
+        _require_in_every_file(spark, path, [declared[column] for column in dict.fromkeys(required)])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _require_in_every_file(spark: SparkSession, path: str, fields: list[StructField]) -> None:
+    """Read the columns with a default that no feed sends, and look for one row that shows it.
+
+    The statistics of a sound file rule the default out, so the tasks open only its footer.
+    """
+    marks = {field.name: _ABSENT[field.dataType.simpleString()] for field in fields}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": marks[field.name]}) for field in fields]
+    absent = {name: named(name) == F.expr(mark) for name, mark in marks.items()}
+    rows = spark.read.schema(StructType(marked)).parquet(path).where(reduce(operator.or_, absent.values()))
+    for file, names in rows.select("_metadata.file_path", labels_that_apply(absent)).orderBy("file_path").take(1):
+        require_columns([], names, file)

@@ -169,7 +169,7 @@ def test_a_stop_between_the_rows_and_their_record_repeats_no_run(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(StoragePath, "create_once", stop)
         merge_pending_runs(SnapshotTable(spark, str(tmp_path)), *inputs)
-    assert SnapshotTable(spark, str(tmp_path)).progress == {"merged_runs": [0]}
+    assert [run for run, _ in SnapshotTable(spark, str(tmp_path)).progress["merged_runs"]] == [0]
     assert_rows(merge_pending_runs(SnapshotTable(spark, str(tmp_path)), *inputs), _run_by_run(stored, landed))
 
 
@@ -181,4 +181,18 @@ def test_a_run_that_lands_late_is_not_lost(spark, tmp_path):
         result = merge_pending_runs(SnapshotTable(spark, str(tmp_path)), *inputs)
     before_late = [dict(zip(result.columns, row, strict=True)) for row in _run_by_run(stored, on_time)]
     assert_rows(result, _run_by_run(before_late, late))
-    assert SnapshotTable(spark, str(tmp_path)).progress == {"merged_runs": [0, 1, 3, 4, 2]}
+    assert [run for run, _ in SnapshotTable(spark, str(tmp_path)).progress["merged_runs"]] == [0, 1, 3, 4, 2]
+
+
+def test_late_rows_of_a_merged_run_are_refused_and_archived_ones_are_not_missed(spark, tmp_path):
+    stored, landed = _random_stock(30, 150)
+
+    def merge_runs(present):
+        inputs = spark.createDataFrame(present, LANDED), STOCK_RULES, spark.createDataFrame(stored, STORED)
+        merge_pending_runs(SnapshotTable(spark, str(tmp_path)), *inputs)
+
+    merge_runs(landed[:-1])
+    merge_runs(landed[:50])
+    with pytest.raises(ValueError, match=rf"runs \[{landed[-1]['audit_id']}\] have gained rows"):
+        merge_runs(landed)
+    assert SnapshotTable(spark, str(tmp_path)).version == 1

@@ -223,6 +223,27 @@ class _Maker(random.Random):
 
         return [{"entity_id": entity, "fetched_at": self.time(), "body": document(entity)} for entity in ENTITIES[2:]]
 
+    def replica_definitions(self) -> list[dict]:
+        def columns(entity: int) -> list[dict | None] | None:
+            names = [*FEEDS[_feed_of(entity)], *self.sample([*RARE_FIELDS, "PLANT", "LineNo", " ", None], 4)]
+            keyed = [True, False, False, False, None] if self.chance(0.8) else [False]
+            listed = [{"column_name": name} | self.pick(edm_type=[*EDM_TYPES, None], is_key=keyed) for name in names]
+            return self.choice([[column for column in listed if self.chance(0.85)]] * 9 + [[None, *listed], [], None])
+
+        entities = (entity for entity in ENTITIES if self.chance(0.85))
+        return [{"entity_id": one, "created_at": self.time(), "replica_columns": columns(one)} for one in entities]
+
+    def entity_replicas(self) -> list[dict]:
+        def fields(entity: int) -> list[dict | None] | None:
+            listed = [{"field_name": name, "field_value": text} for name, text in self._fields(entity)]
+            return self.choice([listed] * 12 + [[*listed, None, {"field_name": "PLANT"}], None])
+
+        owners = self.choices(self.sample(ENTITIES, 35), k=600)
+        return [
+            {"row_id": row_id, "entity_id": entity, "audit_id": self.choice(RUNS), "fields": fields(entity)}
+            for row_id, entity in enumerate(owners, -2)
+        ]
+
     def _fields(self, entity: int) -> list[tuple[str, str | None]]:
         fields = [(name, self.choice(values)) for name, values in FEEDS[_feed_of(entity)].items() if self.chance(0.93)]
         fields += [(name, self.choice(TEXTS)) for name in RARE_FIELDS if self.chance(0.06)]
