@@ -88,9 +88,11 @@ def task_file_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _sync(tables: JobTables, settings: dict[str, str]) -> DataFrame:
     rows, files = tables.read_all("control_rows", "task_files")
     tasks = checkpointed(task_sync.tasks_as_control_rows(files, settings))
-    synced, totals = task_sync.sync_tasks(rows, tasks), task_sync.sync_totals(rows, tasks)
-    stored, _ = tables.publish_all(control_rows=synced, sync_totals=totals)
-    return stored
+    synced = checkpointed(task_sync.sync_tasks(rows, tasks))
+    # A status that is too large for the control table is stored as null, which is just as little ready.
+    as_declared = synced.select(*(F.col(field.name).try_cast(field.dataType) for field in rows.schema))
+    tables.publish_all(control_rows=as_declared, sync_totals=task_sync.sync_totals(rows, tasks))
+    return synced
 
 
 def control_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
