@@ -15,7 +15,9 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 from feedmirror.functions.columns import named, none_null
 from feedmirror.operators.keyed import lookup
 from feedmirror.operators.ordered import Running, accumulate
+from feedmirror.operators.pieces import PIECE, changed_pieces, of_pieces
 from feedmirror.storage import checkpointed
+from feedmirror.storage.files import file_count
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -56,7 +58,7 @@ def _value_counts(rows: DataFrame) -> Iterator[DataFrame]:
     for ordinal, field in enumerate(rows.schema, 1):
         by_type[field.dataType].append((F.lit(ordinal), _present(field)))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scans = 2 * cores if 0 < len(rows.inputFiles()) < cores else 1
+    scans = 2 * cores if 0 < file_count(rows) < cores else 1
     for columns in by_type.values():
         cells = reduce(DataFrame.union, map(stacked, batched(columns, math.ceil(len(rows.columns) / scans))))
         yield cells.groupBy("ordinal", "value").count()
@@ -179,20 +181,22 @@ def estimate_numbers(rows: DataFrame, columns: Sequence[str], by: str = "audit_i
 
 
 def key_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per run: its ``row_count`` and a ``key_sketch`` of its keys without nulls, small enough to keep forever."""
+    """Per ``PIECE``: its ``row_count`` and a ``key_sketch`` of its keys without nulls, small enough to keep forever."""
     sketch = _sketch(none_null(keys), *map(named, keys))
-    return rows.groupBy("audit_id").agg(F.count("*").alias("row_count"), sketch.alias("key_sketch"))
+    return rows.groupBy(*PIECE).agg(F.count("*").alias("row_count"), sketch.alias("key_sketch"))
 
 
-def runs_without_sketch(rows: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The rows of runs that ``sketches`` lacks. Of runs before the first of these, only ``audit_id`` is read."""
-    new_runs = checkpointed(rows.select("audit_id").subtract(sketches.select("audit_id")))
-    recent = rows.where(F.col("audit_id") >= new_runs.select(F.min("audit_id")).scalar())
-    return lookup(recent, new_runs, ["audit_id"], "left_semi")
+def updated_sketches(sketches: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``key_sketches`` of new pieces of ``rows``, and replace those of changed ones. The others stay."""
+    changed = changed_pieces(rows, sketches)
+    return lookup(sketches, changed, PIECE, "left_anti").unionByName(key_sketches(of_pieces(rows, changed), keys))
 
 
 def key_growth(sketches: DataFrame) -> DataFrame:
     """From stored ``key_sketches`` alone: the distinct keys of each run, and of all runs up to it."""
+    sketches = sketches.groupBy("audit_id").agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("key_sketch").alias("key_sketch")
+    )
     united = accumulate(sketches, [], ["audit_id"], so_far=Running(F.hll_union_agg, F.col("key_sketch")))
     return united.select(
         "audit_id",

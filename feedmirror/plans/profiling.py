@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmirror.operators import profile
 from feedmirror.operators.casting import with_types
 from feedmirror.operators.fields import profile_fields
+from feedmirror.operators.pieces import with_source_file
 from feedmirror.plans.feeds import STOCK_KEY, STOCK_TYPES
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.tables import table_path
@@ -56,13 +57,12 @@ def numeric_summary_approx(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def distinct_keys_by_run_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct stock keys of each run and of all runs so far, from a stored sketch per run.
+    """Estimate the distinct stock keys of each run and of all runs so far, from a stored sketch per run and file.
 
-    Only runs without a sketch are summarised, so the rows of older runs may already be gone.
+    Only what is new or has changed is summarised, so the files of older runs may already be gone.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    sketches, rows = tables.table("key_sketches"), tables.read("stock_landing")
-    if sketches.exists():
-        rows = profile.runs_without_sketch(rows, sketches.read())
-    sketches.append(profile.key_sketches(rows, STOCK_KEY))
-    return profile.key_growth(sketches.read())
+    stored, rows = tables.table("key_sketches"), with_source_file(tables.read("stock_landing"), "stock_landing")
+    if stored.exists():
+        return profile.key_growth(stored.publish(profile.updated_sketches(stored.read(), rows, STOCK_KEY)))
+    return profile.key_growth(stored.publish(profile.key_sketches(rows, STOCK_KEY)))
