@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.operators.keyed import without_keys_in
+from feedmirror.operators.pieces import SOURCE_FILE, not_yet_loaded, with_source_file
 from feedmirror.plans.feeds import STOCK_RULES
 from feedmirror.sources.tables import read_table
 from feedmirror.storage import Workspace
 from feedmirror.streaming import outcomes, pages, run_status
-from feedmirror.streaming.batches import DEFAULT_BATCHES, drain, stream_table
+from feedmirror.streaming.batches import DEFAULT_BATCHES, current_summary, drain, state_on_disk, stream_table
 from feedmirror.streaming.inbox import Inbox
 from feedmirror.streaming.replica import current_replica, keep_replica_current
 
@@ -23,7 +23,7 @@ def stream_merge_apply(
     initial = read_table(spark, data_dir, "stock_replica")
     changes = stream_table(workspace, data_dir, "stock_landing", batches)
     drain(keep_replica_current(changes, initial, STOCK_RULES, workspace, "streamed_stock_replica"))
-    return current_replica(workspace, "streamed_stock_replica", initial)
+    return current_replica(workspace, "streamed_stock_replica", STOCK_RULES)
 
 
 def stream_land_pages(
@@ -32,17 +32,18 @@ def stream_land_pages(
     """Decode and land responses as they arrive, and return each extract's state, records and token."""
     workspace = Workspace(spark, output_dir)
     drain(pages.land_pages(stream_table(workspace, data_dir, "response_pages", batches), workspace))
-    return workspace.table(pages.STATES_TABLE).read_columns(pages.STATE_SCHEMA)
+    return current_summary(workspace, pages.STATES_TABLE, pages.STATE_SCHEMA)
 
 
 def stream_outcome_writeback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep each entity's status and token current from task outcomes that arrive late and twice."""
-    workspace = Workspace(spark, output_dir)
+    """Keep the control table's statuses and tokens current from task outcomes that arrive late and twice."""
+    workspace, control = Workspace(spark, output_dir), read_table(spark, data_dir, "control_rows")
     reported = stream_table(workspace, data_dir, "task_outcomes", batches)
-    drain(outcomes.keep_control_current(reported, read_table(spark, data_dir, "control_rows"), workspace))
-    return workspace.table(outcomes.STATE_TABLE).read_columns(outcomes.STATE_SCHEMA).dropna(subset="last_audit_id")
+    with state_on_disk(spark):
+        drain(outcomes.keep_control_current(reported, control, workspace))
+    return outcomes.reported_states(control, workspace)
 
 
 def stream_run_status(
@@ -51,7 +52,7 @@ def stream_run_status(
     """Watch the run logs as they are written, and return each run's status, errors and volume."""
     workspace = Workspace(spark, output_dir)
     drain(run_status.keep_run_status_current(stream_table(workspace, data_dir, "run_log_lines", batches), workspace))
-    return workspace.table(run_status.STATUS_TABLE).read_columns(run_status.STATUS_SCHEMA)
+    return current_summary(workspace, run_status.STATUS_TABLE, run_status.STATUS_SCHEMA)
 
 
 def stream_archive_after_load(
@@ -59,16 +60,17 @@ def stream_archive_after_load(
 ) -> DataFrame:
     """Append a working copy of the landed inspection files to a table exactly once, tidying loaded files away.
 
-    Runs that the table holds already are passed over. The backlog is loaded first; the stream then stops,
-    and is started again when the newest run arrives. ``after_load`` is ``archive``, ``delete`` or ``off``.
+    The table records the file that each row came from, so a later job copies in just what it lacks, also of
+    a run that it knows. The backlog is loaded first; the stream then stops, and is started again when the
+    newest run arrives. ``after_load`` is ``archive``, ``delete`` or ``off``.
     """
     workspace, name = Workspace(spark, output_dir), "loaded_inspections"
-    rows = read_table(spark, data_dir, "inspection_landing")
+    rows = with_source_file(read_table(spark, data_dir, "inspection_landing"), "inspection_landing")
     is_newest = F.col("audit_id") == rows.agg(F.max("audit_id")).first()[0]
     if (loaded := workspace.table(name)).exists():
-        rows = without_keys_in(rows, loaded.read(), ["audit_id"])
-    inbox = Inbox(spark, rows.schema)
+        rows = not_yet_loaded(rows, loaded.read())
+    inbox = Inbox(workspace, rows.schema)
     for arriving in (rows.where(~is_newest), rows.where(is_newest)):
         inbox.deliver(arriving)
-        drain(inbox.load_into(workspace, name, after_load))
-    return workspace.table(name).read_or(rows.limit(0))
+        drain(inbox.load_into(name, after_load))
+    return workspace.table(name).read_or(rows.limit(0)).drop(SOURCE_FILE)

@@ -3,40 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from feedmirror.operators.keyed import with_keys_in, without_keys_in
+from feedmirror.operators.keyed import first_per_key, with_keys_in
 from feedmirror.sources.tables import SCHEMAS, table_path
 from feedmirror.storage import SnapshotTable, Workspace
 from feedmirror.storage.files import StoragePath
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 256 << 30
 
 # A working copy is not cut into files much smaller than this.
 _BYTES_PER_TASK = 100_000
 
+_BATCH = "_batch"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(workspace: Workspace, data_dir: str, name: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Read an input table as a file stream, with its declared schema, in about ``batches`` batches.
+    """Read an input table as a file stream, with its declared schema, in about ``batches`` batches or more.
 
     A folder of files is streamed in place, and files added to it later are picked up. A single file is
-    split once into a working copy in the workspace.
+    split once into a working copy in the workspace, and raises ``ValueError`` if it changes after that.
     """
-    spark = workspace.spark
-    reader, folder = spark.read.schema(SCHEMAS[name]), table_path(data_dir, name)
+    spark, folder = workspace.spark, table_path(data_dir, name)
     if not (source := StoragePath(spark, folder)).is_folder():
-        copy = workspace.table(f"working_copies/{name}")
+        copy, state = workspace.table(f"working_copies/{name}"), [source.size(), source.modified_at()]
         if not copy.exists():
-            rows = reader.parquet(folder)
+            rows = spark.read.schema(SCHEMAS[name]).parquet(folder)
             tasks = min(spark.sparkContext.defaultParallelism, math.ceil(source.size() / batches / _BYTES_PER_TASK))
-            copy.publish(rows, rows_per_file=math.ceil(rows.count() / batches / tasks))
+            copy.publish(rows, rows_per_file=math.ceil(rows.count() / batches / tasks), source=state)
+        if copy.progress.get("source") != state:
+            raise ValueError(f"{folder} has changed since the stream began; a table that grows must be a folder")
         (folder,) = copy.folders
-    files_per_batch = math.ceil(len(reader.parquet(folder).inputFiles()) / batches) or 1
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # A batch ends before the file that would exceed its share, so the share is rounded up generously.
+    share = math.ceil(StoragePath(spark, folder).size() / max(batches - 0.5, 1))
+    batch_bytes = min(share or MAX_BATCH_BYTES, MAX_BATCH_BYTES)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -44,6 +54,18 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start for the first time in this block keep their state in RocksDB, unless the session chose."""
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(_STATE_STORE)
+
+
 def for_each_batch(
     stream: DataFrame, workspace: Workspace, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -64,26 +86,37 @@ def keep_summary_current(
     group: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
-    """Append each batch of ``facts`` exactly once, and summarise again the groups that it touches.
+    """Append each batch of ``facts`` exactly once, and append new summaries of the groups that it touches.
 
     This suits summaries in which a late fact can overturn an earlier one, which a streaming aggregation
-    cannot undo. ``group`` must include ``audit_id``: stored runs older than the batch's are skipped by
-    their Parquet statistics.
+    cannot undo. ``group`` must start with ``audit_id``. The facts are folded into ranges of it from time to
+    time, so Parquet's statistics skip all stored runs before and after those of the batch.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         history, summaries = workspace.table(facts_table), workspace.table(summary_table)
         if lacks_batch(history, batch_id):
-            history.append(batch.sortWithinPartitions(*group), last_batch=batch_id)
+            history.append(batch.sortWithinPartitions(*group), lambda rows: rows.orderBy(*group), last_batch=batch_id)
         if lacks_batch(summaries, batch_id):
-            summaries.publish(updated(history, summaries), last_batch=batch_id)
-
-    def updated(history: SnapshotTable, summaries: SnapshotTable) -> DataFrame:
-        if not summaries.exists():
-            return summarise(history.read())
-        touched = history.read_last_write()
-        recent = history.read().where(F.col("audit_id") >= touched.select(F.min("audit_id")).scalar())
-        fresh = summarise(with_keys_in(recent, touched, group))
-        return without_keys_in(summaries.read(), touched, group).unionByName(fresh)
+            touched = history.read_last_write()
+            nearby = history.read().where(F.col("audit_id").between(*touched.select(_span("audit_id")).first()))
+            fresh = summarise(with_keys_in(nearby, touched, group)).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+            summaries.append(fresh, lambda rows: _newest(rows, group), last_batch=batch_id, group=list(group))
 
     return for_each_batch(facts, workspace, summary_table, apply)
+
+
+def current_summary(workspace: Workspace, summary_table: str, schema: str) -> DataFrame:
+    """The newest summary of each group, in the columns of the DDL ``schema``; none before the first batch."""
+    table = workspace.table(summary_table)
+    if not table.exists():
+        return workspace.spark.createDataFrame([], schema)
+    return _newest(table.read(), table.progress["group"]).select(*StructType.fromDDL(schema).names)
+
+
+def _span(name: str) -> list[Column]:
+    return [F.min(name), F.max(name)]
+
+
+def _newest(summaries: DataFrame, group: Sequence[str]) -> DataFrame:
+    return first_per_key(summaries, group, [F.desc(_BATCH)])

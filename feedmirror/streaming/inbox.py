@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -15,24 +17,21 @@ AFTER_LOAD = ("archive", "delete", "off")
 
 
 class Inbox:
-    """A new folder for working copies of landed files.
+    """A new folder in the workspace for working copies of landed files.
 
     Only an inbox offers clean-up after a load. It makes its own folder, so the files that get archived
     or deleted are always its own copies and never a caller's originals.
     """
 
-    def __init__(self, spark: SparkSession, schema: StructType) -> None:
-        self._schema = schema
-        self._scratch = Workspace(spark)
-        self.path = self._scratch.path("inbox")
+    def __init__(self, workspace: Workspace, schema: StructType) -> None:
+        self._workspace, self._schema, self._name = workspace, schema, f"inbox-{uuid.uuid4().hex}"
+        self.path = workspace.path(f"inboxes/{self._name}")
 
     def deliver(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, at least one per run."""
         rows.write.mode("append").partitionBy("audit_id").parquet(self.path, compression="snappy")
 
-    def load_into(
-        self, workspace: Workspace, name: str, after_load: str = "off", files_per_batch: int | None = None
-    ) -> DataStreamWriter:
+    def load_into(self, name: str, after_load: str = "off", files_per_batch: int | None = None) -> DataStreamWriter:
         """Append the delivered files to the table ``name``, each once however often the stream is restarted.
 
         Spark deletes a file, or moves it below ``<name>_archive``, only after its batch is committed and a
@@ -40,6 +39,7 @@ class Inbox:
         """
         if after_load not in AFTER_LOAD:
             raise ValueError(f"after_load is one of {', '.join(AFTER_LOAD)}")
+        workspace = self._workspace
         reader = workspace.spark.readStream.schema(self._schema).option("cleanSource", after_load)
         if after_load == "archive":
             reader = reader.option("sourceArchiveDir", workspace.path(f"{name}_archive"))
@@ -52,4 +52,4 @@ class Inbox:
                 table.append(batch, last_batch=this_batch)
 
         rows = reader.parquet(self.path).select(*map(named, self._schema.names))
-        return for_each_batch(rows, self._scratch, name, append)
+        return for_each_batch(rows, workspace, self._name, append)

@@ -3,30 +3,63 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedmirror.operators.control_updates import apply_states, latest_states
+from feedmirror.operators.control_updates import ENTITY, apply_states, latest_states, with_trimmed_instance
+from feedmirror.operators.keyed import without_keys_in
 from feedmirror.storage import Workspace, checkpointed
-from feedmirror.streaming.batches import for_each_batch
+from feedmirror.streaming.batches import for_each_batch, lacks_batch
 
-STATE_TABLE = "control_state"
-STATE_SCHEMA = """
-    entity_id bigint, last_audit_id bigint, running_status int, source_delta_url string, outcome_count bigint
-"""
+STATES_TABLE = "outcome_states"
+_REPORT = "entity_id bigint, last_audit_id bigint, running_status int, source_delta_url string, outcome_count bigint"
 
 
 def keep_control_current(outcomes: DataFrame, control: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """After each batch, publish the control table with the state of every entity that has reported.
+    """After each batch, write the states that it changed into the workspace's control table, where runs find them.
 
-    Spark's state store drops repeated outcomes and holds each entity's latest state; a batch emits only
-    the entities it changed. Those states are cumulative, so applying a batch twice changes nothing.
-    There is no watermark because outcomes arrive days late.
+    That table starts as ``control`` and takes over the entities that are added to it. Spark's state store
+    drops repeated outcomes and holds each entity's latest state. There is no watermark because outcomes
+    arrive days late, so start the stream under ``state_on_disk``.
     """
 
-    def apply(states: DataFrame, batch_id: int) -> None:
-        table = workspace.table(STATE_TABLE)
+    def apply(batch: DataFrame, batch_id: int) -> None:
         # Checkpointed first, because the state store commits only if every partition of the batch is read.
-        table.publish(apply_states(table.read_or(control), checkpointed(states)), last_batch=batch_id)
+        states, table = checkpointed(batch).withColumn("applied", F.lit(False)), workspace.table(STATES_TABLE)
+        if lacks_batch(table, batch_id):
+            if table.exists():
+                states = states.unionByName(without_keys_in(table.read(), states, ENTITY))
+            table.publish(_applied(states, control, workspace), last_batch=batch_id)
 
-    states = latest_states(outcomes.dropDuplicates(["outcome_id"]))
-    return for_each_batch(states, workspace, STATE_TABLE, apply).outputMode("update")
+    states = latest_states(outcomes.dropna(subset=ENTITY).dropDuplicates(["outcome_id"]))
+    return for_each_batch(states, workspace, STATES_TABLE, apply).outputMode("update")
+
+
+def reported_states(control: DataFrame, workspace: Workspace) -> DataFrame:
+    """The state of each control row that has an outcome, also one that arrived before the row was added."""
+    table = workspace.table(STATES_TABLE)
+    if not table.exists():
+        return workspace.spark.createDataFrame([], _REPORT)
+    known = with_trimmed_instance(_with_added(workspace.table("control_rows").read(), control))
+    if not table.read().where("NOT applied").join(known, ENTITY, "left_semi").isEmpty():
+        table.publish(_applied(table.read(), control, workspace))
+    matched = table.read().join(known.select(*ENTITY, F.col("source_delta_url").alias("stored_token")), ENTITY)
+    token = F.coalesce("source_delta_url", "stored_token").alias("source_delta_url")
+    return matched.select("entity_id", "last_audit_id", "running_status", token, "outcome_count")
+
+
+def _applied(states: DataFrame, control: DataFrame, workspace: Workspace) -> DataFrame:
+    """Write the states that are not ``applied`` into the control table, and mark those that found their row.
+
+    A state is applied only once, so it never undoes what a later run has written.
+    """
+    table = workspace.table("control_rows")
+    rows = _with_added(table.read(), control) if table.exists() else control
+    pending = states.where("NOT applied").select(*ENTITY, "running_status", "last_error_message", "source_delta_url")
+    updated = table.publish(apply_states(rows, pending))
+    found = with_trimmed_instance(updated).select(*ENTITY, F.lit(True).alias("found"))
+    return states.join(found, ENTITY, "left").withColumn("applied", F.isnotnull("found")).drop("found")
+
+
+def _with_added(stored: DataFrame, given: DataFrame) -> DataFrame:
+    return stored.unionByName(given.join(stored, "entity_id", "left_anti"))

@@ -1,62 +1,42 @@
 """A replica kept current from a stream of landed changes.
 
-Plainly merging batch after batch would let a late, older row overwrite a newer one or revive a deleted
-key, and a delete that is later superseded would lose the columns that only the replica has. So each stored
-row remembers the change that last wrote it, and a delete leaves its rows behind as hidden tombstones.
+Plainly merging batch after batch would rewrite the replica for every batch, let a late, older row overwrite
+a newer one, and lose the columns that only the replica has to a delete that is later superseded. So the
+starting rows are stored once, each batch commits just its winners, and reading merges the two. Winners of
+several batches are folded into one per key from time to time, so a read never faces the whole history.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedmirror.functions.columns import named, none_null, require_columns
-from feedmirror.operators.casting import with_types
-from feedmirror.operators.merge import MergeRules, merge
+from feedmirror.functions.columns import require_columns
+from feedmirror.operators.merge import MergeRules, latest_changes, merge
 from feedmirror.storage import Workspace
 from feedmirror.streaming.batches import for_each_batch, lacks_batch
 
-_IS_STREAMED = "_is_streamed"
-_IS_TOMBSTONE = "_is_tombstone"
-
 
 def keep_replica_current(
     changes: DataFrame, initial: DataFrame, rules: MergeRules, workspace: Workspace, name: str
 ) -> DataStreamWriter:
-    """After each batch, publish the table ``name`` as one merge of all changes so far into ``initial``."""
+    """After each batch, ``current_replica`` is one merge of all changes so far into ``initial``."""
     require_columns(changes.columns, rules.required_columns, "the streamed changes")
-    marks = {_IS_STREAMED: F.lit(True), _IS_TOMBSTONE: rules.is_delete()}
-    deciding_types = rules.types_of(rules.required_columns)
-    schema = with_types(changes, deciding_types).schema
-    lacking = [field for field in schema if field.name in rules.ranking and field.name not in initial.columns]
-    unranked = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
-    start = initial.withColumns({**unranked, **dict.fromkeys(marks, F.lit(False))})
-
-    # A key that holds a null matches no starting row, but it must meet its own earlier winner.
-    key = F.when(F.col(_IS_STREAMED) | none_null(rules.keys), F.struct(*map(named, rules.keys)))
-    newest_wins = replace(
-        rules.once_typed(rules.required_columns),
-        keys=["_key"],
-        change_column=None,
-        keep_newer_by=[_IS_STREAMED, *rules.ranking],
-    )
+    if not (start := workspace.table(f"{name}/start")).exists():
+        start.publish(initial)
+
+    def fold(typed: DataFrame) -> DataFrame:
+        return latest_changes(typed, rules.once_typed(typed.columns))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = workspace.table(name)
-        if lacks_batch(table, batch_id) and not batch.isEmpty():
-            marked = with_types(batch, deciding_types).withColumns(marks).withColumn("_key", key)
-            merged = merge(table.read_or(start).withColumn("_key", key), marked, newest_wins)
-            table.publish(merged.drop("_key"), last_batch=batch_id)
+        winners = workspace.table(f"{name}/winners")
+        if lacks_batch(winners, batch_id) and not batch.isEmpty():
+            winners.append(latest_changes(batch, rules), fold, last_batch=batch_id)
 
     return for_each_batch(changes, workspace, name, apply)
 
 
-def current_replica(workspace: Workspace, name: str, initial: DataFrame) -> DataFrame:
-    """The replica that ``keep_replica_current`` last published, without its tombstones and bookkeeping."""
-    table = workspace.table(name)
-    if not table.exists():
-        return initial
-    return table.read().where(~F.col(_IS_TOMBSTONE)).select(*map(named, initial.columns))
+def current_replica(workspace: Workspace, name: str, rules: MergeRules) -> DataFrame:
+    """The replica as of the last batch that ``keep_replica_current`` committed."""
+    start, winners = workspace.table(f"{name}/start").read(), workspace.table(f"{name}/winners").read_or(None)
+    return start if winners is None else merge(start, winners, rules.once_typed(winners.columns))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedmirror.plans import streams, streams_sql
-from feedmirror.storage import Workspace
+from feedmirror.storage import Workspace, snapshots
 from feedmirror.streaming.batches import drain
 from feedmirror.streaming.inbox import Inbox
 from tests.support.compare import assert_rows
@@ -73,11 +74,12 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, job, table):
 @pytest.mark.parametrize(("after_load", "left", "archived"), [("archive", 1, 2), ("delete", 1, 0), ("off", 3, 0)])
 def test_an_inbox_tidies_files_away_after_their_batch(spark, tmp_path, after_load, left, archived):
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], "v string, audit_id bigint").coalesce(1)
-    workspace, inbox = Workspace(spark, str(tmp_path)), Inbox(spark, rows.schema)
+    workspace = Workspace(spark, str(tmp_path))
+    inbox = Inbox(workspace, rows.schema)
     for arriving in ("audit_id < 3", "audit_id = 3"):
         inbox.deliver(rows.where(arriving))
-        drain(inbox.load_into(workspace, "loaded", after_load, files_per_batch=1))
-        _forget_last_batch(Path(inbox.path).with_name("progress"))
+        drain(inbox.load_into("loaded", after_load, files_per_batch=1))
+        _forget_last_batch(tmp_path / "progress")
     assert_rows(workspace.table("loaded").read(), rows.collect())
     assert len(list(Path(inbox.path).rglob("*.parquet"))) == left
     assert len(list((tmp_path / "loaded_archive").rglob("*.parquet"))) == archived
@@ -88,3 +90,62 @@ def test_a_failed_cleanup_does_not_fail_the_load_and_a_repeat_adds_nothing(spark
     for _ in range(2):
         loaded = streams.stream_archive_after_load(spark, awkward.path, str(tmp_path))
         awkward.assert_equals_sql(loaded, streams_sql.STREAM_ARCHIVE_AFTER_LOAD)
+
+
+def test_late_files_of_loaded_runs_are_loaded_once(spark, awkward, tmp_path):
+    rows = awkward.rows("inspection_landing")
+    for name, part in (("first", rows[::2]), ("late", rows[1::4]), ("late", rows[1::2])):
+        write_table(tmp_path / f"in/inspection_landing.parquet/{name}.parquet", "inspection_landing", part)
+        loaded = streams.stream_archive_after_load(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    awkward.assert_equals_sql(loaded, streams_sql.STREAM_ARCHIVE_AFTER_LOAD)
+
+
+def test_a_single_file_that_has_grown_is_refused(spark, awkward, tmp_path):
+    rows, place = awkward.rows("run_log_lines"), (spark, str(tmp_path), str(tmp_path / "out"))
+    write_table(tmp_path / "run_log_lines.parquet", "run_log_lines", rows[:9])
+    streams.stream_run_status(*place, batches=1)
+    write_table(tmp_path / "run_log_lines.parquet", "run_log_lines", rows)
+    with pytest.raises(ValueError, match="has changed since the stream began"):
+        streams.stream_run_status(*place)
+
+
+def test_outcomes_steer_the_control_table_and_wait_for_their_entity(spark, tmp_path):
+    place, workspace = (spark, str(tmp_path), str(tmp_path / "out")), Workspace(spark, str(tmp_path / "out"))
+    entities = [{"entity_id": entity, "source_instance": "A"} for entity in (1, 2)]
+    success = {"audit_id": 7, "succeeded": True, "delta_url": "streamed"}
+    outcomes = [row | success | {"outcome_id": row["entity_id"]} for row in entities]
+    write_table(tmp_path / "task_outcomes.parquet/all.parquet", "task_outcomes", outcomes)
+    write_table(tmp_path / "control_rows.parquet", "control_rows", entities[:1])
+    assert_rows(streams.stream_outcome_writeback(*place), [(1, 7, 0, "streamed", 1)])
+
+    control = workspace.table("control_rows")
+    control.publish(control.read().replace("streamed", "of a later run"))
+    write_table(tmp_path / "control_rows.parquet", "control_rows", entities)
+    assert_rows(streams.stream_outcome_writeback(*place), [(1, 7, 0, "streamed", 1), (2, 7, 0, "streamed", 1)])
+    tokens = workspace.table("control_rows").read().select("entity_id", "source_delta_url")
+    assert_rows(tokens, [(1, "of a later run"), (2, "streamed")])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "query"),
+    [
+        (streams.stream_merge_apply, "stock_landing", streams_sql.STREAM_MERGE_APPLY),
+        (streams.stream_run_status, "run_log_lines", streams_sql.STREAM_RUN_STATUS),
+    ],
+    ids=["replica", "run status"],
+)
+def test_a_small_batch_writes_little_and_folds_change_nothing(spark, awkward, tmp_path, monkeypatch, job, table, query):
+    rows, place = awkward.rows(table), (spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("*.parquet"))
+
+    write_table(tmp_path / "in/stock_replica.parquet", "stock_replica", awkward.rows("stock_replica"))
+    for number in range(5):
+        write_table(tmp_path / f"in/{table}.parquet/{number}.parquet", table, rows[1 + number :: 5])
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_FOLD", 2)
+    job(*place, batches=99)
+    before = stored_rows()
+    write_table(tmp_path / f"in/{table}.parquet/last.parquet", table, rows[:1])
+    awkward.assert_equals_sql(job(*place), query)
+    assert stored_rows() - before <= 2
