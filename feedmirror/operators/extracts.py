@@ -26,7 +26,7 @@ from feedmirror.functions.columns import first_label, none_null
 from feedmirror.operators.keyed import first_per_key, lookup
 from feedmirror.sources.responses import Detail, decode_responses, explode_records
 from feedmirror.sources.wire import LINK_PAGING, SINGLE_RESPONSE
-from feedmirror.storage import checkpointed
+from feedmirror.storage import checkpointed, stage
 
 EXTRACT = ["audit_id", "entity_id"]
 
@@ -41,14 +41,16 @@ _PAGE_FACTS = ("page_id", "page_no", "fetched_at", "problem", "record_count", "d
 class Extracts:
     """Decoded responses together with the outcome of walking them.
 
-    Nothing runs until a result is used, and within one query each body is decoded once. Call
-    ``checkpointed`` first to use several results.
+    Nothing runs until a result is used, and within one query each body is decoded once. To use several
+    results, start from ``staged`` or call ``checkpointed``.
 
     Attributes:
         pages: One row per page, with ``is_read`` and its extract's ``ending``, ``last_page_no`` and ``failed``.
+        payload: The landed pages with their ``records``, if ``pages`` does not carry those.
     """
 
     pages: DataFrame
+    payload: DataFrame | None = None
 
     @classmethod
     def counted(cls, responses: DataFrame) -> Extracts:
@@ -63,8 +65,20 @@ class Extracts:
     @classmethod
     def with_records(cls, responses: DataFrame, reshape: Callable[[Column], Column] | None = None) -> Extracts:
         """Walk raw responses, keeping each page's ``records``: maps of fields, or what ``reshape`` makes of each."""
-        records = F.transform("records", reshape) if reshape else F.col("records")
-        return cls.walk(decode_responses(responses.drop("url")), records=records)
+        return cls.walk(_with_records(responses, reshape), records=F.col("records"))
+
+    @classmethod
+    def staged(cls, responses: DataFrame, reshape: Callable[[Column], Column] | None = None) -> Extracts:
+        """Like ``with_records``, but decoded and walked now, without sorting or shuffling any record.
+
+        The records are stored once, and retries and endings are settled on the narrow columns beside them.
+        """
+        decoded = stage(_with_records(responses, reshape))
+        walked, filled = cls.walk(decoded).checkpointed(), decoded.where(F.col("record_count") > 0)
+        # Few pages with records are not landed. Staged, their ids are broadcast if they really are few.
+        landed = walked.landed_pages().select("page_id")
+        passed_over = stage(lookup(filled.select("page_id"), landed, ["page_id"], "left_anti"))
+        return cls(walked.pages, lookup(filled, passed_over, ["page_id"], "left_anti"))
 
     @classmethod
     def walk(cls, decoded: DataFrame, **kept: Column) -> Extracts:
@@ -97,7 +111,7 @@ class Extracts:
 
     def checkpointed(self) -> Extracts:
         """The same extracts, decoded and walked now."""
-        return Extracts(checkpointed(self.pages))
+        return Extracts(checkpointed(self.pages), self.payload)
 
     def summary(self, **more: Column) -> DataFrame:
         """One row per extract: how it ended, its counts, ``saved_token`` and ``error``, and ``more`` aggregates."""
@@ -130,13 +144,19 @@ class Extracts:
 
     def batches(self) -> DataFrame:
         """Just the place and the ``records`` of each of the ``landed_pages``."""
-        return self.landed_pages().select("page_id", *EXTRACT, "page_no", "records")
+        landed = self.landed_pages() if self.payload is None else self.payload
+        return landed.select("page_id", *EXTRACT, "page_no", "records")
 
     def landed_records(self) -> DataFrame:
         """One row per landed record, with its ``fields``."""
         return explode_records(self.batches())
 
 
+def _with_records(responses: DataFrame, reshape: Callable[[Column], Column] | None) -> DataFrame:
+    decoded = decode_responses(responses.drop("url"))
+    return decoded.withColumn("records", F.transform("records", reshape)) if reshape else decoded
+
+
 def _is_landed() -> Column:
     return F.col("is_read") & ~F.col("failed") & (F.col("record_count") > 0)
 

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedmirror.operators.extracts import Extracts
 from feedmirror.operators.keyed import lookup
 from feedmirror.plans import control, decoding, merging, paging, profiling, run_logs, schemas, views
 from feedmirror.plans.feeds import STOCK_RULES
@@ -43,6 +44,11 @@ def test_only_response_bodies_need_python(spark, awkward, job):
     assert not re.search("EvalPython|InArrow|InPandas", final_plan(job(spark, awkward.path)))
 
 
+def test_records_are_neither_sorted_nor_shuffled_before_landing(spark, awkward):
+    plan = final_plan(Extracts.staged(read_table(spark, awkward.path, "response_pages")).landed_records())
+    assert not re.search(r"Sort|\bExchange|InArrow", plan)
+
+
 def test_a_log_line_is_parsed_once(spark, awkward):
     assert final_plan(run_logs.error_digest(spark, awkward.path)).count("parseJson") == 1
 
