@@ -11,6 +11,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from types import UnionType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ def jobs() -> dict[str, Job]:
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
-        kind, *_ = get_args(hints[name]) or [hints[name]]
+        kind, *_ = get_args(hints[name]) if isinstance(hints[name], UnionType) else [hints[name]]
         if kind in _OPTION_TYPES:
             required = parameter.default is parameter.empty
             command.add_argument(
@@ -54,6 +55,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
                 default=parameter.default,
                 help=_HELP.get(name, None if required or parameter.default is None else "default: %(default)s"),
             )
+        elif kind is bool:
+            command.add_argument(
+                "--" + name.replace("_", "-"), action=argparse.BooleanOptionalAction, default=parameter.default
+            )
         elif kind is Fetcher:
             command.add_argument(
                 "--credentials",

@@ -121,7 +121,10 @@ def typed_slots(text: Column, edm_type: Column) -> list[Column]:
 
 def canonical_text(text: Column, edm_type: Column) -> Column:
     """One spelling per typed value, so that the integers ``007`` and ``7`` agree; null if unreadable."""
-    return F.coalesce(*(slot.cast("string") for slot in typed_slots(text, edm_type)))
+    slots = dict(zip(SLOTS, typed_slots(text, edm_type), strict=True))
+    # Adding zero turns -0.0 into 0.0.
+    slots["double_value"] += 0.0
+    return F.coalesce(*(slot.cast("string") for slot in slots.values()))
 
 
 def is_readable(text: Column, edm_type: Column) -> Column:

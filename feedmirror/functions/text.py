@@ -66,19 +66,20 @@ def to_long(text: ColumnOrName, default: int) -> Column:
     return F.coalesce(F.when(matches(number, r"[+-]?\d+"), number.try_cast("bigint")), F.lit(default))
 
 
-def _without_blanks(names: ColumnOrName) -> Column:
+def without_blanks(names: ColumnOrName) -> Column:
+    """A list of names, trimmed, without those that are blank."""
     return F.filter(F.transform(names, trimmed), lambda name: name != "")
 
 
 def split_keys(text: ColumnOrName) -> Column:
     """Split a list of key columns at ``;`` if it has one, else at ``,``. Null gives no keys."""
     listed = F.coalesce(text, F.lit(""))
-    return _without_blanks(F.when(listed.contains(";"), F.split(listed, ";")).otherwise(F.split(listed, ",")))
+    return without_blanks(F.when(listed.contains(";"), F.split(listed, ";")).otherwise(F.split(listed, ",")))
 
 
 def join_keys(keys: ColumnOrName) -> Column:
     """Write key columns as the control table stores them; null if there are none."""
-    return non_empty(F.array_join(_without_blanks(keys), ","))
+    return non_empty(F.array_join(without_blanks(keys), ","))
 
 
 def clipped(message: ColumnOrName) -> Column:

@@ -1,8 +1,9 @@
 """The replicas of any number of entities in one table, kept current by one job.
 
-A table per entity would mean a Spark job per entity. Here a row holds one record as a map, and its
-``record_key`` holds the values of its own entity's business keys, so one merge serves all entities.
-Stored keys are not recomputed: rebuild an entity after changing its keys or their declared types.
+A table per entity would mean a Spark job per entity. Here a row holds one record as two maps: ``fields``, the
+text as it was sent, and ``typed``, the values of those fields that are no text. Each replica is committed
+together with its definition (see ``replica_rules``). Keys are never stored: every merge spells those of both
+sides by the same definition, so no change of metadata can keep an update from its row.
 """
 
 from __future__ import annotations
@@ -10,125 +11,212 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedmirror.functions.edm import VALUE_TYPES, canonical_text, typed_slots
-from feedmirror.functions.text import split_keys
-from feedmirror.operators.definitions import CHANGE_MODE_FIELD, COUNTER_FIELD
+from feedmirror.functions.edm import SLOTS, VALUE_TYPES, canonical_text, column_type, typed, typed_slots
+from feedmirror.operators.definitions import COUNTER_FIELD
 from feedmirror.operators.extracts import newest_runs
-from feedmirror.operators.keyed import lookup
-from feedmirror.operators.merge import MergeRules, latest_changes, merge
+from feedmirror.operators.keyed import first_per_key, lookup
+from feedmirror.operators.pairing import CHANGE, IS_STORED, pair_by_key
+from feedmirror.operators.replica_rules import COUNTER_TYPE, DEFINITION, EntityRules, evolved
+from feedmirror.session import concurrently
 from feedmirror.sources.responses import AUDIT_FIELD, explode_records
-from feedmirror.storage import UnitTable, Workspace, checkpointed, stage
+from feedmirror.storage import Workspace, stage, stage_counting
 
-# Each write has this many folders, of which one holds a given entity. Stored replicas depend on the number.
-_BUCKETS = 16
+# What the last write of its replica did to a row.
+KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
-_RULES = MergeRules(
-    keys=["entity_id", "record_key"],
-    order_by=["counter"],
-    tie_breakers=["page_no", "record_no"],
-    change_column="change_mode",
-    edm_types={"counter": "Edm.Int64"},
-)
-_STORED = ("entity_id", "audit_id", "page_no", "record_no", "record_key", "fields")
+_ENTITY = ["entity_id"]
+_KEY = ["entity_id", "record_key"]
+_FROM_RECORD = ("audit_id", "page_id", "page_no", "record_no", "fields")
+_ROW = ("entity_id", "row_id", *_FROM_RECORD)
 
 
 class EntityReplicas:
     """Stored replicas. A load reads and rewrites only the entities that have delivered records."""
 
     def __init__(self, workspace: Workspace, name: str) -> None:
-        self._spark = workspace.spark
-        self.table = UnitTable(workspace.spark, workspace.path(name), ["entity_id"], partition_by=["bucket"])
+        self._workspace, self._name = workspace, name
+        self.table = workspace.landing(name, _ENTITY)
 
-    def load(
-        self, batches: DataFrame, control: DataFrame, types: DataFrame | None = None, from_empty: bool = False
-    ) -> DataFrame:
-        """Apply the landed ``batches``, which are read twice, and return the new replicas of their entities.
+    def definitions(self) -> DataFrame:
+        """The definition of each stored replica, empty ones too."""
+        return self.table.contents().select(DEFINITION)
+
+    def of_entity(self, entity_id: int) -> DataFrame:
+        """The stored rows of one entity. For a small entity, one file is opened."""
+        return self.table.read_unit(entity_id)
+
+    def adopt(self, definitions: DataFrame, rows: DataFrame) -> None:
+        """Store those of the existing replicas that are not here yet. ``rows`` are those of ``entity_replicas``."""
+        if self.table.exists():
+            definitions = definitions.join(self.definitions(), _ENTITY, "left_anti")
+        definitions, count = stage_counting(definitions, F.lit(True))
+        if count or not self.table.exists():
+            unknown = {"page_id": "bigint", "page_no": "int", "record_no": "int"}
+            adopted = lookup(rows, definitions, _ENTITY).withColumns(
+                {"fields": _last_of_each_name(F.col("fields")), "effect": F.lit(KEPT)}
+                | {name: F.lit(None).cast(data_type) for name, data_type in unknown.items()}
+            )
+            self._store(adopted.select(*_ROW, "effect"), definitions)
+
+    def load(self, batches: DataFrame, definitions: DataFrame, from_empty: bool = False) -> DataFrame:
+        """Apply the landed ``batches`` of the defined entities, and return the new replicas of those that have any.
 
         Entities with keys are merged, into their stored rows unless ``from_empty``. The others are reloaded
-        from their newest run. With ``types`` (see ``declared_types``) keys compare as typed values, and each
-        value of ``fields`` is a struct of ``typed_slots``. Without, everything stays text.
+        from their newest run. ``definitions`` may also have the columns of ``EntityRules``, and ``match_on``:
+        keys that replace the defined ones in this load only.
         """
-        entities = (
-            control.select("entity_id", split_keys("key_columns").alias("business_keys"))
-            .join(newest_runs(batches).withColumnRenamed("audit_id", "newest_run"), "entity_id")
-            .withColumn("has_keys", F.size("business_keys") > 0)
-        )
-        entities = stage(entities if types is None else entities.join(types, "entity_id", "left"))
-        latest = _latest_records(explode_records(lookup(batches, entities, ["entity_id"])))
+        if "match_on" not in definitions.columns:
+            definitions = definitions.withColumn("match_on", F.col("keys"))
+        entities = stage(definitions.join(newest_runs(batches).withColumnRenamed("audit_id", "newest_run"), _ENTITY))
+        records, has_keys = explode_records(lookup(batches, entities, _ENTITY)), F.size("match_on") > 0
+        record_key = _record_key("match_on")
+
+        changes = records.where(has_keys).select("entity_id", *_FROM_RECORD, record_key, *_rank_and_mode(entities))
+        newest_first = [F.desc_nulls_first(name) for name in ("audit_id", "rank", "page_no", "record_no")]
+        winners = first_per_key(changes, _KEY, newest_first, keep_hash=True).drop("rank")
         if self.table.exists() and not from_empty:
-            rows = _merged_into(self.table.read(only=entities.where("has_keys").select("entity_id")), latest)
+            stored = self._rows_of(entities.where(has_keys)).select(*_ROW, record_key)
+            merged = _resolved(pair_by_key(stored, winners, _KEY, _is_whole_key(), changes))
         else:
-            rows = _as_new_rows(latest)
-        # Rebalancing lets Spark write the bucket of a very large entity with many tasks.
-        clustered = rows.withColumn("bucket", _bucket_of(F.col("entity_id"))).hint("rebalance", "bucket")
-        return self.table.land(clustered, emptied=entities).drop("bucket")
+            merged = _as_new_rows(winners.where("NOT deletes"))
+        reloaded = records.where(~has_keys & (F.col("audit_id") == F.col("newest_run")))
+        return self._store(merged.unionByName(_as_new_rows(reloaded)), entities)
 
-    def of_entity(self, entity_id: int) -> DataFrame:
-        """The stored rows of one entity. Only its bucket in its last load is opened."""
-        entity = F.lit(entity_id).cast("bigint")
-        rows = self.table.read(only=self._spark.range(1).select(entity.alias("entity_id")))
-        return rows.where((F.col("bucket") == _bucket_of(entity)) & (F.col("entity_id") == entity)).select(*_STORED)
+    def migrate(self, current: DataFrame) -> None:
+        """Retype and re-key the replicas whose definitions the ``current`` ones change (see ``evolved``).
+
+        Of rows that come to share a whole key, the newest stays. The others go to ``<name>_quarantine``, and
+        ``<name>_migrations`` gets what changed. Both are written first, so nothing is dropped without a trace.
+        """
+        changed, count = stage_counting(evolved(self.definitions(), current), F.lit(True))
+        if not count:
+            return
+        rows = self._rows_of(changed).select("*", _record_key("keys"))
+        rows = rows.select(*_ROW, "record_key", (F.col("rekeyed") & _is_whole_key()).alias("competes"), _lost_values())
+        rows = stage(rows.withColumn("serial", F.monotonically_increasing_id()))
+        newest_first = [F.desc(name) for name in ("audit_id", "row_id", "page_no", "record_no", "serial")]
+        winners = first_per_key(rows.where("competes"), _KEY, newest_first)
+        displaced = stage(rows.where("competes").join(winners, "serial", "left_anti").select(*_ROW))
+
+        losses = rows.groupBy(_ENTITY).agg(F.sum("lost_values").alias("unreadable_values"))
+        losses = losses.join(displaced.groupBy(_ENTITY).agg(F.count("*").alias("displaced_rows")), _ENTITY, "left")
+        report = changed.drop("columns").join(losses, _ENTITY, "left").fillna(0)
+        concurrently(
+            self._workspace.spark,
+            lambda: self._workspace.table(f"{self._name}_quarantine").append(displaced),
+            lambda: self._workspace.table(f"{self._name}_migrations").append(report),
+        )
+        self._store(rows.where("NOT competes").unionByName(winners).select(*_ROW, F.lit(KEPT).alias("effect")), changed)
+
+    def _rows_of(self, entities: DataFrame) -> DataFrame:
+        return lookup(self.table.read(only=entities.select(_ENTITY)), entities, _ENTITY)
+
+    def _store(self, rows: DataFrame, definitions: DataFrame) -> DataFrame:
+        """Replace the replicas of ``definitions`` by ``rows``, cut to the defined columns and typed."""
+        definitions, fields, edm_types = definitions.select(DEFINITION), F.col("fields"), F.col("edm_types")
+        defined = F.map_from_arrays("columns", F.transform("columns", lambda name: fields[name]))
+        no_text = F.map_filter(fields, lambda name, text: text.isNotNull() & (column_type(edm_types[name]) != "string"))
+        values = F.transform_values(no_text, lambda name, text: F.struct(*typed_slots(text, edm_types[name])[1:]))
+        # Rebalancing puts a small entity into one file, and lets Spark write a very large one with many tasks.
+        clustered = lookup(rows, definitions, _ENTITY).hint("rebalance", "entity_id")
+        shaped = clustered.withColumn("fields", F.coalesce(defined, fields)).withColumn("typed", values)
+        return self.table.land(shaped.select(*rows.columns, "typed"), definitions)
+
+
+def _last_of_each_name(listed: Column) -> Column:
+    """The defined ``columns`` as a map, from a list of fields in which names may repeat."""
+
+    def last_value(name: Column) -> Column:
+        return F.try_element_at(F.filter(listed, lambda field: field["field_name"] == name), F.lit(-1))["field_value"]
+
+    return F.map_from_arrays("columns", F.transform("columns", last_value))
+
+
+def _record_key(names: str) -> Column:
+    key = F.transform(names, lambda name: canonical_text(F.col("fields")[name], F.col("edm_types")[name]))
+    return key.alias("record_key")
+
+
+def _is_whole_key() -> Column:
+    return F.forall("record_key", F.isnotnull)
+
+
+def _rank_and_mode(entities: DataFrame) -> list[Column]:
+    """A record's ``rank`` in its run and whether it ``deletes``, by its entity's rules or the default ones."""
+    fields, edm_types, default = F.col("fields"), F.col("edm_types"), EntityRules()
+    if "order_by" not in entities.columns:
+        deletes = fields[default.change_field].eqNullSafe(default.delete_value)
+        return [typed(fields[COUNTER_FIELD], COUNTER_TYPE).alias("rank"), deletes.alias("deletes")]
+
+    def nulls_highest(value: Column) -> Column:
+        return F.struct(F.coalesce(*(value[slot].cast("string") for slot in SLOTS)).isNull(), value)
+
+    values = F.transform("order_by", lambda name: F.struct(*typed_slots(fields[name], edm_types[name])))
+    texts = F.array(fields[F.col("change_field")], "delete_value")
+    modes = F.transform(texts, lambda text: canonical_text(text, edm_types[F.col("change_field")]))
+    return [F.transform(values, nulls_highest).alias("rank"), (modes[0] == modes[1]).eqNullSafe(True).alias("deletes")]
+
+
+def _as_new_rows(records: DataFrame) -> DataFrame:
+    return records.withColumn("row_id", F.lit(None).cast("bigint")).select(*_ROW, F.lit(INSERTED).alias("effect"))
+
+
+def _resolved(pairs: DataFrame) -> DataFrame:
+    change = F.col(CHANGE)
+    effect = F.when(change.isNull(), KEPT).when(F.col(IS_STORED), UPDATED).otherwise(INSERTED)
+    written = {name: F.coalesce(change[name], name) for name in ("entity_id", *_FROM_RECORD)}
+    return pairs.where(~change["deletes"].eqNullSafe(True)).withColumns(written).select(*_ROW, effect.alias("effect"))
 
 
-def _bucket_of(entity_id: Column) -> Column:
-    return F.pmod(F.xxhash64(entity_id), F.lit(_BUCKETS))
+def _lost_values() -> Column:
+    """How many of a row's ``retyped`` columns had a value and have none under their new type."""
 
+    def is_lost(name: Column) -> Column:
+        had_value = F.coalesce(*(slot.cast("string") for slot in slots_of(name))).isNotNull()
+        return had_value & canonical_text(F.col("fields")[name], F.col("edm_types")[name]).isNull()
 
-def _latest_records(records: DataFrame) -> DataFrame:
-    """The winners of keyed entities, deletes included, and the newest run of the others; typed if possible."""
-    fields, edm_types, has_types = F.col("fields"), F.col("edm_types"), "edm_types" in records.columns
+    return F.size(F.filter("retyped", is_lost)).alias("lost_values")
 
-    def key_value(name: Column) -> Column:
-        return canonical_text(fields[name], edm_types[name]) if has_types else fields[name]
 
-    changes = records.where("has_keys").withColumns(
-        {
-            "record_key": F.transform("business_keys", key_value),
-            "counter": fields[COUNTER_FIELD],
-            "change_mode": fields[CHANGE_MODE_FIELD],
-        }
-    )
-    # Once its winner is picked, a key that holds a null becomes null as a whole and so matches nothing.
-    usable_key = F.when(F.forall("record_key", F.isnotnull), F.col("record_key"))
-    winners = latest_changes(changes, _RULES).withColumn("record_key", usable_key)
-    latest = winners.unionByName(records.where("NOT has_keys AND audit_id = newest_run"), allowMissingColumns=True)
-    if has_types:
-        slots = F.transform_values(fields, lambda name, text: F.struct(*typed_slots(text, edm_types[name])))
-        latest = latest.withColumn("fields", slots)
-    return latest.select(*_STORED, "counter", "change_mode")
+def slots_of(name: Column) -> list[Column]:
+    """A stored row's value in the column ``name``, as one column per ``SLOTS``."""
+    value = F.col("typed")[name]
+    text = F.when(value.isNull(), F.col("fields")[name])
+    return [text.alias(SLOTS[0]), *(value[slot].alias(slot) for slot in SLOTS[1:])]
 
 
-def _as_new_rows(latest: DataFrame) -> DataFrame:
-    return latest.where(~_RULES.is_delete()).select(*_STORED)
+def cells(rows: DataFrame, name: str = "column_name") -> DataFrame:
+    """One row per stored row and column, with the column's ``name`` and the value in its slots."""
+    values = F.transform(F.map_keys("fields"), lambda column: F.struct(column.alias(name), *slots_of(column)))
+    return rows.select("*", F.inline(values)).drop("fields", "typed")
 
 
-def _merged_into(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    latest, has_key = checkpointed(latest), F.isnotnull("record_key")
-    merged = merge(stored.select(*_STORED), latest.where(has_key), _RULES.once_typed(["counter"]))
-    return merged.unionByName(_as_new_rows(latest.where(~has_key)))
+def with_listed_columns(definitions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give the definitions that keep every field the ``columns`` that their stored ``rows`` have."""
+    open_ended = lookup(rows, definitions.where(F.isnull("columns")), _ENTITY, "left_semi")
+    names = open_ended.select("entity_id", F.posexplode(F.map_keys("fields")).alias("place", "name"))
+    first_places = names.groupBy("entity_id", "name").agg(F.min("place").alias("place"))
+    found = first_places.groupBy(_ENTITY).agg(F.sort_array(F.collect_list(F.struct("place", "name"))).alias("found"))
+    columns = F.coalesce("columns", "found.name", F.map_keys("edm_types"))
+    return definitions.join(found, _ENTITY, "left").withColumn("columns", columns).drop("found")
 
 
-def columns_of(definitions: DataFrame, entity_id: int) -> list[Row]:
-    """One entity's rows of ``replica_definitions``, in column order."""
-    columns = definitions.where(F.col("entity_id") == entity_id).collect()
+def columns_of(onboarded: DataFrame, entity_id: int) -> list[Row]:
+    """One entity's rows of ``onboarded_columns``, in column order."""
+    columns = onboarded.where(F.col("entity_id") == entity_id).collect()
     if not columns:
         raise ValueError(f"entity {entity_id} has not been onboarded")
     return sorted(columns, key=lambda column: column.ordinal)
 
 
 def as_table(rows: DataFrame, columns: list[Row]) -> DataFrame:
-    """One entity's stored rows, text or typed, as an ordinary table with the typed ``columns_of`` that entity."""
-    is_text = dict(rows.dtypes)["fields"] == "map<string,string>"
+    """One entity's stored rows as an ordinary table with the typed ``columns_of`` that entity."""
     value_types = {value_type.column_type: value_type for value_type in VALUE_TYPES}
 
     def value(column: Row) -> Column:
-        field, value_type = F.col("fields")[column.column_name], value_types.get(column.column_type)
         if column.column_name == AUDIT_FIELD:
             return F.col("audit_id")
-        if is_text:
-            return value_type.cast(field) if value_type else field
-        text = field["text_value"]
-        # Rows that were loaded before the service declared the type still hold text.
-        return F.coalesce(field[f"{value_type.name}_value"], value_type.cast(text)) if value_type else text
+        text, value_type = F.col("fields")[column.column_name], value_types.get(column.column_type)
+        return value_type.cast(text) if value_type else text
 
     return rows.select(*(value(column).alias(column.column_name) for column in columns))

@@ -12,10 +12,11 @@ from feedmirror.functions.urls import with_selection
 from feedmirror.operators.control import FAILED, IDLE, flag
 from feedmirror.operators.extracts import EXTRACT, Extracts
 from feedmirror.operators.keyed import first_per_key, lookup
-from feedmirror.operators.ordered import numbered
+from feedmirror.operators.ordered import Running, accumulate
 from feedmirror.sources.run_logs import (
     BATCH_WRITTEN,
     JOB_FINISHED,
+    JOB_STARTED,
     RECORD_MARKER,
     TASK_FAILED,
     TASK_START,
@@ -40,7 +41,7 @@ def requests_of(tasks: DataFrame) -> DataFrame:
     """What a fetcher needs to know of tasks ``in_file_order``. An entity that is listed twice is fetched once."""
     first = first_per_key(tasks.where("has_url"), EXTRACT, [F.asc("run_position")])
     url = with_selection(F.col("start_url"), F.col("selection_filter"), F.col("start_date"))
-    return first.withColumn("request_url", url)
+    return first.withColumns({"request_url": url, "initial_url": F.col("url_init")})
 
 
 def responses_to_read(responses: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def with_outcomes(tasks: DataFrame, extracts: Extracts) -> DataFrame:
         "rows_landed": F.when(error.isNull(), F.col("rows_landed")).otherwise(0),
         "delta_url": F.coalesce(F.when(error.isNull(), F.col("saved_token")), "delta_url"),
     }
-    kept = dict.fromkeys([*tasks.columns, *outcome, "first_fetched_at", "last_fetched_at"])
+    kept = dict.fromkeys([*tasks.columns, *outcome, "records_read", "first_fetched_at", "last_fetched_at"])
     return lookup(tasks, extracts.summary(), EXTRACT, "left").withColumns(outcome).select(*kept)
 
 
@@ -100,11 +101,12 @@ def as_outcome_rows(outcomes: DataFrame, first_outcome_id: int) -> DataFrame:
     )
 
 
-def entries_for(outcomes: DataFrame, extracts: Extracts) -> DataFrame:
-    """The log entries of each run in ``outcomes``: every task's start, batches and end, then the run's end.
+def entries_for(outcomes: DataFrame, extracts: Extracts, runs: DataFrame) -> DataFrame:
+    """The log entries of ``runs``: the start, each task's start, batches and end, and then the run's end.
 
-    Tasks are told one after another, by ``pool_id``, ``order_id`` and ``entity_id``, although Spark
-    handles them all at once. Times are those at which the pages were fetched.
+    Tasks are told one after another, by ``pool_id``, ``order_id`` and ``entity_id``, although Spark handles
+    them all at once. Every page read that has records is a batch, also if its extract fails later. Times are
+    those at which the pages were fetched; ``runs`` has ``first_fetched_at`` and ``last_fetched_at`` too.
     """
     task = ["audit_id", "pool_id", "order_id", "entity_id"]
 
@@ -112,34 +114,61 @@ def entries_for(outcomes: DataFrame, extracts: Extracts) -> DataFrame:
         said = [F.lit(number).alias("step"), F.lit(message).alias("message"), F.col(time).alias("logged_at")]
         return rows.select(*(name for name in task if name in rows.columns), *said, *details)
 
-    batches = lookup(extracts.landed_pages(), outcomes.select(*task), EXTRACT)
-    run_ends = outcomes.groupBy("audit_id").agg(F.max("last_fetched_at").alias("last_fetched_at"))
-    steps = step(outcomes, 1, TASK_START, "first_fetched_at")
+    batches = lookup(extracts.pages.where("is_read AND record_count > 0"), outcomes.select(*task), EXTRACT)
+    steps = step(runs, 0, JOB_STARTED, "first_fetched_at")
     for more in (
+        step(outcomes, 1, TASK_START, "first_fetched_at"),
         step(batches, 2, BATCH_WRITTEN, "fetched_at", "page_no", F.col("record_count").alias("batch_rows")),
-        step(outcomes, 3, F.when(F.isnull("error"), TASK_SUCCESS).otherwise(TASK_FAILED), "last_fetched_at", "error"),
-        step(run_ends, 4, JOB_FINISHED, "last_fetched_at"),
+        step(outcomes, 3, _verdict(), "last_fetched_at", "error", (-F.col("records_read")).alias("batch_rows")),
+        step(runs, 4, JOB_FINISHED, "last_fetched_at"),
     ):
         steps = steps.unionByName(more, allowMissingColumns=True)
-    order = [F.asc_nulls_last(name) for name in (*task[1:], "step", "page_no")]
-    level = F.when(F.isnull("error"), "INFO").otherwise("ERROR")
-    return numbered(steps, ["audit_id"], order, "entry_id").select(
-        "audit_id", "entry_id", level.alias("log_level"), "message", "logged_at", "entity_id", "error", "batch_rows"
+
+    # A task's end takes its records off again, so one running sum per run gives each task's own totals.
+    order = [F.col("step") == 4, *task[1:], "step", "page_no"]
+    running = {"entry_id": Running(F.sum, F.lit(1)), "total_rows": Running(F.sum, F.col("batch_rows"))}
+    is_batch = F.col("step") == 2
+    return accumulate(steps, ["audit_id"], order, **running).select(
+        "audit_id",
+        "entry_id",
+        F.when(F.isnull("error"), "INFO").otherwise("ERROR").alias("log_level"),
+        "message",
+        F.coalesce("logged_at", utc_now()).alias("logged_at"),
+        F.when(~is_batch, F.col("entity_id")).alias("entity_id"),
+        "error",
+        *(F.when(is_batch, F.col(name)).alias(name) for name in ("batch_rows", "total_rows")),
     )
 
 
+def _verdict() -> Column:
+    return F.when(F.isnull("error"), TASK_SUCCESS).otherwise(TASK_FAILED)
+
+
+def fetch_times(rows: DataFrame, first: str = "first_fetched_at", last: str = "last_fetched_at") -> DataFrame:
+    """Each run of ``rows`` with the times of its first and last response, as ``entries_for`` takes them."""
+    return rows.groupBy("audit_id").agg(F.min(first).alias("first_fetched_at"), F.max(last).alias("last_fetched_at"))
+
+
+def continuing(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Number the entries of a run that already has ``lines`` on from its last line and its last id."""
+    logged_id = F.regexp_extract("raw_line", r'"Id": ?(\d{1,9})\b', 1).try_cast("int")
+    last = lines.groupBy("audit_id").agg(F.max(F.greatest("line_no", logged_id)).alias("_last"))
+    entry_id = F.col("entry_id") + F.coalesce("_last", F.lit(0))
+    return lookup(entries, last, ["audit_id"], "left").withColumn("entry_id", entry_id).drop("_last")
+
+
 def as_log_lines(entries: DataFrame, runs: DataFrame) -> DataFrame:
     """Write entries as the JSON lines that ``parse_log_lines`` reads."""
     record = F.struct(
         F.col("entry_id").alias("Id"),
         F.col("audit_id").cast("string").alias("AuditID"),
         F.col("run_guid").alias("Guid"),
-        F.col("job_name").alias("JobName"),
-        F.col("job_scheduler").alias("JobScheduler"),
+        F.coalesce("job_name", F.lit("")).alias("JobName"),
+        F.coalesce("job_scheduler", F.lit("")).alias("JobScheduler"),
         F.col("log_level").alias("level"),
         "message",
         F.col("logged_at").alias("timestamp"),
-        F.struct("entity_id", "error", "batch_rows").alias("context"),
+        F.struct("entity_id", "error", "batch_rows", "total_rows").alias("context"),
     )
     compact = F.to_json(record, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": True})
     line = F.overlay(compact, F.lit(RECORD_MARKER), 1, len(RECORD_MARKER.rstrip()))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from feedmirror.operators.merge import MergeRules
+from feedmirror.operators.replica_rules import EntityRules
 
 
 @dataclass(frozen=True)
@@ -78,3 +79,10 @@ PURCHASE_RULES = MergeRules(
         "closed": "Edm.Boolean",
     },
 )
+
+# The entities, by name, whose records are not ranked by the change counter or deleted by the change mode.
+ENTITY_RULES = {
+    "PURCHASE_LINES": EntityRules(["DueDate", "NetAmount"], "Closed", "true"),
+    "COST_CENTRES": EntityRules("VALID_FROM", "ACTIVE", "0"),
+    "COLD_ROOM_READINGS": EntityRules("TakenAt"),
+}

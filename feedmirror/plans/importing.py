@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmirror.operators.casting import conformed, landing_schema, with_safe_names
 from feedmirror.operators.keyed import first_per_key
 from feedmirror.operators.ordered import numbered
 from feedmirror.plans.job_tables import JobTables
@@ -15,21 +16,21 @@ from feedmirror.sources.tables import SCHEMAS
 def create_missing_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Start, empty, each input table that exists nowhere yet. A new installation needs only ``control_rows``."""
     tables = JobTables(spark, data_dir, output_dir)
-    missing = [name for name in SCHEMAS if not tables.table(name).exists() and not tables.is_given(name)]
+    missing = [name for name in SCHEMAS if not tables.has(name)]
     for name in missing:
         tables.publish(name, spark.createDataFrame([], SCHEMAS[name]).limit(0))
     return spark.createDataFrame([(name,) for name in missing], "created_table string")
 
 
 def import_run_logs(spark: SparkSession, data_dir: str, output_dir: str, folder: str) -> DataFrame:
-    """Make the JSON-lines files in a folder the table ``run_log_lines``, and report lines of no known run."""
-    lines = folders.read_log_files(spark, folder)
+    """Add the lines of JSON-lines files that ``run_log_lines`` lacks, and report lines of no known run."""
+    tables, lines = JobTables(spark, data_dir, output_dir), folders.read_log_files(spark, folder)
     in_order = numbered(lines.where(F.isnotnull("audit_id")), ["audit_id"], ["position"], "line_no")
-    stored, _ = JobTables(spark, data_dir, output_dir).publish_all(
-        run_log_lines=in_order.select("audit_id", F.col("line_no").cast("int"), "raw_line"),
-        unattributed_log_lines=lines.where(F.isnull("audit_id")).select("position.file_path", "raw_line"),
-    )
-    return stored
+    added = in_order.select("audit_id", F.col("line_no").cast("int"), "raw_line")
+    if tables.has("run_log_lines"):
+        added = added.join(tables.read("run_log_lines"), ["audit_id", "line_no"], "left_anti")
+    tables.publish("unattributed_log_lines", lines.where(F.isnull("audit_id")).select("position.file_path", "raw_line"))
+    return tables.table("run_log_lines").append(added)
 
 
 def import_task_files(spark: SparkSession, data_dir: str, output_dir: str, folder: str) -> DataFrame:
@@ -39,15 +40,27 @@ def import_task_files(spark: SparkSession, data_dir: str, output_dir: str, folde
     return JobTables(spark, data_dir, output_dir).publish("task_files", newest)
 
 
-def import_landed_files(spark: SparkSession, data_dir: str, output_dir: str, folder: str, table: str) -> DataFrame:
+def import_landed_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    folder: str,
+    table: str,
+    safe_names: bool = False,
+    append: bool = False,
+) -> DataFrame:
     """Make a folder of Parquet files with drifting columns and types one ``table`` of text, ready to type and merge.
 
     Every row needs its run's ``audit_id``. That alone stays a number, so that run 1000 ranks above run 999.
+    ``safe_names`` sanitises the column names. ``append`` adds to the table, in the columns of its first import.
     """
     refusal = F.raise_error(F.concat(F.lit("a row has no audit_id in "), "source_file"))
     audit_id = F.coalesce(F.col("audit_id").try_cast("bigint"), refusal)
     rows = folders.read_parquet_as_text(spark, folder).withColumn("audit_id", audit_id)
-    return JobTables(spark, data_dir, output_dir).publish(table, rows)
+    rows, stored = with_safe_names(rows) if safe_names else rows, JobTables(spark, data_dir, output_dir).table(table)
+    if append and stored.exists():
+        return stored.append(conformed(rows, landing_schema(stored.read())))
+    return stored.publish(rows)
 
 
 def import_storage_listing(spark: SparkSession, data_dir: str, output_dir: str, folder: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import trimmed
+from feedmirror.operators import replica_rules
 from feedmirror.operators.definitions import replica_definitions
 from feedmirror.operators.entity_replicas import EntityReplicas, as_table, columns_of
 from feedmirror.operators.extract_audit import watermarks
 from feedmirror.operators.extracts import EXTRACT, Extracts, of_newest_run
 from feedmirror.operators.keyed import lookup, update_matched, with_keys_in, without_keys_in
-from feedmirror.operators.merge import merge
+from feedmirror.operators.merge import merge, merge_matching_nulls
 from feedmirror.operators.tasks import in_file_order, requests_of, responses_to_read, stamped, with_outcomes
 from feedmirror.plans.feeds import INSPECTION_ANSWERS, PURCHASE_LINES, PURCHASE_RULES, STOCK, STOCK_RULES, Feed
 from feedmirror.plans.fetching import add_responses
@@ -39,7 +40,7 @@ def _land_feed(tables: JobTables, feed: Feed) -> tuple[Extracts, DataFrame]:
         return F.struct(*(fields[field].alias(column) for column, field in feed.fields.items()))
 
     entities = tables.read("control_rows").where(trimmed("source_entity") == feed.source_entity)
-    extracts = Extracts.with_records(_responses_of(tables, entities), as_declared).checkpointed()
+    extracts = Extracts.staged(_responses_of(tables, entities), as_declared)
     records, name = extracts.landed_records().select(*_RECORD, "page_id", "fields.*"), feed.source_entity.lower()
     landed, _ = concurrently(
         tables.spark,
@@ -79,7 +80,7 @@ def replicate_offset_feed(spark: SparkSession, data_dir: str, output_dir: str |
     tables = JobTables(spark, data_dir, output_dir)
     _, landed = _land_feed(tables, PURCHASE_LINES)
     table = tables.table("purchase_lines")
-    merged = merge(table.read_or(None), landed, PURCHASE_RULES)
+    merged = merge_matching_nulls(table.read_or(None), landed, PURCHASE_RULES)
     return table.publish(merged.select("entity_id", *PURCHASE_LINES.fields, "audit_id"))
 
 
@@ -87,10 +88,11 @@ def replicate_all_entities(spark: SparkSession, data_dir: str, output_dir: str |
     """Rebuild every entity's replica from all of its extracts, and return one row per field kept."""
     tables = JobTables(spark, data_dir, output_dir)
     control = tables.read("control_rows")
-    extracts = Extracts.with_records(_responses_of(tables, control)).checkpointed()
+    extracts = Extracts.staged(_responses_of(tables, control))
+    definitions = replica_rules.from_control(control)
     replicas, _ = concurrently(
         spark,
-        lambda: EntityReplicas(tables, "text_replicas").load(extracts.batches(), control, from_empty=True),
+        lambda: EntityReplicas(tables, "text_replicas").load(extracts.batches(), definitions, from_empty=True),
         lambda: tables.publish("backfill_failed_extracts", extracts.failures()),
     )
     return explode_fields(replicas.select(*_RECORD, "fields"))
@@ -100,7 +102,7 @@ def land_and_stamp(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Land the records of all known entities with the stamps that each asks for, and read them back."""
     tables = JobTables(spark, data_dir, output_dir)
     control, runs = tables.read_all("control_rows", "job_runs")
-    pages = stamped(Extracts.with_records(_responses_of(tables, control)).batches(), control, runs)
+    pages = stamped(Extracts.staged(_responses_of(tables, control)).batches(), control, runs)
     landed = tables.landing("landing", EXTRACT).land(explode_records(pages))
     return landed.select(
         *_RECORD, F.size("fields").alias("field_count"), "stamp_audit_id", "stamp_entity_id", "stamp_extracted_at"
@@ -111,7 +113,7 @@ def onboard_entities(spark: SparkSession, data_dir: str, output_dir: str | None
     """Derive and store each entity's replica definition from its landed columns, metadata and keys."""
     tables = JobTables(spark, data_dir, output_dir)
     responses, control, metadata = tables.read_all("response_pages", "control_rows", "service_metadata")
-    return tables.publish("replica_definitions", replica_definitions(responses, control, declared_properties(metadata)))
+    return tables.publish("onboarded_columns", replica_definitions(responses, control, declared_properties(metadata)))
 
 
 def export_entity(
@@ -122,7 +124,7 @@ def export_entity(
     ``replicas`` is ``typed_replicas`` for those of the scheduled run, or ``text_replicas`` for the backfill's.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    columns = columns_of(tables.table("replica_definitions").read(), entity_id)
+    columns = columns_of(tables.table("onboarded_columns").read(), entity_id)
     rows = as_table(EntityReplicas(tables, replicas).of_entity(entity_id), columns)
     return tables.publish(f"exports/{columns[0].replica_name or entity_id}", rows)
 
@@ -135,19 +137,25 @@ def task_file_run(
     With a ``fetcher`` the job takes the files whose run has no responses yet, and calls the services.
     """
     tables = JobTables(spark, data_dir, output_dir)
+    tasks, extracts = land_task_files(tables, fetcher)
+    states = tables.landing("task_states", ["audit_id"]).land(with_outcomes(tasks, extracts))
+    return states.select(
+        "audit_id", "task_no", "entity_id", "run_position", "running_status", "rows_landed", "delta_url"
+    )
+
+
+def land_task_files(tables: JobTables, fetcher: Fetcher | None) -> tuple[DataFrame, Extracts]:
+    """Land what the tasks of valid files deliver and report the invalid files. Returns the tasks and extracts."""
     responses, files = tables.read_all("response_pages", "task_files")
     chosen = (without_keys_in if fetcher else with_keys_in)(files, responses, ["audit_id"])
     parsed = checkpointed(parse_task_files(chosen))
     tasks = in_file_order(valid_tasks(parsed))
     if fetcher:
         responses = add_responses(tables, requests_of(tasks), fetcher)
-    extracts = Extracts.with_records(responses_to_read(responses, tasks)).checkpointed()
+    extracts = Extracts.staged(responses_to_read(responses, tasks))
     concurrently(
-        spark,
+        tables.spark,
         lambda: tables.landing("task_file_landing", EXTRACT).land(extracts.landed_records()),
         lambda: tables.publish("invalid_task_files", invalid_files(parsed)),
     )
-    states = tables.landing("task_states", ["audit_id"]).land(with_outcomes(tasks, extracts))
-    return states.select(
-        "audit_id", "task_no", "entity_id", "run_position", "running_status", "rows_landed", "delta_url"
-    )
+    return tasks, extracts

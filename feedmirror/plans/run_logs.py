@@ -8,12 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.operators import run_logs
-from feedmirror.operators.keyed import update_matched
+from feedmirror.operators.control import task_order
+from feedmirror.operators.extracts import Extracts
+from feedmirror.operators.keyed import lookup, update_matched, with_keys_in, without_keys_in
+from feedmirror.operators.tasks import as_log_lines, entries_for, fetch_times
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.run_logs import salvage_records
 from feedmirror.storage import checkpointed
 
 
+def append_run_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Log every run that has responses but no line yet to the shared log table, and return its entries as read back."""
+    tables = JobTables(spark, data_dir, output_dir)
+    runs, responses, control, lines = tables.read_all("job_runs", "response_pages", "control_rows", "run_log_lines")
+    unlogged = without_keys_in(runs, lines, ["audit_id"])
+    extracts = Extracts.counted(with_keys_in(responses, unlogged, ["audit_id"])).checkpointed()
+    tasks = lookup(extracts.summary(), control.select(*task_order()), ["entity_id"])
+    entries = entries_for(tasks, extracts, fetch_times(extracts.pages, "fetched_at", "fetched_at"))
+    appended = tables.table("run_log_lines").append(as_log_lines(entries, runs))
+    return run_logs.log_entries(appended, "run_guid", "log_level", "message", "entity_id", "batch_rows", "total_rows")
+
+
 def runlog_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the run logs into a typed table in which damaged lines stay visible, and quarantine those."""
     tables = JobTables(spark, data_dir, output_dir)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmirror.operators import replica_rules
 from feedmirror.operators.control import ACTIVE, fetch_tasks, flag, has_no_url, is_ready, task_order
 from feedmirror.operators.control_updates import claim, with_newest_run, with_trimmed_instance
 from feedmirror.operators.entity_replicas import EntityReplicas
@@ -16,13 +17,16 @@ from feedmirror.operators.run_logs import audit_statuses, close_audit_rows
 from feedmirror.operators.tasks import (
     as_log_lines,
     as_outcome_rows,
+    continuing,
     entries_for,
+    fetch_times,
     responses_to_read,
     stamped,
     with_outcomes,
 )
 from feedmirror.plans.fetching import add_responses, add_runs
 from feedmirror.plans.job_tables import JobTables
+from feedmirror.plans.replicas import TYPED_REPLICAS, publish_tables
 from feedmirror.session import concurrently
 from feedmirror.sources.http import Fetcher
 from feedmirror.sources.metadata import declared_types
@@ -37,13 +41,15 @@ def replication_run(
     source_instance: str | None = None,
     fetcher: Fetcher | None = None,
     scheduler: str = "Manual",
+    typed_tables: bool = False,
 ) -> DataFrame:
     """Replicate every ready entity, or those of one source instance, and return the outcome of each.
 
     With a ``fetcher`` the job opens new runs and calls the services. Without, it takes each entity's
     newest stored extract. A task fails if it has no URL, no extract, or an extract that fails; the others
     go on. Tokens move only after landing, merge and archive, so a run that dies can be repeated once
-    ``release_stale_claims`` has freed its entities.
+    ``release_stale_claims`` has freed its entities. With ``typed_tables``, the last step publishes the
+    replica of each entity that delivered records as a table of its own.
     """
     tables = JobTables(spark, data_dir, output_dir)
     wanted = is_ready(ACTIVE, source_instance=source_instance)
@@ -54,7 +60,7 @@ def replication_run(
 
     responses = add_responses(tables, fetch_tasks(claims), fetcher) if fetcher else tables.read("response_pages")
     tasks = _tasks(claims, responses)
-    extracts = Extracts.with_records(responses_to_read(responses, tasks)).checkpointed()
+    extracts = Extracts.staged(responses_to_read(responses, tasks))
     landed, _, outcomes = concurrently(
         spark,
         lambda: _land(tables, extracts),
@@ -66,10 +72,12 @@ def replication_run(
     _, entries = concurrently(
         spark,
         lambda: _archive(tables, landed, tasks),
-        lambda: checkpointed(entries_for(told, extracts)),
+        lambda: _log_entries(tables, told, extracts),
     )
     report = _write_back(tables, outcomes)
     _close_audit(tables, told, entries)
+    if typed_tables:
+        publish_tables(tables, EntityReplicas(tables, TYPED_REPLICAS), only=outcomes.where("rows_landed > 0"))
     return report
 
 
@@ -108,9 +116,23 @@ def _land(tables: JobTables, extracts: Extracts) -> DataFrame:
 
 
 def _load_replicas(tables: JobTables, extracts: Extracts) -> DataFrame:
-    """Merge or reload each entity's replica, typed by its service metadata."""
+    """Merge or reload each entity's replica, after migrating it if its declared types or keys have changed."""
     control, metadata = tables.read_all("control_rows", "service_metadata")
-    return EntityReplicas(tables, "typed_replicas").load(extracts.batches(), control, declared_types(metadata))
+    replicas = EntityReplicas(tables, TYPED_REPLICAS)
+    delivering = with_keys_in(control, extracts.first_pages(), ["entity_id"])
+    definitions = replica_rules.from_control(delivering, declared_types(metadata))
+    if replicas.table.exists():
+        replicas.migrate(definitions)
+        definitions = replica_rules.preferring(replicas.definitions(), definitions)
+    return replicas.load(extracts.batches(), definitions)
+
+
+def _log_entries(tables: JobTables, outcomes: DataFrame, extracts: Extracts) -> DataFrame:
+    """What each run adds to its log. One that is replayed, or that claims again, has lines already."""
+    entries = entries_for(outcomes, extracts, fetch_times(outcomes))
+    if tables.has("run_log_lines"):
+        entries = continuing(entries, with_keys_in(tables.read("run_log_lines"), outcomes, ["audit_id"]))
+    return checkpointed(entries)
 
 
 def _archive(tables: JobTables, landed: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -138,12 +160,13 @@ def _write_back(tables: JobTables, outcomes: DataFrame) -> DataFrame:
 
 
 def _close_audit(tables: JobTables, outcomes: DataFrame, entries: DataFrame) -> None:
-    """Add the outcomes to their history, write the JSON-lines log, and close the audit rows."""
+    """Add the outcomes to their history, log to the log table and to JSON-lines files, and close the audit rows."""
     runs, audit, history = tables.read("job_runs"), tables.table("run_audit"), tables.table("task_outcomes")
-    lines = as_log_lines(entries, runs).sortWithinPartitions("audit_id", "line_no").select("raw_line")
+    lines = as_log_lines(entries, runs).sortWithinPartitions("audit_id", "line_no")
     concurrently(
         tables.spark,
         lambda: history.append(as_outcome_rows(outcomes, tables.next_id("task_outcomes", "outcome_id"))),
-        lambda: lines.write.text(tables.path(f"run_logs/{uuid.uuid4().hex}")),
+        lambda: tables.table("run_log_lines").append(lines.where(F.isnotnull("audit_id"))),
+        lambda: lines.select("raw_line").write.text(tables.path(f"run_logs/{uuid.uuid4().hex}")),
         lambda: audit.publish(close_audit_rows(runs, audit.read_or(None), audit_statuses(entries))),
     )

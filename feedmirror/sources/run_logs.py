@@ -22,9 +22,11 @@ LOG_SCHEMA = {
     "entity_id": Member("context.entity_id", "bigint"),
     "error": Member("context.error"),
     "batch_rows": Member("context.batch_rows", "bigint"),
+    "total_rows": Member("context.total_rows", "bigint"),
 }
 
 # The messages that mark the course of a run.
+JOB_STARTED = "Main started"
 TASK_START = "Task start"
 BATCH_WRITTEN = "Parquet batch written"
 TASK_SUCCESS = "Task success"

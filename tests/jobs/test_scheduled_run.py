@@ -9,8 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from feedmirror.operators.entity_replicas import EntityReplicas
+from feedmirror.operators.typed_tables import read_typed_table
 from feedmirror.plans import control, fetching, importing, replication, run_logs, scheduled_run
 from feedmirror.plans.scheduled_run import replication_run
+from feedmirror.sources.tables import SCHEMAS
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows, assert_schema
 from tests.support.datasets import write_table
@@ -60,7 +62,7 @@ def site(spark, tmp_path_factory):
     reports = []
     for answers in (FIRST_NIGHT, SECOND_NIGHT):
         fetching.fetch_service_metadata(*place, fetcher_for(answers))
-        reports.append(replication_run(*place, source_instance="A", fetcher=fetcher_for(answers)))
+        reports.append(replication_run(*place, source_instance="A", fetcher=fetcher_for(answers), typed_tables=True))
     return SimpleNamespace(place=place, workspace=workspace, reports=reports)
 
 
@@ -92,6 +94,46 @@ def test_keyed_entities_are_merged_by_typed_keys_and_others_reloaded(site):
     assert_rows(replication.export_entity(*site.place, entity_id=2), [("new", 2)])
 
 
+def test_the_last_step_publishes_a_typed_table_per_entity(site):
+    catalogue = site.workspace.table("typed_table_files").read()
+    orders = read_typed_table(catalogue, 1)
+    assert_schema(orders, "No decimal(38,0), Due timestamp_ntz, ODQ_CHANGEMODE string, AUDIT_ID bigint")
+    assert_rows(orders, [(1, datetime(2025, 2, 2), "U", 2), (3, datetime(1970, 1, 1), "U", 1), (4, None, "U", 2)])
+    assert_rows(read_typed_table(catalogue, 2), [("new", 2)])
+
+
+@pytest.mark.parametrize(
+    ("documents", "key"),
+    [((METADATA, METADATA[:-9]), 1), ((None, METADATA), 1), ((METADATA, METADATA.replace("Int32", "String")), "001")],
+    ids=["good then cut", "absent then present", "retyped"],
+)
+def test_updates_and_deletes_find_their_rows_when_metadata_changes(spark, tmp_path, documents, key):
+    place, workspace = _install(spark, tmp_path)
+    nights = [[_order("001"), _order("002")], [_order("001", "2025-02-02"), _order("002", mode="D")]]
+    for document, records in zip(documents, nights, strict=True):
+        metadata = spark.createDataFrame([(1, None, document)], SCHEMAS["service_metadata"])
+        workspace.table("service_metadata").publish(metadata)
+        replication_run(*place, fetcher=fetcher_for({ORDERS: linked_page(*records)}), typed_tables=True)
+    assert_rows(read_typed_table(workspace.table("typed_table_files").read(), 1), [(key, datetime(2025, 2, 2), "U", 3)])
+
+
+def test_only_a_whole_document_replaces_the_stored_metadata(spark, tmp_path):
+    place, _ = _install(spark, tmp_path)
+    retyped = METADATA.replace("Int32", "Int64")
+    for answer, kept in ((METADATA, METADATA), (retyped[:-9], METADATA), ("<html/>", METADATA), (retyped, retyped)):
+        stored = fetching.fetch_service_metadata(*place, fetcher_for({"https://h.test/orders/$metadata": answer}))
+        assert_rows(stored.select("entity_id", "body"), [(1, kept)])
+
+
+def test_claimed_entities_are_fetched_and_their_responses_stored(spark, tmp_path):
+    place, workspace = _install(spark, tmp_path)
+    fetching.open_runs(*place, source_instance="A")
+    control.claim_tasks(*place)
+    fetching.extract_live_endpoints(*place, fetcher_for(FIRST_NIGHT))
+    stored = workspace.table("response_pages").read().select("entity_id", "url", "http_status")
+    assert_rows(stored, [(1, ORDERS, 200), (1, f"{ORDERS}?page=2", 200), (2, SITES, 200), (3, BROKEN, 404)])
+
+
 def test_landing_is_cleared_and_archived_files_are_released(site):
     landing, archive = (site.workspace.landing(name, ["audit_id", "entity_id"]) for name in ("landing", "archive"))
     assert_rows(landing.contents().drop("delivery"), [(2, 2, 1)])
@@ -99,9 +141,9 @@ def test_landing_is_cleared_and_archived_files_are_released(site):
 
 
 def test_the_written_log_tells_the_same_story_as_the_audit(site):
-    closed = [(1, 2, "9"), (2, 1, "No errors")]
+    closed = [(1, 2, "10"), (2, 1, "No errors")]
     assert_rows(site.workspace.table("run_audit").read().select("audit_id", "status_id", "notes"), closed)
-    importing.import_run_logs(*site.place, folder=site.workspace.path("run_logs"))
+    assert_rows(importing.import_run_logs(*site.place, folder=site.workspace.path("run_logs")), [])
     assert_rows(run_logs.run_audit_close(*site.place).select("audit_id", "status_id", "error_ids"), closed)
     tasks = run_logs.task_timings(*site.place).where("audit_id = 1")
     assert_rows(

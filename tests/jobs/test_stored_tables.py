@@ -7,6 +7,7 @@ import pytest
 
 from feedmirror.operators.entity_replicas import EntityReplicas
 from feedmirror.plans import control, fetching, housekeeping, merging, profiling, replication, run_logs
+from feedmirror.sources.tables import read_table
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows
 from tests.support.datasets import write_table
@@ -80,6 +81,41 @@ def test_a_merge_refuses_files_without_a_change_mode(spark, awkward, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("column", ["plant", "odq_entitycntr", "odq_changemode", "audit_id"])
+def test_a_merge_checks_every_file(spark, awkward, tmp_path, column):
+    landed = pq.read_table(awkward.folder / "stock_landing.parquet")
+    (tmp_path / "stock_landing.parquet").mkdir()
+    for name, rows in {"a": landed, "b": landed, "c": landed.drop_columns(column)}.items():
+        pq.write_table(rows, tmp_path / f"stock_landing.parquet/{name}.parquet")
+    with pytest.raises(ValueError, match=rf"c\.parquet: {column}$"):
+        merging.merge_apply(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_offset_feed_absorbs_a_repeated_run(place):
+    first = replication.replicate_offset_feed(*place).collect()
+    assert any(row.line_no is None for row in first)
+    assert_rows(replication.replicate_offset_feed(*place), first)
+
+
+@pytest.mark.parametrize("sync", [control.control_sync, control.sync_all_settings])
+def test_a_sync_keeps_the_declared_schema_and_forgets_its_report(spark, place, workspace, tmp_path, sync):
+    assert sync(*place).where("synced_from IS NOT NULL").count()
+    assert workspace.table("control_rows").read().dtypes == read_table(spark, place[1], "control_rows").dtypes
+    write_table(tmp_path / "task_files.parquet", "task_files", [])
+    assert not sync(spark, str(tmp_path), place[2]).where("synced_from IS NOT NULL").count()
+
+
+def test_a_run_that_lands_in_two_sittings_is_counted_whole(spark, awkward, tmp_path):
+    rows, place = awkward.rows("stock_landing"), (spark, str(tmp_path), str(tmp_path / "out"))
+    for name, part in (("first", rows[:99]), ("late", rows[99:150]), ("late", rows[99:])):
+        write_table(tmp_path / f"stock_landing.parquet/{name}.parquet", "stock_landing", part)
+        profiling.distinct_keys_by_run_approx(*place)
+    (tmp_path / "stock_landing.parquet/first.parquet").unlink()
+    at_once = profiling.distinct_keys_by_run_approx(spark, awkward.path)
+    assert_rows(profiling.distinct_keys_by_run_approx(*place), at_once.collect())
+
+
 def test_the_delta_feed_saves_tokens_and_reports_failed_extracts(place, workspace, awkward):
     replication.replicate_delta_feed(*place)
     tokens, failed = [], []
@@ -100,12 +136,12 @@ def test_a_form_that_delivers_nothing_keeps_its_rows(place, awkward, tmp_path):
     assert_rows(replication.replicate_form_feed(place[0], str(tmp_path), place[2]), loaded)
 
 
-def test_one_entity_is_read_from_its_own_bucket(place, workspace):
+def test_one_entity_is_read_from_one_file(place, workspace):
     fields = replication.replicate_all_entities(*place)
     entity, field_count = fields.groupBy("entity_id").count().first()
     alone = EntityReplicas(workspace, "text_replicas").of_entity(entity)
     assert sum(len(row.fields) for row in alone.collect()) == field_count
-    assert "PartitionFilters: [isnotnull(bucket" in final_plan(alone)
+    assert len(alone.inputFiles()) == 1 and "PushedFilters: [IsNotNull(entity_id), EqualTo(" in final_plan(alone)
 
 
 def test_landing_again_leaves_one_copy_of_each_extract(spark, place, workspace, awkward):

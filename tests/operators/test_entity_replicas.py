@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Row
 
 from feedmirror.operators.entity_replicas import EntityReplicas, as_table
+from feedmirror.operators.replica_rules import from_control
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows, assert_schema
 
@@ -14,9 +15,9 @@ def test_a_load_rewrites_only_the_entities_that_delivered(spark, tmp_path):
     control = spark.createDataFrame([(1, "k"), (2, "k"), (3, "k"), (4, None)], "entity_id bigint, key_columns string")
 
     def load(run, records):
-        pages = [(run, entity, 1, listed) for entity, listed in records.items()]
-        schema = "audit_id bigint, entity_id bigint, page_no int, records array<map<string, string>>"
-        EntityReplicas(workspace, "replicas").load(spark.createDataFrame(pages, schema), control)
+        pages = [(10 * run + entity, run, entity, 1, listed) for entity, listed in records.items()]
+        schema = "page_id bigint, audit_id bigint, entity_id bigint, page_no int, records array<map<string, string>>"
+        EntityReplicas(workspace, "replicas").load(spark.createDataFrame(pages, schema), from_control(control))
         return EntityReplicas(workspace, "replicas")
 
     first = load(1, {entity: [{"k": "07", "v": "old"}] for entity in (1, 2, 3, 4)})
