@@ -49,22 +49,22 @@ class Block:
     linked: int
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements of a page, the root first and parents before children, and its blocks in page order."""
+def read_blocks(html: str) -> tuple[list[Element], list[Block], str]:
+    """The elements of a page, the root first and parents before children, its blocks in page order, and its title."""
     reader = _BlockReader()
     reader.feed(html)
     # What a page that was cut off inside a tag or comment leaves over is markup, not text.
     if not reader.rawdata.startswith("<"):
         reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return reader.elements, reader.blocks, " ".join(reader.title.split())
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self._current = Element("body", {}, None, 0)
-        self.elements, self.blocks = [self._current], []
+        self.elements, self.blocks, self.title = [self._current], [], ""
         self._open, self._pieces = Counter(), []
         self._in_link, self._linked = False, 0
         self._muted_by, self._muted_depth = None, 0
@@ -99,6 +99,8 @@ class _BlockReader(HTMLParser):
         if not self._muted_by:
             self._pieces.append(data)
             self._linked += len(data.strip()) * self._in_link
+        elif self._muted_by == "title":
+            self.title += data
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do. The base class raises on keywords that it does not know."""

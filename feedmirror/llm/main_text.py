@@ -2,8 +2,9 @@
 
 The paragraphs of an article share one path of tags from the root, and they are long and punctuated.
 
-1. *Aggregate* the characters and punctuation marks of each path, in total and per block.
-2. *Fuse* the four figures into one score. Links lower it, as do steps that are marked as page furniture.
+1. *Aggregate* the characters and punctuation marks of each path, per block and per container.
+2. *Fuse* the four figures into one score. Links and distance from the headline lower it, and a step that
+   is marked as page furniture makes it zero.
 3. *Smooth* the scores along the tree, so that headings, lists and quotes share in the score of the
    paragraphs beside them.
 4. *Threshold* against the page's best path, and join the blocks that pass.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.llm.batches import map_texts
-from feedmirror.llm.html_blocks import Block, Element, is_hidden, read_blocks
+from feedmirror.llm.html_blocks import HEADINGS, Block, Element, is_hidden, read_blocks
 
 # Tags, and words in a role, class or id, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -33,14 +34,16 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts with one of these describes an element's topic or layout, not its purpose.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|tag|(?:\S*[-_])?(?:has|no|with))[-_]\S*")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_BETWEEN_NAME_WORDS = re.compile(r"\d?(?:[\W_]+|$)|(?<=[a-z])(?=[A-Z])")
+_TITLE_SEPARATOR = re.compile(" [-|–—·»:]+ ")
 _NUMBERED = re.compile(r"[-_]\d+\b")
 _PUNCTUATION = regex.compile(r"\p{Terminal_Punctuation}")
 
 # Boxes may hold anything. All other elements structure a text, and so continue the one that they stand in.
 _BOXES = frozenset("article body center div main td".split())
 _KINSHIP_OF_BOX, _KINSHIP_OF_STRUCTURE = 0.3, 0.97
-_WEIGHT_AWAY_FROM_HEADLINE = 0.25
+_WEIGHT_PER_BOX, _LEAST_WEIGHT = 0.3, 0.1
+_BYLINE_LENGTH = 50
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -64,8 +67,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text_of(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
-    elements, blocks = read_blocks(html)
-    weights, paths = _weights(elements, blocks), _tag_paths(elements)
+    elements, blocks, title = read_blocks(html)
+    length = _unlinked_lengths(elements, blocks)
+    furniture = _furniture(elements, length)
+    headline = _headline([block for block in blocks if block.element not in furniture], title)
+    paths = _tag_paths(elements)
+    weights = _nearness(elements, length, paths, headline) | dict.fromkeys(furniture, 0.0)
     by_path = defaultdict(list)
     for block in blocks:
         by_path[paths[block.element], weights[block.element]].append(block)
@@ -85,8 +92,8 @@ def main_text_of(html: str, threshold: float = 0.5) -> str:
         element = block.element
         return weights[element] > 0 < least <= smoothed[element] * unlinked[paths[element], weights[element]] ** 0.5
 
-    content = [block for block in blocks if is_content(block)]
-    return " ".join(block.text for block in _led_by_headline(content, blocks, weights))
+    # The headline often stands in a box of its own, where no paragraph lends it a score.
+    return " ".join(block.text for block in blocks if is_content(block) or block is headline)
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element, int]:
@@ -100,14 +107,14 @@ def _tag_paths(elements: list[Element]) -> dict[Element, int]:
 
 
 def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of a path's characters and marks, each per container and per block.
+    """A geometric mean of a path's characters and marks, each per block and, three times as heavily, per container.
 
-    Totals count per container because teasers and comments repeat their wrapper, and an article does not.
+    Teasers and comments repeat their container, while an article has many blocks in one.
     """
     characters = sum(len(block.text) - block.linked for block in blocks)
     marks = sum(1 + len(_PUNCTUATION.findall(block.text)) for block in blocks)
     containers = len({block.element.parent for block in blocks})
-    return (characters * marks) ** 0.5 / (containers * len(blocks)) ** 0.25 * (1 - _link_share(blocks))
+    return (characters * marks) ** 0.5 / (containers**0.75 * len(blocks) ** 0.25) * (1 - _link_share(blocks))
 
 
 def _link_share(blocks: list[Block]) -> float:
@@ -134,15 +141,57 @@ def _holder(first: Element, last: Element) -> Element:
     return first
 
 
-def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """How much each element's text counts: not at all in furniture, and most near the headline."""
+def _unlinked_lengths(elements: list[Element], blocks: list[Block]) -> dict[Element, int]:
     length = dict.fromkeys(elements, 0)
     for block in blocks:
         length[block.element] += len(block.text) - block.linked
+    for element in reversed(elements[1:]):
+        length[element.parent] += length[element]
+    return length
+
+
+def _headline(blocks: list[Block], title: str) -> Block | None:
+    """The block that starts with the longest part of the title, a heading if possible, or else the longest ``h1``."""
+    subject = max(_TITLE_SEPARATOR.split(title), key=len)
+    titled = [block for block in blocks if subject and block.text.startswith(subject)]
+    first_level = [block for block in blocks if block.element.tag == "h1" and not block.linked]
+    if headings := [block for block in titled if block.element.tag in HEADINGS] + first_level:
+        longest = max(headings, key=lambda block: len(block.text))
+        if len(longest.text) >= len(subject) or not titled:
+            return longest
+    return next((block for block in titled if not block.linked), None)
+
+
+def _nearness(
+    elements: list[Element], length: dict[Element, int], paths: dict[Element, int], headline: Block | None
+) -> dict[Element, float]:
+    """A weight that falls with each wider box around the headline, or without one around the longest article.
+
+    It does not fall inside a marked article, nor beyond a box that adds no more than a byline to a heading.
+    """
+    marked = [element for element in elements if element.tag == "article"]
+    marked = marked or [element for element in elements if element.tag == "main"]
+    centre = headline.element if headline else max(marked, key=length.get, default=elements[0])
+    weights = {element: 1.0 for element in elements if paths[element] == paths[centre] and not centre.opening}
+    around = [centre]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    article = next((box for box in around if box.tag == "article"), centre)
+    weight, too_short = 1.0, length[centre] + _BYLINE_LENGTH if centre.tag in HEADINGS else 0
+    for box in around:
+        weights[box] = weight
+        if 0 < box.depth <= article.depth and box.tag in _BOXES and too_short < length[box] < length[box.parent]:
+            weight = max(weight * _WEIGHT_PER_BOX, _LEAST_WEIGHT)
+    for element in elements[1:]:
+        weights.setdefault(element, weights[element.parent])
+    return weights
+
+
+def _furniture(elements: list[Element], length: dict[Element, int]) -> set[Element]:
+    """The elements that are marked as no part of an article, and all inside them."""
     with_main = {element for element in elements if element.tag == "main" or element.attributes.get("role") == "main"}
     with_headline = {element for element in elements if element.tag == "h1"}
     for element in reversed(elements[1:]):
-        length[element.parent] += length[element]
         for holders in (with_main, with_headline):
             if element in holders:
                 holders.add(element.parent)
@@ -155,28 +204,7 @@ def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, floa
             in_article.add(element)
         if element.parent in furniture or (element not in wrappers and _is_furniture(element, element in in_article)):
             furniture.add(element)
-
-    near = {_story([element for element in elements if element not in furniture], length)}
-    for element in elements:
-        if element.parent in near:
-            near.add(element)
-    return {
-        element: 0.0 if element in furniture else 1.0 if element in near else _WEIGHT_AWAY_FROM_HEADLINE
-        for element in elements
-    }
-
-
-def _story(elements: list[Element], length: dict[Element, int]) -> Element:
-    """The innermost box around the headline that holds more than a byline, else the longest marked article."""
-    headline = next((element for element in elements if element.tag == "h1" and length[element]), None)
-    if headline is None:
-        marked = [element for element in elements if element.tag == "article"]
-        marked = marked or [element for element in elements if element.tag == "main"]
-        return max(marked, key=length.get, default=elements[0])
-    story = headline
-    while story.parent and story.tag != "article" and length[story] <= 2 * length[headline]:
-        story = story.parent
-    return story.parent if story.tag in ("header", "hgroup") else story
+    return furniture
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
@@ -185,14 +213,7 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
         if is_hidden(element.attributes):
             return True
         names = " ".join(element.attributes.get(name) or "" for name in ("role", "class", "id"))
-        marks |= _FURNITURE_WORDS & {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE_CLASS.sub("", names))}
+        words = _BETWEEN_NAME_WORDS.split(_DESCRIPTIVE_CLASS.sub("", names))
+        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
     # The header of an article holds its headline.
     return bool(marks - {"header"} if in_article else marks)
-
-
-def _led_by_headline(content: list[Block], blocks: list[Block], weights: dict[Element, float]) -> list[Block]:
-    """Put the nearest headline before content that has none, since it often stands in a box of its own."""
-    if not content or any(block.element.tag == "h1" for block in content):
-        return content
-    earlier = blocks[: blocks.index(content[0])]
-    return [block for block in earlier if block.element.tag == "h1" and weights[block.element] == 1][-1:] + content

@@ -58,6 +58,18 @@ def test_only_the_article_is_kept(layout):
     assert main_text_of(f"{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_the_title_leads_to_a_short_article_among_long_comments():
+    top = f"<title>Daily | {TITLE}</title><div><h1>Daily</h1><p>News, fresh each day.</p></div>"
+    page = f"{top}<div><h2>{TITLE}</h2><p>{PARAGRAPHS[0]}</p></div>{_comments('', '')}"
+    assert main_text_of(page) == f"{TITLE} {PARAGRAPHS[0]}"
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_lead_beside_the_headline_does_not_push_out_the_body(tag):
+    page = f"<{tag}><div><h1>{TITLE}</h1><p>{REMARK}</p></div><div>{BODY}</div></{tag}><div>{NOTICE}</div>"
+    assert main_text_of(page) == " ".join([TITLE, REMARK, *PARAGRAPHS])
+
+
 def test_ratios_alone_find_an_article_without_any_mark():
     page = f"<div><div>{NOTICE}</div></div><div>{BODY}</div><div>{LINKS}</div><div><div>Imprint.</div></div>"
     assert main_text_of(page) == " ".join(PARAGRAPHS)
