@@ -5,12 +5,11 @@ Each distinct text is one *node*, so exact copies cost nothing more. Nodes that
 
 1. A few *pivots* of each bucket, its most typical members, are compared with the members of other classes.
 2. The links that hold unite classes, and the pivots leave the bucket.
-3. So do members that share too few k-mers with all other classes together to be near any of their texts.
-   This empties the buckets that only a common passage has filled.
-4. Buckets that still hold two classes go back to step 1 with more pivots.
+3. Buckets that still hold two classes are mostly filled by a common passage, or by copies that just miss
+   the threshold. Their members are regrouped, once, by the rarest k-mers through which a link could run.
+4. Groups that hold two classes go back to step 1 with more pivots.
 
-No step drops a pair that could still unite two classes. So the classes are exactly those that verifying
-every pair of every bucket would give.
+No step drops a pair that could still unite two classes, so no link inside any bucket is lost.
 """
 
 from __future__ import annotations
@@ -159,8 +158,8 @@ def _roots(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> Data
         if found:
             roots = connected_components(links.union(roots))
         members = _contested(_with_roots(members.join(pivots, ["bucket", "node"], "left_anti"), roots))
-        if members is not None:
-            members = _contested(_within_reach(members, sequences, likeness))
+        if members is not None and quota == _FIRST_PIVOTS:
+            members = _contested(_regrouped(members, sequences, likeness))
         quota = min(quota * _PIVOT_GROWTH, _MOST_PIVOTS)
     return roots
 
@@ -180,25 +179,30 @@ def _contested(members: DataFrame) -> DataFrame | None:
     return stage(members.join(contested, "bucket").withColumn("in_majority", F.col("root") == F.col("majority")))
 
 
-def _within_reach(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that could still be linked to another class, by the k-mers that any other class has too."""
-    nodes = members.select("node", "root").distinct().join(sequences, "node")
-    kmers = nodes.mapInArrow(partial(_list_kmers, likeness), "node bigint, root bigint, size bigint, kmer bigint")
-    kmers = stage(kmers)
-    crossing = stage(kmers.groupBy("kmer").agg((F.min("root") < F.max("root")).alias("crosses")).where("crosses"))
-    shared = kmers.join(crossing, "kmer", "left_semi").groupBy("node", "size").count()
-    largest_partner = (F.col("count") / likeness.least_shared - F.col("size")).alias("reach")
-    reaches = shared.where(largest_partner >= F.col("size") * likeness.kmer_similarity).select("node", largest_partner)
-    hopeful = stage(members.drop("reach").join(reaches, "node"))
-    smallest = stage(hopeful.groupBy("bucket").agg(F.min("size").alias("smallest")))
-    return hopeful.join(smallest, "bucket").where(F.col("reach") >= F.col("smallest"))
+def _regrouped(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members in one bucket per k-mer that could be the rarest they share with a text of another class.
+
+    Two texts share no more k-mers than either has that are at least as common as the rarest of them. That
+    gives a node a ``reach`` for each k-mer, and only the few rarest reach as far as a text that has them.
+    """
+    nodes = stage(members.select("node", "root", "votes", "size").distinct())
+    holders = nodes.select("node", "root", "size").join(sequences, "node")
+    kmers = stage(holders.mapInArrow(partial(_list_kmers, likeness), f"{LINKS}, size bigint, bucket bigint"))
+    spread = kmers.groupBy("bucket").agg(
+        F.count("*").alias("holders"), F.min("size").alias("smallest"), (F.min("root") < F.max("root")).alias("crosses")
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    reach = F.row_number().over(commonest_first) / likeness.least_shared - F.col("size")
+    shared = kmers.join(stage(spread.where("crosses")), "bucket").withColumn("reach", reach)
+    far_enough = F.col("reach") >= F.greatest("smallest", F.col("size") * likeness.kmer_similarity)
+    return shared.where(far_enough).select("bucket", "node", "reach").join(nodes, "node")
 
 
 def _list_kmers(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "words", _WORD_BYTES_PER_SLICE):
         kmers = labelled_kmers(Runs.from_binary(part["words"], "<u4"), likeness.kmer_words)
-        owners = part.select(["node", "root"]).append_column("size", pa.array(kmers.lengths)).take(kmers.owners)
-        yield owners.append_column("kmer", pa.array(kmers.values.view(np.int64)))
+        owners = part.drop_columns("words").take(kmers.owners)
+        yield owners.append_column("bucket", pa.array(kmers.values.view(np.int64)))
 
 
 def _verified(pairs: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
