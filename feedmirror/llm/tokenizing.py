@@ -11,7 +11,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from feedmirror.llm.runs import Runs, bounds_of
 
-_PIECES_PER_CALL = 500
+_PIECES_PER_STRETCH = 200
+_STRETCHES_PER_CALL = 40
 _TEXTS_PER_CALL = 16
 
 # What a byte says about its character. White space outside ASCII starts with C2, E1, E2 or E3.
@@ -56,14 +57,22 @@ class TextEncoder:
         return Runs(np.concatenate(ids), bounds_of([len(own) for own in ids]))
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> Runs:
-        """Encode many pieces per call, and tell their ids apart by the bytes that each token covers."""
+        """Encode many pieces per call, and tell their ids apart by the bytes that each token covers.
+
+        A piece that starts with a space and a word is split off whatever precedes it, so it stays joined.
+        """
+        utf8 = Runs.from_binary(pieces, "u1")
+        first, second = (np.pad(utf8.values, (0, 2))[utf8.bounds + place] for place in (0, 1))
+        joined = (first == ord(" ")) & (_BYTE_KINDS[second] >= _NO_SPACE) & (np.append(utf8.lengths, 0) > 1)
+        joined[::_PIECES_PER_STRETCH] = False
+        stretches = Runs(utf8.values, utf8.bounds[~joined]).to_binary().cast(pa.string()).to_pylist()
+
         encoded = [np.empty(0, np.uint32)]
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for some in batched(stretches, _STRETCHES_PER_CALL):
             (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             encoded.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(encoded)
-        return Runs(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), Runs.from_binary(pieces, "u1").bounds))
+        return Runs(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), utf8.bounds))
 
 
 def _cuts(utf8: Runs) -> np.ndarray:
