@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import batched, chain
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,25 +43,26 @@ def _present(field: StructField) -> Column:
     return F.when(~F.isnan(value), value) if isinstance(field.dataType, DoubleType | FloatType) else value
 
 
-def _value_counts(rows: DataFrame) -> Iterator[DataFrame]:
-    """For the columns of each type: the ``ordinal``, ``value`` and ``count`` of each distinct value.
+def _value_counts(rows: DataFrame) -> Iterator[str]:
+    """For the columns of each type, SQL with a row per distinct value: its ordinal, whether it is null, and its uses.
 
     Counting by type keeps values in their own type, where several ``count(distinct)`` in one aggregate
     would copy the full row per column. Parquet reads columns separately anyway, so a table of few files
-    is scanned column by column, which keeps all cores busy.
+    is scanned column by column, which keeps all cores busy. The columns are named ``c1``, ``c2`` and so on.
     """
 
-    def stacked(columns: tuple[tuple[Column, Column], ...]) -> DataFrame:
-        return rows.select(F.stack(F.lit(len(columns)), *chain(*columns)).alias("ordinal", "value"))
+    def stacked(cells: tuple[str, ...]) -> str:
+        return f"SELECT stack({len(cells)}, {', '.join(cells)}) AS (ordinal, value) FROM {{rows}}"
 
     by_type = defaultdict(list)
     for ordinal, field in enumerate(rows.schema, 1):
-        by_type[field.dataType].append((F.lit(ordinal), _present(field)))
+        value = f"nanvl(c{ordinal}, NULL)" if isinstance(field.dataType, DoubleType | FloatType) else f"c{ordinal}"
+        by_type[field.dataType].append(f"{ordinal}, {value}")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = 2 * cores if 0 < file_count(rows) < cores else 1
     for columns in by_type.values():
-        cells = reduce(DataFrame.union, map(stacked, batched(columns, math.ceil(len(rows.columns) / scans))))
-        yield cells.groupBy("ordinal", "value").count()
+        cells = " UNION ALL ".join(map(stacked, batched(columns, math.ceil(len(rows.columns) / scans))))
+        yield f"SELECT ordinal, value IS NULL, count(*) FROM ({cells}) GROUP BY ordinal, value"
 
 
 def _ordinals(rows: DataFrame) -> DataFrame:
@@ -70,8 +71,8 @@ def _ordinals(rows: DataFrame) -> DataFrame:
 
 def _described(rows: DataFrame) -> list[Column]:
     """The ``column_name``, ``ordinal`` and ``data_type`` of the column that ``ordinal`` points at."""
-    names, types = (F.element_at(F.lit(list(texts)), F.col("ordinal")) for texts in zip(*rows.dtypes, strict=True))
-    return [names.alias("column_name"), F.col("ordinal"), types.alias("data_type")]
+    column = F.from_json(F.lit(json.dumps(rows.dtypes)), "array<array<string>>")[F.col("ordinal") - 1]
+    return [column[0].alias("column_name"), F.col("ordinal"), column[1].alias("data_type")]
 
 
 def describe_schema(rows: DataFrame) -> DataFrame:
@@ -81,13 +82,15 @@ def describe_schema(rows: DataFrame) -> DataFrame:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: its position and type, the table's size, and exact null and distinct counts."""
-    tallies = _ordinals(rows).selectExpr("ordinal", "true AS is_null", "0 AS uses")
-    for counts in _value_counts(rows):
-        tallies = tallies.union(counts.selectExpr("ordinal", "value IS NULL", "count"))
-    measured = tallies.groupBy("ordinal").agg(
-        F.sum("uses").alias("total_rows"),
-        F.sum(F.when(F.col("is_null"), F.col("uses"))).alias("null_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_values"),
+    # As one statement, because building the same plan call by call takes a quarter of a small profile's time.
+    ordinals = range(1, len(rows.columns) + 1)
+    every_column = f"SELECT int(id) AS ordinal, true AS is_null, 0 AS uses FROM range(1, {ordinals.stop}, 1, 1)"
+    measured = rows.sparkSession.sql(
+        f"""SELECT ordinal, sum(uses) AS total_rows, sum(if(is_null, uses, 0)) AS null_count,
+                   count_if(NOT is_null) AS distinct_values
+            FROM ({" UNION ALL ".join([every_column, *_value_counts(rows)])})
+            GROUP BY ordinal""",
+        rows=rows.toDF(*(f"c{ordinal}" for ordinal in ordinals)),
     )
     return measured.select(
         *_described(rows),
