@@ -61,21 +61,15 @@ def replication_run(
     responses = add_responses(tables, fetch_tasks(claims), fetcher) if fetcher else tables.read("response_pages")
     tasks = _tasks(claims, responses)
     extracts = Extracts.staged(responses_to_read(responses, tasks))
-    landed, _, outcomes = concurrently(
+    *_, (outcomes, entries) = concurrently(
         spark,
-        lambda: _land(tables, extracts),
+        lambda: _archive(tables, _land(tables, extracts), tasks),
         lambda: _load_replicas(tables, extracts),
-        lambda: stage(with_outcomes(tasks, extracts)),
-    )
-    # A task without an extract is told by the run that claimed it.
-    told = outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by"))
-    _, entries = concurrently(
-        spark,
-        lambda: _archive(tables, landed, tasks),
-        lambda: _log_entries(tables, told, extracts),
+        lambda: _outcomes_and_log(tables, tasks, extracts),
     )
+    tables.landing("landing", EXTRACT).release(tasks.where("archives AND releases").select(*EXTRACT))
     report = _write_back(tables, outcomes)
-    _close_audit(tables, told, entries)
+    _close_audit(tables, _as_told(outcomes), entries)
     if typed_tables:
         publish_tables(tables, EntityReplicas(tables, TYPED_REPLICAS), only=outcomes.where("rows_landed > 0"))
     return report
@@ -127,20 +121,24 @@ def _load_replicas(tables: JobTables, extracts: Extracts) -> DataFrame:
     return replicas.load(extracts.batches(), definitions)
 
 
-def _log_entries(tables: JobTables, outcomes: DataFrame, extracts: Extracts) -> DataFrame:
-    """What each run adds to its log. One that is replayed, or that claims again, has lines already."""
-    entries = entries_for(outcomes, extracts, fetch_times(outcomes))
+def _outcomes_and_log(tables: JobTables, tasks: DataFrame, extracts: Extracts) -> tuple[DataFrame, DataFrame]:
+    """Each task's outcome, and what each run adds to its log. A run that is replayed has lines already."""
+    outcomes = stage(with_outcomes(tasks, extracts))
+    told = _as_told(outcomes)
+    entries = entries_for(told, extracts, fetch_times(told))
     if tables.has("run_log_lines"):
-        entries = continuing(entries, with_keys_in(tables.read("run_log_lines"), outcomes, ["audit_id"]))
-    return checkpointed(entries)
+        entries = continuing(entries, with_keys_in(tables.read("run_log_lines"), told, ["audit_id"]))
+    return outcomes, checkpointed(entries)
+
+
+def _as_told(outcomes: DataFrame) -> DataFrame:
+    """A task without an extract is told by the run that claimed it."""
+    return outcomes.withColumn("audit_id", F.coalesce("audit_id", "claimed_by"))
 
 
 def _archive(tables: JobTables, landed: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Copy to the archive where that is enabled, and only then release the sources that ask for it."""
-    archiving = tasks.where("archives")
-    archived = tables.landing("archive", EXTRACT).land(lookup(landed, archiving, EXTRACT, "left_semi"))
-    tables.landing("landing", EXTRACT).release(archiving.where("releases").select(*EXTRACT))
-    return archived
+    """Copy to the archive where that is enabled. Sources are released only after this and the merge."""
+    return tables.landing("archive", EXTRACT).land(lookup(landed, tasks.where("archives"), EXTRACT, "left_semi"))
 
 
 def _write_back(tables: JobTables, outcomes: DataFrame) -> DataFrame:
