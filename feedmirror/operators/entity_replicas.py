@@ -138,7 +138,7 @@ def _record_key(names: str) -> Column:
 
 
 def _is_whole_key() -> Column:
-    return F.forall("record_key", F.isnotnull)
+    return (F.size("record_key") > 0) & F.forall("record_key", F.isnotnull)
 
 
 def _rank_and_mode(entities: DataFrame) -> list[Column]:

@@ -74,8 +74,8 @@ def evolved(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The ``stored`` definitions that today's keys and types, given ``from_control``, change.
 
     A column keeps its type unless another is declared, so missing or cut metadata changes nothing. The keys
-    stay unless there are new ones, all of them columns. Each row also has ``old_keys``, the ``retyped``
-    columns, and whether it is ``rekeyed``: whether the set of keys or the type of one has changed.
+    of listed columns stay unless there are new ones, all of them columns. Each row also has ``old_keys``, the
+    ``retyped`` columns, and whether it is ``rekeyed``: whether the set of keys or the type of one has changed.
     """
     today = current.select("entity_id", F.col("keys").alias("new_keys"), F.col("edm_types").alias("declared"))
     rows = stored.withColumnsRenamed({"keys": "old_keys", "edm_types": "old_types"}).join(today, "entity_id")
@@ -84,7 +84,7 @@ def evolved(stored: DataFrame, current: DataFrame) -> DataFrame:
         return F.isnull("columns") | F.array_contains("columns", name)
 
     changes = F.map_filter("declared", lambda name, new: is_column(name) & ~new.eqNullSafe(F.col("old_types")[name]))
-    usable = (F.size("new_keys") > 0) & F.forall("new_keys", is_column)
+    usable = F.isnull("columns") | ((F.size("new_keys") > 0) & F.forall("new_keys", is_column))
     rows = rows.withColumns(
         {
             "edm_types": _overlaid(F.col("old_types"), changes),

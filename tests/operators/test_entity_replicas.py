@@ -38,3 +38,7 @@ def test_a_load_rewrites_only_the_entities_that_delivered(spark, tmp_path):
     typed = as_table(second.of_entity(3), columns)
     assert_schema(typed, "k decimal(38,0), AUDIT_ID bigint")
     assert_rows(typed, [(7, 1), (8, 2), (None, 2)])
+
+    second.migrate(from_control(control.replace("k", None)))
+    assert_rows(second.definitions().select("keys").distinct(), [([],)])
+    assert_rows(second.table.read().select("entity_id", "fields.v"), expected)
