@@ -15,6 +15,7 @@ from feedmirror.llm.words import Words, hashes_of
 
 WINDOWS = "window bigint, place bigint, width bigint, verbatim boolean, slots array<bigint>"
 
+_LEAST_FIXED_WORDS = 4
 _TOKEN = regex.compile(r"\p{N}+(?:[.,:/]\p{N}+)*|\p{L}[\p{L}\p{M}]*|[\p{Sc}%°]")
 
 # English words for numbers and units. Units also count with a final "s".
@@ -71,7 +72,7 @@ class Templates:
         """The windows of ``width`` words that are ``chosen`` by their hashes, first verbatim and then as templates.
 
         Gives the text of each window and the columns of ``WINDOWS``. ``slots`` holds the words behind the
-        placeholders. A template that is mostly placeholders would match any table or title, and is left out.
+        placeholders. A template with few other words would match any table or title, and is left out.
         """
         for verbatim, view in ((True, self.words), (False, self.shapes)):
             hashes = view.window_hashes(width)
@@ -80,7 +81,7 @@ class Templates:
             places = found - hashes.bounds[texts]
             covered = (view.bounds[texts] + places)[:, None] + np.arange(width)
             is_slot = view.values[covered] != self.words.values[covered]
-            telling = 2 * is_slot.sum(axis=1) <= width + 2
+            telling = is_slot.sum(axis=1) <= max(width - _LEAST_FIXED_WORDS, 0)
             is_slot &= telling[:, None]
             slots = Runs(self.words.values[covered[is_slot]], bounds_of(is_slot.sum(axis=1)[telling]))
             yield (
