@@ -51,7 +51,7 @@ def word_count() -> Column:
 
 
 def plan_mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """Say what the mix takes from each row, without moving any text.
+    """Say what the mix takes from each row, range-sorted by its first position, without moving any text.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (the words due from its source),
     ``taken`` (its words in the mix), ``source`` and ``positions`` (one per draw). Documents are drawn whole,
@@ -61,7 +61,8 @@ def plan_mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     ids count like any other row. Other columns are ignored. An empty table gives no rows.
     """
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    return _drawn(documents, curriculum).select("doc_id", "size", "source_size", "target", taken, "source", "positions")
+    ordered = _drawn(documents, curriculum).orderBy(F.get("positions", 0).asc_nulls_last(), "turn")
+    return ordered.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
 
 
 def mix(documents: DataFrame, curriculum: Curriculum, position_column: str | None = "position") -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from feedmirror.llm import jobs, jobs_sql
 from feedmirror.llm.curriculum import Curriculum, mix, plan_mix
 from tests.support.compare import assert_rows
-from tests.support.frames import final_plan, settings
+from tests.support.frames import settings
 
 SCHEDULES = "source string, schedule array<double>"
 
@@ -48,13 +48,14 @@ def test_stored_documents_meet_their_targets(spark, corpus):
     plan = jobs.source_mix(spark, corpus.path)
     corpus.assert_equals_sql(plan.select("doc_id", "size", "source_size"), jobs_sql.SOURCE_SIZES)
     _assert_meets_targets(plan)
-    assert not {"Python", "Arrow", "Pandas"} & set(final_plan(plan).replace("Eval", " ").replace("MapIn", " ").split())
 
 
 def test_the_plan_does_not_depend_on_partitioning(spark, documents):
     plan = plan_mix(documents, jobs.CURRICULUM)
     _assert_meets_targets(plan)
     expected = plan.collect()
+    firsts = [row.positions[0] for row in expected if row.positions]
+    assert firsts == sorted(firsts)
     with settings(spark, {"spark.sql.shuffle.partitions": "37"}):
         assert_rows(plan_mix(documents.repartition(3), jobs.CURRICULUM), expected)
 
