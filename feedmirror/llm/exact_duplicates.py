@@ -78,7 +78,9 @@ def _sort_key(content: Column) -> Column:
         return F.unhex(F.lpad(F.hex(number), 16, "0"))
 
     leading = F.rpad(F.substring(content, 1, _LEADING_BYTES), _LEADING_BYTES, F.lit(b"\0"))
-    return F.concat(leading, eight_bytes(F.xxhash64(content)), eight_bytes(F.xxhash64("doc_id")))
+    # The input split tells even repeated rows apart, and unlike a random number it is the same on a retry.
+    salt = F.xxhash64("doc_id", F.spark_partition_id())
+    return F.concat(leading, eight_bytes(F.xxhash64(content)), eight_bytes(salt))
 
 
 def _sampled_splitters(documents: DataFrame, content: Column, ranges: int) -> list[bytes]:
