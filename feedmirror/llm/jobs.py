@@ -130,11 +130,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with the probability of every category of the chain."""
     documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    scored = score_toxicity(documents, toxicity_chain(documents, data_dir), keep_text=False)
+    scored = score_toxicity(documents, toxicity_chain(spark, data_dir), keep_text=False)
     toxic = (F.col("toxic_probability") > TOXIC_ABOVE).alias("toxic")
     return scored.select("doc_id", toxic, *(f"{category}_probability" for category in reversed(CATEGORIES)))
 
 
-def toxicity_chain(documents: DataFrame, data_dir: str) -> ClassifierChain:
-    """The chain that the folder's ``labels`` teach about these documents."""
-    return train_chain(documents, read_corpus_table(documents.sparkSession, data_dir, "labels"), CATEGORIES)
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """The chain that the folder's ``labels`` teach about its documents."""
+    return train_chain(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"), CATEGORIES)
