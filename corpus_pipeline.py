@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmirror.llm import jobs
 from feedmirror.llm.curriculum import mix
@@ -20,7 +21,7 @@ from feedmirror.storage import stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier chain finds toxic. Null and empty texts stay, and without labels all do."""
-    return without_toxic(docs, jobs.toxicity_chain(docs, sf_dir), ["toxic"], jobs.TOXIC_ABOVE)
+    return without_toxic(docs, jobs.toxicity_chain(spark, sf_dir), ["toxic"], jobs.TOXIC_ABOVE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,4 +68,5 @@ def _stored_order(docs: DataFrame) -> list[Column | str]:
         stored = docs.metadataColumn("_metadata")
     except AnalysisException:
         return ["doc_id"]
-    return [stored["file_path"], stored["row_index"]]
+    # Part 100000 must follow part 99999.
+    return [F.length(stored["file_path"]), stored["file_path"], stored["row_index"]]
