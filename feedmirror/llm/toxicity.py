@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import named, none_null
@@ -183,7 +184,7 @@ def _chosen_features(sample: DataFrame, categories: int, training: Training) ->
         return [pa.ListArray.from_arrays(present.bounds, names)]
 
     # The last fold number is no row's. Holding it out gives the model that is used in the end.
-    models = [(category, fold) for category in range(categories) for fold in range(training.folds, -1, -1)]
+    models = [*product(range(categories - 1), range(training.folds)), *product(range(categories), [training.folds])]
     tallies = [F.count_if(F.col("fold") != fold).alias(f"rows_{fold}") for fold in range(training.folds + 1)]
     for category, fold in models:
         is_positive = (F.col("fold") != fold) & (F.col("labels")[category] == 1)
@@ -197,12 +198,13 @@ def _chosen_features(sample: DataFrame, categories: int, training: Training) ->
     features = map_texts(sample, listed, "features array<string>").withColumn("feature", F.explode("features"))
     counted = features.groupBy("feature").agg(*tallies).where(F.col(f"rows_{training.folds}") > 1)
     scored = counted.select("feature", F.posexplode(F.array(*(evidence(*model) for model in models))))
-    rank = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("col"), F.length("feature"), "feature"))
-    best = scored.where(F.col("col") >= _LEAST_EVIDENCE).select("pos", rank.alias("rank"), "feature")
-    chosen = {}
-    for model, _, feature in sorted(best.where(F.col("rank") <= training.max_features).collect()):
-        chosen.setdefault(models[model], []).append(feature)
-    return chosen
+    scored = stage(scored.toDF("feature", "model", "evidence").where(F.col("evidence") >= _LEAST_EVIDENCE))
+
+    def best(number: int) -> list[str]:
+        ranked = scored.where(F.col("model") == number).orderBy(F.desc("evidence"), F.length("feature"), "feature")
+        return [row.feature for row in ranked.take(training.max_features)]
+
+    return {model: best(number) for number, model in enumerate(models)}
 
 
 def _g_statistic(positives: Column, rows: Column, all_positives: int, all_rows: int) -> Column:
