@@ -148,9 +148,9 @@ def _roots(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> Data
     members = members.withColumns({"root": F.col("node"), "reach": reach, "in_majority": F.lit(False)})
     quota = _FIRST_PIVOTS
     while members is not None:
-        # Members of the largest class come last: once all others have been pivots, the bucket is settled.
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("in_majority", F.desc("votes"), "node"))
-        pivots = members.withColumn("turn", turn).where(F.col("turn") <= quota)
+        # The largest class needs no pivots: once all other members have been one, the bucket is settled.
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("votes"), "node"))
+        pivots = members.where("NOT in_majority").withColumn("turn", turn).where(F.col("turn") <= quota)
         pivots = stage(pivots.select("bucket", "node", "root", "size", "reach"))
         pairs = members.join(pivots.toDF("bucket", "pivot", "pivot_root", "pivot_size", "pivot_reach"), "bucket")
         pairs = pairs.where("root != pivot_root AND size <= pivot_reach AND pivot_size <= reach")
