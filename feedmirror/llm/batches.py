@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmirror.functions.columns import named
@@ -20,6 +21,8 @@ SLICE_BYTES = 2 << 20
 def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes plus one value. No slice is empty."""
     for batch in batches:
+        # A worker outlives its tasks, and would keep whatever the largest of them once needed.
+        pa.default_memory_pool().release_unused()
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // size)) + 1
         yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if start < end)
@@ -38,13 +41,23 @@ def map_texts(
     """
     added_schema = StructType.fromDDL(added)
     kept = other_names(rows.columns, added_schema.names if keep_text else [*added_schema.names, column])
-    schema = StructType([*(rows.schema[name] for name in kept), *added_schema])
+    carried = {name: named(name) for name in kept}
+    if keep_text:
+        # The text travels once. Beside it goes the original only where that is null or no UTF-8.
+        carried[column] = F.when(~F.is_valid_utf8(column).eqNullSafe(True), F.array(column))
+    inputs = rows.select(whole_text(column), *carried.values())
+    inputs = inputs.toDF(*(f"_input_{place}" for place in range(len(inputs.columns))))
+    first = 0 if keep_text else 1
+    schema = StructType([*inputs.schema[first:], *added_schema])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
-            texts, *others = part.columns
-            yield pa.record_batch([*others, *compute(texts)], names)
-
-    inputs = rows.select(whole_text(column), *map(named, kept))
-    return inputs.toDF(*(f"input_{place}" for place in range(len(kept) + 1))).mapInArrow(run, schema)
+            yield pa.record_batch([*part.columns[first:], *compute(part[0])], names)
+
+    text, *returned = map(F.col, inputs.columns)
+    restored = dict(zip(carried, returned, strict=True))
+    if keep_text:
+        restored[column] = F.coalesce(restored[column], F.array(text))[0]
+    results = inputs.mapInArrow(run, schema)
+    return results.select(*(value.alias(name) for name, value in restored.items()), *map(named, added_schema.names))

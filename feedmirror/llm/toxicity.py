@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import named, none_null
 from feedmirror.llm.batches import map_texts
-from feedmirror.llm.documents import packed, unpacked, whole_text
+from feedmirror.llm.documents import whole_text
 from feedmirror.llm.logistic import Logistic, fit_logistic
 from feedmirror.llm.order_minhash import labelled_kmers, sketches, word_sequences
 from feedmirror.llm.runs import Runs
@@ -121,10 +121,14 @@ def without_toxic(
     documents: DataFrame, chain: ClassifierChain, rejected: Sequence[str], threshold: float = 0.5
 ) -> DataFrame:
     """The rows, with all columns unchanged, in which no ``rejected`` category's probability exceeds ``threshold``."""
-    scored = score_toxicity(documents.select(packed(documents), "text"), chain, keep_text=False)
-    for category in rejected:
-        scored = scored.where(named(f"{category}_probability") <= threshold)
-    return unpacked(scored)
+    watched = [chain.categories.index(category) for category in rejected]
+
+    def passes(texts: pa.StringArray) -> list[np.ndarray]:
+        return [(chain.probabilities(texts)[:, watched] <= threshold).all(axis=1)]
+
+    # A name that is longer than all others clashes with none.
+    verdict = "passes".ljust(max(map(len, documents.columns)) + 1, "_")
+    return map_texts(documents, passes, f"{verdict} boolean", keep_text=True).where(verdict).drop(verdict)
 
 
 def _stems_of(words: Words) -> pa.StringArray:

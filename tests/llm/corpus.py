@@ -13,7 +13,8 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = """
     document key digest row node root bucket content range run kept keep_id size turn block target position spans
-    mentions term words ticket bytes Shard slot order ids score lang_pred toxic_probability n_chars input_0 a.b a`b
+    mentions term words ticket bytes Shard slot order ids score lang_pred toxic_probability n_chars _input_0 passes
+    a.b a`b
 """.split()
 
 

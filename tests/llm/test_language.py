@@ -75,3 +75,10 @@ def test_odd_rows(odd, empty):
     untrained = train_language_model(empty)
     assert_rows(identify_languages(odd, untrained).select("lang_pred", "score").distinct(), [("und", 0.0)])
     assert identify_languages(empty, untrained).count() == 0
+
+
+def test_bytes_that_are_no_utf8_are_scored_and_left_as_they_are(spark, odd):
+    # Made up for the test: no UTF-8 text holds the byte FF.
+    damaged = spark.sql("SELECT 1 AS doc_id, string(X'6261FF6365') AS text")
+    result = identify_languages(damaged, train_language_model(odd))
+    assert_rows(result.selectExpr("hex(text)", "lang_pred != 'und'"), [("6261FF6365", True)])
