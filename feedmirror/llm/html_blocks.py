@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -28,13 +30,18 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# Python refuses to read very long numbers. Eight digits already name no character, so the rest can go.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+Attributes = dict[str, str | None]
+
 
 @dataclass(eq=False, slots=True)
 class Element:
     """A block-level element. ``opening`` is the tag of the first such element inside it."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: Attributes
     parent: Element | None
     depth: int
     opening: str = ""
@@ -49,10 +56,13 @@ class Block:
     linked: int
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block], str]:
-    """The elements of a page, the root first and parents before children, its blocks in page order, and its title."""
-    reader = _BlockReader()
-    reader.feed(html)
+def read_blocks(html: str, is_skipped: Callable[[Attributes], bool]) -> tuple[list[Element], list[Block], str]:
+    """The elements of a page, the root first and parents before children, its blocks in page order, and its title.
+
+    Outside preformatted text, an inline element that ``is_skipped`` by its attributes gives no text.
+    """
+    reader = _BlockReader(is_skipped)
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html))
     # What a page that was cut off inside a tag or comment leaves over is markup, not text.
     if not reader.rawdata.startswith("<"):
         reader.close()
@@ -61,44 +71,49 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block], str]:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """A link or a muted element that is never closed ends with the block-level element around it."""
+
+    def __init__(self, is_skipped: Callable[[Attributes], bool]) -> None:
         super().__init__(convert_charrefs=True)
-        self._current = Element("body", {}, None, 0)
+        self._is_skipped, self._current = is_skipped, Element("body", {}, None, 0)
         self.elements, self.blocks, self.title = [self._current], [], ""
         self._open, self._pieces = Counter(), []
-        self._in_link, self._linked = False, 0
-        self._muted_by, self._muted_depth = None, 0
+        self._link_in, self._linked = None, 0
+        self._muted_by, self._open_muted = None, Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._muted_by and tag != "body":
-            self._muted_depth += tag == self._muted_by
+        if tag in ("html", "body"):
+            self._muted_by = None
+        elif self._muted_by:
+            self._open_muted[tag] += 1
         elif tag in _BLOCKS:
             self._enter(tag, dict(attrs))
-        elif tag == "body":
-            self._muted_by = None
-        elif tag in _NO_TEXT or (tag not in _VOID and tag != "html" and is_hidden(dict(attrs))):
-            self._muted_by, self._muted_depth = tag, 1
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag in _LINE_BREAKS:
-            self._pieces.append(" ")
+        elif tag in _VOID:
+            self._pieces.append(" " if tag in _LINE_BREAKS else "")
+        elif tag in _NO_TEXT or (attrs and not self._open["pre"] and self._is_skipped(dict(attrs))):
+            self._muted_by, self._open_muted = tag, Counter([tag])
+        elif tag == "a" and "href" in dict(attrs):
+            self._link_in = self._current
 
     def handle_endtag(self, tag: str) -> None:
-        if self._muted_by:
-            self._muted_depth -= tag == self._muted_by
-            if not self._muted_depth:
+        if self._muted_by and self._open_muted[tag]:
+            self._open_muted[tag] -= 1
+            if not self._open_muted[self._muted_by]:
                 self._muted_by = None
-        elif tag == "a":
-            self._in_link = False
-        elif tag in _BLOCKS:
+        elif self._open[tag]:
+            self._muted_by = None
             self.end_block()
-            while self._open[tag] and self._leave() != tag:
+            while self._leave() != tag:
                 pass
+        elif tag in _BLOCKS:
+            self.end_block()
+        elif tag == "a":
+            self._link_in = None
 
     def handle_data(self, data: str) -> None:
         if not self._muted_by:
             self._pieces.append(data)
-            self._linked += len(data.strip()) * self._in_link
+            self._linked += len(data.strip()) if self._link_in else 0
         elif self._muted_by == "title":
             self.title += data
 
@@ -112,7 +127,7 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(self._current, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _enter(self, tag: str, attributes: Attributes) -> None:
         self.end_block()
         while self._current.tag == "p" or self._current.tag in HEADINGS or self._current.tag in _ENDED_BY.get(tag, ()):
             self._leave()
@@ -125,10 +140,6 @@ class _BlockReader(HTMLParser):
     def _leave(self) -> str:
         left, self._current = self._current, self._current.parent
         self._open[left.tag] -= 1
+        if left is self._link_in:
+            self._link_in = None
         return left.tag
-
-
-def is_hidden(attributes: dict[str, str | None]) -> bool:
-    """Whether these attributes keep an element from being shown."""
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style

@@ -21,27 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.llm.batches import map_texts
-from feedmirror.llm.html_blocks import HEADINGS, Block, Element, is_hidden, read_blocks
-
-# Tags, and words in a role, class or id, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    byline comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# A class that starts with one of these describes an element's topic or layout, not its purpose.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|tag|(?:\S*[-_])?(?:has|no|with))[-_]\S*")
-_BETWEEN_NAME_WORDS = re.compile(r"\d?(?:[\W_]+|$)|(?<=[a-z])(?=[A-Z])")
+from feedmirror.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from feedmirror.llm.page_furniture import furniture_of, is_marked
+
 _TITLE_SEPARATOR = re.compile(" [-|–—·»:]+ ")
 _NUMBERED = re.compile(r"[-_]\d+\b")
 _PUNCTUATION = regex.compile(r"\p{Terminal_Punctuation}")
 
 # Boxes may hold anything. All other elements structure a text, and so continue the one that they stand in.
 _BOXES = frozenset("article body center div main td".split())
-_KINSHIP_OF_BOX, _KINSHIP_OF_STRUCTURE = 0.3, 0.97
+_LANDMARKS = ("article", "main")
+_KINSHIP_OF_STRUCTURE, _KINSHIP_OF_PART, _KINSHIP_OF_BOX = 0.97, 0.6, 0.3
 _WEIGHT_PER_BOX, _LEAST_WEIGHT = 0.3, 0.1
 _BYLINE_LENGTH = 50
 
@@ -60,37 +50,32 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     def extract(htmls: pa.StringArray) -> list[pa.Array]:
         return [pa.array([main_text_of(html, threshold) for html in htmls.to_pylist()], pa.string())]
 
-    return map_texts(pages.drop("n_chars"), extract, "text string", "html").withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    texts = map_texts(pages, extract, "text string", "html")
+    return texts.drop("n_chars").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_text_of(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
-    elements, blocks, title = read_blocks(html)
-    length = _unlinked_lengths(elements, blocks)
-    furniture = _furniture(elements, length)
-    headline = _headline([block for block in blocks if block.element not in furniture], title)
-    paths = _tag_paths(elements)
-    weights = _nearness(elements, length, paths, headline) | dict.fromkeys(furniture, 0.0)
-    by_path = defaultdict(list)
+    elements, blocks, title = read_blocks(html, is_marked)
+    paths, length = _tag_paths(elements), _unlinked_lengths(elements, blocks)
+    furniture = furniture_of(elements, blocks, length)
+    blocks = [block for block in blocks if block.element not in furniture]
+    headline = _headline(blocks, title)
+    nearness, by_path = _nearness(elements, length, paths, headline), defaultdict(list)
     for block in blocks:
-        by_path[paths[block.element], weights[block.element]].append(block)
+        by_path[paths[block.element], nearness[block.element]].append(block)
 
     # A path's score counts for its own elements, and for the innermost one that holds all its blocks.
-    scores = dict.fromkeys(elements, 0.0)
-    ratios = {path: _fused_ratios(members) for path, members in by_path.items()}
-    for (path, weight), members in by_path.items():
-        home = _holder(members[0].element, members[-1].element)
-        for element in (home, *(block.element for block in members)):
-            scores[element] = max(scores[element], weight * ratios[path, weight])
-
+    scores, link_shares = dict.fromkeys(elements, 0.0), {}
+    for (_, weight), members in by_path.items():
+        score, own = weight * _fused_ratios(members), [block.element for block in members]
+        link_shares |= dict.fromkeys(own, _link_share(members))
+        for element in (*own, _holder(own[0], own[-1])):
+            scores[element] = max(scores[element], score)
     least, smoothed = threshold * max(scores.values()), _smoothed(elements, scores)
-    unlinked = {path: 1 - _link_share(members) for path, members in by_path.items()}
 
     def is_content(block: Block) -> bool:
-        element = block.element
-        return weights[element] > 0 < least <= smoothed[element] * unlinked[paths[element], weights[element]] ** 0.5
+        return 0 < least <= smoothed[block.element] * (1 - link_shares[block.element]) ** 0.5
 
     # The headline often stands in a box of its own, where no paragraph lends it a score.
     return " ".join(block.text for block in blocks if is_content(block) or block is headline)
@@ -126,15 +111,21 @@ def _smoothed(elements: list[Element], scores: dict[Element, float]) -> dict[Ele
     smoothed = dict(scores)
     for element in reversed(elements[1:]):
         parent = element.parent
-        if parent.tag == "article" or (element.tag not in _BOXES and parent.tag != "body"):
+        is_part = parent.tag in _LANDMARKS and element.tag != "article"
+        if is_part or (element.tag not in _BOXES and parent.tag != "body"):
             smoothed[parent] = max(smoothed[parent], smoothed[element])
     for element in elements[1:]:
-        is_data_cell = element.tag == "td" and not element.opening
-        kinship = _KINSHIP_OF_BOX if element.tag in _BOXES and not is_data_cell else _KINSHIP_OF_STRUCTURE
-        smoothed[element] += kinship * max(smoothed[element.parent] - smoothed[element], 0)
+        smoothed[element] += _kinship(element) * max(smoothed[element.parent] - smoothed[element], 0)
     return smoothed
 
 
+def _kinship(element: Element) -> float:
+    """How much of its parent's score an element shares. A box directly in a marked article is likely a part of it."""
+    if element.tag not in _BOXES or (element.tag == "td" and not element.opening):
+        return _KINSHIP_OF_STRUCTURE
+    return _KINSHIP_OF_PART if element.parent.tag in _LANDMARKS else _KINSHIP_OF_BOX
+
+
 def _holder(first: Element, last: Element) -> Element:
     while first is not last:
         first, last = (first.parent, last) if first.depth >= last.depth else (first, last.parent)
@@ -185,35 +176,3 @@ def _nearness(
     for element in elements[1:]:
         weights.setdefault(element, weights[element.parent])
     return weights
-
-
-def _furniture(elements: list[Element], length: dict[Element, int]) -> set[Element]:
-    """The elements that are marked as no part of an article, and all inside them."""
-    with_main = {element for element in elements if element.tag == "main" or element.attributes.get("role") == "main"}
-    with_headline = {element for element in elements if element.tag == "h1"}
-    for element in reversed(elements[1:]):
-        for holders in (with_main, with_headline):
-            if element in holders:
-                holders.add(element.parent)
-
-    # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds.
-    wrappers = with_main | {element for element in with_headline if 2 * length[element] > length[elements[0]]}
-    furniture, in_article = set(), set()
-    for element in elements[1:]:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        if element.parent in furniture or (element not in wrappers and _is_furniture(element, element in in_article)):
-            furniture.add(element)
-    return furniture
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    marks = {element.tag} & _FURNITURE_TAGS
-    if element.attributes:
-        if is_hidden(element.attributes):
-            return True
-        names = " ".join(element.attributes.get(name) or "" for name in ("role", "class", "id"))
-        words = _BETWEEN_NAME_WORDS.split(_DESCRIPTIVE_CLASS.sub("", names))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    # The header of an article holds its headline.
-    return bool(marks - {"header"} if in_article else marks)

@@ -28,7 +28,7 @@ REMARK = "I live there, and I must say, this report leaves out a lot. Where was
 
 
 def _comments(outer: str, inner: str) -> str:
-    return f"<div{outer}><h3>Replies</h3>" + f"<div{inner}><b>Kim</b><p>{REMARK}</p></div>" * 9 + "</div>"
+    return f"<div{outer}><h3>Your say</h3>" + f"<div{inner}><b>Kim</b><p>{REMARK}</p></div>" * 9 + "</div>"
 
 
 LAYOUTS = {
@@ -48,6 +48,10 @@ LAYOUTS = {
     + f"</div><div>{NOTICE}</div>",
     "page in a form": f"<form><div class=menu>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div></form>"
     f"<form><label>{NOTICE}</label><input><button>Send</button></form>",
+    "article in parts": f"<article><h1>{TITLE}</h1><div class=a><p>{PARAGRAPHS[0]}<ins class=ad>Buy</ins></div>"
+    f"<div class=b>{PARAGRAPHS[1]}</div><div class=c><p>{'<p>'.join(PARAGRAPHS[2:])}</div>"
+    f"<section><h2>2 comments</h2><p>{REMARK}</section><article><p>{REMARK}</article></article>",
+    "unclosed controls": f"<ul class=menu><li><a href=/>Home<li><button>More</ul><div><h1>{TITLE}</h1>{BODY}</div>",
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>{TITLE}<p><b>{'<p>'.join(PARAGRAPHS)}</article><footer>{NOTICE}",
 }
 
@@ -88,6 +92,7 @@ def test_smoothing_keeps_headings_lists_quotes_and_tables():
         ("<p>shown<span hidden>no</span><svg><title>no</title></svg><p style='display: none'>no", "shown"),
         ("<p>cut off <a hre", "cut off"),
         ("<p>one</div></p></span><![bogus]><p>two &am", "one two &am"),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A", id="endless numbers"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><article></article><footer>{NOTICE}</footer>", ""),
     ],
