@@ -87,14 +87,14 @@ class SnapshotTable:
         return self._commit_write(rows, 0, 0, progress, rows_per_file)
 
     def append(
-        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None, **progress: object
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, **progress: object
     ) -> DataFrame:
         """Add ``rows`` to an unpartitioned table without rewriting it, and return them as stored.
 
-        With ``fold``, earlier appends are first replaced, several at a time, by what it makes of their rows.
-        After n appends the table then has about log n folders, and each row was rewritten as often.
+        Earlier appends are first replaced, several at a time, by what ``fold`` makes of their rows.
+        So after n appends the table has about log n folders, and each row was rewritten as often.
         """
-        while fold and len(last := self._folds()[-FOLDERS_PER_FOLD:]) == FOLDERS_PER_FOLD and len(set(last)) == 1:
+        while len(last := self._folds()[-FOLDERS_PER_FOLD:]) == FOLDERS_PER_FOLD and len(set(last)) == 1:
             folded = fold(self._read(self.folders[-FOLDERS_PER_FOLD:]))
             self._commit_write(folded, len(self.folders) - FOLDERS_PER_FOLD, last[0] + 1, {})
         return self._commit_write(rows, len(self.folders), 0, progress)

@@ -18,7 +18,7 @@ def test_folded_appends_keep_all_rows_in_few_folders(spark, tmp_path, monkeypatc
     monkeypatch.setattr(snapshots, "FOLDERS_PER_FOLD", 3)
     table = Workspace(spark, str(tmp_path)).table("t")
     for number in range(10):
-        assert_rows(table.append(spark.range(number, number + 1, numPartitions=1), lambda rows: rows), [(number,)])
+        assert_rows(table.append(spark.range(number, number + 1, numPartitions=1)), [(number,)])
     assert len(table.folders) == 2
     assert_rows(table.read(), [(number,) for number in range(10)])
 
