@@ -6,7 +6,6 @@ Each function takes a folder on any storage that Spark can reach, and reads it a
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -74,17 +73,20 @@ def read_parquet_as_text(spark: SparkSession, folder: str) -> DataFrame:
         schemas = (pq.read_schema(path, filesystem=files) for files, path in places)
         return pa.array([schema.remove_metadata().serialize().to_pybytes() for schema in schemas], pa.binary())
 
-    listed = _files(spark).format("binaryFile").load(folder, pathGlobFilter="*.parquet").inputFiles()
-    if not listed:
+    files = _files(spark).format("binaryFile").load(folder, pathGlobFilter="*.parquet")
+    uris = files.select(F.col("_metadata.file_path").alias("uri"))
+    layout = F.sha2(F.arrow_udf(layouts_of, "binary")("uri"), 256)
+    by_layout = uris.groupBy(layout).agg(F.sort_array(F.collect_list("uri")).alias("uris")).orderBy("uris").collect()
+    if not by_layout:
         raise FileNotFoundError(f"there is no Parquet file in {folder}")
-    uris = spark.createDataFrame([(uri,) for uri in listed], "uri string")
-    files_by_layout = defaultdict(list)
-    for uri, layout in uris.select("uri", F.sha2(F.arrow_udf(layouts_of, "binary")("uri"), 256)).collect():
-        files_by_layout[layout].append(re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(uri)))
-    scans = (_as_text(spark.read.parquet(*files)) for files in sorted(map(sorted, files_by_layout.values())))
+    scans = (_as_text(spark.read.parquet(*map(_literal_path, row.uris))) for row in by_layout)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
+def _literal_path(uri: str) -> str:
+    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(uri))
+
+
 def _as_text(rows: DataFrame) -> DataFrame:
     def text(field: StructField) -> Column:
         is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
