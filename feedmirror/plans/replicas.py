@@ -35,6 +35,7 @@ from feedmirror.storage.files import StoragePath
 
 TYPED_REPLICAS = "typed_replicas"
 CATALOGUE = "typed_table_files"
+PUBLICATIONS = "typed_tables"
 
 _ENTITY = ["entity_id"]
 
@@ -161,7 +162,7 @@ def publish_tables(tables: JobTables, replicas: EntityReplicas, only: DataFrame
     if only is not None:
         definitions = with_keys_in(definitions, only, _ENTITY)
     rows = replicas.table.read(only=definitions.select(_ENTITY))
-    folder = StoragePath(tables.spark, tables.path("typed_tables")).as_prefix() + uuid.uuid4().hex
+    folder = StoragePath(tables.spark, tables.path(PUBLICATIONS)).as_prefix() + f"{uuid.uuid4().hex}/tables"
     files = write_typed_tables(rows, stage(with_listed_columns(definitions, rows)), folder)
     if catalogue.exists():
         files = files.union(lookup(catalogue.read(), definitions, _ENTITY, "left_anti"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.operators.casting import with_types
 from feedmirror.plans.feeds import INSPECTION_TYPES
+from feedmirror.plans.replicas import CATALOGUE, PUBLICATIONS
 from feedmirror.session import concurrently
 from feedmirror.sources.tables import read_table
 from feedmirror.storage import Workspace
@@ -21,7 +23,21 @@ _AREAS = {"landing": "reloads/landing", "replica": "reloads/replica", "archive":
 
 def unused_storage(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """List the folders of the workspace that no current table needs, with their bytes. Nothing is removed."""
-    return reclaim(Workspace(spark, output_dir)).drop("removed")
+    workspace = Workspace(spark, output_dir)
+    listed = reclaim(workspace).drop("removed")
+    return listed.union(spark.createDataFrame(list(_superseded_publications(workspace)), listed.schema))
+
+
+def _superseded_publications(workspace: Workspace) -> Iterator[tuple[str, str, int, bool]]:
+    """The folders of typed tables in which the catalogue names no file any more."""
+    catalogue, in_use = workspace.table(CATALOGUE), set()
+    if catalogue.exists():
+        publication = F.element_at(F.split("file", "/"), -4)
+        in_use = {name for (name,) in catalogue.read().select(publication).distinct().collect()}
+    for name in set(StoragePath(workspace.spark, workspace.path(PUBLICATIONS)).subfolders()) - in_use:
+        folder = workspace.path(f"{PUBLICATIONS}/{name}")
+        place = StoragePath(workspace.spark, folder)
+        yield PUBLICATIONS, folder, place.size(), place.modified_at() >= catalogue.committed_at()
 
 
 def reclaim_storage(

@@ -10,7 +10,7 @@ import pytest
 
 from feedmirror.operators.entity_replicas import EntityReplicas
 from feedmirror.operators.typed_tables import read_typed_table
-from feedmirror.plans import control, fetching, importing, replication, run_logs, scheduled_run
+from feedmirror.plans import control, fetching, importing, replication, retention, run_logs, scheduled_run
 from feedmirror.plans.scheduled_run import replication_run
 from feedmirror.sources.tables import SCHEMAS
 from feedmirror.storage import Workspace
@@ -100,6 +100,8 @@ def test_the_last_step_publishes_a_typed_table_per_entity(site):
     assert_schema(orders, "No decimal(38,0), Due timestamp_ntz, ODQ_CHANGEMODE string, AUDIT_ID bigint")
     assert_rows(orders, [(1, datetime(2025, 2, 2), "U", 2), (3, datetime(1970, 1, 1), "U", 1), (4, None, "U", 2)])
     assert_rows(read_typed_table(catalogue, 2), [("new", 2)])
+    (superseded,) = retention.unused_storage(*site.place).where("table_name = 'typed_tables'").collect()
+    assert not superseded.may_be_in_progress and superseded.folder not in orders.inputFiles()[0]
 
 
 @pytest.mark.parametrize(
