@@ -24,9 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _contracted(links)
     while True:
         links = stage(_contracted(links.repartition("node")))
-        per_node = links.groupBy("node").agg(F.min("root"), F.count("*")).toDF("root", "higher", "roots")
-        above, undecided = stage_counting(per_node, F.col("roots") > 1)
-        if not undecided and links.join(above, "root").isEmpty():
+        as_node = links.select(F.col("node").alias("root"), F.col("root").alias("higher"))
+        ends = as_node.unionByName(links.select("root"), allowMissingColumns=True)
+        per_node = ends.groupBy("root").agg(F.min("higher").alias("higher"), F.count("*").alias("links"))
+        # The links are stars once no node that has a root takes part in any other link.
+        above, unsettled = stage_counting(per_node.where("higher IS NOT NULL AND links > 1"), F.lit(True))
+        if not unsettled:
             return links
         links = links.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
 

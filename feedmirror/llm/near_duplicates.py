@@ -156,7 +156,9 @@ def _roots(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> Data
         pairs = pairs.where("root != pivot_root AND size <= pivot_reach AND pivot_size <= reach")
         links, found = _staged(_verified(pairs, sequences, likeness))
         if found:
-            roots = connected_components(links.union(roots))
+            united = connected_components(links)
+            moved = roots.join(united.toDF("root", "new_root"), "root", "left")
+            roots = stage(united.union(moved.select("node", F.coalesce("new_root", "root"))))
         members = _contested(_with_roots(members.join(pivots, ["bucket", "node"], "left_anti"), roots))
         if members is not None and quota == _FIRST_PIVOTS:
             members = _contested(_regrouped(members, sequences, likeness))
@@ -206,10 +208,12 @@ def _list_kmers(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _verified(pairs: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ``node`` and ``pivot`` that are linked. Each is verified once, however many buckets it shares."""
-    pairs = pairs.select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("root")).distinct()
-    both = pairs.join(sequences, "node").join(sequences.toDF("root", "root_words"), "root")
-    return both.mapInArrow(partial(_verify, likeness), LINKS)
+    """A link between the roots of each ``node`` and ``pivot`` that are alike. A pair is verified only once."""
+    sides = F.struct("node", "root"), F.struct(F.col("pivot").alias("node"), F.col("pivot_root").alias("root"))
+    pairs = pairs.select(F.greatest(*sides).alias("one"), F.least(*sides).alias("other"))
+    pairs = pairs.select("one.*", "other.*").toDF("node", "root", "other", "other_root").distinct()
+    both = pairs.join(sequences, "node").join(sequences.toDF("other", "other_words"), "other")
+    return both.drop("node", "other").mapInArrow(partial(_verify, likeness), LINKS)
 
 
 def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +225,7 @@ def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         return within_distance(words, other_words, edits)
 
     for part in slices(batches, "words", _WORD_BYTES_PER_SLICE):
-        sides = [Runs.from_binary(part[name], "<u4") for name in ("words", "root_words")]
+        sides = [Runs.from_binary(part[name], "<u4") for name in ("words", "other_words")]
         kmers = [labelled_kmers(side, likeness.kmer_words) for side in sides]
-        yield part.select(["node", "root"]).filter(list(map(is_link, *sides, *kmers)))
+        linked = part.filter(list(map(is_link, *sides, *kmers)))
+        yield pa.record_batch({"node": linked["root"], "root": linked["other_root"]})
