@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedmirror.functions.columns import using, with_computed
 from feedmirror.llm.documents import DOCUMENT, packed, unpacked, whole_text
 from feedmirror.llm.identifiers import IDENTIFIERS, WORD_CHARACTERS, Detector
-from feedmirror.llm.spans import Cut, cutting, matches, replaced
+from feedmirror.llm.spans import Cut, cutting, matches, replaced, running
 from feedmirror.storage import stage
 
 TERM = "term"
@@ -63,19 +63,19 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     exposed = searched.where(F.size("mentions") > 0).drop("text").withColumn("row", F.monotonically_increasing_id())
     exposed = stage(exposed).withColumn("text", whole_text(f"{DOCUMENT}.text"))
     without_mentions = replaced(text, F.col("mentions"), lambda _, width: F.repeat(F.lit(" "), width))
-    blanked = with_computed(exposed, "text", without_mentions)
 
-    neighbours = stage(_neighbours(blanked, policy))
+    neighbours = stage(_neighbours(with_computed(exposed, "text", without_mentions), policy))
     revealing = stage(_revealing(documents, exposed, neighbours, policy))
-    term_spans = _term_spans(blanked, stage(_verdicts(neighbours, revealing, policy)))
+    with_verdicts = exposed.join(stage(_verdicts(neighbours, revealing, policy)), "row", "left")
 
     def tagged(mention: Column) -> Column:
         tag = F.concat(F.lit("["), F.upper(mention["kind"]), F.lit("]"))
         return F.struct(mention["start"], mention["end"], mention["kind"], tag)
 
     no_spans = F.array().cast(_SPANS)
-    spans = F.concat(F.transform("mentions", tagged).cast(_SPANS), F.coalesce("term_spans", no_spans))
-    changed = with_computed(exposed.join(term_spans, "row", "left"), "spans", F.array_sort(spans)).select(
+    term_spans = F.when(F.isnotnull("verdicts"), _term_spans(without_mentions, F.col("verdicts"))).otherwise(no_spans)
+    spans = F.concat(F.transform("mentions", tagged).cast(_SPANS), term_spans)
+    changed = with_computed(with_verdicts, "spans", F.array_sort(spans)).select(
         DOCUMENT, "spans", replaced(text, F.col("spans"), lambda span, _: span["replacement"]).alias("sanitised_text")
     )
     unchanged = searched.where(F.size("mentions") == 0).select(DOCUMENT, no_spans, text)
@@ -141,7 +141,7 @@ def _revealing(documents: DataFrame, exposed: DataFrame, neighbours: DataFrame,
 
 
 def _verdicts(neighbours: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``row``, each ``term`` that must go and its ``replacement``."""
+    """Per ``row`` that has any, its ``verdicts``: each of its terms that must go, with the replacement."""
     risky = neighbours.join(revealing, ["entity", "term"], "left_semi")
     is_stem = F.col("term").endswith("*")
     family = F.when(is_stem, F.col("term")).otherwise(_generalised(F.col("term"), policy))
@@ -149,12 +149,27 @@ def _verdicts(neighbours: DataFrame, revealing: DataFrame, policy: Policy) -> Da
         F.collect_set(F.when(~is_stem, F.col("term"))).alias("terms"), F.bool_or(is_stem).alias("stem_is_risky")
     )
     replacement = F.coalesce(F.when(~F.col("stem_is_risky"), F.col("stem")), F.lit(REMOVED))
-    return families.select("row", F.explode("terms").alias("term"), replacement.alias("replacement"))
+    terms = families.select("row", F.explode("terms").alias("term"), replacement.alias("replacement"))
+    return terms.groupBy("row").agg(F.collect_list(F.struct("term", "replacement")).alias("verdicts"))
 
 
-def _term_spans(blanked: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per ``row`` with a verdict, the spans of all occurrences of its terms."""
-    words = blanked.join(verdicts, "row", "left_semi").select("row", F.inline(matches(F.col("text"), _WORD)))
-    found = words.withColumn("term", F.lower("value")).join(verdicts, ["row", "term"])
-    span = F.struct("start", "end", F.lit(TERM), "replacement")
-    return found.groupBy("row").agg(F.collect_list(span).cast(_SPANS).alias("term_spans"))
+def _term_spans(text: Column, verdicts: Column) -> Column:
+    """The spans of all words of ``text`` that have a verdict.
+
+    Verdicts and words are sorted together by term, so that a word need only look at the last verdict before it.
+    """
+    entries = "array<struct<term:string,start:int,end:int,replacement:string>>"
+    leading = F.transform(verdicts, lambda verdict: F.struct(verdict.term, F.lit(-1), F.lit(-1), verdict.replacement))
+    words = F.transform(matches(text, _WORD), lambda one: F.struct(F.lower(one.value), one.start, one.end, F.lit("")))
+
+    def span(word: Column, verdict: Column) -> Column:
+        applies = (word.start >= 0) & (word.term == verdict.term)
+        return F.when(applies, F.struct(word.start, word.end, F.lit(TERM), verdict.replacement))
+
+    def spans(in_order: Column) -> Column:
+        verdict_places = F.transform(in_order, lambda entry, at: F.when(entry.start < 0, at + 1).otherwise(0))
+        last_verdicts = running(verdict_places, F.greatest)
+        return F.zip_with(in_order, last_verdicts, lambda entry, last: span(entry, F.get(in_order, last - 1)))
+
+    found = using(F.sort_array(F.concat(leading.cast(entries), words.cast(entries))), spans)
+    return F.filter(found, F.isnotnull).cast(_SPANS)
