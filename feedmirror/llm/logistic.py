@@ -42,17 +42,21 @@ class Logistic:
         return sigmoid(self.intercept + from_features + inputs @ self.input_weights)
 
 
-def fit_logistic(rows_by_feature: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, l1: float) -> Logistic:
-    """Minimise the log loss plus ``l1`` times the absolute weights, by Newton steps on one weight at a time.
-
-    Rows whose label is NaN are left out. The penalty leaves most weights at zero, so a long text does not
-    add up the noise of thousands of harmless words. It is divided by a feature's ``one_sidedness``, so that a
-    rare word which only ever occurs on one side can decide alone.
+def fit_logistic(
+    rows_by_feature: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, l1: float, l2: float
+) -> Logistic:
+    """Minimise the log loss plus an elastic net, by Newton steps on one weight at a time.
+
+    Rows whose label is NaN are left out. ``l1`` times the absolute weights leaves useless ones at zero, so a long
+    text does not add up the noise of harmless words. ``l2`` times half their squares shares weight among words
+    that mostly occur together, so that each still counts without the others. Weights are penalised in units of
+    their feature's ``one_sidedness``, so that a rare word which only ever occurs on one side can decide alone.
     """
     known = ~np.isnan(labels)
     everyone, prior = np.flatnonzero(known), log_odds(labels[known])
     columns = [(rows[known[rows]], 1.0) for rows in rows_by_feature]
-    penalties = [l1 / one_sidedness(labels[rows], prior) for rows, _ in columns] + [l1] * (inputs.shape[1] + 1)
+    units = np.array([one_sidedness(labels[rows], prior) for rows, _ in columns] + [1.0] * inputs.shape[1])
+    lassos, ridges = [*(l1 / units), l1], [*(l2 / units**2), 0.0]
     columns += [(everyone, column[known]) for column in inputs.T]
     columns.append((everyone, 1.0))
 
@@ -64,10 +68,10 @@ def fit_logistic(rows_by_feature: list[np.ndarray], inputs: np.ndarray, labels:
         for number in usable if whole else np.flatnonzero(weights):
             rows, values = columns[number]
             fitted = sigmoid(margins[rows])
-            slope = ((fitted - labels[rows]) * values).sum()
-            curvature = (fitted * (1 - fitted) * values**2).sum() + 1e-6
+            slope = ((fitted - labels[rows]) * values).sum() + ridges[number] * weights[number]
+            curvature = (fitted * (1 - fitted) * values**2).sum() + ridges[number] + 1e-6
             unpenalised = weights[number] - slope / curvature
-            shrunk = np.sign(unpenalised) * max(abs(unpenalised) - penalties[number] / curvature, 0.0)
+            shrunk = np.sign(unpenalised) * max(abs(unpenalised) - lassos[number] / curvature, 0.0)
             if step := min(max(shrunk - weights[number], -1.0), 1.0):
                 weights[number] += step
                 margins[rows] += step * values

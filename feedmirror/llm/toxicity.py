@@ -1,9 +1,9 @@
 """Toxicity categories by a classifier chain, after Read, Pfahringer, Holmes and Frank (2011).
 
 Each category has a linear model. It sees which words and word beginnings a text has, which of those start
-several different words, and the probabilities of the categories before it. For training, those probabilities
-come from models that never saw the row's fold, so that a later model learns how far an earlier one can be
-trusted on new text.
+several different words, which of them fill a notable share of the text, and the probabilities of the
+categories before it. For training, those probabilities come from models that never saw the row's fold, so
+that a later model learns how far an earlier one can be trusted on new text.
 
 Spark draws a bounded sample, counts its features and chooses the telling ones. Only which of those each
 sampled row has is collected for the fit.
@@ -32,8 +32,10 @@ from feedmirror.storage import stage
 
 # Word beginnings let a model recognise inflections and compounds that it has not seen.
 _BEGINNINGS = (3, 4, 5, 6, 7)
-# Ends the name of the feature that a stem starts several different words of a text.
-_SEVERAL = "+"
+# The names of a stem's features end like this: it occurs, it starts several different words, it is dense.
+_ENDINGS = ("", "+", "%")
+# A repeated stem is dense from this share of a text's words. That tells a rant from a chance hit in a long text.
+_DENSE_SHARE = 0.01
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
 
@@ -43,13 +45,14 @@ class Training:
     """How a chain is fitted.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id. Each model chooses at most
-    ``max_features`` features, from its own training rows only. ``l1`` is the penalty on its weights.
+    ``max_features`` features, from its own training rows only. ``l1`` and ``l2`` are the penalties on its weights.
     """
 
     max_rows: int = 20_000
     max_features: int = 500
     folds: int = 3
-    l1: float = 1.0
+    l1: float = 0.3
+    l2: float = 2.0
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -86,8 +89,8 @@ def train_chain(
         raise ValueError("name at least one category")
     sample = _sample(documents, labels, categories, training)
     chosen = _chosen_features(sample, len(categories), training)
-    stems = tuple(dict.fromkeys(name.removesuffix(_SEVERAL) for own in chosen.values() for name in own))
-    features = [stem + ending for stem in stems for ending in ("", _SEVERAL)]
+    stems = tuple(dict.fromkeys(name.rstrip("".join(_ENDINGS)) for own in chosen.values() for name in own))
+    features = [stem + ending for stem in stems for ending in _ENDINGS]
     present, folds, truth = _collected(sample, stems, len(categories))
     by_feature = np.argsort(present.values, kind="stable")
     holders = Runs(present.owners[by_feature], np.searchsorted(present.values[by_feature], range(len(features) + 1)))
@@ -97,7 +100,7 @@ def train_chain(
         own = set(chosen.get((category, held_out), ()))
         rows = [rows if feature in own else rows[:0] for feature, rows in zip(features, holders, strict=True)]
         known = np.where(folds == held_out, np.nan, truth[:, category])
-        return fit_logistic(rows, out_of_fold[:, :category], known, training.l1)
+        return fit_logistic(rows, out_of_fold[:, :category], known, training.l1, training.l2)
 
     for category in range(len(categories)):
         models.append(fitted(category, held_out=training.folds))
@@ -142,15 +145,17 @@ def _stems_of(words: Words) -> pa.StringArray:
 
 
 def _features(words: Words, stem_numbers: pa.Array) -> Runs:
-    """Each text's features, from the number of each of ``_stems_of``: twice that, and one more for ``_SEVERAL``."""
+    """Each text's features, from the number of each of ``_stems_of``. They are numbered by stem, then by ending."""
     by_word = stem_numbers.fill_null(-1).to_numpy().reshape(1 + len(_BEGINNINGS), len(words.vocabulary)).T
     relevant = (by_word >= 0).any(axis=1)[words.texts.values]
     # A text's number lies above the word or feature, so that one sort groups both.
-    used = np.sort((words.texts.owners[relevant] << 32) + words.texts.values[relevant])
-    used = used[np.diff(used, prepend=-1) > 0]
+    used, uses = np.unique((words.texts.owners[relevant] << 32) + words.texts.values[relevant], return_counts=True)
     found = by_word[used & 0xFFFFFFFF]
-    cells, counts = np.unique(((used >> 32 << 32)[:, None] + 2 * found)[found >= 0], return_counts=True)
-    cells = np.sort(np.concatenate([cells, cells[counts > 1] + 1]))
+    by_stem = ((used >> 32 << 32)[:, None] + len(_ENDINGS) * found)[found >= 0]
+    cells, places, different = np.unique(by_stem, return_inverse=True, return_counts=True)
+    uses = np.bincount(places, np.repeat(uses, (found >= 0).sum(axis=1)))
+    dense = (uses > 1) & (uses >= _DENSE_SHARE * words.texts.lengths[cells >> 32])
+    cells = np.sort(np.concatenate([cells, cells[different > 1] + 1, cells[dense] + 2]))
     return Runs((cells & 0xFFFFFFFF).astype(np.int32), np.searchsorted(cells >> 32, range(len(words.texts) + 1)))
 
 
@@ -183,8 +188,8 @@ def _chosen_features(sample: DataFrame, categories: int, training: Training) ->
         words = Words.of_letters(texts)
         coded = _stems_of(words).dictionary_encode()
         present = _features(words, coded.indices)
-        endings = pa.array(["", _SEVERAL]).take(present.values & 1)
-        names = pc.binary_join_element_wise(coded.dictionary.take(present.values >> 1), endings, "")
+        stems, endings = np.divmod(present.values, len(_ENDINGS))
+        names = pc.binary_join_element_wise(coded.dictionary.take(stems), pa.array(_ENDINGS).take(endings), "")
         return [pa.ListArray.from_arrays(present.bounds, names)]
 
     # The last fold number is no row's. Holding it out gives the model that is used in the end.

@@ -46,9 +46,9 @@ def test_the_chain_learns_what_one_model_cannot(labelled):
 def test_later_models_are_trained_on_predictions_for_unseen_rows(labelled, monkeypatch):
     fits = []
 
-    def recording(rows_by_feature, inputs, labels, l1):
+    def recording(rows_by_feature, inputs, labels, *penalties):
         fits.append((inputs.copy(), labels))
-        return fit_logistic(rows_by_feature, inputs, labels, l1)
+        return fit_logistic(rows_by_feature, inputs, labels, *penalties)
 
     monkeypatch.setattr(toxicity, "fit_logistic", recording)
     monkeypatch.setattr(toxicity, "_LEAST_EVIDENCE", 0.0)
@@ -60,14 +60,29 @@ def test_later_models_are_trained_on_predictions_for_unseen_rows(labelled, monke
     assert abs(np.corrcoef(passed_on[:, 0], coins)[0, 1]) < 0.12
 
 
-def test_the_fit_meets_the_conditions_of_an_optimum():
+def test_a_rant_is_told_from_a_passing_mention(spark):
+    rng, rows = random.Random(4), []
+    for doc_id in range(600):
+        rants = doc_id % 3 == 0
+        text = words(rng, rng.randint(300, 500)) + ["grxzwy"] * (rng.randint(6, 12) if rants else rng.randint(1, 2))
+        rng.shuffle(text)
+        rows.append((doc_id, " ".join(text), rants))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, rant boolean")
+    chain = train_chain(documents, documents.where("doc_id < 400"), ["rant"])
+    held_out = documents.where("doc_id >= 400")
+    assert_rows(without_toxic(held_out, chain, ["rant"]), held_out.where("NOT rant").collect())
+
+
+@pytest.mark.parametrize("l2", [0.0, 3.0])
+def test_the_fit_meets_the_conditions_of_an_optimum(l2):
     rng = np.random.default_rng(0)
     present, inputs = rng.random((600, 10)) < 0.2, rng.random((600, 1))
     labels = (rng.random(600) < sigmoid(3 * present[:, 0] - 2 * present[:, 1] + 2 * inputs[:, 0] - 1)).astype(float)
-    model = fit_logistic([np.flatnonzero(column) for column in present.T], inputs, labels, l1=2.0)
+    model = fit_logistic([np.flatnonzero(column) for column in present.T], inputs, labels, l1=2.0, l2=l2)
     design, weights = np.hstack([present, inputs]), np.concatenate([model.feature_weights, model.input_weights])
-    slopes = design.T @ (sigmoid(model.intercept + design @ weights) - labels)
-    penalties = 2.0 / np.array([*(one_sidedness(labels[column], log_odds(labels)) for column in present.T), 1])
+    units = np.array([*(one_sidedness(labels[column], log_odds(labels)) for column in present.T), 1])
+    slopes = design.T @ (sigmoid(model.intercept + design @ weights) - labels) + l2 * weights / units**2
+    penalties = 2.0 / units
     assert np.allclose((slopes + penalties * np.sign(weights))[weights != 0], 0, atol=0.1)
     assert (weights == 0).any() and (abs(slopes) <= penalties)[weights == 0].all()
 
@@ -79,8 +94,8 @@ def test_held_out_accuracy_on_stored_labels(spark, corpus):
     rows = score_toxicity(documents.join(labels.where("doc_id % 4 = 0"), "doc_id"), chain, keep_text=False).collect()
     flagged = {row.doc_id for row in rows if row.toxic_probability > jobs.TOXIC_ABOVE}
     toxic = {row.doc_id for row in rows if row.toxic}
-    assert len(flagged & toxic) >= 0.95 * len(flagged)
-    assert len(flagged & toxic) >= 0.85 * len(toxic)
+    assert len(flagged & toxic) >= 0.99 * len(flagged)
+    assert len(flagged & toxic) >= 0.9 * len(toxic)
 
 
 def test_every_stored_document_gets_a_verdict(spark, corpus):
