@@ -58,13 +58,15 @@ def write_token_files(
     The texts are shuffled once, by ranges of ``order``; the ids, which are larger, never are.
 
     A null or empty text gives just the end id. Nulls sort first, ties are broken by id and text, and
-    repeated rows are each written. Other columns are ignored. An empty table gives an empty stream.
+    repeated rows are each written, by several tasks if they are many. Other columns are ignored. An empty
+    table gives an empty stream.
     """
     spark = documents.sparkSession
     tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     keyed = documents.select(F.struct(*order).alias("order"), F.col("doc_id").cast("bigint"), whole_text())
-    keys = ["order", "doc_id", F.xxhash64("text")]
-    ordered = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("order")
+    # The input split lets a range end among the repeats of one row, and it is the same on a retry.
+    keyed, keys = keyed.withColumn("split", F.spark_partition_id()), ["order", "doc_id", F.xxhash64("text"), "split"]
+    ordered = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("order", "split")
     segments = ordered.mapInArrow(partial(_encode_part, tokenizer, end_id), _SEGMENTS)
     segments.write.options(**_SEGMENT_OPTIONS).parquet(f"{folder}/segments")
 

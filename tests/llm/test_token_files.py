@@ -20,6 +20,7 @@ from feedmirror.llm import jobs, simple8b
 from feedmirror.llm.token_files import ids_between, read_token_files, write_token_files
 from feedmirror.llm.tokenizing import TextEncoder
 from tests.llm.corpus import odd_rows
+from tests.support import frames
 from tests.support.compare import assert_rows, assert_schema
 
 EDGES = [0, 1, 2**30, 2**60 - 2, 2**60 - 1, 2**60, 2**64 - 1]
@@ -102,6 +103,16 @@ def test_odd_rows_come_back(spark, odd, tokenizer, tokenizer_file, tmp_path):
     assert [row.start for row in in_order] == list(accumulate((row.n_tokens for row in in_order[:-1]), initial=0))
 
 
+def test_the_repeats_of_one_row_are_shared_among_parts(spark, tokenizer, tokenizer_file, tmp_path):
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("7 AS doc_id", "'the same text' AS text")
+    with frames.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(rows, str(tmp_path), tokenizer_file, end_id=2)
+    assert max(map(len, pq.read_table(tmp_path / "segments")["doc_ids"].to_pylist())) <= 200
+    ids = np.array([*tokenizer.encode("the same text", add_special_tokens=False).ids, 2], "<u4")
+    expected = [(7, place * len(ids), len(ids), ids.tobytes()) for place in range(800)]
+    assert_rows(read_token_files(spark, str(tmp_path)), expected)
+
+
 def test_an_empty_stream_is_readable_and_is_not_overwritten(spark, empty, tokenizer_file, tmp_path):
     write_token_files(empty, str(tmp_path), tokenizer_file, end_id=2)
     assert read_token_files(spark, str(tmp_path)).count() == 0
