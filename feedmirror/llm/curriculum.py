@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import using, with_computed
 from feedmirror.llm.documents import DOCUMENT, packed, shuffle_partitions, unpacked, whole_text
+from feedmirror.operators.keyed import lookup
 from feedmirror.operators.ordered import Running, accumulate, numbered
-from feedmirror.storage import stage
+from feedmirror.storage import stage, stage_counting
 
 _BLOCKS_PER_TASK = 4
+# Hashing keeps blocks small. One of more bytes than this holds very many repeats of one row.
+_MOST_BLOCK_BYTES = 1 << 30
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -70,37 +74,36 @@ def mix(documents: DataFrame, curriculum: Curriculum, position_column: str | Non
 
     The position is added as ``position_column``, replacing a column of that name, unless that is None.
     """
-    draws = _drawn(documents, curriculum).select(DOCUMENT, "turn", F.explode("positions").alias("position"))
+    draws = _drawn(documents, curriculum, packed(documents))
+    draws = draws.select(DOCUMENT, "turn", F.explode("positions").alias("position"))
     ordered = draws.orderBy("position", "turn").drop("turn")
     if position_column is None:
         return unpacked(ordered)
     return unpacked(ordered.withColumnRenamed("position", position_column), position_column)
 
 
-def _drawn(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """Each row with the positions of its draws.
+def _drawn(documents: DataFrame, curriculum: Curriculum, *carried: Column) -> DataFrame:
+    """Each row with the positions of its draws, and the ``carried`` columns.
 
     A source's stream is cut into blocks by the leading bits of each document's turn, so a large source is
     summed by many tasks. The words of earlier blocks come from a table with one row per block.
     """
     block_bits = (shuffle_partitions(documents) * _BLOCKS_PER_TASK).bit_length()
     turn = F.xxhash64(F.lit(curriculum.seed), "doc_id", whole_text()).alias("turn")
-    rows = documents.select(packed(documents), "doc_id", "source", turn, word_count().alias("size"))
+    row_bytes = (F.octet_length(whole_text()).cast("bigint") + _ROW_OVERHEAD_BYTES).alias("bytes")
+    rows = documents.select(*carried, "doc_id", "source", turn, word_count().alias("size"), row_bytes)
     rows = rows.withColumn("block", F.struct("source", F.shiftright("turn", 64 - block_bits).alias("number")))
 
     so_far = Window.partitionBy("block.source").orderBy("block.number")
-    blocks = stage(
-        rows.groupBy("block")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("block_start", F.sum("words").over(so_far) - F.col("words"))
-    )
+    blocks = rows.groupBy("block").agg(F.sum("size").alias("words"), F.sum("bytes").alias("bytes"))
+    blocks = blocks.withColumn("block_start", F.sum("words").over(so_far) - F.col("words"))
+    blocks, crowded = stage_counting(blocks, F.col("bytes") > _MOST_BLOCK_BYTES)
     sizes = blocks.groupBy(F.col("block.source").alias("source")).agg(F.sum("words").alias("source_size"))
     sources = _with_targets(_with_schedules(sizes, curriculum.schedules), curriculum)
-    blocks = stage(blocks.join(sources, F.col("block.source").eqNullSafe(F.col("source"))).drop("source", "words"))
+    blocks = blocks.join(sources, F.col("block.source").eqNullSafe(F.col("source"))).drop("source", "words", "bytes")
 
-    in_block = Window.partitionBy("block").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("block_start") + F.sum("size").over(in_block) - F.col("size") / 2
-    placed = rows.join(blocks, "block").withColumn("middle", middle)
+    placed = (_summed_in_ranges if crowded else _summed)(rows, stage(blocks))
+    placed = placed.withColumn("middle", F.col("block_start") + F.col("so_far") - F.col("size") / 2)
 
     def position(epoch: Column) -> Column:
         due = (F.col("middle") + epoch * F.col("source_size")) / F.col("target")
@@ -111,6 +114,20 @@ def _drawn(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     return placed.withColumn("positions", F.transform(draws, lambda _, epoch: position(epoch)))
 
 
+def _summed(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the columns of each row's block, and the block's words ``so_far``. Join and sum share one shuffle."""
+    in_block = Window.partitionBy("block").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(blocks, "block").withColumn("so_far", F.sum("size").over(in_block))
+
+
+def _summed_in_ranges(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The same rows as ``_summed``, at the price of more shuffles, for blocks that are too large for one task."""
+    # The input split lets a range end among the repeats of one row, and it is the same on a retry.
+    rows = rows.withColumn("split", F.spark_partition_id())
+    summed = accumulate(rows, ["block"], ["turn", "doc_id", "split"], so_far=Running(F.sum, F.col("size")))
+    return lookup(summed, blocks, ["block"])
+
+
 def _with_schedules(sizes: DataFrame, schedules: DataFrame | Sequence[Sequence[float]]) -> DataFrame:
     """Add each source's ``schedule``, its integral up to each knot as ``demand``, and the whole as ``weight``."""
     if isinstance(schedules, DataFrame):

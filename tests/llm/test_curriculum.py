@@ -60,6 +60,17 @@ def test_the_plan_does_not_depend_on_partitioning(spark, documents):
         assert_rows(plan_mix(documents.repartition(3), jobs.CURRICULUM), expected)
 
 
+def test_a_block_too_large_for_one_task_gives_the_same_mix(spark, documents, monkeypatch):
+    repeats = spark.range(0, 2000, numPartitions=8).selectExpr("7L AS doc_id", "'w w' AS text", "'a' AS source")
+    rows = documents.union(repeats)
+    expected = [operator(rows, jobs.CURRICULUM).collect() for operator in (plan_mix, mix)]
+    monkeypatch.setattr("feedmirror.llm.curriculum._MOST_BLOCK_BYTES", 100_000)
+    monkeypatch.delattr("feedmirror.llm.curriculum._summed")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for operator, same in zip((plan_mix, mix), expected, strict=True):
+            assert_rows(operator(rows, jobs.CURRICULUM), same)
+
+
 def test_words_arrive_as_the_schedules_demand(spark, documents):
     schedules = {"a": [3.0, 0.0, 0.0, 1.0], "b": [0.0, 2.0], None: [1.0], "unknown": [5.0]}
     curriculum = Curriculum(spark.createDataFrame(list(schedules.items()), SCHEDULES), budget=1.0, max_epochs=9)
