@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -70,6 +70,15 @@ def read_blocks(html: str, is_skipped: Callable[[Attributes], bool]) -> tuple[li
     return reader.elements, reader.blocks, " ".join(reader.title.split())
 
 
+def with_descendants(elements: list[Element], chosen: Iterable[Element]) -> set[Element]:
+    """The ``chosen`` of a page's elements, and all that lie inside them."""
+    inside = set(chosen)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
 class _BlockReader(HTMLParser):
     """A link or a muted element that is never closed ends with the block-level element around it."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.llm.batches import map_texts
-from feedmirror.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from feedmirror.llm.html_blocks import HEADINGS, Block, Element, read_blocks, with_descendants
 from feedmirror.llm.page_furniture import furniture_of, is_marked
 
 _TITLE_SEPARATOR = re.compile(" [-|–—·»:]+ ")
@@ -60,7 +60,7 @@ def main_text_of(html: str, threshold: float = 0.5) -> str:
     paths, length = _tag_paths(elements), _unlinked_lengths(elements, blocks)
     furniture = furniture_of(elements, blocks, length)
     blocks = [block for block in blocks if block.element not in furniture]
-    headline = _headline(blocks, title)
+    headline = _headline(_lead_article(elements, blocks, length) or blocks, title)
     nearness, by_path = _nearness(elements, length, paths, headline), defaultdict(list)
     for block in blocks:
         by_path[paths[block.element], nearness[block.element]].append(block)
@@ -72,7 +72,7 @@ def main_text_of(html: str, threshold: float = 0.5) -> str:
         link_shares |= dict.fromkeys(own, _link_share(members))
         for element in (*own, _holder(own[0], own[-1])):
             scores[element] = max(scores[element], score)
-    least, smoothed = threshold * max(scores.values()), _smoothed(elements, scores)
+    least, smoothed = threshold * max(scores.values()), _smoothed(elements, scores, length)
 
     def is_content(block: Block) -> bool:
         return 0 < least <= smoothed[block.element] * (1 - link_shares[block.element]) ** 0.5
@@ -106,7 +106,9 @@ def _link_share(blocks: list[Block]) -> float:
     return sum(block.linked for block in blocks) / sum(len(block.text) for block in blocks)
 
 
-def _smoothed(elements: list[Element], scores: dict[Element, float]) -> dict[Element, float]:
+def _smoothed(
+    elements: list[Element], scores: dict[Element, float], length: dict[Element, int]
+) -> dict[Element, float]:
     """Let scores rise to the box or article that holds them, then draw each element towards its parent."""
     smoothed = dict(scores)
     for element in reversed(elements[1:]):
@@ -115,13 +117,14 @@ def _smoothed(elements: list[Element], scores: dict[Element, float]) -> dict[Ele
         if is_part or (element.tag not in _BOXES and parent.tag != "body"):
             smoothed[parent] = max(smoothed[parent], smoothed[element])
     for element in elements[1:]:
-        smoothed[element] += _kinship(element) * max(smoothed[element.parent] - smoothed[element], 0)
+        smoothed[element] += _kinship(element, length) * max(smoothed[element.parent] - smoothed[element], 0)
     return smoothed
 
 
-def _kinship(element: Element) -> float:
+def _kinship(element: Element, length: dict[Element, int]) -> float:
     """How much of its parent's score an element shares. A box directly in a marked article is likely a part of it."""
-    if element.tag not in _BOXES or (element.tag == "td" and not element.opening):
+    fills_parent = 0 < length[element] == length[element.parent]
+    if element.tag not in _BOXES or fills_parent or (element.tag == "td" and not element.opening):
         return _KINSHIP_OF_STRUCTURE
     return _KINSHIP_OF_PART if element.parent.tag in _LANDMARKS else _KINSHIP_OF_BOX
 
@@ -141,6 +144,15 @@ def _unlinked_lengths(elements: list[Element], blocks: list[Block]) -> dict[Elem
     return length
 
 
+def _lead_article(elements: list[Element], blocks: list[Block], length: dict[Element, int]) -> list[Block]:
+    """The blocks of a marked article that opens with a heading and holds most of the text, if there is one."""
+    articles = [element for element in elements if element.tag == "article"]
+    inside = with_descendants(elements, sorted(articles, key=length.get)[-1:])
+    own = [block for block in blocks if block.element in inside]
+    holds_most = 2 * sum(len(block.text) for block in own) > sum(len(block.text) - block.linked for block in blocks)
+    return own if holds_most and own[0].element.tag in HEADINGS else []
+
+
 def _headline(blocks: list[Block], title: str) -> Block | None:
     """The block that starts with the longest part of the title, a heading if possible, or else the longest ``h1``."""
     subject = max(_TITLE_SEPARATOR.split(title), key=len)
@@ -159,6 +171,7 @@ def _nearness(
     """A weight that falls with each wider box around the headline, or without one around the longest article.
 
     It does not fall inside a marked article, nor beyond a box that adds no more than a byline to a heading.
+    Beyond the article that holds the headline it falls all the way.
     """
     marked = [element for element in elements if element.tag == "article"]
     marked = marked or [element for element in elements if element.tag == "main"]
@@ -172,7 +185,8 @@ def _nearness(
     for box in around:
         weights[box] = weight
         if 0 < box.depth <= article.depth and box.tag in _BOXES and too_short < length[box] < length[box.parent]:
-            weight = max(weight * _WEIGHT_PER_BOX, _LEAST_WEIGHT)
+            is_whole_story = headline and box.tag == "article"
+            weight = _LEAST_WEIGHT if is_whole_story else max(weight * _WEIGHT_PER_BOX, _LEAST_WEIGHT)
     for element in elements[1:]:
         weights.setdefault(element, weights[element.parent])
     return weights

@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from itertools import pairwise
 
-from feedmirror.llm.html_blocks import HEADINGS, Attributes, Block, Element
+from feedmirror.llm.html_blocks import HEADINGS, Attributes, Block, Element, with_descendants
 
 # Tags, and words in a role, class or id, that mark what surrounds an article.
 _TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    byline comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond share sharing side sidebar signup
+    byline comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond share sharing side sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Classes such as "tag-ads" and "has-sidebar" describe an element's topic or layout, not its purpose.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|tag|(?:\S*[-_])?(?:has|no|with))[-_]\S*")
+# Some themes also put these marks on a box around the article.
+_LAYOUT_MARKS = frozenset("nested side sidebar widget".split())
+# Classes such as "tag-ads", "has-sidebar" and "comments-open" describe an element's topic or state, not its purpose.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"""(?<!\S) (?: (?:category|tag|(?:\S*[-_])?(?:has|no|with)) [-_] \S*
+                  | (?:comments|menu|nav|sidebar) [-_] (?:closed|disabled|enabled|open)
+                  | (?:article|entry|post|story) [-_]+ header ) (?!\S)""",
+    re.VERBOSE,
+)
 _BETWEEN_WORDS = re.compile(r"\d?(?:[\W_]+|$)|(?<=[a-z])(?=[A-Z])")
-_COMMENTS_HEADING = re.compile(r"(?i)(?:\d+ |reader )?(?:comments|replies)[\W\d]*")
+_COMMENTS_HEADING = re.compile(r"(?i)(?:\d+ |reader )?(?:comments|replies|responses)[\W\d]*")
 
-# A form with this many characters is a page that was wrapped in one.
-_LONG_FORM = 300
+# A marked element needs this many characters of its own to pass for a box around the article.
+_LEAST_ARTICLE = 300
 
 
 def is_marked(attributes: Attributes) -> bool:
@@ -30,10 +39,31 @@ def is_marked(attributes: Attributes) -> bool:
 
 
 def furniture_of(elements: list[Element], blocks: list[Block], length: dict[Element, int]) -> set[Element]:
-    """The marked elements and all inside them. ``length`` has the unlinked characters below each element."""
-    headings = (block for block in blocks if block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text))
-    comments = {block.element.parent for block in headings if block.element.parent.opening == block.element.tag}
-    wrappers, furniture, in_article, in_main = _wrappers(elements, length), set(), set(), set()
+    """The marked elements and all inside them. ``length`` has the unlinked characters below each element.
+
+    Where that would be all of a page's text, marks that may only name its layout are doubted.
+    """
+    marked = _marked_elements(elements) | dict.fromkeys(_under_comments_headings(elements, blocks), {"comments"})
+    believed = marked.keys() - _wrappers(elements, length)
+    furniture = with_descendants(elements, believed)
+    if any(len(block.text) > block.linked and block.element not in furniture for block in blocks):
+        return furniture
+    return with_descendants(elements, believed - _layout_boxes(elements, marked, length))
+
+
+def _marks(attributes: Attributes) -> set[str]:
+    style = (attributes.get("style") or "").replace(" ", "").lower()
+    if "hidden" in attributes or "display:none" in style or "visibility:hidden" in style:
+        return {"hidden"}
+    names = " ".join(filter(None, map(attributes.get, ("role", "class", "id"))))
+    words = _BETWEEN_WORDS.split(_DESCRIPTIVE_CLASS.sub("", names)) if names else []
+    # A label is free text, so it counts only as a whole.
+    return set(map(str.lower, [*words, attributes.get("aria-label") or ""])) & _WORDS
+
+
+def _marked_elements(elements: list[Element]) -> dict[Element, set[str]]:
+    """The marks of each element that has any. An article inside another, mostly a comment, is ``nested``."""
+    marked, in_article, in_main = {}, set(), set()
     for element in elements[1:]:
         marks = _marks(element.attributes) | ({element.tag} & _TAGS)
         for inside, tag in ((in_article, "article"), (in_main, "main")):
@@ -41,18 +71,27 @@ def furniture_of(elements: list[Element], blocks: list[Block], length: dict[Elem
                 inside.add(element)
                 # The header of an article holds its headline.
                 marks.discard("header")
-        is_comment = element in comments or (element.tag == "article" and element.parent in in_article)
-        if element.parent in furniture or (element not in wrappers and (marks or is_comment)):
-            furniture.add(element)
-    return furniture
+        if element.tag == "article" and element.parent in in_article:
+            marks.add("nested")
+        if marks:
+            marked[element] = marks
+    return marked
 
 
-def _marks(attributes: Attributes) -> set[str]:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    if "hidden" in attributes or "display:none" in style or "visibility:hidden" in style:
-        return {"hidden"}
-    names = " ".join(filter(None, map(attributes.get, ("role", "class", "id"))))
-    return set(map(str.lower, _BETWEEN_WORDS.split(_DESCRIPTIVE_CLASS.sub("", names)))) & _WORDS if names else set()
+def _under_comments_headings(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The boxes that a heading like "3 comments" opens, or else all from it up to the next heading of its rank."""
+    headings = (block for block in blocks if block.element.tag in HEADINGS)
+    announcing = {block.element for block in headings if _COMMENTS_HEADING.fullmatch(block.text)}
+    comments, ranks = set(), {}
+    for element in elements[1:] if announcing else ():
+        if element in announcing and element.tag != "h1":
+            ranks[element.parent] = element.tag
+        elif element.tag in HEADINGS and element.tag <= ranks.get(element.parent, ""):
+            del ranks[element.parent]
+        if element.parent in ranks:
+            comments.add(element)
+    opened = (before for before, element in pairwise(elements) if element in announcing and element.parent is before)
+    return comments.union(opened) - {elements[0]}
 
 
 def _wrappers(elements: list[Element], length: dict[Element, int]) -> set[Element]:
@@ -63,5 +102,31 @@ def _wrappers(elements: list[Element], length: dict[Element, int]) -> set[Elemen
         for holders in (with_main, with_headline):
             if element in holders:
                 holders.add(element.parent)
-    long_forms = {element for element in elements if element.tag == "form" and length[element] >= _LONG_FORM}
+    long_forms = {element for element in elements if element.tag == "form" and length[element] >= _LEAST_ARTICLE}
     return with_main | {element for element in with_headline | long_forms if 2 * length[element] > length[elements[0]]}
+
+
+def _layout_boxes(elements: list[Element], marked: dict[Element, set[str]], length: dict[Element, int]) -> set[Element]:
+    """The boxes with layout marks around the longest headed text that is an article or stands beside a namesake."""
+    # What an element has of its own lies in no marked element further down. Those show only their marks.
+    own_length, own_tags, inner_marks = dict(length), defaultdict(set), defaultdict(set)
+    for element in reversed(elements[1:]):
+        own_tags[element].add(element.tag)
+        own_length[element.parent] -= length[element]
+        if element in marked:
+            inner_marks[element.parent] |= marked[element]
+        else:
+            own_length[element.parent] += own_length[element]
+            own_tags[element.parent] |= own_tags[element]
+            inner_marks[element.parent] |= inner_marks[element]
+
+    def could_be_article(element: Element) -> bool:
+        marks, tags = marked[element], own_tags[element]
+        is_layout = marks <= _LAYOUT_MARKS and bool("article" in tags or marks & inner_marks[element])
+        return is_layout and own_length[element] >= _LEAST_ARTICLE and not tags.isdisjoint({"h1", "h2"})
+
+    box, around = max(filter(could_be_article, marked), key=own_length.get, default=None), set()
+    while box:
+        around.add(box)
+        box = box.parent
+    return {box for box in around & marked.keys() if marked[box] <= _LAYOUT_MARKS}

@@ -25,6 +25,7 @@ BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}.</a></li>' for n in range(8)) + "</ul>"
 NOTICE = "We use cookies, as everyone does. Read on to accept them."
 REMARK = "I live there, and I must say, this report leaves out a lot. Where was the council? Nobody knows, as usual."
+REMARKS = f"<p>{REMARK}</p>" * 9
 
 
 def _comments(outer: str, inner: str) -> str:
@@ -53,6 +54,21 @@ LAYOUTS = {
     f"<section><h2>2 comments</h2><p>{REMARK}</section><article><p>{REMARK}</article></article>",
     "unclosed controls": f"<ul class=menu><li><a href=/>Home<li><button>More</ul><div><h1>{TITLE}</h1>{BODY}</div>",
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>{TITLE}<p><b>{'<p>'.join(PARAGRAPHS)}</article><footer>{NOTICE}",
+    "header of a post": f"<div class=post><div class=post-header><h1>{TITLE}</h1></div><div>{BODY}</div></div>",
+    "named after its sidebar": f"<div class=sidebar-right><div><h2>{TITLE}</h2>{BODY}</div><div class=sidebar>{REMARK}",
+    "article as a widget": f"<div class=widget><article><h2>{TITLE}</h2>{BODY}</article></div><footer>{NOTICE}",
+    "article in an article": f"<article><nav>{LINKS}</nav><article><h2>{TITLE}</h2>{BODY}</article></article>",
+    "comments open": f"<article class=comments-open><h1>{TITLE}</h1>{BODY}</article><div id=comments>{REMARKS}",
+    "layout with long comments": f"<div class=sidebar-layout><article><h1>{TITLE}</h1>{BODY}</article></div>"
+    f"<div id=comments>{REMARKS}",
+    "boxes in boxes": f"<article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}<div><div><p>{PARAGRAPHS[1]}</div></div>"
+    f"<p>{'<p>'.join(PARAGRAPHS[2:])}</article>",
+    "unmarked comments": f"<main><article><h1>{TITLE}</h1>{BODY}</article><section>{REMARKS}</section></main>",
+    "site name above": f"<div><h1>Daily</h1><p>{NOTICE}</div><div><article><h2>{TITLE}</h2>{BODY}</article></div>",
+    "responses": f"<section><h1>{TITLE}</h1>{BODY}</section><section><h2>Responses</h2>{REMARKS}</section>",
+    "comments without a box": f"<div><h2>{TITLE}</h2>{BODY}<h2>Comments</h2><h3>Kim</h3>{REMARKS}</div>",
+    "list of comments": f"<div><h1>{TITLE}</h1>{BODY}<ol class=commentlist><li>{REMARKS}</ol></div>",
+    "labelled advert": f"<article><h1>{TITLE}</h1>{BODY}<div aria-label=Advertisement>Buy boats, now.</div></article>",
 }
 
 
@@ -62,6 +78,20 @@ def test_only_the_article_is_kept(layout):
     assert main_text_of(f"{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("box", ["aside", "div class=sidebar", "div id=comments", "div hidden"])
+def test_a_page_of_furniture_alone_stays_empty(box):
+    assert main_text_of(f"<nav>{LINKS}</nav><{box}><h2>About us</h2>{BODY}") == ""
+
+
+def test_the_article_goes_on_after_a_section_of_comments():
+    page = f"<div><h1>{TITLE}</h1>{BODY}<h2>Comments</h2>{REMARKS}<h2>Update</h2><p>It fell.</p></div>"
+    assert main_text_of(page) == f"{ARTICLE} Update It fell."
+
+
+def test_a_headline_may_be_about_comments():
+    assert main_text_of(f"<article><h1>Replies</h1>{BODY}</article>") == " ".join(["Replies", *PARAGRAPHS])
+
+
 def test_the_title_leads_to_a_short_article_among_long_comments():
     top = f"<title>Daily | {TITLE}</title><div><h1>Daily</h1><p>News, fresh each day.</p></div>"
     page = f"{top}<div><h2>{TITLE}</h2><p>{PARAGRAPHS[0]}</p></div>{_comments('', '')}"
