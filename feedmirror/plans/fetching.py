@@ -58,5 +58,11 @@ def add_runs(tables: JobTables, entities: DataFrame, scheduler: str) -> DataFram
 
 
 def add_responses(tables: JobTables, tasks: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Fetch, store and return the responses for ``tasks``, numbered on from those that are stored."""
+    """Fetch, store and return the responses for ``tasks``, numbered on from those that are stored.
+
+    An entity's longest stored extract tells the fetcher among how many tasks to share it.
+    """
+    if tables.has("response_pages"):
+        longest = tables.read("response_pages").groupBy("entity_id").agg(F.max("page_no").alias("expected_pages"))
+        tasks = tasks.join(longest, "entity_id", "left")
     return tables.table("response_pages").append(fetcher.responses(tasks, tables.next_id("response_pages", "page_id")))

@@ -128,8 +128,10 @@ class Fetcher:
         page_size: The rows that an offset request asks for, unless its task has a ``page_size`` of its own.
         attempts: How often a page is tried after a transient error or a cut body.
         backoff_seconds: The wait before the second attempt; it doubles each time.
-        offset_lanes: How many tasks share an offset-paged entity, each taking every n-th page. A chain
-            of next links cannot be shared, because only a page tells where the next one is.
+        offset_lanes: How many tasks at least share an offset-paged entity, each taking every n-th page. A
+            chain of next links cannot be shared, because only a page tells where the next one is.
+        pages_per_lane: A larger entity gets one lane for this many of its task's ``expected_pages``.
+        max_offset_lanes: Where that growth stops, so that a service is not flooded with requests.
     """
 
     transport: Transport = HttpTransport()
@@ -137,6 +139,8 @@ class Fetcher:
     attempts: int = 3
     backoff_seconds: float = 1.0
     offset_lanes: int = 4
+    pages_per_lane: int = 100
+    max_offset_lanes: int = 64
 
     def responses(self, tasks: DataFrame, first_page_id: int = 1) -> DataFrame:
         """The responses for ``tasks``, as rows of ``response_pages``. Store them: each action fetches anew.
@@ -146,11 +150,15 @@ class Fetcher:
         A request may start from a token, which a response supplied. If it names another host than the
         task's ``initial_url``, it is sent without the credential.
         """
-        lanes = F.when(F.col("source_type") == OFFSET_PAGING, self.offset_lanes).otherwise(1)
+        expected = F.zeroifnull("expected_pages") if "expected_pages" in tasks.columns else F.lit(0)
+        by_size = F.least(F.ceil(expected / self.pages_per_lane), F.lit(self.max_offset_lanes))
+        is_shared = F.col("source_type") == OFFSET_PAGING
+        lanes = F.when(is_shared, F.greatest(by_size, F.lit(self.offset_lanes))).otherwise(1)
         chains = tasks.select(
             *("audit_id", "entity_id", "source_type", "response_format", "request_url", "credential"),
             (F.col("page_size") if "page_size" in tasks.columns else F.lit(self.page_size)).alias("page_size"),
             F.col("initial_url" if "initial_url" in tasks.columns else "request_url").alias("initial_url"),
+            lanes.alias("lanes"),
             F.explode(F.sequence(F.lit(1), lanes)).alias("first_page_no"),
         )
         fetched = _dealt_out(chains).mapInArrow(self._fetch_chains, from_arrow_schema(_RESPONSE, True))
@@ -184,7 +192,7 @@ class Fetcher:
 
     def _follow_offsets(self, chain: dict, reader: PageReader) -> Iterator[dict]:
         previous = None
-        for page_no in count(chain["first_page_no"], self.offset_lanes):
+        for page_no in count(chain["first_page_no"], chain["lanes"]):
             url = _with_window(chain["request_url"], chain["page_size"], (page_no - 1) * chain["page_size"])
             page = yield from self._fetch_page(chain, page_no, url, reader)
             # A service that ignores $skip would repeat itself forever. Stopping fails its extract instead.

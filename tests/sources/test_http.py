@@ -12,9 +12,12 @@ from email import message_from_string
 import pytest
 
 from feedmirror.operators.extracts import Extracts
+from feedmirror.plans.fetching import add_responses
+from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.http import CredentialFile, Fetcher, HttpTransport, Request
 from feedmirror.storage import checkpointed
 from tests.support.compare import assert_rows
+from tests.support.datasets import write_tables
 from tests.support.services import fetcher_for, linked_page
 
 URL = "https://h.test/Data"
@@ -59,6 +62,18 @@ def test_lanes_share_the_offsets_of_one_entity(spark):
     assert_rows(Extracts.with_records(responses).landed_records().select("fields.n"), [(str(n),) for n in range(11)])
 
 
+@pytest.mark.parametrize(("stored_pages", "lanes"), [(None, 4), (550, 6), (10**6, 9)])
+def test_an_entity_that_was_large_gets_more_lanes(spark, tmp_path, stored_pages, lanes):
+    answers = {f"{URL}?$top=1&$skip={skip}": linked_page(*[{"n": skip}] * (skip < 20)) for skip in range(40)}
+    data = write_tables(tmp_path, response_pages=[{"page_id": 1, "entity_id": 1, "page_no": stored_pages}])
+    task = {"audit_id": 2, "entity_id": 1, "source_type": "odata_v3", "response_format": "odata_sap"}
+    tasks = spark.createDataFrame([task | {"request_url": URL, "credential": "login"}])
+    responses = add_responses(JobTables(spark, data.path), tasks, fetcher_for(answers, page_size=1, max_offset_lanes=9))
+    # Each lane ends with one empty page.
+    assert_rows(responses.select("page_no"), [(page_no + 1,) for page_no in range(20 + lanes)])
+    assert_rows(Extracts.counted(responses).summary().select("ending", "rows_landed"), [("empty", 20)])
+
+
 def test_a_service_that_ignores_offsets_does_not_run_forever(spark):
     body = linked_page({"a": 1})
     _, summary = _fetch(spark, Fetcher(lambda request: (200, body)), "odata_v3")
