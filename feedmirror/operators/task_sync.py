@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.functions.documents import Member
 from feedmirror.functions.text import cleaned, join_keys
 from feedmirror.operators.control_updates import ENTITY, with_trimmed_instance
 from feedmirror.operators.keyed import first_per_key, lookup, update_matched
@@ -37,11 +38,11 @@ ALL_SETTINGS = {
 _STATUS = ("status_id", "running_status")
 
 
-def tasks_as_control_rows(files: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The tasks of valid files with their status, selection and ``settings`` spelled as the control table has them."""
+def tasks_as_control_rows(files: DataFrame, settings: Mapping[str, str], **further: Member) -> DataFrame:
+    """The status, selection, ``settings`` and ``further`` members of valid tasks, as the control table spells them."""
     needed = [*ENTITY, *_STATUS, "start_date", "selection_filter", *settings.values()]
-    tasks = with_trimmed_instance(valid_tasks(parse_task_files(files, needed)))
-    data_types = dict(tasks.dtypes)
+    tasks = with_trimmed_instance(valid_tasks(parse_task_files(files, needed, **further)))
+    data_types, settings = dict(tasks.dtypes), {**settings, **{name: name for name in further}}
     selection = F.to_json(F.struct("start_date", F.col("selection_filter").alias("filter")), {"ignoreNullFields": True})
     return tasks.select(
         "audit_id",
@@ -60,10 +61,13 @@ def _as_text(name: str, data_type: str) -> Column:
     return join_keys(name) if data_type == "array<string>" else F.col(name).cast("bigint").cast("string")
 
 
-def sync_tasks(control: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Overwrite each row from the newest of its ``tasks_as_control_rows``, nulls included; adds ``synced_from``."""
-    newest = first_per_key(tasks, ENTITY, [F.desc("audit_id"), F.desc("task_no")])
-    return update_matched(control, newest.drop("task_no").withColumnRenamed("audit_id", "synced_from"), ENTITY)
+def sync_tasks(control: DataFrame, tasks: DataFrame, keep_if_null: Collection[str] = ()) -> DataFrame:
+    """Overwrite each row from the newest of its ``tasks_as_control_rows``, and add ``synced_from``.
+
+    Nulls overwrite too, except in the columns ``keep_if_null``.
+    """
+    newest = first_per_key(tasks, ENTITY, [F.desc("audit_id"), F.desc("task_no")]).drop("task_no")
+    return update_matched(control, newest.withColumnRenamed("audit_id", "synced_from"), ENTITY, keep_if_null)
 
 
 def _with_is_known(tasks: DataFrame, control: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmirror.functions.documents import Member
 from feedmirror.operators import control, control_updates, outcomes, task_sync
 from feedmirror.operators.keyed import update_matched
 from feedmirror.plans.job_tables import JobTables
 from feedmirror.sources.tables import read_table
-from feedmirror.sources.task_files import invalid_files, parse_task_files, valid_tasks
+from feedmirror.sources.task_files import invalid_files, parse_task_files, target_schema, valid_tasks
 from feedmirror.storage import checkpointed
 
 
@@ -85,10 +86,10 @@ def task_file_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return valid_tasks(parsed)
 
 
-def _sync(tables: JobTables, settings: dict[str, str]) -> DataFrame:
+def _sync(tables: JobTables, settings: dict[str, str], **optional: Member) -> DataFrame:
     rows, files = tables.read_all("control_rows", "task_files")
-    tasks = checkpointed(task_sync.tasks_as_control_rows(files, settings))
-    synced = checkpointed(task_sync.sync_tasks(rows, tasks))
+    tasks = checkpointed(task_sync.tasks_as_control_rows(files, settings, **optional))
+    synced = checkpointed(task_sync.sync_tasks(rows, tasks, keep_if_null=optional))
     # A status that is too large for the control table is stored as null, which is just as little ready.
     as_declared = synced.select(*(F.col(field.name).try_cast(field.dataType) for field in rows.schema))
     tables.publish_all(control_rows=as_declared, sync_totals=task_sync.sync_totals(rows, tasks))
@@ -112,9 +113,14 @@ def control_sync(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
-def sync_all_settings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Make the task files the master copy: like ``control_sync``, for source, landing, log and archive settings too."""
-    return _sync(JobTables(spark, data_dir, output_dir), task_sync.ALL_SETTINGS)
+def sync_all_settings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_section: str = "warehouse"
+) -> DataFrame:
+    """Make the task files the master copy: like ``control_sync``, for source, landing, log and archive settings too.
+
+    Target names come from the ``destination`` in a task's member ``target_section``. One that it leaves out stays.
+    """
+    return _sync(JobTables(spark, data_dir, output_dir), task_sync.ALL_SETTINGS, **target_schema(target_section))
 
 
 def sync_selected_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

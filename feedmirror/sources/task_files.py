@@ -65,14 +65,26 @@ SETTINGS_SCHEMA = {
 }
 
 
-def parse_task_files(files: DataFrame, columns: Iterable[str] = tuple(TASK_SCHEMA)) -> DataFrame:
+def target_schema(section: str) -> dict[str, Member]:
+    """The names of a task's target table. They lie in a top-level ``section``, named after the warehouse in use."""
+    if not section.isidentifier():
+        raise ValueError(f"{section!r} is no plain member name")
+    return {
+        "destination_database": Member(f"{section}.destination.replica_database"),
+        "destination_schema": Member(f"{section}.destination.replica_schema"),
+        "destination_table": Member(f"{section}.destination.replica_table_name"),
+    }
+
+
+def parse_task_files(files: DataFrame, columns: Iterable[str] = tuple(TASK_SCHEMA), **further: Member) -> DataFrame:
     """One row per task: ``audit_id``, ``task_no`` from 1, ``columns`` with their defaults, and ``reason``.
 
     ``reason`` says why the task's file is invalid, and is null if it is valid. One incomplete task makes
-    its whole file invalid. A file without tasks has one row, with a null ``task_no``.
+    its whole file invalid. A file without tasks has one row, with a null ``task_no``. ``further`` members
+    are read as columns too.
     """
-    columns = list(columns)
-    schema = {name: (TASK_SCHEMA | SETTINGS_SCHEMA)[name] for name in (*columns, *REQUIRED_COLUMNS)}
+    columns = [*columns, *further]
+    schema = {name: (TASK_SCHEMA | SETTINGS_SCHEMA | further)[name] for name in (*columns, *REQUIRED_COLUMNS)}
     shape = outline(schema.values())
     documents = with_json_parts(
         spread_for_parsing(files.select("audit_id", "body"), ["audit_id"]),

@@ -121,6 +121,17 @@ def test_every_setting_of_a_task_reaches_its_column(spark, tmp_path):
     assert control.sync_all_settings(spark, data.path).select(*expected).first().asDict() == expected
 
 
+def test_target_names_are_synced_from_the_named_section(spark, tmp_path):
+    defaults = {"source": {"credential": "c"}, "lake": {"destination": {"replica_database": " DB "}}}
+    entity = {"entity_id": 1, "source_instance": "I", "entity_name": "N"}
+    task = {"entity": entity, "lake": {"destination": {"replica_table_name": "NEW"}}}
+    names = {"destination_database": "a", "destination_schema": "kept", "destination_table": "b"}
+    files = [{"audit_id": 1, "body": json.dumps({"defaults": defaults, "tasks": [task]})}]
+    data = write_tables(tmp_path, control_rows=[entity | names], task_files=files)
+    synced = control.sync_all_settings(spark, data.path, target_section="lake")
+    assert_rows(synced.select(*names), [("DB", "kept", "NEW")])
+
+
 def test_sync_selected_entities(spark, data):
     result = control.sync_selected_entities(spark, data.path)
     assert_schema(
