@@ -20,13 +20,19 @@ from feedmirror.sources.task_files import DEFAULT_PARQUET_PATH
 LANDING_CONTAINER = "raw"
 DEFAULT_LOG_NAME = "run_{audit_id}.jsonl"
 
+# In the name of an archive directory, this stands for the folder in which an entity lands.
+LANDING_DIRECTORY = "{directory}"
+
 
 def _for_run(template: str, default: str | None = None) -> Column:
     return rendered(cleaned(template, default), F.col("audit_id"), F.col("run_guid"))
 
 
-def _landed_file_in(container: str) -> Column:
-    return blob_path(container, "stage_directory", _for_run("parquet_filename"))
+def _landed_file_in(container: str, directory: str = LANDING_DIRECTORY) -> Column:
+    landing_folder = F.btrim(cleaned("stage_directory", ""), F.lit("/"))
+    elsewhere = F.replace(F.lit(directory), F.lit(LANDING_DIRECTORY), landing_folder)
+    folder = "stage_directory" if directory == LANDING_DIRECTORY else elsewhere
+    return blob_path(container, folder, _for_run("parquet_filename"))
 
 
 def _configured(extracts: DataFrame, control: DataFrame, runs: DataFrame) -> DataFrame:
@@ -51,13 +57,15 @@ def file_locations(extracts: DataFrame, control: DataFrame, runs: DataFrame) ->
     return files.join(survivors, EXTRACT, "left").select(*files.columns, overwritten.alias("overwritten"))
 
 
-def _archive_pairs(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
+def _archive_pairs(
+    outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame, directory: str
+) -> DataFrame:
     """Per successful task of an archiving entity: both paths, and the ``source`` and ``archive`` blobs if listed."""
     archiving = control.where(flag("archive_enabled") & ~is_blank("archive_connection"))
     pairs = _configured(outcomes.where("succeeded"), archiving, runs).select(
         *EXTRACT,
         _landed_file_in("stage_container").alias("source_path"),
-        _landed_file_in("archive_container").alias("archive_path"),
+        _landed_file_in("archive_container", directory).alias("archive_path"),
         flag("archive_delete_source_after").alias("releases"),
     )
     for side in ("source", "archive"):
@@ -66,12 +74,14 @@ def _archive_pairs(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blo
     return pairs
 
 
-def archive_plan(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Per successful task of an archiving entity: the copy to make, and whether its source then goes."""
+def archive_plan(
+    outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame, directory: str = LANDING_DIRECTORY
+) -> DataFrame:
+    """Per successful task of an archiving entity: the copy to make in ``directory``, and whether its source then goes."""
     is_landed = F.isnotnull("source")
     outcome = first_label({"missing": ~is_landed, "replaced": F.isnotnull("archive"), "copied": is_landed})
     deleted = F.col("releases") & is_landed & (F.col("source_path") != F.col("archive_path"))
-    return _archive_pairs(outcomes, control, runs, blobs).select(
+    return _archive_pairs(outcomes, control, runs, blobs, directory).select(
         *EXTRACT,
         "source_path",
         "archive_path",
@@ -81,8 +91,10 @@ def archive_plan(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs
     )
 
 
-def archive_findings(outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Per successful task of an archiving entity: could its file be restored from the archive?
+def archive_findings(
+    outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame, directory: str = LANDING_DIRECTORY
+) -> DataFrame:
+    """Per successful task of an archiving entity: could its file be restored from the archive's ``directory``?
 
     The ``finding`` is ``lost`` (neither file is listed), ``not_archived``, ``size_differs``, ``intact``, or
     ``unverified`` if the copy exists but there is no size to compare it with.
@@ -95,7 +107,7 @@ def archive_findings(outcomes: DataFrame, control: DataFrame, runs: DataFrame, b
         "intact": source_bytes == archive_bytes,
         "unverified": F.lit(True),
     }
-    return _archive_pairs(outcomes, control, runs, blobs).select(
+    return _archive_pairs(outcomes, control, runs, blobs, directory).select(
         *EXTRACT,
         "archive_path",
         first_label(findings).alias("finding"),

@@ -15,22 +15,28 @@ def landing_paths(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return blobs.file_locations(*tables.read_all("response_pages", "control_rows", "job_runs"))
 
 
-def archive_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_directory: str = blobs.LANDING_DIRECTORY
+) -> DataFrame:
     """Plan the archiving of each successful task's landed file, and store the listing as it then stands.
 
-    A missing source is reported in ``outcome`` and stops nothing.
+    Copies go to ``archive_directory`` in the entity's archive container, where ``{directory}`` stands for its
+    landing folder. A missing source is reported in ``outcome`` and stops nothing.
     """
     tables = JobTables(spark, data_dir, output_dir)
     outcomes, control, runs, listing = tables.read_all("task_outcomes", "control_rows", "job_runs", "stored_blobs")
-    plan = tables.publish("archive_plan", blobs.archive_plan(outcomes, control, runs, listing))
+    plan = tables.publish("archive_plan", blobs.archive_plan(outcomes, control, runs, listing, archive_directory))
     tables.publish("stored_blobs", blobs.listing_after_archive(listing, plan))
     return plan
 
 
-def verify_archive_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def verify_archive_copies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_directory: str = blobs.LANDING_DIRECTORY
+) -> DataFrame:
     """Check that each landed file that should be archived has a copy of the same size, before its source goes."""
     tables = JobTables(spark, data_dir, output_dir)
-    return blobs.archive_findings(*tables.read_all("task_outcomes", "control_rows", "job_runs", "stored_blobs"))
+    inputs = tables.read_all("task_outcomes", "control_rows", "job_runs", "stored_blobs")
+    return blobs.archive_findings(*inputs, archive_directory)
 
 
 def orphaned_blobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

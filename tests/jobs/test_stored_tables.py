@@ -10,7 +10,7 @@ from feedmirror.plans import control, fetching, housekeeping, merging, profiling
 from feedmirror.sources.tables import read_table
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows
-from tests.support.datasets import write_table
+from tests.support.datasets import write_table, write_tables
 from tests.support.frames import final_plan
 from tests.support.value_model import trim
 
@@ -196,3 +196,20 @@ def test_key_totals_follow_without_the_older_rows(spark, awkward, tmp_path):
         write_table(delivery / "stock_landing.parquet", "stock_landing", part)
         totals = profiling.distinct_keys_by_run_approx(spark, str(delivery), str(tmp_path / "out"))
     assert_rows(totals, profiling.distinct_keys_by_run_approx(spark, awkward.path).collect())
+
+
+def test_copies_may_go_to_a_directory_of_their_own(spark, tmp_path):
+    entity = {"entity_id": 1, "stage_container": "raw", "stage_directory": " /eu/ ", "parquet_filename": "e_{audit_id}"}
+    entity |= {"archive_enabled": "1", "archive_connection": "c", "archive_container": "raw"}
+    data = write_tables(
+        tmp_path / "in",
+        control_rows=[entity],
+        job_runs=[{"audit_id": 7, "run_guid": "g"}],
+        task_outcomes=[{"audit_id": 7, "entity_id": 1, "succeeded": True}],
+        stored_blobs=[{"blob_path": "raw/eu/e_7", "size_bytes": 5}],
+    )
+    place = (spark, data.path, str(tmp_path / "out"))
+    plan = housekeeping.archive_landed_files(*place, archive_directory="cold/{directory}")
+    assert_rows(plan.select("source_path", "archive_path", "outcome"), [("raw/eu/e_7", "raw/cold/eu/e_7", "copied")])
+    for directory, finding in (("cold/{directory}", "intact"), ("elsewhere", "not_archived")):
+        assert_rows(housekeeping.verify_archive_copies(*place, directory).select("finding"), [(finding,)])
