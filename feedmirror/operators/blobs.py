@@ -77,7 +77,7 @@ def _archive_pairs(
 def archive_plan(
     outcomes: DataFrame, control: DataFrame, runs: DataFrame, blobs: DataFrame, directory: str = LANDING_DIRECTORY
 ) -> DataFrame:
-    """Per successful task of an archiving entity: the copy to make in ``directory``, and whether its source then goes."""
+    """Per successful task of an archiving entity: its copy in ``directory``, and whether its source then goes."""
     is_landed = F.isnotnull("source")
     outcome = first_label({"missing": ~is_landed, "replaced": F.isnotnull("archive"), "copied": is_landed})
     deleted = F.col("releases") & is_landed & (F.col("source_path") != F.col("archive_path"))
