@@ -3,7 +3,7 @@
 Removing an address is not enough if a rare name beside it says whose it was. A protected entity ``c``
 carries ``IC(c) = -log p(c)`` bits, and a term ``t`` gives away ``PMI(c; t) = log p(c | t) / p(c)`` of them.
 The ratio of the two is the term's *disclosure*. The probabilities are shares of all documents, and a term
-occurs *with* an entity where it stands near one of its mentions.
+occurs *with* an entity in every document that has both, however far apart they stand.
 
 Mentions are always replaced. In a document that had one, so is every term that discloses too much of it:
 by its generalisation, the first few letters, if that is safe by the same measure, and otherwise wholly.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedmirror.functions.columns import using, with_computed
 from feedmirror.llm.documents import DOCUMENT, packed, unpacked, whole_text
 from feedmirror.llm.identifiers import IDENTIFIERS, WORD_CHARACTERS, Detector
-from feedmirror.llm.spans import Cut, cutting, matches, replaced, running
+from feedmirror.llm.spans import matches, replaced, running
 from feedmirror.storage import stage
 
 TERM = "term"
@@ -35,15 +35,14 @@ _BETWEEN_WORDS = f"[^{WORD_CHARACTERS}]++"
 class Policy:
     """What to protect, and how strictly.
 
-    ``detectors`` find the protected entities. A term is sanitised if it stands within ``context`` code points
-    of the same entity in ``min_documents`` documents or more, and its disclosure exceeds ``max_disclosure``.
+    ``detectors`` find the protected entities. A term is sanitised if it occurs with the same entity in
+    ``min_documents`` documents or more, and its disclosure exceeds ``max_disclosure``.
     Its generalisation keeps ``stem_length`` code points.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
     max_disclosure: float = 0.85
     min_documents: int = 2
-    context: int = 200
     stem_length: int = 3
 
 
@@ -64,9 +63,10 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     exposed = stage(exposed).withColumn("text", whole_text(f"{DOCUMENT}.text"))
     without_mentions = replaced(text, F.col("mentions"), lambda _, width: F.repeat(F.lit(" "), width))
 
-    neighbours = stage(_neighbours(with_computed(exposed, "text", without_mentions), policy))
-    revealing = stage(_revealing(documents, exposed, neighbours, policy))
-    with_verdicts = exposed.join(stage(_verdicts(neighbours, revealing, policy)), "row", "left")
+    all_documents = documents.count()
+    suspects = stage(_suspects(exposed, without_mentions, _term_counts(documents, policy), all_documents, policy))
+    revealing = stage(_revealing(suspects, all_documents, policy))
+    with_verdicts = exposed.join(stage(_verdicts(suspects, revealing, policy)), "row", "left")
 
     def tagged(mention: Column) -> Column:
         tag = F.concat(F.lit("["), F.upper(mention["kind"]), F.lit("]"))
@@ -107,42 +107,61 @@ def _terms_and_stems(words: Column, policy: Policy) -> Column:
     return using(F.transform(F.array_distinct(words), lambda word: F.lower(word)), with_stems)
 
 
-def _neighbours(blanked: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct ``row``, ``entity`` and nearby ``term``. A mention gives a bounded number of them."""
+def _term_counts(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that enough documents have, with their number. Staged, so that a join can split a common key."""
+    terms = F.explode(_terms_and_stems(F.split(whole_text(), _BETWEEN_WORDS), policy)).alias("term")
+    counts = documents.select(terms).groupBy("term").agg(F.count("*").alias("term_documents"))
+    return stage(counts.where(F.col("term_documents") >= policy.min_documents))
 
-    def around(cut: Cut, mention: Column) -> Column:
-        # The text is padded, and the piece is one longer at each end, so its outer words can be dropped as cut.
-        piece = cut(mention["start"] - policy.context, mention["end"] + policy.context + 2)
-        return F.struct(mention["entity"].alias("entity"), F.split(piece, _BETWEEN_WORDS).alias("words"))
 
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    contexts = cutting(padded, lambda cut: F.transform("mentions", lambda mention: around(cut, mention)))
-    whole_words = F.slice("words", 2, F.greatest(F.size("words") - 2, F.lit(0)))
-    terms = F.explode(_terms_and_stems(whole_words, policy)).alias("term")
-    return blanked.select("row", F.inline(contexts)).select("row", "entity", terms).distinct()
+def _recurring_entities(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``row`` and ``entity`` that enough documents mention, with their number.
+
+    Entities with the very same documents are given away by the same terms, so one stands for them all. That way
+    copies of a directory do not cost its addresses times its words. A set of documents is known by 128 bits.
+    """
+    mentioned = exposed.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    entities = (
+        mentioned.groupBy("entity")
+        .agg(F.count("*").alias("entity_documents"), digest.alias("digest"))
+        .where(F.col("entity_documents") >= policy.min_documents)
+        .groupBy("entity_documents", "digest")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return stage(mentioned.join(stage(entities.drop("digest")), "entity"))
 
 
-def _revealing(documents: DataFrame, exposed: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` whose disclosure is too high.
+def _suspects(exposed: DataFrame, text: Column, terms: DataFrame, all_documents: int, policy: Policy) -> DataFrame:
+    """Each ``row`` with every ``entity`` of it and every ``term`` of its ``text`` that could reveal that entity.
 
-    Every count is a partial aggregate, and is staged so that a join can split a very common key.
+    A term occurs with an entity in all of the entity's documents at most. Only a term so common that even this
+    would disclose too little is left out. That bound is loosest for the row's most common entity.
     """
 
-    def documents_per(rows: DataFrame, values: Column, name: str) -> DataFrame:
-        counts = rows.select(F.explode(values).alias(name)).groupBy(name).agg(F.count("*").alias(f"{name}_documents"))
-        return stage(counts.where(F.col(f"{name}_documents") >= policy.min_documents))
+    def could_reveal(entity_documents: Column) -> Column:
+        most = disclosure(entity_documents, F.col("term_documents"), entity_documents, all_documents)
+        return most > policy.max_disclosure
+
+    entities = _recurring_entities(exposed, policy)
+    rows = exposed.join(entities.groupBy("row").agg(F.max("entity_documents").alias("most_documents")), "row")
+    term = F.explode(_terms_and_stems(F.split(text, _BETWEEN_WORDS), policy)).alias("term")
+    counted = rows.select("row", "most_documents", term).join(terms, "term")
+    rare = stage(counted.where(could_reveal(F.col("most_documents"))).drop("most_documents"))
+    return rare.join(entities, "row").where(could_reveal(F.col("entity_documents")))
+
 
-    terms = documents_per(documents, _terms_and_stems(F.split(whole_text(), _BETWEEN_WORDS), policy), "term")
-    entities = documents_per(exposed, F.array_distinct("mentions.entity"), "entity")
-    pairs = stage(neighbours.groupBy("entity", "term").count().where(F.col("count") >= policy.min_documents))
-    share = disclosure(F.col("count"), F.col("term_documents"), F.col("entity_documents"), documents.count())
-    counted = pairs.join(terms, "term").join(entities, "entity")
-    return counted.where(share > policy.max_disclosure).select("entity", "term")
+def _revealing(suspects: DataFrame, all_documents: int, policy: Policy) -> DataFrame:
+    """The pairs of ``entity`` and ``term`` whose disclosure is too high."""
+    pairs = suspects.groupBy("entity", "term", "entity_documents", "term_documents").count()
+    share = disclosure(F.col("count"), F.col("term_documents"), F.col("entity_documents"), all_documents)
+    too_high = (F.col("count") >= policy.min_documents) & (share > policy.max_disclosure)
+    return pairs.where(too_high).select("entity", "term")
 
 
-def _verdicts(neighbours: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+def _verdicts(suspects: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Per ``row`` that has any, its ``verdicts``: each of its terms that must go, with the replacement."""
-    risky = neighbours.join(revealing, ["entity", "term"], "left_semi")
+    risky = suspects.join(revealing, ["entity", "term"], "left_semi")
     is_stem = F.col("term").endswith("*")
     family = F.when(is_stem, F.col("term")).otherwise(_generalised(F.col("term"), policy))
     families = risky.groupBy("row", family.alias("stem")).agg(

@@ -47,20 +47,15 @@ def _mentions(text: str) -> list[tuple]:
 
 def _expected(texts: dict[int, str]) -> list[tuple]:
     mentions = {doc_id: _mentions(text) for doc_id, text in texts.items()}
-    free_words, near = {}, {}
+    free_words, shared = {}, {}
     for doc_id, text in texts.items():
         for _, start, end, _ in mentions[doc_id]:
             text = text[:start] + " " * (end - start) + text[end:]
         free_words[doc_id] = [(found[0].lower(), *found.span()) for found in WORD.finditer(text)]
-        near[doc_id] = {
-            (entity, term)
-            for _, start, end, entity in mentions[doc_id]
-            for term, first, last in free_words[doc_id]
-            if start - 200 <= first and last <= end + 200
-        }
+        shared[doc_id] = {(mention[3], term) for mention in mentions[doc_id] for term, _, _ in free_words[doc_id]}
     terms = Counter(term for text in texts.values() for term in {word.lower() for word in WORD.findall(text)})
     entities = Counter(entity for own in mentions.values() for entity in {mention[3] for mention in own})
-    pairs = Counter(pair for own in near.values() for pair in own)
+    pairs = Counter(pair for own in shared.values() for pair in own)
 
     def reveals(entity: tuple, term: str) -> bool:
         chance = entities[entity] / (len(texts) + 1)
@@ -69,7 +64,7 @@ def _expected(texts: dict[int, str]) -> list[tuple]:
 
     rows = []
     for doc_id, own in mentions.items():
-        risky = {term for entity, term in near[doc_id] if reveals(entity, term)}
+        risky = {term for entity, term in shared[doc_id] if reveals(entity, term)}
         base = [f"{kind}:{start}:{end}" for kind, start, end, _ in own]
         added = [f"term:{start}:{end}" for term, start, end in free_words[doc_id] if term in risky]
         counts = [sum(mention[0] == kind for mention in own) for kind in KINDS]
@@ -112,6 +107,23 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert all(row.sanitised_text == row.text and not row.spans for row in result[3:])
 
 
+def test_a_term_reveals_and_goes_at_any_distance(spark):
+    filler = "and so on " * 300
+    forms = ["{a} {x}", "{x} {a}", "{a} {filler}{x}", "{b} {filler}{y}", "{y} {filler}{b}"]
+    texts = [form.format(a="a@example.com", x="Zyx", b="b@example.com", y="Qob", filler=filler) for form in forms]
+    result = sanitise(table(spark, [*texts, *["and so on"] * 2000])).where("doc_id < 5").orderBy("doc_id").collect()
+    assert [[span.kind for span in row.spans].count("term") for row in result] == [1] * 5
+    assert [row.sanitised_text for row in result] == [
+        form.format(a="[EMAIL]", x="[REMOVED]", b="[EMAIL]", y="[REMOVED]", filler=filler) for form in forms
+    ]
+
+
+def test_a_repeated_directory_loses_all_its_names(spark):
+    directory = " ".join([*(f"u{at}@example.com" for at in range(5_000)), *(f"name{at}" for at in range(5_000))])
+    result = sanitise(table(spark, [directory, directory, *["and so on"] * 200])).where("size(spans) > 0")
+    assert_rows(result.selectExpr("doc_id", "size(spans)"), [(0, 10_000), (1, 10_000)])
+
+
 def test_a_generalisation_that_reveals_as_much_is_not_used(spark):
     texts = [*["She takes zorbamol for Grey Fever."] * 20, *["She takes tea for grey days."] * 200]
     result = sanitise(table(spark, texts), Policy(detectors=[phrases("illness", ["grey fever", "a.b"])]))
