@@ -39,6 +39,9 @@ class Evidence:
     verbatim ones cover ``verbatim_words`` of its words. An alignment is consistent if the share ``consistency``
     of its distinct slot fillings is one to one. A shorter item is one window, and an item of fewer than
     ``shortest_item`` words is too common a phrase to be looked for.
+
+    Placeholders alone would match any table or title. So an alignment of templates needs a word that is none,
+    and templates count only if all that matches of the item holds ``fixed_words`` such words.
     """
 
     window_words: int = 8
@@ -46,6 +49,7 @@ class Evidence:
     verbatim_words: int = 13
     consistency: float = 0.9
     shortest_item: int = 5
+    fixed_words: int = 4
 
     def __post_init__(self) -> None:
         if not 1 <= self.shortest_item <= self.window_words:
@@ -101,29 +105,48 @@ def _held_items(documents: DataFrame, benchmark: DataFrame, evidence: Evidence)
 
     texts = documents.select(document_key(), whole_text())
     schema = f"{texts.select('key').schema.toDDL()}, {WINDOWS}"
-    windows = texts.mapInArrow(partial(_document_windows, widths, sieve), schema)
-    item_windows = item_windows.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    matched = windows.drop("width").join(item_windows, ["window", "verbatim"])
+    windows = stage(texts.mapInArrow(partial(_document_windows, widths, sieve), schema).drop("fixed"))
+    matched = _matches(windows, item_windows.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}))
 
     fillings = F.zip_with("item_slots", "slots", lambda original, found: F.xxhash64(original, found))
-    alignments = matched.groupBy("key", "item", "item_words", "verbatim", F.col("place") - F.col("item_place")).agg(
+    alignments = matched.groupBy("key", "item", "item_words", "verbatim", "offset").agg(
         _united(F.sequence("item_place", F.col("item_place") + F.col("width") - 1)).alias("covered"),
         F.least(F.size(_united(F.col("item_slots"))), F.size(_united(F.col("slots")))).alias("one_to_one"),
         F.size(_united(fillings)).alias("fillings"),
+        _united(F.col("fixed")).alias("fixed"),
     )
+    is_telling = F.col("fixed_words") >= evidence.fixed_words
     covered = (
         alignments.where(F.col("one_to_one") >= evidence.consistency * F.col("fillings"))
         .groupBy("key", "item", "item_words")
         .agg(
             F.size(_united(F.col("covered"))).alias("words"),
             F.size(_united(F.when(F.col("verbatim"), F.col("covered")))).alias("verbatim_words"),
+            F.size(_united(F.col("fixed"))).alias("fixed_words"),
         )
+        .withColumn("words", F.when(is_telling, F.col("words")).otherwise(F.col("verbatim_words")))
         .withColumn("coverage", F.col("words") / F.col("item_words"))
     )
     held = (F.col("coverage") >= evidence.coverage) | (F.col("verbatim_words") >= evidence.verbatim_words)
     return covered.where(held).withColumn("reparameterised", F.col("words") > F.col("verbatim_words"))
 
 
+def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The equal windows of documents and items, with the ``offset`` between their places.
+
+    A window of nothing but placeholders can only extend an alignment. So it is looked up at its place in each
+    one, and the tables of numbers in the documents are never multiplied by those in the items.
+    """
+    same = ["window", "width", "verbatim"]
+    is_bare = F.size("slots") == F.col("width")
+    worded = windows.where(~is_bare).join(item_windows, same)
+    worded = stage(worded.withColumn("offset", F.col("place") - F.col("item_place")))
+    alignments = worded.where(~F.col("verbatim")).select("key", "item", "offset").distinct()
+    sought = alignments.join(item_windows.where(F.size("item_slots") == F.col("width")), "item")
+    sought = sought.withColumn("place", F.col("item_place") + F.col("offset"))
+    return worded.unionByName(sought.join(windows.where(is_bare), ["key", "place", *same]))
+
+
 def _united(arrays: Column) -> Column:
     """The distinct elements of a group's arrays. Here a group has no more distinct arrays than an item allows."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -13,9 +13,8 @@ import regex
 from feedmirror.llm.runs import Runs, bounds_of
 from feedmirror.llm.words import Words, hashes_of
 
-WINDOWS = "window bigint, place bigint, width bigint, verbatim boolean, slots array<bigint>"
+WINDOWS = "window bigint, place bigint, width bigint, verbatim boolean, slots array<bigint>, fixed array<bigint>"
 
-_LEAST_FIXED_WORDS = 4
 _TOKEN = regex.compile(r"\p{N}+(?:[.,:/]\p{N}+)*|\p{L}[\p{L}\p{M}]*|[\p{Sc}%°]")
 
 # English words for numbers and units. Units also count with a final "s".
@@ -72,7 +71,7 @@ class Templates:
         """The windows of ``width`` words that are ``chosen`` by their hashes, first verbatim and then as templates.
 
         Gives the text of each window and the columns of ``WINDOWS``. ``slots`` holds the words behind the
-        placeholders. A template with few other words would match any table or title, and is left out.
+        placeholders, and ``fixed`` the places in the text of the words that no template replaces.
         """
         for verbatim, view in ((True, self.words), (False, self.shapes)):
             hashes = view.window_hashes(width)
@@ -81,17 +80,18 @@ class Templates:
             places = found - hashes.bounds[texts]
             covered = (view.bounds[texts] + places)[:, None] + np.arange(width)
             is_slot = view.values[covered] != self.words.values[covered]
-            telling = is_slot.sum(axis=1) <= max(width - _LEAST_FIXED_WORDS, 0)
-            is_slot &= telling[:, None]
-            slots = Runs(self.words.values[covered[is_slot]], bounds_of(is_slot.sum(axis=1)[telling]))
+            slots = Runs(self.words.values[covered[is_slot]], bounds_of(is_slot.sum(axis=1)))
+            is_fixed = self.shapes.values[covered] == self.words.values[covered]
+            fixed = Runs((places[:, None] + np.arange(width))[is_fixed], bounds_of(is_fixed.sum(axis=1)))
             yield (
-                texts[telling],
+                texts,
                 {
-                    "window": hashes.values[found[telling]].view(np.int64),
-                    "place": places[telling],
+                    "window": hashes.values[found].view(np.int64),
+                    "place": places,
                     "width": np.full(len(slots), width),
                     "verbatim": np.full(len(slots), verbatim),
                     "slots": slots.to_lists(),
+                    "fixed": fixed.to_lists(),
                 },
             )
 
