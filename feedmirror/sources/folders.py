@@ -5,7 +5,9 @@ Each function takes a folder on any storage that Spark can reach, and reads it a
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -14,11 +16,13 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from feedmirror.functions.columns import named
 from feedmirror.functions.names import METADATA_FIELD
 from feedmirror.functions.times import in_utc
+from feedmirror.storage import stage
 from feedmirror.storage.files import StoragePath
 
 # The run in a file name such as run_17.jsonl or tasks_17_<guid>.json, and in a log record.
@@ -28,6 +32,9 @@ _RUN_IN_RECORD = r'"AuditID": ?"(-?\d+)"'
 # Spark takes every path for a pattern, so these need a backslash in a literal file name.
 _GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
+_PIECE = pa.schema({"layout": pa.binary(), "julian": pa.bool_(), "uri": pa.string(), "row_group": pa.int32()})
+_ROWS_PER_BATCH = 4096
+
 
 def _files(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
@@ -64,23 +71,58 @@ def read_parquet_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """All ``*.parquet`` files as one table of text columns, with each row's ``source_file``.
 
     Files that other tools have landed may differ not only in columns but in their types, and Spark cannot
-    scan those together. So the tasks read every footer, and each layout gets a scan of its own. Nested
-    values become JSON, and ``__metadata`` is left out.
+    scan those together. So the tasks read every footer, and then their share of each layout's row groups.
+    Nested values become JSON, and ``__metadata`` is left out.
     """
-
-    def layouts_of(uris: pa.Array) -> pa.Array:
-        places = map(FileSystem.from_uri, uris.to_pylist())
-        schemas = (pq.read_schema(path, filesystem=files) for files, path in places)
-        return pa.array([schema.remove_metadata().serialize().to_pybytes() for schema in schemas], pa.binary())
-
     files = _files(spark).format("binaryFile").load(folder, pathGlobFilter="*.parquet")
-    uris = files.select(F.col("_metadata.file_path").alias("uri"))
-    layout = F.sha2(F.arrow_udf(layouts_of, "binary")("uri"), 256)
-    by_layout = uris.groupBy(layout).agg(F.sort_array(F.collect_list("uri")).alias("uris")).orderBy("uris").collect()
-    if not by_layout:
+    pieces = stage(_row_groups(files.select(F.col("_metadata.file_path").alias("uri"))))
+    layouts = pieces.groupBy("layout", "julian").agg(F.min("uri").alias("sample")).orderBy("sample").collect()
+    if not layouts:
         raise FileNotFoundError(f"there is no Parquet file in {folder}")
-    scans = (_as_text(spark.read.parquet(*map(_literal_path, row.uris))) for row in by_layout)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+    def scan(layout: bytes, julian: bool, sample: str) -> DataFrame:
+        own = pieces.where((F.col("layout") == F.lit(layout)) & (F.col("julian") == julian))
+        if not julian:
+            return _rows_of(own.where(F.isnotnull("row_group")), spark.read.parquet(_literal_path(sample)).schema)
+        # Only Spark's own reader converts the calendar of its early versions, and it takes files by name.
+        paths = (_literal_path(uri) for (uri,) in own.select("uri").distinct().toLocalIterator())
+        return spark.read.parquet(*paths).select(F.col("_metadata.file_path").alias("source_file"), "*")
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (_as_text(scan(*row)) for row in layouts))
+
+
+def _row_groups(uris: DataFrame) -> DataFrame:
+    """Each file's row groups, or a null for none, with its ``layout`` and whether its old dates are ``julian``."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            files, path = FileSystem.from_uri(uri)
+            with pq.ParquetFile(path, filesystem=files) as file:
+                schema, notes, count = file.schema_arrow, file.metadata.metadata or {}, file.num_row_groups
+                stored_as = " ".join(column.physical_type for column in file.schema).encode()
+            layout = hashlib.sha256(schema.remove_metadata().serialize().to_pybytes() + stored_as).digest()
+            is_early = notes.get(b"org.apache.spark.version", b"3.1") < b"3.1"
+            julian = is_early or any(name.startswith(b"org.apache.spark.legacy") for name in notes)
+            facts = {"layout": layout, "julian": julian, "uri": uri}
+            yield pa.RecordBatch.from_pylist([{**facts, "row_group": at} for at in range(count) or [None]], _PIECE)
+
+    return uris.mapInArrow(describe, from_arrow_schema(_PIECE))
+
+
+def _rows_of(pieces: DataFrame, layout: StructType) -> DataFrame:
+    """The rows of row groups that share a ``layout``, with their ``source_file``."""
+    schema = StructType([StructField("source_file", StringType()), *layout])
+    types = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            files, path = FileSystem.from_uri(piece["uri"])
+            with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
+                for rows in file.iter_batches(_ROWS_PER_BATCH, [piece["row_group"]], use_threads=False):
+                    yield rows.add_column(0, "source_file", pa.repeat(piece["uri"], len(rows))).cast(types)
+
+    tasks = pieces.sparkSession.sparkContext.defaultParallelism
+    return pieces.select("uri", "row_group").repartition(tasks).mapInArrow(read, schema)
 
 
 def _literal_path(uri: str) -> str:
@@ -93,7 +135,7 @@ def _as_text(rows: DataFrame) -> DataFrame:
         return (F.to_json(named(field.name)) if is_nested else named(field.name).cast("string")).alias(field.name)
 
     landed = [field for field in rows.schema if not re.fullmatch(METADATA_FIELD, field.name)]
-    return rows.select(F.col("_metadata.file_path").alias("source_file"), *map(text, landed))
+    return rows.select(*map(text, landed))
 
 
 def list_blobs(spark: SparkSession, root: str) -> DataFrame:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedmirror.plans import importing, replication
+from feedmirror.sources.folders import read_parquet_as_text
 from feedmirror.storage import Workspace
 from tests.support.compare import assert_rows
+from tests.support.frames import settings
 from tests.support.services import fetcher_for, linked_page
 
 
@@ -53,6 +58,52 @@ def test_landed_files_may_differ_in_columns_and_types(place, tmp_path):
         importing.import_landed_files(*place, str(folder), "landed")
 
 
+def test_one_file_name_per_layout_is_collected(spark, tmp_path, monkeypatch):
+    for number in range(12):
+        pq.write_table(pa.table({"n": [number, number + 12]}), tmp_path / f"{number}.parquet", row_group_size=1)
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recording(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(frame, "collect", recording)
+    rows = read_parquet_as_text(spark, str(tmp_path))
+    assert str(collected).count(".parquet") == 1
+    assert_rows(rows.select("n"), [(str(number),) for number in range(24)])
+
+
+@pytest.mark.parametrize("int96", [False, True])
+def test_landed_values_read_as_in_a_plain_scan(spark, tmp_path, int96):
+    moment = datetime(1, 2, 3, 4, 5, 6)
+    flat = {
+        "local": pa.array([moment, None], pa.timestamp("ms")),
+        "zoned": [moment.replace(tzinfo=UTC), None],
+        "day": [date(1, 1, 1), None],
+        "price": [Decimal("1.50"), None],
+        "huge": pa.array([2**64 - 1, None], pa.uint64()),
+        "ratio": pa.array([0.1, None], pa.float32()),
+        "coded": pa.array(["a", None]).dictionary_encode(),
+        "raw": [b"ab", None],
+        "nothing": [None, None],
+    }
+    nested = {
+        "pairs": pa.array([[("k", 1)], None], pa.map_(pa.string(), pa.int8())),
+        "parts": [[{"at": moment, "n": 1}], None],
+    }
+    pq.write_table(pa.table(flat | nested), tmp_path / "a 1%.parquet", use_deprecated_int96_timestamps=int96)
+    texts = [*(F.col(name).cast("string") for name in flat), *map(F.to_json, nested)]
+    expected = spark.read.parquet(str(tmp_path)).select("_metadata.file_path", *texts).collect()
+    assert_rows(read_parquet_as_text(spark, str(tmp_path)), expected)
+
+
+def test_landed_dates_of_the_julian_calendar_keep_their_day(spark, tmp_path):
+    with settings(spark, {"spark.sql.parquet.datetimeRebaseModeInWrite": "LEGACY"}):
+        spark.sql("SELECT DATE '1000-01-01' AS day").write.parquet(str(tmp_path / "old"))
+    assert_rows(read_parquet_as_text(spark, str(tmp_path)).select("day"), [("1000-01-01",)])
+
+
 def test_a_task_file_runs_against_its_service_once(place, tmp_path):
     url = "https://h.test/Data"
     selection = {"filter": "since={start_date}", "start_date": "2025"}
