@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -16,6 +18,27 @@ from feedmirror.functions.columns import named
 from feedmirror.llm.documents import other_names, whole_text
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over small batches, in workers that hand back their memory after each task.
+
+    A batch is held both by the JVM, outside its heap, and by Python, and Spark lets it grow to 64 MB. Only the
+    session can limit that, so this sets ``BATCH_SETTING`` where it has not been set. No result depends on it.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -59,5 +82,12 @@ def map_texts(
     restored = dict(zip(carried, returned, strict=True))
     if keep_text:
         restored[column] = F.coalesce(restored[column], F.array(text))[0]
-    results = inputs.mapInArrow(run, schema)
+    results = map_batches(inputs, run, schema)
     return results.select(*(value.alias(name) for name, value in restored.items()), *map(named, added_schema.names))
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system. Arrow has a pool of its own; numpy and tokenizers use the C library's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.storage import stage, stage_counting
+from feedmirror.llm.batches import map_batches
+from feedmirror.storage import in_few_files, stage_counting, stage_unordered
 
 LINKS = "node bigint, root bigint"
 
@@ -23,19 +24,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _contracted(links)
     while True:
-        links = stage(_contracted(links.repartition("node")))
+        links = stage_unordered(_contracted(links.repartition("node")))
         as_node = links.select(F.col("node").alias("root"), F.col("root").alias("higher"))
         ends = as_node.unionByName(links.select("root"), allowMissingColumns=True)
         per_node = ends.groupBy("root").agg(F.min("higher").alias("higher"), F.count("*").alias("links"))
         # The links are stars once no node that has a root takes part in any other link.
-        above, unsettled = stage_counting(per_node.where("higher IS NOT NULL AND links > 1"), F.lit(True))
+        above, unsettled = stage_counting(in_few_files(per_node.where("higher IS NOT NULL AND links > 1")), F.lit(True))
         if not unsettled:
             return links
         links = links.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    return links.select("node", "root").mapInArrow(_contract, LINKS)
+    return map_batches(links.select("node", "root"), _contract, LINKS)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,12 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.llm.batches import slices
+from feedmirror.llm.batches import map_batches, slices
 from feedmirror.llm.bloom import BloomFilter
 from feedmirror.llm.documents import document_key, packed, unpacked, whole_text
 from feedmirror.llm.runs import Runs
 from feedmirror.llm.templates import WINDOWS, Templates
-from feedmirror.storage import stage
+from feedmirror.storage import stage_unordered
 
 _TEXT_BYTES_PER_SLICE = 4 << 20
 
@@ -75,7 +75,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, evidence: Evi
     )
     return (
         documents.select(document_key())
-        .join(stage(verdicts), "key", "left")
+        .join(stage_unordered(verdicts), "key", "left")
         .select(
             "key.doc_id",
             F.isnotnull("n_items").alias("contaminated"),
@@ -90,7 +90,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, evidence: Evi
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns unchanged."""
-    contaminated = stage(_held_items(documents, benchmark, evidence).select("key").distinct())
+    contaminated = stage_unordered(_held_items(documents, benchmark, evidence).select("key").distinct())
     return unpacked(documents.select(packed(documents), document_key()).join(contaminated, "key", "left_anti"))
 
 
@@ -99,13 +99,13 @@ def _held_items(documents: DataFrame, benchmark: DataFrame, evidence: Evidence)
     item = F.struct("item_id", F.xxhash64(whole_text()).alias("version")).alias("item")
     items = benchmark.select(item, whole_text()).distinct()
     schema = f"{items.select('item').schema.toDDL()}, item_words bigint, {WINDOWS}"
-    item_windows = stage(items.mapInArrow(partial(_item_windows, evidence), schema))
+    item_windows = stage_unordered(map_batches(items, partial(_item_windows, evidence), schema))
     widths = [width for (width,) in item_windows.select("width").distinct().collect()]
     sieve = documents.sparkSession.sparkContext.broadcast(BloomFilter.of(item_windows, "window").words)
 
     texts = documents.select(document_key(), whole_text())
     schema = f"{texts.select('key').schema.toDDL()}, {WINDOWS}"
-    windows = stage(texts.mapInArrow(partial(_document_windows, widths, sieve), schema).drop("fixed"))
+    windows = stage_unordered(map_batches(texts, partial(_document_windows, widths, sieve), schema).drop("fixed"))
     matched = _matches(windows, item_windows.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}))
 
     fillings = F.zip_with("item_slots", "slots", lambda original, found: F.xxhash64(original, found))
@@ -140,7 +140,7 @@ def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     same = ["window", "width", "verbatim"]
     is_bare = F.size("slots") == F.col("width")
     worded = windows.where(~is_bare).join(item_windows, same)
-    worded = stage(worded.withColumn("offset", F.col("place") - F.col("item_place")))
+    worded = stage_unordered(worded.withColumn("offset", F.col("place") - F.col("item_place")))
     alignments = worded.where(~F.col("verbatim")).select("key", "item", "offset").distinct()
     sought = alignments.join(item_windows.where(F.size("item_slots") == F.col("width")), "item")
     sought = sought.withColumn("place", F.col("item_place") + F.col("offset"))

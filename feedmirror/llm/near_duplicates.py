@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.llm.alignment import within_distance
-from feedmirror.llm.batches import map_texts, slices
+from feedmirror.llm.batches import map_batches, map_texts, slices
 from feedmirror.llm.components import LINKS, connected_components
 from feedmirror.llm.documents import document_key, packed, unpacked
 from feedmirror.llm.order_minhash import labelled_kmers, sketches, word_sequences
 from feedmirror.llm.runs import Runs
-from feedmirror.storage import stage, stage_counting
+from feedmirror.storage import in_few_files, stage_counting, stage_unordered
 
 # Up to the last of these, Spark picks each task's best pivots before the shuffle.
 _FIRST_PIVOTS, _PIVOT_GROWTH, _MOST_PIVOTS = 2, 16, 1000
@@ -81,7 +81,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
 def without_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The one row of each class that ``near_duplicate_classes`` keeps, with all its columns unchanged."""
-    kept = stage(_classified(documents, likeness).where("kept").select("key"))
+    kept = stage_unordered(_classified(documents, likeness).where("kept").select("key"))
     rows = _first_per_key(documents.select(packed(documents), document_key()))
     return unpacked(rows.join(kept, "key", "left_semi"))
 
@@ -93,10 +93,10 @@ def _classified(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
     texts = documents.select(document_key(), "text")
     rows = map_texts(texts, sketch, "size bigint, buckets array<bigint>")
-    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = stage_unordered(rows.withColumn("row", F.monotonically_increasing_id()))
     same_in_copies = (F.first(name).alias(name) for name in ("size", "buckets"))
     precedence = F.struct(F.isnull("key.doc_id").alias("last"), "key", "row")
-    nodes = stage(
+    nodes = stage_unordered(
         rows.groupBy("key.digest")
         .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"), *same_in_copies)
         .withColumn("node", F.col("first.row"))
@@ -105,11 +105,12 @@ def _classified(documents: DataFrame, likeness: Likeness) -> DataFrame:
     members = _bucket_members(nodes)
     candidates = nodes.join(members, "node", "left_semi").select("first.key", "node")
     candidate_texts = _first_per_key(texts).join(candidates, "key").select("node", "text")
-    sequences = stage(map_texts(candidate_texts, lambda some: [word_sequences(some).to_binary()], "words binary"))
+    sequences = map_texts(candidate_texts, lambda some: [word_sequences(some).to_binary()], "words binary")
+    sequences = stage_unordered(sequences)
 
-    rooted = stage(_with_roots(nodes.drop("buckets"), _roots(members, sequences, likeness)))
-    classes = stage(rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size")))
-    by_text = rooted.select("digest", "root").join(classes, "root")
+    rooted = stage_unordered(_with_roots(nodes.drop("buckets"), _roots(members, sequences, likeness)))
+    classes = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
+    by_text = rooted.select("digest", "root").join(stage_unordered(classes), "root")
     return rows.join(by_text, F.col("key.digest") == F.col("digest")).select(
         "key",
         F.col("leader.key.doc_id").alias("class_id"),
@@ -133,9 +134,9 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     Votes count the members of a node's buckets. The text that others were copied from gets the most.
     """
     placed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = stage(placed.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = stage_unordered(placed.groupBy("bucket").count().where(F.col("count") > 1))
     votes = F.sum("count").over(Window.partitionBy("node"))
-    return stage(placed.join(shared, "bucket").select("bucket", "node", "size", votes.alias("votes")))
+    return stage_unordered(placed.join(shared, "bucket").select("bucket", "node", "size", votes.alias("votes")))
 
 
 def _roots(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
@@ -151,14 +152,14 @@ def _roots(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> Data
         # The largest class needs no pivots: once all other members have been one, the bucket is settled.
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("votes"), "node"))
         pivots = members.where("NOT in_majority").withColumn("turn", turn).where(F.col("turn") <= quota)
-        pivots = stage(pivots.select("bucket", "node", "root", "size", "reach"))
+        pivots = stage_unordered(pivots.select("bucket", "node", "root", "size", "reach"))
         pairs = members.join(pivots.toDF("bucket", "pivot", "pivot_root", "pivot_size", "pivot_reach"), "bucket")
         pairs = pairs.where("root != pivot_root AND size <= pivot_reach AND pivot_size <= reach")
         links, found = _staged(_verified(pairs, sequences, likeness))
         if found:
             united = connected_components(links)
             moved = roots.join(united.toDF("root", "new_root"), "root", "left")
-            roots = stage(united.union(moved.select("node", F.coalesce("new_root", "root"))))
+            roots = stage_unordered(united.union(moved.select("node", F.coalesce("new_root", "root"))))
         members = _contested(_with_roots(members.join(pivots, ["bucket", "node"], "left_anti"), roots))
         if members is not None and quota == _FIRST_PIVOTS:
             members = _contested(_regrouped(members, sequences, likeness))
@@ -167,18 +168,19 @@ def _roots(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> Data
 
 
 def _staged(rows: DataFrame) -> tuple[DataFrame, int]:
-    return stage_counting(rows, F.lit(True))
+    return stage_counting(in_few_files(rows), F.lit(True))
 
 
 def _contested(members: DataFrame) -> DataFrame | None:
     """The members of buckets that hold two classes or more, or None if there is no such bucket."""
-    members = stage(members.select("bucket", "node", "root", "size", "reach", "votes"))
+    members = stage_unordered(members.select("bucket", "node", "root", "size", "reach", "votes"))
     largest = F.max(F.struct("count", "root"))["root"].alias("majority")
     classes = members.groupBy("bucket", "root").count().groupBy("bucket").agg(F.count("*").alias("classes"), largest)
     contested, count = _staged(classes.where(F.col("classes") > 1).drop("classes"))
     if not count:
         return None
-    return stage(members.join(contested, "bucket").withColumn("in_majority", F.col("root") == F.col("majority")))
+    in_majority = F.col("root") == F.col("majority")
+    return stage_unordered(members.join(contested, "bucket").withColumn("in_majority", in_majority))
 
 
 def _regrouped(members: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
@@ -187,15 +189,16 @@ def _regrouped(members: DataFrame, sequences: DataFrame, likeness: Likeness) ->
     Two texts share no more k-mers than either has that are at least as common as the rarest of them. That
     gives a node a ``reach`` for each k-mer, and only the few rarest reach as far as a text that has them.
     """
-    nodes = stage(members.select("node", "root", "votes", "size").distinct())
+    nodes = stage_unordered(members.select("node", "root", "votes", "size").distinct())
     holders = nodes.select("node", "root", "size").join(sequences, "node")
-    kmers = stage(holders.mapInArrow(partial(_list_kmers, likeness), f"{LINKS}, size bigint, bucket bigint"))
+    schema = f"{LINKS}, size bigint, bucket bigint"
+    kmers = stage_unordered(map_batches(holders, partial(_list_kmers, likeness), schema))
     spread = kmers.groupBy("bucket").agg(
         F.count("*").alias("holders"), F.min("size").alias("smallest"), (F.min("root") < F.max("root")).alias("crosses")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
     reach = F.row_number().over(commonest_first) / likeness.least_shared - F.col("size")
-    shared = kmers.join(stage(spread.where("crosses")), "bucket").withColumn("reach", reach)
+    shared = kmers.join(stage_unordered(spread.where("crosses")), "bucket").withColumn("reach", reach)
     far_enough = F.col("reach") >= F.greatest("smallest", F.col("size") * likeness.kmer_similarity)
     return shared.where(far_enough).select("bucket", "node", "reach").join(nodes, "node")
 
@@ -213,7 +216,7 @@ def _verified(pairs: DataFrame, sequences: DataFrame, likeness: Likeness) -> Dat
     pairs = pairs.select(F.greatest(*sides).alias("one"), F.least(*sides).alias("other"))
     pairs = pairs.select("one.*", "other.*").toDF("node", "root", "other", "other_root").distinct()
     both = pairs.join(sequences, "node").join(sequences.toDF("other", "other_words"), "other")
-    return both.drop("node", "other").mapInArrow(partial(_verify, likeness), LINKS)
+    return map_batches(both.drop("node", "other"), partial(_verify, likeness), LINKS)
 
 
 def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

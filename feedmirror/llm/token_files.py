@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmirror.llm import simple8b
-from feedmirror.llm.batches import slices
+from feedmirror.llm.batches import map_batches, slices
 from feedmirror.llm.documents import whole_text
 from feedmirror.llm.runs import Runs, bounds_of
 from feedmirror.llm.tokenizing import TextEncoder
@@ -36,7 +36,8 @@ _SEGMENTS = """
 _PARTS = "part int, part_start bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-_TEXT_BYTES_PER_SLICE = 12 << 20
+_TEXT_BYTES_PER_SLICE = 1 << 20
+_TEXT_BYTES_PER_GROUP = 12 << 20
 _ID_BYTES_PER_SEGMENT = 2 << 20
 
 # Coded words do not compress further. Small row groups bound what a reader holds, since rows are large.
@@ -62,12 +63,12 @@ def write_token_files(
     table gives an empty stream.
     """
     spark = documents.sparkSession
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = spark.sparkContext.broadcast({"json": Path(tokenizer_file).read_text(encoding="utf-8")})
     keyed = documents.select(F.struct(*order).alias("order"), F.col("doc_id").cast("bigint"), whole_text())
     # The input split lets a range end among the repeats of one row, and it is the same on a retry.
     keyed, keys = keyed.withColumn("split", F.spark_partition_id()), ["order", "doc_id", F.xxhash64("text"), "split"]
     ordered = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("order", "split")
-    segments = ordered.mapInArrow(partial(_encode_part, tokenizer, end_id), _SEGMENTS)
+    segments = map_batches(ordered, partial(_encode_part, tokenizer, end_id), _SEGMENTS)
     segments.write.options(**_SEGMENT_OPTIONS).parquet(f"{folder}/segments")
 
     # One row per task of the write, whatever the size of the corpus.
@@ -83,7 +84,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     holds little-endian unsigned 32-bit integers as ``numpy.frombuffer`` reads them.
     """
     parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
-    return _segments(spark, folder).join(F.broadcast(parts), "part").mapInArrow(_decode_segments, _DOCUMENTS)
+    return map_batches(_segments(spark, folder).join(F.broadcast(parts), "part"), _decode_segments, _DOCUMENTS)
 
 
 def ids_between(words: np.ndarray, block_offsets: Sequence[int], start: int, end: int) -> np.ndarray:
@@ -98,9 +99,16 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 
 
-def _encode_part(tokenizer: Broadcast[str], end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, part, part_offset = TextEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
-    encoded = (_with_ids(texts, encoder, end_id) for texts in slices(batches, "text", _TEXT_BYTES_PER_SLICE))
+def _worker_encoder(shared: dict) -> TextEncoder:
+    """One encoder for all tasks of a worker, kept in its copy of the broadcast. Each new one leaves memory behind."""
+    if "encoder" not in shared:
+        shared["encoder"] = TextEncoder(shared["json"])
+    return shared["encoder"]
+
+
+def _encode_part(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder, part, part_offset = _worker_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+    encoded = (documents for group in _groups(batches) for documents in _with_ids(group, encoder, end_id))
     for segment in slices(encoded, "ids", _ID_BYTES_PER_SEGMENT):
         ids = Runs.from_binary(segment["ids"], "<u4")
         blocks = simple8b.encode(ids.values)
@@ -118,10 +126,23 @@ def _encode_part(tokenizer: Broadcast[str], end_id: int, batches: Iterator[pa.Re
         part_offset += len(ids.values)
 
 
-def _with_ids(documents: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> pa.RecordBatch:
-    ids = encoder.encode(documents["text"])
-    ended = Runs(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
-    return pa.record_batch({"doc_id": documents["doc_id"], "ids": ended.to_binary()})
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Slices that are encoded together, so that a word which they share meets the tokenizer once."""
+    group, size = [], 0
+    for documents in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
+        group.append(documents)
+        size += documents.nbytes
+        if size >= _TEXT_BYTES_PER_GROUP:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _with_ids(group: list[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    for documents, ids in zip(group, encoder.encode_slices([some["text"] for some in group]), strict=True):
+        ended = Runs(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
+        yield pa.record_batch({"doc_id": documents["doc_id"], "ids": ended.to_binary()})
 
 
 def _decode_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -27,7 +28,7 @@ class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never merges across the start of a word or between a word and its punctuation.
-    So texts are cut there, and each distinct piece goes through the tokenizer once per slice, which is
+    So texts are cut there, and each distinct piece goes through the tokenizer once per call, which is
     several times faster. Any other tokenizer gets whole texts. Nothing is ever truncated or padded.
     """
 
@@ -39,14 +40,20 @@ class TextEncoder:
 
     def encode(self, texts: pa.StringArray) -> Runs:
         """The ids of each text."""
+        return next(self.encode_slices([texts]))
+
+    def encode_slices(self, slices: Sequence[pa.StringArray]) -> Iterator[Runs]:
+        """``encode`` each slice. They share their distinct pieces, but working arrays are as small as one slice."""
         if self._token_bytes is None:
-            return self._encode_whole(texts.to_pylist())
-        utf8 = Runs.from_binary(texts, "u1")
-        cuts = _cuts(utf8)
-        pieces = Runs(utf8.values, cuts).to_binary().dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).to_lists().take(pieces.indices)
-        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, utf8.bounds)]
-        return Runs(ids.flatten().to_numpy(), bounds.astype(np.int64))
+            yield from (self._encode_whole(texts.to_pylist()) for texts in slices)
+            return
+        pieces, starts = zip(*map(_pieces, slices), strict=True)
+        coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        del pieces
+        by_piece, places = self._encode_pieces(coded.dictionary).to_lists(), coded.indices
+        for own in starts:
+            ids, places = by_piece.take(places[: own[-1]]), places[own[-1] :]
+            yield Runs(ids.flatten().to_numpy(), ids.offsets.to_numpy()[own].astype(np.int64))
 
     def _encode_whole(self, texts: list[str]) -> Runs:
         ids = [
@@ -75,6 +82,13 @@ class TextEncoder:
         return Runs(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), utf8.bounds))
 
 
+def _pieces(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The pieces of all texts, and the one with which each text starts, followed by their number."""
+    utf8 = Runs.from_binary(texts, "u1")
+    cuts = _cuts(utf8)
+    return Runs(utf8.values, cuts).to_binary(), np.searchsorted(cuts, utf8.bounds)
+
+
 def _cuts(utf8: Runs) -> np.ndarray:
     """The ends of the texts, and places inside them where the byte-level split pattern is sure to split."""
     data, kinds = utf8.values, _BYTE_KINDS[utf8.values]

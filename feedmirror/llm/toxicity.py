@@ -28,7 +28,7 @@ from feedmirror.llm.logistic import Logistic, fit_logistic
 from feedmirror.llm.order_minhash import labelled_kmers, sketches, word_sequences
 from feedmirror.llm.runs import Runs
 from feedmirror.llm.words import Words
-from feedmirror.storage import stage
+from feedmirror.storage import stage, stage_unordered
 
 # Word beginnings let a model recognise inflections and compounds that it has not seen.
 _BEGINNINGS = (3, 4, 5, 6, 7)
@@ -178,7 +178,7 @@ def _sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str],
     rows = rows.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
     rows = map_texts(rows, family, "family bigint", keep_text=True)
     distinct = rows.groupBy("family", "labels").agg(F.min("text").alias("text"))
-    return stage(distinct.select("text", "labels", F.pmod("family", F.lit(training.folds)).alias("fold")))
+    return stage_unordered(distinct.select("text", "labels", F.pmod("family", F.lit(training.folds)).alias("fold")))
 
 
 def _chosen_features(sample: DataFrame, categories: int, training: Training) -> dict[tuple[int, int], list[str]]:
@@ -207,7 +207,7 @@ def _chosen_features(sample: DataFrame, categories: int, training: Training) ->
     features = map_texts(sample, listed, "features array<string>").withColumn("feature", F.explode("features"))
     counted = features.groupBy("feature").agg(*tallies).where(F.col(f"rows_{training.folds}") > 1)
     scored = counted.select("feature", F.posexplode(F.array(*(evidence(*model) for model in models))))
-    scored = stage(scored.toDF("feature", "model", "evidence").where(F.col("evidence") >= _LEAST_EVIDENCE))
+    scored = stage_unordered(scored.toDF("feature", "model", "evidence").where(F.col("evidence") >= _LEAST_EVIDENCE))
 
     def best(number: int) -> list[str]:
         ranked = scored.where(F.col("model") == number).orderBy(F.desc("evidence"), F.length("feature"), "feature")

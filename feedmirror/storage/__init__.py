@@ -1,6 +1,6 @@
 """Where results go. Nothing here overwrites stored data: new files replace old ones by commit."""
 
-from feedmirror.storage.scratch import checkpointed, scratch_path, stage, stage_counting
+from feedmirror.storage.scratch import checkpointed, in_few_files, scratch_path, stage, stage_counting, stage_unordered
 from feedmirror.storage.snapshots import ConcurrentUpdateError, SnapshotTable
 from feedmirror.storage.units import UnitTable
 from feedmirror.storage.workspace import Workspace
@@ -11,7 +11,9 @@ __all__ = [
     "UnitTable",
     "Workspace",
     "checkpointed",
+    "in_few_files",
     "scratch_path",
     "stage",
     "stage_counting",
+    "stage_unordered",
 ]

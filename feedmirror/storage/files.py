@@ -16,6 +16,12 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``, without reading them. One of unknown size counts as huge."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
+
+
 class StoragePath:
     """A file or folder on a Hadoop-compatible file system."""
 

@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import named
-from feedmirror.storage.files import StoragePath
+from feedmirror.storage.files import StoragePath, source_bytes
+
+_SMALL_BYTES_PER_CORE = 32 << 20
+_MERGES_PARTITIONS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 _scratch_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 
@@ -63,6 +66,24 @@ def stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     return staged, seen.get["rows"]
 
 
+def stage_unordered(rows: DataFrame) -> DataFrame:
+    """``stage`` rows whose order does not matter, ``in_few_files``."""
+    return stage(in_few_files(rows))
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather what comes from small tables in one task per core, unless Spark merges small partitions itself.
+
+    Otherwise every shuffle partition writes a tiny file. Each costs a writer's buffers and a commit, and on
+    a local disk several child processes of the executor. Rows from a large table are never shuffled.
+    """
+    settings, cores = rows.sparkSession.conf, rows.sparkSession.sparkContext.defaultParallelism
+    merges = all(settings.get(name).lower() == "true" for name in _MERGES_PARTITIONS)
+    if merges or int(settings.get("spark.sql.shuffle.partitions")) <= cores:
+        return rows
+    return rows.repartition(cores) if source_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE else rows
+
+
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """Read what was written from ``rows``, with partition columns back in their place and type."""
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
