publish_typed_tables: keep an entity's data where it lies

Symptom: Publishing typed tables shuffled 216 MB for 13 MB of input.
Evidence: Rows already stored by entity were regrouped by entity for writing (53 MB), and reading back scattered the distinct values of every table, however small, to count them (75 MB).
Fix: Stored rows meet the ledger and their layout in one join and are written as they come, so write_typed_tables now takes the stored table. A table that is read in one batch is counted by the task that reads it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 1274 s, shuffle 1.93 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 654 -> 520 MB; at 6 GB of input CPU 7394 -> 6296 s, shuffle 17.55 -> 9.32 GB, spill 4.06 -> 1.59 GB, read 2.41 -> 2.42 GB, longest task 288 -> 216 s, peak JVM execution memory of a task 1443 -> 1208 MB; with hot keys, at 1 GB of input CPU 1382 -> 1312 s, shuffle 1.74 -> 0.58 GB, spill 0.04 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 973 -> 772 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -19,32 +20,37 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from feedmirror.functions.edm import SLOTS, VALUE_TYPES, column_type
 from feedmirror.operators.entity_replicas import slots_of
-from feedmirror.operators.keyed import lookup, without_keys_in
+from feedmirror.operators.keyed import without_keys_in
 from feedmirror.sources.responses import AUDIT_FIELD
+from feedmirror.storage import UnitTable
 
 _SLOT_OF_TYPE = dict(zip(["string", *(value_type.column_type for value_type in VALUE_TYPES)], SLOTS, strict=True))
-_VALUE_COUNTS = "entity_id bigint, ordinal bigint, column_name string, column_type string, value string, uses bigint"
+_COLUMN = {"entity_id": pa.int64(), "ordinal": pa.int32(), "column_name": pa.string(), "column_type": pa.string()}
+_VALUE_COUNTS = pa.schema(
+    _COLUMN | {"row_count": pa.int64(), "null_count": pa.int64(), "distinct_values": pa.int64(), "value": pa.string()}
+)
 
 
-def write_typed_tables(rows: DataFrame, definitions: DataFrame, folder: str) -> DataFrame:
+def write_typed_tables(replicas: UnitTable, definitions: DataFrame, folder: str) -> DataFrame:
     """The ``entity_id`` and ``file`` of everything written below ``folder``. Store this: each action writes anew.
 
     A table has its defined ``columns`` under their exact names, then the audit id. A very large one is
-    written by many tasks, and an empty one gets a file without rows.
+    written by many tasks, and an empty one gets a file without rows. The ``replicas`` are stored entity by
+    entity, and a join on the entity keeps its rows together, so they are not gathered again for writing.
     """
     types = F.transform("columns", lambda name: column_type(F.col("edm_types")[name]))
     layouts = definitions.select("entity_id", "columns", types.alias("types"))
     values = F.transform("columns", lambda name: F.struct(*slots_of(name)))
-    filled = lookup(rows, layouts, ["entity_id"]).select(*layouts.columns, "audit_id", values.alias("values"))
-    every = filled.unionByName(without_keys_in(layouts, rows, ["entity_id"]), allowMissingColumns=True)
-    by_entity = every.hint("rebalance", "entity_id").sortWithinPartitions("entity_id")
-    return by_entity.mapInArrow(partial(_write_tables, folder), "entity_id bigint, file string")
+    filled = replicas.read(joined_to=layouts).select(*layouts.columns, "audit_id", values.alias("values"))
+    empty = without_keys_in(layouts, replicas.contents().where("row_count > 0"), ["entity_id"])
+    every = filled.unionByName(empty, allowMissingColumns=True)
+    return every.mapInArrow(partial(_write_tables, folder), "entity_id bigint, file string")
 
 
 def read_typed_table(catalogue: DataFrame, entity_id: int) -> DataFrame:
@@ -56,16 +62,20 @@ def read_typed_table(catalogue: DataFrame, entity_id: int) -> DataFrame:
 
 
 def profile_typed_tables(catalogue: DataFrame) -> DataFrame:
-    """Read all tables back: per entity and column its place, written type, and exact counts."""
+    """Read all tables back: per entity and column its place, written type, and exact counts.
+
+    A table that is read in one batch is counted on the spot. Only the values of larger ones are shuffled.
+    """
+    files = catalogue.withColumn("is_only_file", F.count("*").over(Window.partitionBy("entity_id")) == 1)
     # A row here is a whole file to read, so the size of the rows must not decide the parallelism.
-    files = catalogue.repartition(catalogue.sparkSession.sparkContext.defaultParallelism)
+    files = files.repartition(catalogue.sparkSession.sparkContext.defaultParallelism)
     return (
-        files.mapInArrow(_count_values, _VALUE_COUNTS)
-        .groupBy("entity_id", F.col("ordinal").cast("int"), "column_name", "column_type")
+        files.mapInArrow(_count_values, from_arrow_schema(_VALUE_COUNTS))
+        .groupBy(*_COLUMN)
         .agg(
-            F.sum("uses").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("uses"))).alias("null_count"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            (F.sum("distinct_values") + F.count_distinct("value")).alias("distinct_values"),
         )
     )
 
@@ -75,9 +85,11 @@ def _locate(location: str) -> tuple[FileSystem, str]:
 
 
 def _write_tables(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A file gets its name only once it is whole, and a retried task replaces its own files."""
+    """A file per stretch of an entity's rows, named only once it is whole. A retried task replaces its own files."""
+    task, stretches = TaskContext.get().partitionId(), Counter()
     for entity_id, parts in groupby(_of_one_entity(batches), lambda part: part["entity_id"][0].as_py()):
-        table, name = f"{folder}/entity_{entity_id}", f"part-{TaskContext.get().partitionId():05d}.parquet"
+        stretches[entity_id] += 1
+        table, name = f"{folder}/entity_{entity_id}", f"part-{task:05d}-{stretches[entity_id]}.parquet"
         files, path = _locate(table)
         draft, typed = f"{path}/.{uuid.uuid4().hex}", map(_typed_columns, parts)
         files.create_dir(path)
@@ -109,22 +121,28 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         with pq.ParquetFile(path, filesystem=files) as stored:
             no_rows = pa.RecordBatch.from_pylist([], stored.schema_arrow)
             for rows in stored.iter_batches(use_threads=False) if stored.metadata.num_rows else [no_rows]:
-                counted = [_value_counts(entry["entity_id"], rows, place) for place in range(rows.num_columns)]
-                yield pa.concat_batches(counted)
+                is_whole = entry["is_only_file"] and rows.num_rows == stored.metadata.num_rows
+                places = range(rows.num_columns)
+                yield pa.concat_batches([_value_counts(entry["entity_id"], rows, place, is_whole) for place in places])
 
 
-def _value_counts(entity_id: int, rows: pa.RecordBatch, place: int) -> pa.RecordBatch:
-    """The values of a column as text with their uses. A null is always among them, if with none."""
+def _value_counts(entity_id: int, rows: pa.RecordBatch, place: int, is_whole: bool) -> pa.RecordBatch:
+    """A row with a column's counts. Unless ``rows`` are the whole table, its distinct values follow, uncounted."""
     field, column = rows.schema.field(place), rows.column(place)
     # Adding zero turns -0.0 into 0.0.
-    values, uses = pc.value_counts(pc.add(column, 0.0) if pa.types.is_floating(field.type) else column).flatten()
+    values = pc.unique(pc.add(column, 0.0) if pa.types.is_floating(field.type) else column).drop_null()
     kind = from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
     facts = {"entity_id": entity_id, "ordinal": place + 1, "column_name": field.name, "column_type": kind}
-    return pa.record_batch(
-        {name: pa.repeat(fact, len(uses) + 1) for name, fact in facts.items()}
-        | {"value": pa.concat_arrays([values.cast(pa.string()), pa.nulls(1, pa.string())])}
-        | {"uses": pa.concat_arrays([uses, pa.array([0])])}
+    counts = {"row_count": rows.num_rows, "null_count": column.null_count, "distinct_values": len(values)}
+    if is_whole:
+        return pa.RecordBatch.from_pylist([facts | counts], _VALUE_COUNTS)
+    counted = pa.RecordBatch.from_pylist([facts | counts | {"distinct_values": 0}], _VALUE_COUNTS)
+    listed = pa.record_batch(
+        {name: pa.repeat(counted[name][0], len(values)) for name in facts}
+        | {name: pa.repeat(0, len(values)) for name in counts}
+        | {"value": values.cast(pa.string())}
     )
+    return pa.concat_batches([counted, listed])
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

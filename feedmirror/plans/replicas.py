@@ -161,9 +161,9 @@ def publish_tables(tables: JobTables, replicas: EntityReplicas, only: DataFrame
     catalogue, definitions = tables.table(CATALOGUE), replicas.definitions()
     if only is not None:
         definitions = with_keys_in(definitions, only, _ENTITY)
-    rows = replicas.table.read(only=definitions.select(_ENTITY))
+    open_ended = replicas.table.read(only=definitions.where(F.isnull("columns")).select(_ENTITY))
     folder = StoragePath(tables.spark, tables.path(PUBLICATIONS)).as_prefix() + f"{uuid.uuid4().hex}/tables"
-    files = write_typed_tables(rows, stage(with_listed_columns(definitions, rows)), folder)
+    files = write_typed_tables(replicas.table, stage(with_listed_columns(definitions, open_ended)), folder)
     if catalogue.exists():
         files = files.union(lookup(catalogue.read(), definitions, _ENTITY, "left_anti"))
     return catalogue.publish(files)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmirror.functions.columns import all_of, named, require_columns
 from feedmirror.storage.files import NewFolders, StoragePath
-from feedmirror.storage.scratch import read_back
+from feedmirror.storage.scratch import read_back, stage
 from feedmirror.storage.snapshots import SnapshotTable
 
 DELIVERY = "delivery"
@@ -109,20 +109,26 @@ class UnitTable:
         paths = [f"{self._folder_of(entry[DELIVERY])}/{entry.get(ONLY_FILE) or ''}" for entry in entries]
         return self._spark.read.schema(self._last_schema()).parquet(*paths).where(is_unit)
 
-    def read(self, schema: StructType | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, schema: StructType | None = None, only: DataFrame | None = None, joined_to: DataFrame | None = None
+    ) -> DataFrame:
         """The rows of the ``contents`` under one schema, by default the last delivery's, and each ``source_file``.
 
-        A column that a file lacks is null there, and a column outside the schema is left out.
+        A column that a file lacks is null there, and a column outside the schema is left out. The rows may be
+        ``joined_to`` a table of units. That join also picks the current rows, so they are shuffled once at most.
         """
         schema = schema or self._last_schema()
         columns = [*map(named, schema.names), F.col("_metadata.file_path").alias("source_file")]
         reader = self._spark.read.schema(StructType([*schema, StructField(DELIVERY, StringType())]))
-        folders = self.folders_in_use(only)
+        folders = self.folders_in_use(only if joined_to is None else joined_to.select(*self._unit))
         if not folders:
-            return reader.parquet().select(*columns)
+            no_rows = reader.parquet().select(*columns)
+            return no_rows if joined_to is None else no_rows.join(joined_to, self._unit)
         files = reader.option("basePath", self.path).parquet(*folders).select(*columns, DELIVERY)
-        current = files.join(self.contents(only).select(*self._unit, DELIVERY), [*self._unit, DELIVERY], "left_semi")
-        return current.select(*map(named, schema.names), "source_file")
+        current = self.contents(only).select(*self._unit, DELIVERY)
+        if joined_to is not None:
+            return files.join(stage(current.distinct().join(joined_to, self._unit)), current.columns).drop(DELIVERY)
+        return files.join(current, current.columns, "left_semi").select(*map(named, schema.names), "source_file")
 
     def _last_schema(self) -> StructType:
         return StructType.fromJson(self.ledger.progress["last_schema"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -26,6 +27,31 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("+- == Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    """What one exchange of a plan has moved."""
+
+    schema: str
+    rows_written: int
+    rows_read: int
+
+
+def shuffles(result: DataFrame) -> list[Shuffle]:
+    """Run the query and list the exchanges of its final plan."""
+    result.collect()
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            counts = (node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "recordsRead"))
+            found.append(Shuffle(node.schema().catalogString(), *counts))
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
