@@ -125,27 +125,26 @@ def merge_matching_nulls(replica: DataFrame | None, changes: DataFrame, rules: M
     return merge(stored, keyed, replace(rules.once_typed(rules.keys), keys=["_key"])).drop("_key")
 
 
-def merge_in_turn(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
+def merge_in_turn(replica: DataFrame, changes: DataFrame, rules: MergeRules, last_run: int | None = None) -> DataFrame:
     """The replica after merging the runs of ``changes`` one by one, oldest first, computed in one pass.
 
     This is not the same as one ``merge``. Each run has its own winners, so a key that one run deletes and
     a later one upserts comes back as a single new row, and every run inserts its null keys again.
+
+    Only a key's last change brings its values along. Of earlier runs it is enough to know whether one deleted it.
+    Naming the ``last_run`` of the changes spares searching it for such deletes, and does not change the result.
     """
     if rules.keep_newer_by:
         raise ValueError("runs that are merged in turn always overwrite; use merge to keep newer stored rows")
     changes, rules = keyed_like(replica, changes, rules)
-    # A key has one winner per run, so this window stays small however many changes the key has.
-    same_key = Window.partitionBy(KEY_HASH, *map(named, rules.keys))
-    turns = winners_per_run(changes, rules).withColumns(
-        {
-            DELETES: rules.is_delete(),
-            "_last_run": F.max(RUN).over(same_key),
-            "_deleted_in": F.max(F.when(rules.is_delete(), F.col(RUN))).over(same_key),
-        }
-    )
-    lasting = turns.where(F.col(RUN).isin(F.col("_last_run"), F.col("_deleted_in")) | ~none_null(rules.keys))
-    can_match = F.col(DELETES) | F.isnull("_deleted_in")
-    return _resolved(pair_by_key(replica, lasting, rules.keys, can_match, changes), rules)
+    has_key = none_null(rules.keys)
+    keyed = changes.where(has_key & F.isnotnull(RUN))
+    last = latest_changes(keyed, rules, keep_hash=True).withColumn(DELETES, rules.is_delete())
+    deleted = _deleted_keys(keyed if last_run is None else keyed.where(F.col(RUN) < last_run), rules)
+    merged = _resolved(pair_by_key(replica, last, rules.keys, F.lit(True), changes, cleared=deleted), rules)
+    keyless = winners_per_run(changes.where(~has_key), rules).where(~rules.is_delete())
+    inserted = keyless.select(*(named(name) for name in replica.columns if name in changes.columns))
+    return merged.unionByName(inserted, allowMissingColumns=True)
 
 
 def merge_pending_runs(
@@ -172,7 +171,7 @@ def merge_pending_runs(
     if grown := [run for run, rows in merged_runs.items() if landed.get(run, 0) > rows]:
         raise ValueError(f"runs {grown} have gained rows since they were merged; land those under a new audit_id")
     for runs in batched(sorted(landed.keys() - merged_runs.keys())[:max_runs], runs_per_commit):
-        merged = merge_in_turn(table.read_or(initial), changes.where(F.col(RUN).isin(*runs)), rules)
+        merged = merge_in_turn(table.read_or(initial), changes.where(F.col(RUN).isin(*runs)), rules, last_run=runs[-1])
         merged_runs |= {run: landed[run] for run in runs}
         table.publish(merged, merged_runs=list(map(list, merged_runs.items())))
     return table.read_or(initial)
@@ -188,6 +187,16 @@ def keyed_like(replica: DataFrame, changes: DataFrame, rules: MergeRules) -> tup
     return typed.withColumns(as_stored), rules.once_typed(rules.keys)
 
 
+def _deleted_keys(changes: DataFrame, rules: MergeRules) -> DataFrame:
+    """The keys for which a delete wins any run. An upsert of equal rank goes first, as it may be the last winner."""
+    keys, newest_first = list(map(named, rules.keys)), [named(name).desc_nulls_first() for name in rules.ranking]
+    # Not by KEY_HASH, which would double so narrow a shuffle.
+    same_run = Window.partitionBy(*keys, RUN).orderBy(*newest_first, DELETES)
+    typed = with_types(changes, rules.edm_types).withColumn(DELETES, rules.is_delete())
+    winners = typed.withColumn("_rank", F.row_number().over(same_run)).where("_rank = 1")
+    return winners.where(DELETES).select(*keys).distinct()
+
+
 def _resolved(pairs: DataFrame, rules: MergeRules) -> DataFrame:
     """Turn each pair into the row that the replica then holds, if any."""
     change, delivered = F.col(CHANGE), pairs.schema[CHANGE].dataType.names

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.columns import all_of, named, none_null
@@ -36,7 +36,12 @@ CHANGE = "_change"
 
 
 def pair_by_key(
-    stored: DataFrame, winners: DataFrame, keys: Sequence[str], can_match: Column, changed: DataFrame
+    stored: DataFrame,
+    winners: DataFrame,
+    keys: Sequence[str],
+    can_match: Column,
+    changed: DataFrame,
+    cleared: DataFrame | None = None,
 ) -> DataFrame:
     """The columns of ``stored``, the flag ``IS_STORED``, and the winner of the row's key as the struct ``CHANGE``.
 
@@ -46,20 +51,24 @@ def pair_by_key(
         keys: The key columns.
         can_match: Which winners may meet stored rows; at most one per key. It is never null.
         changed: A table that is cheap to count and has every key of the winners, repeats allowed.
+        cleared: Keys of the winners, each once and without nulls, whose stored rows give way to one blank row.
     """
     stored_rows = stored.count()
     joined, bypassed = with_key_hash(stored, keys).withColumn(IS_STORED, F.lit(True)), None
     on = [KEY_HASH, *keys]
     changes = winners.select(*map(named, on), F.struct("*").alias(CHANGE), can_match.alias("_can_match"))
-    is_wanted = F.lit(True)
+    is_wanted, salted_keys = F.lit(True), None
     if stored_rows >= LARGE_TABLE_ROWS:
         if changed.count() <= min(MAX_BROADCAST_CHANGES, stored_rows // _STORED_ROWS_PER_BROADCAST_CHANGE):
             hashes = F.broadcast(with_key_hash(changed, keys).select(KEY_HASH).distinct())
             joined, bypassed = joined.join(hashes, KEY_HASH, "left_semi"), joined.join(hashes, KEY_HASH, "left_anti")
         hot = _hot_keys(stored, keys)
         if hot.take(1):
-            joined, changes = _salted(joined, changes, keys, checkpointed(hot))
+            salted_keys = checkpointed(hot)
+            joined, changes = _salted(joined, changes, keys, salted_keys)
             on, is_wanted = [*on, "_salt"], F.col(IS_STORED) | ~F.col("_is_copy")
+    if cleared is not None:
+        joined = _blanked(joined, cleared, keys, on, salted_keys)
 
     aliases = {name: f"_change_key_{index}" for index, name in enumerate(on)}
     matches = all_of(named(name) == F.col(alias) for name, alias in aliases.items()) & F.col("_can_match")
@@ -69,6 +78,21 @@ def pair_by_key(
     return pairs.select(*map(named, stored.columns), F.isnotnull(IS_STORED).alias(IS_STORED), CHANGE)
 
 
+def _blanked(
+    stored: DataFrame, cleared: DataFrame, keys: Sequence[str], on: Sequence[str], hot: DataFrame | None
+) -> DataFrame:
+    """Replace the rows of each ``cleared`` key by one with just the key, within the shuffle and sort of the join."""
+    blanks, counts_as_stored = with_key_hash(cleared, keys).withColumn(IS_STORED, F.lit(False)), F.lit(True)
+    if hot is not None:
+        # Like a change, the blank row of a hot key goes to each salt. Only one copy stays.
+        _, copies = _salted(stored, blanks.withColumn("_can_match", F.lit(True)), keys, hot)
+        blanks, counts_as_stored = copies.drop("_can_match", "_is_copy"), F.col("_salt") == 0
+    has_no_blank = F.bool_and(IS_STORED).over(Window.partitionBy(*map(named, on)))
+    stays = F.when(F.col(IS_STORED), has_no_blank).otherwise(counts_as_stored)
+    rows = stored.unionByName(blanks, allowMissingColumns=True).withColumn("_stays", stays)
+    return rows.where("_stays").drop("_stays").withColumn(IS_STORED, F.lit(True))
+
+
 def _hot_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are common in a sample, as the struct ``_hot_key``. All of them really are stored."""
     sample = stored.select(F.struct(*map(named, keys)).alias("_hot_key")).sample(

@@ -15,7 +15,7 @@ from feedmirror.operators.merge import MergeRules, latest_changes, merge, merge_
 from feedmirror.storage import SnapshotTable, checkpointed
 from feedmirror.storage.files import StoragePath
 from tests.support.compare import assert_rows
-from tests.support.frames import final_plan, settings
+from tests.support.frames import final_plan, settings, shuffles
 from tests.support.merge_model import merge_stock
 
 RULES = MergeRules(keys=["k"], order_by=["counter"], change_column="mode")
@@ -148,6 +148,43 @@ def test_identical_stored_rows_are_spread_over_tasks(spark, low_thresholds, chan
         assert max(rows for _, rows in tasks.groupBy("task").count().collect()) < 6400 / 3
 
 
+def test_merging_in_turn_shuffles_the_values_of_a_key_once_per_task(spark, replica):
+    columns = ("int(id % 10) AS k", "string(id) AS v", "if(id % 7 = 0, 'D', 'U') AS mode", "id div 100 AS audit_id")
+    changes = spark.range(600, numPartitions=2).selectExpr(*columns, "int(id) AS counter")
+    moved = shuffles(merge_in_turn(replica, changes, RULES))
+    assert sum(shuffle.rows_written for shuffle in moved if "v:string,mode:string" in shuffle.schema) == 10 * 2
+    assert max(shuffle.rows_written for shuffle in moved) <= 10 * 6
+    assert max(shuffle.rows_written for shuffle in shuffles(merge_in_turn(replica, changes, RULES, 5))) <= 10 * 5
+
+
+@pytest.mark.parametrize(
+    ("modes", "expected"), [("DU", [(1, "1", None)]), ("UU", [(1, "1", 10)] * 800), ("DUD", []), ("UD", [])]
+)
+def test_a_hot_key_is_merged_in_turn(spark, low_thresholds, changes, modes, expected):
+    copies = spark.range(800, numPartitions=8).selectExpr("1 AS k", "'x' AS v", "10 AS local")
+    landed = spark.createDataFrame([(1, str(run), mode, run, 1) for run, mode in enumerate(modes)] * 50, changes.schema)
+    merged = merge_in_turn(checkpointed(copies), landed, RULES)
+    assert_rows(merged, expected)
+    assert "_salt" in final_plan(merged)
+
+
+@pytest.mark.parametrize("names", [{}, {"k": "Order No.", "v": "a.`b"}])
+def test_merging_in_turn_with_odd_rows(spark, replica, changes, names):
+    rows = [
+        *[(1, "x", "D", 1, 1), (1, "x", "U", 2, 1), (1, "x", "D", 3, 1), *[(1, "back", None, 4, 1)] * 2],
+        *[(2, "outranked", "D", 1, 9), (2, "x", "U", 1, None), (2, None, "d", 2, 1)],
+        *[(3, "x", "D", 1, 1), (3, "x", "U", 2, 1), (3, "x", "D", 3, 1)],
+        *[(None, "x", "U", 1, 1), (None, "N1", "U", 1, 2), (None, "x", "D", 2, 1), (None, "N3", "", 3, 1)],
+        *[(5, "no run", "U", None, 1), (7, "x", "D", 1, 1), (7, "", "U", 2, 1)],
+    ]
+    expected = [(1, "back", None), (2, None, 10), (5, "e", 10), (7, "", None)]
+    expected += [(None, "n", 10), (None, "N1", None), (None, "N3", None)]
+    stored, landed = replica.withColumnsRenamed(names), spark.createDataFrame(rows, changes.schema)
+    landed, rules = landed.withColumnsRenamed(names), replace(RULES, keys=[names.get("k", "k")])
+    assert_rows(merge_in_turn(stored, landed, rules), expected)
+    assert_rows(merge_in_turn(stored, landed.limit(0), rules), replica.collect())
+
+
 @pytest.mark.parametrize(("runs_per_commit", "stop_after", "commits"), [(1, 2, 5), (2, 3, 3), (8, 0, 1)])
 def test_a_stopped_merge_resumes_to_the_same_replica(spark, tmp_path, runs_per_commit, stop_after, commits):
     stored, landed = _random_stock(30, 150)
