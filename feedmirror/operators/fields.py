@@ -5,7 +5,7 @@ These functions take raw responses, because each keeps only what it needs of a p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.edm import is_readable, typed_slots
@@ -14,7 +14,7 @@ from feedmirror.operators.extracts import EXTRACT, Extracts
 from feedmirror.operators.keyed import lookup
 from feedmirror.operators.profile import percent
 from feedmirror.operators.run_diff import changes_between_runs
-from feedmirror.sources.responses import Detail, decode_responses, explode_fields, explode_records
+from feedmirror.sources.responses import AUDIT_FIELD, Detail, decode_responses, explode_fields, explode_records
 from feedmirror.storage import checkpointed
 
 
@@ -24,9 +24,21 @@ def _field_names(responses: DataFrame, by: list[str]) -> DataFrame:
     return pages.select(*by, F.explode_outer("names").alias("field_name")).distinct()
 
 
-def _with_total_rows(per_field: DataFrame, extracts: Extracts) -> DataFrame:
-    totals = extracts.landed_pages().groupBy("entity_id").agg(F.sum("record_count").alias("total_rows"))
-    return lookup(per_field, totals, ["entity_id"])
+def _with_tallies(extracts: Extracts) -> Extracts:
+    """Add a tally for each record: a record with just the ``AUDIT_FIELD``, which no source can land.
+
+    Counting the fields then counts the records too. A sum of its own would read all shuffled pages once more.
+    """
+    tallies = F.array_repeat(F.create_map(F.lit(AUDIT_FIELD), F.lit("")), F.col("record_count"))
+    return Extracts(extracts.pages.withColumn("records", F.concat("records", tallies)))
+
+
+def _with_total_rows(per_field: DataFrame) -> DataFrame:
+    """Turn the ``filled`` count of each entity's tallies into the ``total_rows`` of its fields."""
+    is_tally = F.col("field_name") == AUDIT_FIELD
+    # An entity has one row per field here, however many records it has.
+    total = F.max(F.when(is_tally, F.col("filled"))).over(Window.partitionBy("entity_id"))
+    return per_field.withColumn("total_rows", total).where(~is_tally)
 
 
 def safe_field_names(responses: DataFrame) -> DataFrame:
@@ -86,13 +98,13 @@ def typed_field_values(responses: DataFrame, types: DataFrame) -> DataFrame:
 
 def required_field_violations(responses: DataFrame, required: DataFrame) -> DataFrame:
     """Per delivered field in an entity's ``required`` types: the records where it is null, missing or unreadable."""
-    extracts = Extracts.with_records(responses)
+    extracts = _with_tallies(Extracts.with_records(responses))
     pages = lookup(extracts.batches(), required, ["entity_id"], "left")
     value, edm_type = F.col("field_value"), F.col("edm_type")
     checked = (
         explode_fields(explode_records(pages))
         .withColumn("edm_type", F.col("edm_types")[F.col("field_name")])
-        .where(edm_type.isNotNull())
+        .where(edm_type.isNotNull() | (F.col("field_name") == AUDIT_FIELD))
         .groupBy("entity_id", "field_name")
         .agg(
             F.count(value).alias("filled"),
@@ -100,7 +112,7 @@ def required_field_violations(responses: DataFrame, required: DataFrame) -> Data
         )
     )
     return (
-        _with_total_rows(checked, extracts)
+        _with_total_rows(checked)
         .select(
             "entity_id",
             "field_name",
@@ -114,7 +126,7 @@ def required_field_violations(responses: DataFrame, required: DataFrame) -> Data
 
 def profile_fields(responses: DataFrame) -> DataFrame:
     """Per entity and field: null and exact distinct counts. A record without the field counts as null."""
-    extracts = Extracts.with_records(responses)
+    extracts = _with_tallies(Extracts.with_records(responses))
     measured = (
         explode_fields(extracts.landed_records())
         .groupBy("entity_id", "field_name", "field_value")
@@ -123,7 +135,7 @@ def profile_fields(responses: DataFrame) -> DataFrame:
         .agg(F.sum("filled").alias("filled"), F.count("field_value").alias("distinct_values"))
     )
     nulls = F.col("total_rows") - F.col("filled")
-    return _with_total_rows(measured, extracts).select(
+    return _with_total_rows(measured).select(
         "entity_id",
         "field_name",
         "total_rows",
